@@ -67,9 +67,10 @@ def start_aggregate(
 @contextmanager
 def _evaluated(state: DataFrame) -> Iterator[DataFrame]:
     """Spark saves a partition's state only when it is read, so read all, even of a repeat."""
-    with cached(state):
-        state.count()
-        yield state
+    # Spark 4.1 fails to cache a batch that reports a sort order; coalescing drops that report.
+    with cached(state.coalesce(state.rdd.getNumPartitions())) as kept:
+        kept.count()
+        yield kept
 
 
 def side_by_side(**streams: DataFrame) -> DataFrame:
