@@ -1,15 +1,18 @@
 """Reading a device's JSON payload with ``from_json``.
 
-``from_json`` leaves two things open that the collector must know. Asked for text, it returns
-``true`` and ``"true"`` alike, and it ignores whatever follows the first value. So before parsing,
-every string gets a mark after its opening quote, which keeps its kind visible, and the payload is
-put in an array in front of an end marker, which the parser reaches only if the payload is exactly
-one value. A payload can't forge the end marker, because its own keys all carry the mark.
-
-A *field* below is the text that this yields for one JSON value: the mark and the unescaped
-content for a string, null for ``null``, and the JSON text for anything else.
+``from_json`` leaves two things open that the collector must know:
+
+* It ignores whatever follows the first value. So the payload goes into an array in front of a seal
+  made from its hash, which the parser reaches only if the payload is exactly one value.
+* Asked for text, it returns ``true`` and ``"true"`` alike. Where that matters, the payload is read
+  with a mark after the opening quote of every string. Such a *marked field* is the mark and the
+  unescaped content for a string, null for ``null``, and the JSON text for anything else.
 """
 
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,91 +21,116 @@ from dewline.functions.numbers import is_finite, shortest_text
 # The keys that every payload must have.
 LABEL_KEYS = ("sensor_id", "type")
 NUMBER_KEYS = ("value", "latitude", "longitude")
+REQUIRED_KEYS = LABEL_KEYS + NUMBER_KEYS
 
 _MARK = "_"
-_END = "end"
+_SEAL = "seal"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A decimal number in ASCII, with optional padding, sign, exponent and '_' between digits.
 _DIGITS = r"\d++(?:_\d++)*+"
-_DECIMAL = rf"\A\s*+[+-]?(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?\s*+\z"
+_MANTISSA = rf"{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS}"
+_DECIMAL = rf"\A\s*+[+-]?(?:{_MANTISSA})(?:[eE][+-]?{_DIGITS})?\s*+\z"
 
 
-def _parse_with_end_marker(payload: Column, element_type: str) -> Column:
-    text = F.try_validate_utf8(payload.cast("string"))
-    marked = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
-    wrapped = F.concat(F.lit("["), marked, F.lit(f',{{"{_END}":""}}]'))
-    return F.from_json(wrapped, f"array<{element_type}>", _STRICT_JSON)
+def parse_payload(payload: Column) -> Column:
+    """The required fields as a struct of texts; null unless the bytes are one strict JSON object.
 
+    Keys are case-sensitive, and of a repeated key the last value counts. Booleans read as 1 and 0,
+    and an id or type that is an array or object as null. Only the rare payload with a field whose
+    kind can't be told from its text is parsed a second time.
+    """
 
-def _only_object(parsed: Column) -> Column:
-    complete = (F.size(parsed) == 2) & F.get(parsed, 1)[_END].isNotNull()
-    return F.when(complete, F.get(parsed, 0))
+    def settled(fields: Column) -> Column:
+        texts = [fields[key] for key in REQUIRED_KEYS]
+        doubts = [text.isin("true", "false") for text in texts]
+        for label in texts[: len(LABEL_KEYS)]:
+            doubts.append(F.substring(label, 1, 1).isin("[", "{", '"'))
+            doubts.append(label.contains(".") & label.contains("E"))
+        plain = F.struct(*map(Column.alias, texts, REQUIRED_KEYS))
+        careful = _let(_marked_fields(payload), _unmarked)
+        return F.when(reduce(or_, doubts), careful).when(fields.isNotNull(), plain)
 
+    return _let(_strict_object(payload, _struct_of(""), marked=False), settled)
 
-def _strict_object(payload: Column, element_type: str) -> Column:
-    """The payload's one JSON object, or null. The lambda makes Spark parse it only once."""
-    return F.transform(F.array(_parse_with_end_marker(payload, element_type)), _only_object)[0]
 
+def coerce_number(text: Column) -> Column:
+    """A field of `parse_payload` as a finite double; null unless it spells a decimal number."""
+    number = F.replace(text, F.lit("_")).try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & is_finite(number), number)
 
-def parse_payload(payload: Column) -> Column:
-    """The required fields as a struct, or null unless the bytes are one strict JSON object.
 
-    Keys are case-sensitive, and of a repeated key the last value counts. Read it with `field`.
-    """
-    names = [_MARK + key for key in LABEL_KEYS + NUMBER_KEYS] + [_END]
-    return _strict_object(payload, f"struct<{','.join(f'{name}:string' for name in names)}>")
+def payload_kinds(payload: Column) -> Column:
+    """The `json_kind` under each required key, as a struct; null as in `parse_payload`."""
 
+    def kinds(fields: Column) -> Column:
+        found = (json_kind(fields[_MARK + key]).alias(key) for key in REQUIRED_KEYS)
+        return F.when(fields.isNotNull(), F.struct(*found))
 
-def field(parsed: Column, key: str) -> Column:
-    """One required field of `parse_payload`."""
-    return parsed[_MARK + key]
+    return _let(_marked_fields(payload), kinds)
 
 
 def payload_entries(payload: Column) -> Column:
-    """All top-level (key, value) fields in order, repeats included; null as in `parse_payload`."""
-    return F.map_entries(_strict_object(payload, "map<string,string>"))
+    """All top-level keys and values as marked fields, in order and with repeats."""
+    return F.map_entries(_strict_object(payload, "map<string,string>", marked=True))
 
 
-def string_content(string_field: Column) -> Column:
-    """The content of a field that is a JSON string."""
-    return F.substr(string_field, F.lit(len(_MARK) + 1))
+def string_content(marked: Column) -> Column:
+    """The content of a marked field that is a JSON string."""
+    return F.substr(marked, F.lit(len(_MARK) + 1))
 
 
-def json_kind(any_field: Column) -> Column:
+def json_kind(marked: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``."""
     return (
-        F.when(any_field.isNull(), "null")
-        .when(any_field.startswith(_MARK), "string")
-        .when(any_field.isin("true", "false"), "boolean")
-        .when(any_field.startswith("["), "array")
-        .when(any_field.startswith("{"), "object")
+        F.when(marked.isNull(), "null")
+        .when(marked.startswith(_MARK), "string")
+        .when(marked.isin("true", "false"), "boolean")
+        .when(marked.startswith("["), "array")
+        .when(marked.startswith("{"), "object")
         .otherwise("number")
     )
 
 
-def coerce_label(any_field: Column) -> Column:
-    """A field as an id or a type: numbers as text, booleans as 1 and 0, containers as null."""
-    return (
-        F.when(any_field.startswith(_MARK), string_content(any_field))
-        .when(any_field == "true", "1")
-        .when(any_field == "false", "0")
-        .when(any_field.rlike(r"\A-?\d+\z"), any_field)
-        # Spark writes a number that overflows a double as a quoted "Infinity".
-        .otherwise(shortest_text(F.btrim(any_field, F.lit('"')).try_cast("double")))
-    )
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often the body mentions it."""
+    return F.transform(F.array(value), body)[0]
 
 
-def coerce_number(any_field: Column) -> Column:
-    """A number, a boolean or a string holding a decimal number as a finite double; else null."""
-    content = string_content(any_field)
-    spelled = F.when(content.rlike(_DECIMAL), F.regexp_replace(content, r"[\s_]", ""))
-    number = (
-        F.when(any_field.startswith(_MARK), spelled)
-        .when(any_field == "true", "1")
-        .when(any_field == "false", "0")
-        .otherwise(any_field)
-        .try_cast("double")
-    )
-    return F.when(is_finite(number), number)
+def _struct_of(prefix: str) -> str:
+    return f"struct<{''.join(f'{prefix}{key}:string,' for key in REQUIRED_KEYS)}{_SEAL}:string>"
+
+
+def _strict_object(payload: Column, object_type: str, marked: bool) -> Column:
+    text = F.try_validate_utf8(payload.cast("string"))
+    if marked:
+        text = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
+    seal = F.xxhash64(payload).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+
+    def only_object(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, 1)[_SEAL] == seal), F.get(values, 0))
+
+    return _let(F.from_json(sealed, f"array<{object_type}>", _STRICT_JSON), only_object)
+
+
+def _marked_fields(payload: Column) -> Column:
+    return _strict_object(payload, _struct_of(_MARK), marked=True)
+
+
+def _unmarked(fields: Column) -> Column:
+    def text(key: str) -> Column:
+        marked = fields[_MARK + key]
+        scalar = (
+            F.when(marked.startswith(_MARK), string_content(marked))
+            .when(marked == "true", "1")
+            .when(marked == "false", "0")
+        )
+        if key in NUMBER_KEYS:
+            return scalar.otherwise(marked)
+        # Spark writes a number that overflows a double as a quoted "Infinity".
+        fraction = shortest_text(F.btrim(marked, F.lit('"')).try_cast("double"))
+        return scalar.when(marked.rlike(r"\A-?\d+\z"), marked).otherwise(fraction)
+
+    return F.struct(*(text(key).alias(key) for key in REQUIRED_KEYS))

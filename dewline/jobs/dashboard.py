@@ -10,6 +10,7 @@ from dewline.functions.rule import check_threshold
 from dewline.jobs.watering import last_pass, queue_commands
 from dewline.operators import irrigation, selection, series, statistics
 from dewline.operators.selection import Choice
+from dewline.scaling.hot_keys import lookup
 from dewline.sources.store import Snapshot, Store, Transaction
 from dewline.sources.tables import MEASUREMENTS, SENSORS, Table
 
@@ -75,10 +76,11 @@ def refresh_dashboard(store: Store, view: View = View(), pass_id: int | None = N
         txn.replace(MAP_CENTER, selection.map_center(visible, ids=view.sensor_ids))
 
         overview = txn.read(SENSOR_OVERVIEW)
-        counted = selection.selected_measurements(overview, selected)
-        txn.replace(RAW_COUNT, counted.agg(F.coalesce(F.sum("n_measurements"), F.lit(0)).alias("n")))
+        counted = overview.join(selection.by_sensor_id(selected), "sensor_id")
+        txn.replace(RAW_COUNT, counted.selectExpr("coalesce(sum(n_measurements), 0) AS n"))
         txn.replace(SPRINKLERS, irrigation.sprinkler_status(visible, overview))
-        txn.replace(TYPE_STATS, statistics.with_texts(statistics.combine_by_type(visible, overview)))
+        stats = statistics.combine_by_type(visible, overview)
+        txn.replace(TYPE_STATS, statistics.with_texts(stats))
         txn.replace(TYPES_WITHOUT_DATA, statistics.types_without_data(visible, overview))
         txn.replace(SENSORS_WITHOUT_DATA, statistics.sensors_without_data(selected, overview))
         commands = irrigation.auto_commands(visible, overview, view.threshold)
@@ -111,11 +113,10 @@ def sensor_digest(snapshot: Snapshot) -> DataFrame:
     )
     center_id = snapshot.read(MAP_CENTER).select("center_id").scalar()
     return (
-        snapshot.read(MAP_POINTS)
+        lookup(snapshot.read(MAP_POINTS), stats, ["type"], "id", "left")
         .join(overview, "id", "left")
         .join(chart_ends, "id", "left")
         .join(commands, "id", "left")
-        .join(stats, "type", "left")
         .fillna({"n_measurements": 0})
         .select(
             *selection.POINT_COLUMNS,

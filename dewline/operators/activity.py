@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline import defaults
-from dewline.functions.times import SECOND, floor_time, instant, is_stale, seconds_between
+from dewline.functions.times import SECOND, instant, is_stale, period_number, seconds_between
 from dewline.operators.registry import announced
 from dewline.operators.selection import by_sensor_id
 from dewline.operators.series import attributed
@@ -94,8 +94,8 @@ def orphan_measurements(sensors: DataFrame, measurements: DataFrame) -> DataFram
 
 def _gaps(measurements: DataFrame) -> DataFrame:
     """The time from each reading back to its sensor's previous one; null for the first."""
-    spans = Spans(measurements, "ts", "id")
-    readings = spans.overlap(attributed(measurements), 1)
+    spans = Spans(measurements, "ts", "id", lead_in=1)
+    readings = spans.label(attributed(measurements))
     paired = spans.own_rows(readings.withColumn("silent_from", F.lag("ts").over(spans.window)))
     return paired.select(
         "sensor_id",
@@ -110,25 +110,41 @@ def sensor_outages(measurements: DataFrame, period: timedelta = defaults.INACTIV
     return _gaps(measurements).where(F.col("gap_seconds") > period // SECOND)
 
 
-def activity_spells(measurements: DataFrame, period: timedelta = defaults.INACTIVITY) -> DataFrame:
-    """The stretches between outages, per ``sensor_id`` including null. Also works on a stream."""
-    # Half a second more keeps a gap of exactly the period, in whole seconds, inside a session.
-    session = F.session_window(floor_time(F.col("ts"), SECOND), f"{period // SECOND}.5 seconds")
+def activity_stretches(
+    measurements: DataFrame, period: timedelta = defaults.INACTIVITY
+) -> DataFrame:
+    """``first_seen``, ``last_seen`` and ``n_readings`` per sensor and clock period.
+
+    No outage fits inside such a stretch, and however much a sensor sends, the clock limits how many
+    it has. That makes them safe input for the per-sensor window of `merge_spells`.
+    """
     return (
-        measurements.groupBy("sensor_id", session)
+        attributed(measurements)
+        .groupBy("sensor_id", period_number(F.col("ts"), period // SECOND * SECOND).alias("period"))
         .agg(
             F.min("ts").alias("first_seen"),
             F.max("ts").alias("last_seen"),
             F.count("*").alias("n_readings"),
         )
-        .drop("session_window")
+        .drop("period")
     )
 
 
-def mark_silent_spells(spells: DataFrame, period: timedelta = defaults.INACTIVITY) -> DataFrame:
-    """The sensors' spells with ``fell_silent``, judged by the newest time that any row showed."""
-    now = spells.agg(F.max("last_seen")).scalar()
-    return attributed(spells).withColumn("fell_silent", is_stale(F.col("last_seen"), now, period))
+def merge_spells(stretches: DataFrame, period: timedelta = defaults.INACTIVITY) -> DataFrame:
+    """Join stretches or spells, which may overlap, into the spells between a sensor's outages."""
+    in_time = Window.partitionBy("sensor_id").orderBy("first_seen")
+    reach = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        stretches.withColumn("ends_outage", is_stale(reach, F.col("first_seen"), period))
+        .withColumn("spell", F.count_if("ends_outage").over(in_time))
+        .groupBy("sensor_id", "spell")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("n_readings").alias("n_readings"),
+        )
+        .drop("spell")
+    )
 
 
 def cleanup_period_sweep(

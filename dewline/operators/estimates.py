@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from dewline.functions.numbers import is_finite
 from dewline.functions.times import DAY, HOUR, floor_time, period_number, period_start
+from dewline.operators.selection import measurements_by_type
 from dewline.operators.series import attributed
 from dewline.operators.statistics import with_type
+from dewline.runtime import materialize
+from dewline.scaling.hot_keys import lookup
 
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
@@ -25,7 +28,8 @@ def type_quantiles(
     """Per type, finite values whose rank is within ``rank_error`` of each of ``percents``."""
     shares = [percent / 100 for percent in percents]
     return (
-        with_type(measurements.where(is_finite(F.col("value"))), sensors)
+        measurements_by_type(sensors, measurements)
+        .where(is_finite(F.col("value")))
         .groupBy("type")
         .agg(
             F.count("*").alias("n_measurements"),
@@ -75,9 +79,10 @@ def chatty_sensors(measurements: DataFrame, one_in: int = 1000) -> DataFrame:
     counts = ids.groupBy(F.when(sensor_id.isin(candidates), sensor_id).alias("sensor_id")).agg(
         F.count("*").alias("n_estimate")
     )
-    return counts.withColumn("n_total", ids.agg(F.count("*")).scalar()).where(
-        sensor_id.isNotNull() & (F.col("n_estimate") * one_in >= F.col("n_total"))
-    )
+    # Both uses of the counts share one shuffle, so the total takes no further pass over the log.
+    totalled = counts.withColumn("n_total", counts.agg(F.sum("n_estimate")).scalar())
+    share = F.when(sensor_id.isNotNull(), F.col("n_estimate") * one_in)
+    return totalled.where(share >= F.col("n_total"))
 
 
 def sample_raw_rows(
@@ -85,20 +90,27 @@ def sample_raw_rows(
 ) -> DataFrame:
     """A uniform sample of ``size`` measurements per type, or all of a type that has fewer.
 
-    The draw is the rows whose ids hash lowest, so it doesn't depend on how the log is read, and
-    each task passes on only its own lowest ``size`` per type.
+    Each row's ticket is a hash of its id and the lowest tickets win, so the draw doesn't depend on
+    how the log is read. Winners can only belong to the ``size`` sensors of a type whose own lowest
+    tickets are lowest, so no other sensor's rows are joined or sorted.
     """
-    totals = (
-        with_type(measurements.groupBy("sensor_id").count(), sensors)
-        .groupBy("type")
-        .agg(F.sum("count").alias("n_of_type"))
+    ticket = F.xxhash64(F.lit(seed), "id")
+    entries = measurements.groupBy("sensor_id").agg(
+        F.count("*").alias("n"), F.min(ticket).alias("ticket")
     )
-    drawing = Window.partitionBy("type").orderBy("ticket", "id")
-    return (
-        with_type(measurements, sensors)
-        .withColumn("ticket", F.xxhash64(F.lit(seed), "id"))
-        .withColumn("draw", F.row_number().over(drawing))
-        .where(F.col("draw") <= size)
+    entries = materialize(with_type(entries, sensors))
+    totals = entries.groupBy("type").agg(F.sum("n").alias("n_of_type"))
+
+    def lowest(rows: DataFrame) -> DataFrame:
+        draw = F.row_number().over(Window.partitionBy("type").orderBy("ticket"))
+        return rows.withColumn("draw", draw).where(F.col("draw") <= size)
+
+    last_place = F.max(F.when(F.col("draw") == size, F.col("ticket")))
+    contenders = materialize(
+        lowest(entries)
+        .select("sensor_id", "type", last_place.over(Window.partitionBy("type")).alias("to_beat"))
         .join(totals, "type")
-        .select(*measurements.columns, "type", "n_of_type")
     )
+    tickets = lookup(measurements, contenders, ["sensor_id"], "id").withColumn("ticket", ticket)
+    hopeful = tickets.where(F.col("ticket") <= F.coalesce("to_beat", "ticket"))
+    return lowest(hopeful).select(*measurements.columns, "type", "n_of_type")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from dewline import defaults
 from dewline.functions import payload as json_payload
 from dewline.functions.numbers import shortest_text
-from dewline.functions.payload import LABEL_KEYS, NUMBER_KEYS
+from dewline.functions.payload import LABEL_KEYS, NUMBER_KEYS, REQUIRED_KEYS
 from dewline.functions.times import SECOND, iso_text, stamp_arrival
 from dewline.functions.topics import matches_subscription
 
@@ -38,11 +38,6 @@ def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(added)))
 
 
-def with_fields(messages: DataFrame) -> DataFrame:
-    """Add ``parsed``, the required fields of each payload that is one strict JSON object."""
-    return _computed_once(messages, parsed=json_payload.parse_payload(F.col("payload")))
-
-
 def judge_messages(messages: DataFrame) -> DataFrame:
     """Add the five typed payload fields, and the ``reason`` to refuse a message, if any.
 
@@ -50,11 +45,10 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     that applies. No payload raises an error.
     """
     parsed = F.col("parsed")
-    fields = {key: json_payload.field(parsed, key) for key in LABEL_KEYS + NUMBER_KEYS}
     typed = _computed_once(
-        with_fields(messages),
-        **{key: json_payload.coerce_label(fields[key]) for key in LABEL_KEYS},
-        **{key: json_payload.coerce_number(fields[key]) for key in NUMBER_KEYS},
+        messages.withColumn("parsed", json_payload.parse_payload(F.col("payload"))),
+        **{key: parsed[key] for key in LABEL_KEYS},
+        **{key: json_payload.coerce_number(parsed[key]) for key in NUMBER_KEYS},
     )
 
     def any_null(*columns: Column | str) -> Column:
@@ -63,7 +57,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     undecodable = ~F.is_valid_utf8(F.col("payload").cast("string"))
     reason = (
         F.when(parsed.isNull(), F.when(undecodable, "bad_encoding").otherwise("bad_json"))
-        .when(any_null(*LABEL_KEYS, *(fields[key] for key in NUMBER_KEYS)), "missing_field")
+        .when(any_null(*LABEL_KEYS, *(parsed[key] for key in NUMBER_KEYS)), "missing_field")
         .when(any_null(*NUMBER_KEYS), "bad_number")
     )
     return typed.withColumn("reason", reason).drop("parsed")
@@ -72,7 +66,7 @@ def judge_messages(messages: DataFrame) -> DataFrame:
 def accepted(judged: DataFrame, received_at: datetime | None = None) -> DataFrame:
     """The readings among judged messages, stamped with their arrival."""
     ts = stamp_arrival(F.col("ts"), received_at).alias("ts")
-    return judged.where(F.col("reason").isNull()).select("seq", ts, *LABEL_KEYS, *NUMBER_KEYS)
+    return judged.where(F.col("reason").isNull()).select("seq", ts, *REQUIRED_KEYS)
 
 
 def refused(judged: DataFrame) -> DataFrame:
@@ -127,6 +121,13 @@ def ingest_health(
     )
 
 
+def field_kinds(messages: DataFrame) -> DataFrame:
+    """For each payload that is a JSON object, the kind of value under each required key."""
+    objects = _computed_once(messages, kinds=json_payload.payload_kinds(F.col("payload")))
+    kinds = (F.col("kinds")[key].alias(f"{key}_kind") for key in REQUIRED_KEYS)
+    return objects.where(F.col("kinds").isNotNull()).select("seq", *kinds)
+
+
 def payload_key_profile(
     messages: DataFrame, subscription: str = defaults.SUBSCRIPTION
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from dewline.functions.topics import command_topic
 from dewline.operators.selection import by_sensor_id, sprinkler_sensors
 from dewline.operators.series import latest_readings
 from dewline.scaling.asof import first_after
+from dewline.scaling.hot_keys import lookup, narrowed
 
 AUTO = "auto"
 MANUAL = "manual"
@@ -23,13 +24,15 @@ MANUAL = "manual"
 def latest_humidity(sensors: DataFrame, measurements: DataFrame) -> DataFrame:
     """``ts`` and ``value`` of the latest reading of each sprinkler that has one."""
     sprinklers = by_sensor_id(sprinkler_sensors(sensors))
-    return sprinklers.join(latest_readings(measurements).drop("id"), "sensor_id")
+    # As a semi join, Spark applies it before the aggregation if the sprinklers can be broadcast.
+    return latest_readings(measurements).drop("id").join(sprinklers, "sensor_id", "left_semi")
 
 
 def with_latest(sensors: DataFrame, measurements: DataFrame) -> DataFrame:
     """Every sensor's type and position with its latest ``ts`` and ``value``, null if unmeasured."""
     placed = by_sensor_id(sensors, "type", "latitude", "longitude")
-    return placed.join(latest_readings(measurements).drop("id"), "sensor_id", "left")
+    latest = latest_readings(narrowed(measurements, placed, ["sensor_id"]))
+    return placed.join(latest.drop("id"), "sensor_id", "left")
 
 
 def sprinkler_status(sensors: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -65,17 +68,14 @@ def distinct_presses(requests: DataFrame) -> DataFrame:
 
 def manual_commands(sensors: DataFrame, requests: DataFrame) -> DataFrame:
     """One command per valid request for a sprinkler, with or without readings."""
-    return (
-        distinct_presses(requests)
-        .join(by_sensor_id(sprinkler_sensors(sensors)), "sensor_id")
-        .select(
-            "request_id",
-            "ts",
-            "sensor_id",
-            command_topic(F.col("sensor_id")).alias("topic"),
-            "command",
-            F.lit(MANUAL).alias("origin"),
-        )
+    sprinklers = by_sensor_id(sprinkler_sensors(sensors))
+    return lookup(distinct_presses(requests), sprinklers, ["sensor_id"], "request_id").select(
+        "request_id",
+        "ts",
+        "sensor_id",
+        command_topic(F.col("sensor_id")).alias("topic"),
+        "command",
+        F.lit(MANUAL).alias("origin"),
     )
 
 

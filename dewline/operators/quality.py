@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from dewline.functions.numbers import is_finite
 from dewline.functions.times import MINUTE, floor_time
 from dewline.operators.series import MEASUREMENT_COLUMNS, attributed
+from dewline.runtime import materialize
+from dewline.scaling.hot_keys import lookup, narrowed
 from dewline.scaling.spans import Spans
 
 
@@ -13,18 +15,18 @@ def stuck_sensors(measurements: DataFrame, min_readings: int = 10) -> DataFrame:
     """Each run of at least ``min_readings`` equal values that a sensor sent one after another."""
     if min_readings < 2:
         raise ValueError(f"a run has at least two readings, not {min_readings}")
-    spans = Spans(measurements, "id")
-    paired = spans.overlap(attributed(measurements), 1).withColumns(
+    spans = Spans(measurements, "id", lead_in=2)
+    paired = spans.label(attributed(measurements)).withColumns(
         {
             "previous_id": F.lag("id").over(spans.window),
             "previous_ts": F.lag("ts").over(spans.window),
-            "differs": ~F.col("value").eqNullSafe(F.lag("value").over(spans.window)),
+            "repeats": F.col("value") == F.lag("value").over(spans.window),
+            "is_second": ~F.col("value").eqNullSafe(F.lag("value", 2).over(spans.window)),
         }
     )
     # Only repeats go on to be grouped; each knows enough of the reading before it.
     return (
-        spans.number_runs(spans.own_rows(paired), "differs", "run")
-        .where(~F.col("differs"))
+        spans.number_runs(spans.own_rows(paired).where("repeats"), "is_second", "run")
         .groupBy("sensor_id", "run")
         .agg(
             F.min("previous_id").alias("first_id"),
@@ -46,10 +48,10 @@ def reading_spikes(measurements: DataFrame, n_recent: int = 5, factor: float = 5
     """
     if n_recent < 3 or n_recent % 2 == 0:
         raise ValueError(f"the number of recent readings must be odd and from 3, not {n_recent}")
-    finite = attributed(measurements).where(is_finite(F.col("value")))
-    spans = Spans(measurements, "id")
+    finite = measurements.where(is_finite(F.col("value")))
+    spans = Spans(finite, "id", lead_in=n_recent)
     before = [F.lag("value", back).over(spans.window) for back in range(1, n_recent + 1)]
-    rows = spans.overlap(finite, n_recent).withColumn("recent", F.array(*before))
+    rows = spans.label(attributed(finite)).withColumn("recent", F.array(*before))
     # A missing predecessor sorts first and makes the range null, which passes no test.
     recent = F.sort_array("recent")
     judged = spans.own_rows(rows).select(
@@ -75,13 +77,15 @@ def fingerprints(messages: DataFrame) -> DataFrame:
     )
 
 
-def with_originals(new: DataFrame, known: DataFrame) -> DataFrame:
-    """Add ``original_seq`` to new `fingerprints`: the least ``seq`` of any new or known copy."""
+def repeated_messages(new: DataFrame, known: DataFrame) -> DataFrame:
+    """The new `fingerprints` that copy a new or known one, with the least ``original_seq``."""
     same = ["topic", "minute", "digest"]
-    originals = (
+    originals = materialize(
         new.select(*same, "seq")
-        .unionByName(known.select(*same, "seq"))
+        .unionByName(narrowed(known, new, ["digest"]).select(*same, "seq"))
         .groupBy(*same)
-        .agg(F.min("seq").alias("original_seq"))
+        .agg(F.min("seq").alias("original_seq"), F.max("seq").alias("last_seq"))
+        .where("original_seq < last_seq")
     )
-    return new.join(originals, same)
+    copies = lookup(new, originals, same, spread_by="seq").where("original_seq < seq")
+    return copies.select("seq", "ts", "topic", "original_seq")

@@ -83,9 +83,9 @@ def position_history(sensors: DataFrame, readings: DataFrame) -> DataFrame:
     registered = sensors.selectExpr("id AS sensor_id", "latitude", "longitude")
     positions = sent.unionByName(registered, allowMissingColumns=True)
 
-    spans = Spans(positions, "seq")
+    spans = Spans(positions, "seq", lead_in=1)
     position = F.struct("latitude", "longitude")
-    moves = spans.overlap(positions, 1).withColumn(
+    moves = spans.label(positions).withColumn(
         "has_moved", ~position.eqNullSafe(F.lag(position).over(spans.window))
     )
     numbered = spans.number_runs(spans.own_rows(moves), "has_moved", "own_version")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline import defaults
+from dewline.scaling.hot_keys import lookup
 from dewline.scaling.totals import running_total
 
 Choice = Sequence[str] | None
@@ -96,6 +97,19 @@ def first_or_centroid(summary: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def with_registry(measurements: DataFrame, sensors: DataFrame, *columns: str) -> DataFrame:
+    """Add registry columns to each measurement; those of unregistered sensors drop out."""
+    labelled = lookup(measurements, by_sensor_id(sensors, *columns), ["sensor_id"], spread_by="id")
+    return labelled.select(*measurements.columns, *columns)
+
+
+def measurements_by_type(
+    sensors: DataFrame, measurements: DataFrame, types: Choice = None
+) -> DataFrame:
+    """The measurements of the chosen types, each with its sensor's registered ``type``."""
+    return with_registry(measurements, filter_sensors_by_type(sensors, types), "type")
+
+
 def sensor_history(measurements: DataFrame, sensor_id: str) -> DataFrame:
     """All measurements of one sensor, registered or not."""
     return measurements.where(F.col("sensor_id") == sensor_id)
@@ -103,11 +117,11 @@ def sensor_history(measurements: DataFrame, sensor_id: str) -> DataFrame:
 
 def selected_measurements(measurements: DataFrame, selected: DataFrame) -> DataFrame:
     """The measurements of the sensors in ``selected``, each once."""
-    picked = measurements.join(by_sensor_id(selected), "sensor_id", "left_semi")
+    picked = lookup(measurements, by_sensor_id(selected), ["sensor_id"], "id", "left_semi")
     return picked.select(*measurements.columns)
 
 
 def measurement_count(measurements: DataFrame, selected: DataFrame) -> DataFrame:
     """The number ``n`` of `selected_measurements`, found without shuffling them."""
-    counts = selected_measurements(measurements.groupBy("sensor_id").count(), selected)
+    counts = measurements.groupBy("sensor_id").count().join(by_sensor_id(selected), "sensor_id")
     return counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"))

@@ -13,6 +13,8 @@ from dewline import defaults
 from dewline.functions.numbers import floor_div
 from dewline.functions.times import HOUR, MICROSECOND, micros, period_number, period_start
 from dewline.operators.selection import by_sensor_id
+from dewline.runtime import materialize
+from dewline.scaling.hot_keys import lookup
 from dewline.scaling.spans import Spans
 
 MEASUREMENT_COLUMNS = ("id", "sensor_id", "ts", "value")
@@ -48,18 +50,19 @@ def hourly_values(measurements: DataFrame) -> DataFrame:
     )
 
 
-def _with_rolling(spans: Spans, measurements: DataFrame, n: int) -> DataFrame:
+def _with_rolling(measurements: DataFrame, n: int) -> tuple[Spans, DataFrame]:
     if n < 1:
         raise ValueError(f"a rolling mean needs at least one reading, not {n}")
+    spans = Spans(measurements, "id", lead_in=n - 1)
     is_full = F.row_number().over(spans.window) >= n
     mean = F.avg("value").over(spans.window.rowsBetween(1 - n, 0))
-    rows = spans.overlap(attributed(measurements), n - 1)
-    return spans.own_rows(rows.withColumn("rolling", F.when(is_full, mean)))
+    rows = spans.label(attributed(measurements))
+    return spans, spans.own_rows(rows.withColumn("rolling", F.when(is_full, mean)))
 
 
 def rolling_mean(measurements: DataFrame, n: int = defaults.ROLLING_READINGS) -> DataFrame:
     """Add ``rolling``: the mean of the sensor's last ``n`` readings, null until there are ``n``."""
-    rolled = _with_rolling(Spans(measurements, "id"), measurements, n)
+    _, rolled = _with_rolling(measurements, n)
     return rolled.select(*measurements.columns, "rolling")
 
 
@@ -68,8 +71,8 @@ def sensor_series(
 ) -> DataFrame:
     """The chart data of the selected sensors: `rolling_mean` with type and present position."""
     labels = ("type", "latitude", "longitude")
-    spans = Spans(measurements, "id")
-    labelled = spans.join(_with_rolling(spans, measurements, n), by_sensor_id(selected, *labels))
+    spans, rolled = _with_rolling(measurements, n)
+    labelled = spans.join(rolled, by_sensor_id(selected, *labels))
     return labelled.select(*MEASUREMENT_COLUMNS, "rolling", *labels)
 
 
@@ -105,7 +108,7 @@ def downsample_charts(sensors: DataFrame, measurements: DataFrame, slices: int =
     The sensor's time range is cut into equal slices, and each keeps its earliest, latest, lowest
     and highest reading (the M4 aggregation of Jugel et al., 2014).
     """
-    ranges = (
+    ranges = materialize(
         measurements.groupBy("sensor_id")
         .agg(micros(F.min("ts")).alias("first"), micros(F.max("ts")).alias("last"))
         .join(by_sensor_id(sensors), "sensor_id")
@@ -120,9 +123,8 @@ def downsample_charts(sensors: DataFrame, measurements: DataFrame, slices: int =
         F.min_by(reading, F.struct("value", "id")),
         F.min_by(reading, F.struct(-F.col("value"), "id")),
     )
-    spans = Spans(measurements, "id")
     return (
-        spans.join(spans.label(measurements), ranges)
+        lookup(measurements, ranges, ["sensor_id"], spread_by="id")
         .groupBy("sensor_id", slice_no.cast("int").alias("slice_no"))
         .agg(F.array_distinct(corners).alias("kept"))
         .select("sensor_id", "slice_no", F.inline("kept"))

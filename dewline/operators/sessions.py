@@ -12,6 +12,8 @@ from dewline import defaults
 from dewline.functions.numbers import clamp
 from dewline.operators.irrigation import latest_humidity
 from dewline.operators.selection import POINT_COLUMNS, first_or_centroid, selected_measurements
+from dewline.runtime import materialize
+from dewline.scaling.hot_keys import lookup
 from dewline.scaling.totals import running_total
 
 
@@ -24,20 +26,21 @@ def _shows(sensor_type: Column | str) -> Column:
 def _picks(sessions: DataFrame, sensors: DataFrame) -> DataFrame:
     """Each session with the visible sensors that it picked by hand, and their ``turn``."""
     listed = F.posexplode(F.array_distinct("sensor_ids")).alias("turn", "id")
-    picks = sessions.select("session_id", "types", listed).join(sensors, "id")
+    picks = lookup(sessions.select("session_id", "types", listed), sensors, ["id"], "session_id")
     return picks.where(_shows(F.col("type")))
 
 
 def _visible_totals(sessions: DataFrame, sensors: DataFrame, *totals: Column) -> DataFrame:
     """Each session with the ``totals`` of every type it shows, or of the whole registry."""
-    # The rollup's grand total has a null type, as has a session without a type filter.
+    # A scope is a list of one type, or empty for the whole registry, the rollup's grand total.
+    scope = F.array_compact(F.array("type")).alias("scope")
     everything = F.array(F.lit(None).cast("string"))
-    scopes = F.coalesce(F.array_distinct(F.array_compact("types")), everything)
-    return sessions.select(
-        "session_id",
-        F.col("sensor_ids").isNull().alias("selects_all"),
-        F.explode(scopes).alias("scope"),
-    ).join(sensors.rollup("type").agg(*totals), F.col("scope").eqNullSafe(F.col("type")))
+    shown = F.explode(F.coalesce(F.array_distinct(F.array_compact("types")), everything))
+    scopes = sessions.withColumn("type", shown).select(
+        "session_id", F.col("sensor_ids").isNull().alias("selects_all"), scope
+    )
+    per_scope = sensors.rollup("type").agg(*totals).select(scope, "*")
+    return lookup(scopes, per_scope, ["scope"], spread_by="session_id")
 
 
 def picked_sensors(sessions: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -49,7 +52,8 @@ def picked_measurements(
     sessions: DataFrame, sensors: DataFrame, measurements: DataFrame
 ) -> DataFrame:
     """The measurements of the sensors that any viewer picked by hand, each once."""
-    return selected_measurements(measurements, _picks(sessions, sensors).select("id").distinct())
+    picked = materialize(_picks(sessions, sensors).select("id").distinct())
+    return selected_measurements(measurements, picked)
 
 
 def map_centers(sessions: DataFrame, sensors: DataFrame) -> DataFrame:
@@ -87,7 +91,7 @@ def measurement_counts(
     names = ("n_sensors", "n_without_data", "n_measurements")
     sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
     counts = measurements.groupBy(F.col("sensor_id").alias("id")).count()
-    counted = sensors.join(counts, "id", "left").select(
+    counted = materialize(sensors.select("id", "type").join(counts, "id", "left")).select(
         "id",
         "type",
         F.lit(1).alias("n_sensors"),
@@ -106,11 +110,13 @@ def measurement_counts(
 
 def permitted_requests(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     """The requests that don't come from a session whose type filter hides the sprinklers."""
-    hiding = sessions.where(~_shows(defaults.SPRINKLER_TYPE))
-    return requests.join(hiding, "session_id", "left_anti")
+    hiding = sessions.where(~_shows(defaults.SPRINKLER_TYPE)).select("session_id")
+    return lookup(requests.distinct(), hiding, ["session_id"], "request_id", "left_anti")
 
 
-def command_conflicts(sessions: DataFrame, sensors: DataFrame, measurements: DataFrame) -> DataFrame:
+def command_conflicts(
+    sessions: DataFrame, sensors: DataFrame, measurements: DataFrame
+) -> DataFrame:
     """The sprinklers that some dashboards switch on and others off, with the votes each way.
 
     Thresholds are whole numbers, so all values with the same integer part get the same votes. The
@@ -120,7 +126,7 @@ def command_conflicts(sessions: DataFrame, sensors: DataFrame, measurements: Dat
         F.coalesce("threshold", F.lit(defaults.THRESHOLD)).cast("long").alias("level")
     )
     beyond_any_threshold = 2.0**32
-    sprinklers = latest_humidity(sensors, measurements).withColumn(
+    sprinklers = materialize(latest_humidity(sensors, measurements)).withColumn(
         "level", F.floor(clamp(F.col("value"), -beyond_any_threshold, beyond_any_threshold))
     )
     levels = (
@@ -133,4 +139,5 @@ def command_conflicts(sessions: DataFrame, sensors: DataFrame, measurements: Dat
     split = votes.withColumn("n_on", voters.agg(F.count("*")).scalar() - F.col("n_off")).where(
         (F.col("n_on") > 0) & (F.col("n_off") > 0)
     )
-    return sprinklers.join(split, "level").select("sensor_id", "value", "n_on", "n_off")
+    torn = lookup(sprinklers, materialize(split), ["level"], spread_by="sensor_id")
+    return torn.select("sensor_id", "value", "n_on", "n_off")

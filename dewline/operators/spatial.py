@@ -4,9 +4,10 @@ Distances are great-circle distances and hold across longitude 180. A sensor who
 of range or (0, 0) isn't *located*: it has no neighbours and is nobody's neighbour.
 """
 
+import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline import defaults
@@ -18,12 +19,18 @@ from dewline.functions.times import instant, is_stale
 from dewline.operators.irrigation import with_latest
 from dewline.operators.selection import by_sensor_id, filter_sensors_by_type, sprinkler_sensors
 from dewline.operators.series import hourly_values
-from dewline.runtime import materialize
+from dewline.runtime import group_limit, materialize
 from dewline.scaling import neighbours
+from dewline.scaling.hot_keys import lookup, narrowed
 
 # Web Mercator maps end at this latitude.
 _MAP_EDGE = 85
 
+_SPOT = ["latitude", "longitude"]
+
+# Sensors of one type at one spot that a task compares with as many of the other type.
+_TILE_SENSORS = 64
+
 
 def map_tiles(
     sensors: DataFrame,
@@ -104,12 +111,9 @@ def estimate_silent_sprinklers(
     estimates = neighbours.inverse_distance_means(
         located.where("is_silent"), located.where("NOT is_silent"), radius_m, nearest_m=1.0
     )
-    return (
-        sprinklers.where("is_silent")
-        .join(estimates, ["latitude", "longitude"], "left")
-        .fillna({"n_neighbours": 0})
-        .select("sensor_id", "n_neighbours", "estimate")
-    )
+    silent = sprinklers.where("is_silent")
+    estimated = lookup(silent, materialize(estimates), _SPOT, "sensor_id", "left")
+    return estimated.fillna({"n_neighbours": 0}).select("sensor_id", "n_neighbours", "estimate")
 
 
 def irrigation_zones(
@@ -125,7 +129,7 @@ def irrigation_zones(
     """
     sprinklers = materialize(with_latest(sprinkler_sensors(sensors), measurements))
     located = sprinklers.where(geo.is_located()).withColumn("place", geo.place())
-    grouped = neighbours.chain_groups(located, link_m)
+    grouped = materialize(neighbours.chain_groups(located, link_m).drop("place"))
     zones = grouped.groupBy("group").agg(
         F.min("sensor_id").alias("zone_id"),
         F.count("*").alias("zone_size"),
@@ -135,7 +139,7 @@ def irrigation_zones(
         "sensor_id", "sensor_id AS zone_id", "1L AS zone_size", "value AS zone_humidity"
     )
     return (
-        grouped.join(zones, "group")
+        lookup(grouped, zones, ["group"], spread_by="sensor_id")
         .select(*alone.columns)
         .unionByName(alone)
         .withColumn("command", watering_command(F.round("zone_humidity", 6), threshold))
@@ -147,37 +151,65 @@ def humidity_temperature_correlation(
 ) -> DataFrame:
     """Pearson's coefficient over shared hours, for each sprinkler and thermometer at one spot.
 
-    It is null if either sensor never varies. Series meet by spot and hour, which spreads a crowded
-    spot over as many tasks as it has hours.
+    It is null if either sensor never varies. A crowded spot is cut into tiles of a few sensors of
+    each type. A task works through whole tiles, so hourly pairs are never shuffled.
     """
-    spot = ["latitude", "longitude"]
-    placed = filter_sensors_by_type(sensors, [SPRINKLER_TYPE, THERMOMETER_TYPE]).where(geo.has_fix())
-    shared = placed.groupBy(*spot).agg(F.count_distinct("type").alias("n")).where("n = 2")
-    partners = by_sensor_id(placed.join(shared, spot, "left_semi"), "type", *spot)
-    hourly = materialize(
-        hourly_values(measurements.where(is_finite(F.col("value"))))
-        .join(partners.select("sensor_id"), "sensor_id", "left_semi")
-        .join(partners, "sensor_id")
-    )
+    partners = materialize(_tiled_partners(sensors))
+    finite = narrowed(measurements, partners, ["sensor_id"]).where(is_finite(F.col("value")))
+    tile = [*_SPOT, "row", "column"]
 
-    def series(sensor_type: str, name: str) -> DataFrame:
-        rows = hourly.where(F.col("type") == sensor_type)
-        return rows.selectExpr(*spot, "hour", f"sensor_id AS {name}_id", f"value AS {name}")
+    def side(sensor_type: str, name: str) -> Column:
+        reading = F.struct(F.col("sensor_id").alias(f"{name}_id"), F.col("value").alias(name))
+        return F.collect_list(F.when(F.col("type") == sensor_type, reading))
 
-    both_vary = (F.min("humidity") < F.max("humidity")) & (
-        F.min("temperature") < F.max("temperature")
+    hours = (
+        hourly_values(finite)
+        .join(partners, "sensor_id")
+        .repartition(*tile)
+        .groupBy(*tile, "hour")
+        .agg(
+            side(SPRINKLER_TYPE, "humidity").alias("humidities"),
+            side(THERMOMETER_TYPE, "temperature").alias("temperatures"),
+        )
     )
+    both_vary = F.expr("min(humidity) < max(humidity) AND min(temperature) < max(temperature)")
     pearson = F.try_divide(
         F.covar_pop("humidity", "temperature"),
         F.stddev_pop("humidity") * F.stddev_pop("temperature"),
     )
     return (
-        series(SPRINKLER_TYPE, "humidity")
-        .join(series(THERMOMETER_TYPE, "temperature"), [*spot, "hour"])
-        .groupBy("humidity_id", "temperature_id")
+        hours.select(*tile, "temperatures", F.inline("humidities"))
+        .select(*tile, "humidity_id", "humidity", F.inline("temperatures"))
+        .groupBy(*tile, "humidity_id", "temperature_id")
         .agg(
             F.count("*").alias("n_hours"),
             F.when(both_vary, clamp(pearson, -1.0, 1.0)).alias("correlation"),
         )
         .where(F.col("n_hours") >= min_hours)
+        .drop(*tile)
+    )
+
+
+def _tiled_partners(sensors: DataFrame) -> DataFrame:
+    """The sprinklers and thermometers that share a spot, once for each of their tiles there.
+
+    A sprinkler is in every tile of one ``row``, and a thermometer in every tile of one ``column``.
+    """
+    climate = filter_sensors_by_type(sensors, [SPRINKLER_TYPE, THERMOMETER_TYPE])
+    placed = by_sensor_id(climate.where(geo.has_fix()), "type", *_SPOT)
+    is_sprinkler = F.col("type") == SPRINKLER_TYPE
+    side = min(_TILE_SENSORS, math.isqrt(group_limit(sensors.sparkSession)))
+    spots = placed.groupBy(*_SPOT).agg(
+        F.ceil(F.count_if(is_sprinkler) / side).alias("n_rows"),
+        F.ceil(F.count_if(~is_sprinkler) / side).alias("n_columns"),
+    )
+
+    def lines(n: Column, has_one: Column) -> Column:
+        own = F.array(F.pmod(F.xxhash64("sensor_id"), n))
+        return F.explode(F.when(has_one, own).otherwise(F.sequence(F.lit(0), n - 1)))
+
+    return (
+        lookup(placed, spots.where("n_rows > 0 AND n_columns > 0"), _SPOT, spread_by="sensor_id")
+        .withColumn("row", lines(F.col("n_rows"), is_sprinkler))
+        .withColumn("column", lines(F.col("n_columns"), ~is_sprinkler))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.numbers import floor_div, format_value
 from dewline.functions.times import HOUR, period_number, period_start
-from dewline.operators.selection import by_sensor_id
+from dewline.operators.selection import by_sensor_id, measurements_by_type
 from dewline.operators.series import attributed, latest
 from dewline.runtime import materialize
 from dewline.scaling.medians import exact_median
@@ -46,9 +46,9 @@ def with_mean(summaries: DataFrame) -> DataFrame:
     return summaries.withColumn("total", mean).withColumnRenamed("total", "mean_value")
 
 
-def with_type(rows: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Add the registered ``type`` to rows with a ``sensor_id``; unregistered ones drop out."""
-    return rows.join(by_sensor_id(sensors, "type"), "sensor_id").select(*rows.columns, "type")
+def with_type(summaries: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Add the registered ``type`` to rows that sum up a sensor; unregistered ones drop out."""
+    return summaries.join(by_sensor_id(sensors, "type"), "sensor_id")
 
 
 def sensor_summaries(measurements: DataFrame) -> DataFrame:
@@ -148,7 +148,9 @@ def type_stats_by_period(sensors: DataFrame, measurements: DataFrame) -> DataFra
 
     # Sensors repeat a limited set of values, so counting them shrinks the log a great deal.
     tally = materialize(
-        with_type(hourly, sensors).groupBy("type", "hour", "value").agg(F.count("*").alias("weight"))
+        measurements_by_type(sensors, hourly)
+        .groupBy("type", "hour", "value")
+        .agg(F.count("*").alias("weight"))
     ).select("*", F.inline(F.array(period("hour", hour), period("day", floor_div(hour, 24) * 24))))
     stats = tally.groupBy(*keys).agg(
         F.sum("weight").alias("n_measurements"),

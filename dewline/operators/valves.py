@@ -23,23 +23,21 @@ def humidity_steps(sensors: DataFrame, measurements: DataFrame) -> tuple[Spans,
 
     Late rows take their place in time. Of readings at one instant only the last to arrive counts.
     """
-
-    def last_per_instant(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("sensor_id", "ts").agg(
+    spans = Spans(measurements, "ts", lead_in=1)
+    readings = measurements.select(*MEASUREMENT_COLUMNS)
+    if spans.has_piles:
+        # A frozen clock puts more readings on one instant than a task should sort.
+        readings = readings.groupBy("sensor_id", "ts").agg(
             F.max("id").alias("id"), F.max_by("value", "id").alias("value")
         )
-
-    # Cuts fall between instants, so a crowded sensor's ties, as from a frozen clock, go first.
-    spans = Spans(measurements, "ts")
-    readings = spans.reduce_crowded(measurements.select(*MEASUREMENT_COLUMNS), last_per_instant)
     in_time = spans.window.orderBy("ts", "id")
     steps = (
-        spans.join(spans.overlap(readings, 1), by_sensor_id(sprinkler_sensors(sensors)))
+        spans.join(spans.label(readings), by_sensor_id(sprinkler_sensors(sensors)))
         .withColumn("next_ts", F.lead("ts").over(in_time))
         .where(~F.col("ts").eqNullSafe(F.col("next_ts")))
         .withColumn("previous", F.lag("value").over(in_time))
     )
-    return spans, spans.own_rows(steps).drop("next_ts")
+    return spans, spans.own_rows(steps).drop("id", "next_ts")
 
 
 def _is_open(value: str, threshold: float) -> Column:

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from dewline.jobs.watering import OUTBOX, last_pass
-from dewline.operators.selection import by_sensor_id
+from dewline.operators.selection import with_registry
 from dewline.operators.statistics import with_mean
 from dewline.plans.inputs import INTAKE, empty_store, feed, started_store
 from dewline.runtime import use_all_cores
@@ -40,10 +40,8 @@ def stream_collect_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill(collector, _messages(spark, data_dir))
 
     final = store.snapshot()
-    labels = ("type", "latitude", "longitude")
     added = final.read_since(MEASUREMENTS, start)
-    sensors = by_sensor_id(final.read(SENSORS), *labels)
-    return added.join(sensors, "sensor_id").select(*added.columns, *labels)
+    return with_registry(added, final.read(SENSORS), "type", "latitude", "longitude")
 
 
 def stream_messages_to_commands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,10 +25,7 @@ def stamp_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each payload that is a JSON object, the kind of value under each required key."""
-    objects = ingest.with_fields(feed(spark, data_dir)).where(F.col("parsed").isNotNull())
-    keys = payload.LABEL_KEYS + payload.NUMBER_KEYS
-    kinds = {f"{key}_kind": payload.json_kind(payload.field(F.col("parsed"), key)) for key in keys}
-    return objects.withColumns(kinds).select("seq", *kinds)
+    return ingest.field_kinds(feed(spark, data_dir))
 
 
 def coerce_number(spark: SparkSession, data_dir: str) -> DataFrame:

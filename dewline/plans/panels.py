@@ -91,8 +91,7 @@ def sensor_history(
 
 def measurements_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its sensor's registered type."""
-    sensors, measurements = registry_and_log(spark, data_dir)
-    return statistics.with_type(measurements, sensors)
+    return selection.measurements_by_type(*registry_and_log(spark, data_dir))
 
 
 def type_stats(spark: SparkSession, data_dir: str) -> DataFrame:

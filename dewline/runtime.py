@@ -41,6 +41,12 @@ def group_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_LIMIT_SETTING, "100000"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of their size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -98,6 +104,6 @@ def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list
 
 
 def use_all_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that has fewer splits than there are cores; a larger one isn't shuffled."""
+    """Spread a scan that would leave most cores idle; a larger one isn't shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores / 2 else scan

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.times import micros
+from dewline.scaling.hot_keys import narrowed
 from dewline.scaling.spans import Spans
 
 
@@ -31,7 +32,7 @@ def _last_passed(probes: DataFrame, measurements: DataFrame, at: str, backwards:
     # At equal times a probe follows the measurements going forwards and precedes them going
     # backwards. The last sort key lets even a pile of rows at one instant be cut into spans.
     order = ("time", "turn", "rank")
-    offers = measurements.select(
+    offers = narrowed(measurements, probes, ["sensor_id"]).select(
         "sensor_id",
         directed(micros(F.col("ts"))).alias("time"),
         F.lit(0).alias("turn"),
@@ -49,8 +50,7 @@ def _last_passed(probes: DataFrame, measurements: DataFrame, at: str, backwards:
     events = offers.unionByName(asks, allowMissingColumns=True)
     spans = Spans(events, *order)
     offer = F.when(F.col("turn") == 0, F.struct("time", "rank", "ts", "value"))
-    passed = spans.max_before(spans.label(events).withColumn("offer", offer), "offer", "best")
+    labelled = spans.label(events.dropna(subset="sensor_id")).withColumn("offer", offer)
+    passed = spans.max_before(labelled, "offer", "best", only=F.col("turn") != 0)
     reading = F.struct("best.ts", directed(F.col("best.rank")).alias("id"), "best.value")
-    return passed.where(F.col("turn") != 0).select(
-        "probe.*", F.when(F.col("best").isNotNull(), reading).alias("reading")
-    )
+    return passed.select("probe.*", F.when(F.col("best").isNotNull(), reading).alias("reading"))

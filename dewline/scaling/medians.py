@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.numbers import clamp, floor_div, is_finite
 from dewline.runtime import group_limit, materialize
+from dewline.scaling.hot_keys import lookup
 
 _BINS = 1024
 
@@ -28,7 +29,7 @@ def exact_median(tally: DataFrame, keys: Sequence[str]) -> DataFrame:
     limit = max(group_limit(tally.sparkSession), _SMALLEST_LIMIT)
     while not tally.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
         tally = materialize(
-            tally.join(_middle_range(tally, keys), keys)
+            lookup(tally, materialize(_middle_range(tally, keys)), keys, spread_by="value")
             .groupBy(*keys, clamp(F.col("value"), F.col("low"), F.col("high")).alias("value"))
             .agg(F.sum("weight").alias("weight"))
         )
@@ -46,7 +47,7 @@ def _middle_range(tally: DataFrame, keys: list[str]) -> DataFrame:
     )
     share = F.try_divide(value / 2 - F.col("start"), F.col("width"))
     histogram = (
-        tally.join(extent, keys)
+        lookup(tally, materialize(extent), keys, spread_by="value")
         .groupBy(*keys, F.floor(clamp(share, -1.0, 2.0) * _BINS).alias("bin"))
         .agg(F.sum("weight").alias("n"), F.min(value).alias("least"), F.max(value).alias("most"))
     )

@@ -6,7 +6,7 @@ than once, so they should be stored tables or cheap views of one.
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from dewline.functions.geo import EARTH_RADIUS_M, great_circle_m
 from dewline.runtime import group_limit, materialize
 from dewline.scaling import grid
 from dewline.scaling.components import connected_components
+from dewline.scaling.hot_keys import lookup
 
 # A cell with more places than this is subdivided rather than compared with a probe.
 _LEAF_PLACES = 128
@@ -62,12 +63,13 @@ def _contenders(
     leaf_places = min(_LEAF_PLACES, group_limit(points.sparkSession))
     origin, place = F.col("origin"), F.col("place")
     points = points.withColumn("cell", grid.cell_of(place, side))
+    meet = partial(lookup, keys=["cell"], spread_by=search[0])
     found = []
     while side > grid.SLACK_M:
         crowded = points.groupBy("cell").count().where(F.col("count") > leaf_places).select("cell")
         if crowded.isEmpty():
             break
-        found.append(frontier.join(points.join(crowded, "cell", "left_anti"), "cell"))
+        found.append(meet(frontier, points.join(crowded, "cell", "left_anti")))
         side /= _SUBDIVISION
         points = materialize(
             points.join(crowded, "cell", "left_semi").withColumn("part", grid.cell_of(place, side))
@@ -77,7 +79,7 @@ def _contenders(
         )
         seen = F.min(great_circle_m(origin, F.col("witness"))).over(Window.partitionBy(*search))
         frontier = materialize(
-            frontier.join(parts, "cell")
+            meet(frontier, parts)
             .withColumn("gap", grid.gap_m(grid.point_box(origin), F.col("box")))
             .where(F.col("gap") <= radius_m)
             .withColumns({"seen": seen, "cell": F.col("part")})
@@ -85,7 +87,7 @@ def _contenders(
             .select(*frontier.columns)
         )
         points = points.withColumn("cell", F.col("part")).drop("part")
-    found.append(frontier.join(points, "cell"))
+    found.append(meet(frontier, points))
     return (
         reduce(DataFrame.unionByName, found)
         .withColumn("distance_m", great_circle_m(origin, place))
@@ -124,11 +126,9 @@ def chain_groups(points: DataFrame, link_m: float) -> DataFrame:
         )
     )
     # Where one point of each cell doesn't prove a link, every point of one searches the other.
-    frontier = (
-        in_reach.where(~F.col("proven"))
-        .join(places.selectExpr("cell AS a", "place AS origin"), "a")
-        .selectExpr("a", "b", "origin", "b AS cell")
-    )
+    origins = places.selectExpr("cell AS a", "place AS origin")
+    unproven = in_reach.where("NOT proven").selectExpr("a", "b", "b AS cell")
+    frontier = lookup(origins, unproven, ["a"], spread_by="origin")
     searched = _contenders(frontier, ["origin", "b"], places.select("place"), side, link_m)
     links = in_reach.where("proven").select("a", "b").unionByName(searched.select("a", "b"))
 
@@ -173,7 +173,7 @@ def inverse_distance_means(
     block = F.struct("cell", F.pmod(F.xxhash64(place), F.col("n_blocks")).alias("number"))
     member = F.array(*(place[name] for name in (*grid.AXES, "latitude", "longitude")), "n", "total")
     blocks = materialize(
-        positions.join(cells, ["is_source", "cell"])
+        lookup(positions, cells, ["is_source", "cell"], spread_by="place")
         .groupBy("is_source", block.alias("block"))
         .agg(grid.bounding_box(place).alias("box"), F.flatten(F.collect_list(member)).alias("data"))
     )

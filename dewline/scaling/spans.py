@@ -1,177 +1,149 @@
 """Per-sensor windows that survive a flooding sensor.
 
 ``Window.partitionBy("sensor_id")`` sends a sensor's whole history to one task. `Spans` cuts the
-history of each *crowded* sensor into consecutive spans of about equal size, partitions by sensor
-and span, and gives each span the little it needs to know about the earlier ones. Other sensors
-stay whole, and without a crowded sensor the plan is the plain window.
+history of each *hot* sensor into consecutive spans of about equal size, partitions by sensor and
+span, and gives each span the little it needs to know about the earlier ones. Other sensors stay
+whole, and without a hot sensor the plan is the plain window.
 
 A sample chooses where to cut. Any cuts give the same result; good ones give even tasks.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.runtime import group_limit
+from dewline.runtime import fits_broadcast, materialize
+from dewline.scaling.hot_keys import KeySample
 
-# Spans grow with the data rather than exceed this number, which bounds every broadcast here.
-MAX_CUTS = 100_000
-
-_SAMPLED_PER_GROUP_LIMIT = 128
-_SPANS_PER_GROUP_LIMIT = 4
 _UNCUT = -1
 
 
 class Spans:
-    """A division of each sensor's rows by the ``order`` columns.
+    """A division of each sensor's ``rows`` by the ``order`` columns. Creating one samples them.
+
+    Looking back up to ``lead_in`` rows over `window` is exact: a span starts with copies of all
+    rows since the ``lead_in``-th sampled row before it, which are at least that many.
 
-    Creating one samples ``rows`` at once. Pass rows through `label` or `overlap` before any join
-    on the sensor: Spark would reuse that join's partitioning, which keeps a sensor together.
+    Rows that are equal in ``order`` can't be parted. ``has_piles`` tells whether so many are that
+    the caller should aggregate them first.
     """
 
-    def __init__(self, rows: DataFrame, *order: str) -> None:
-        self._order = order
-        self._cuts, self._most_cuts = _choose_cuts(rows, F.struct(*order))
+    def __init__(self, rows: DataFrame, *order: str, lead_in: int = 0) -> None:
+        self._order, self._lead_in = order, lead_in
+        self._cuts, self._most_cuts, self.has_piles = None, 0, False
+        if sample := KeySample.of(rows):
+            chosen = _choose_cuts(sample, order, lead_in)
+            # Frozen, so that every use and every retried task sees the same cuts.
+            if len(cuts := chosen.toArrow()):
+                self._cuts = rows.sparkSession.createDataFrame(cuts, chosen.schema)
+                self._most_cuts = max(cuts["n_cuts"].to_pylist())
+                self.has_piles = any(cuts["has_pile"].to_pylist())
         self.keys = ["sensor_id"] if self._cuts is None else ["sensor_id", "span"]
         self.window = Window.partitionBy(*self.keys).orderBy(*order)
 
-    def reduce_crowded(
-        self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Pre-aggregate the rows of crowded sensors only, sparing all others that shuffle."""
-        if self._cuts is None:
-            return rows
-        crowded = F.broadcast(self._cuts.select("sensor_id"))
-        others = rows.join(crowded, "sensor_id", "left_anti")
-        return others.unionByName(reduce(rows.join(crowded, "sensor_id", "left_semi")))
-
     def label(self, rows: DataFrame) -> DataFrame:
-        """Prepare rows for `window` by finding each one's span among its sensor's cuts."""
+        """Prepare the rows for `window`. With a lead-in, finish with `own_rows`."""
         if self._cuts is None:
-            return rows
-        span, position = F.col("span"), F.struct(*self._order)
-        rows = rows.join(F.broadcast(self._cuts), "sensor_id", "left")
-        rows = rows.withColumn("span", F.when(F.col("cuts").isNull(), _UNCUT).otherwise(0))
-        for bit in reversed(range(self._most_cuts.bit_length())):
-            passed = position >= F.get("cuts", span + (2**bit - 1))
-            rows = rows.withColumn("span", span + F.when(passed, 2**bit).otherwise(0))
-        # The generator keeps filters on the span from being expanded through the binary search.
-        return rows.drop("cuts").withColumn("span", F.explode(F.array(span)))
-
-    def overlap(self, rows: DataFrame, n: int) -> DataFrame:
-        """Like `label`, but each span starts with copies of the ``n`` rows before it.
-
-        Looking back up to ``n`` rows over `window` is then exact. Finish with `own_rows`.
-        """
-        own = self.label(rows).withColumn("borrowed", F.lit(False))
-        if self._cuts is None or n == 0:
-            return own
+            return rows.withColumn("borrowed", F.lit(False))
         span = F.col("span")
-        backwards = Window.partitionBy(*self.keys).orderBy(*map(F.desc, self._order))
-        sensor = Window.partitionBy("sensor_id")
-        # A row is needed up to the span of its n-th successor, however short the spans between.
-        last_needed = F.coalesce(
-            F.lead(span, n).over(sensor.orderBy(*self._order)), F.max(span).over(sensor)
-        )
-        copies = (
-            own.where(span != _UNCUT)
-            .withColumn("from_end", F.row_number().over(backwards))
-            .where(F.col("from_end") <= n)
-            .withColumns({"last_needed": last_needed, "borrowed": F.lit(True)})
-            .where(F.col("last_needed") > span)
-            .withColumn("span", F.explode(F.sequence(span + 1, "last_needed")))
-        )
-        return own.unionByName(copies.select(*own.columns))
+        found = rows.join(F.broadcast(self._cuts), "sensor_id", "left")
+        found = found.withColumn("span", F.when(F.col("cuts").isNull(), _UNCUT).otherwise(0))
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            passed = self._has_reached(F.get("cuts", span + (2**bit - 1))["start"])
+            found = found.withColumn("span", span + F.when(passed, 2**bit).otherwise(0))
+        if not self._lead_in:
+            return found.select(*rows.columns, "span", F.lit(False).alias("borrowed"))
+        leads_in = self._has_reached(F.get("cuts", span)["lead_in"])
+        roles = F.when(leads_in, F.lit([False, True])).otherwise(F.lit([False]))
+        copies = found.select(*rows.columns, "span", F.explode(roles).alias("borrowed"))
+        return copies.withColumn("span", span + F.col("borrowed").cast("int"))
+
+    def _has_reached(self, position: Column) -> Column:
+        *major, minor = self._order
+        reached = F.col(minor) >= position[minor]
+        for name in reversed(major):
+            reached = (F.col(name) > position[name]) | ((F.col(name) == position[name]) & reached)
+        return reached
 
     def own_rows(self, rows: DataFrame) -> DataFrame:
-        """Take out the copies that `overlap` added."""
+        """Take out the copies that `label` added."""
         return rows.where(~F.col("borrowed")).drop("borrowed")
 
     def join(self, rows: DataFrame, per_sensor: DataFrame) -> DataFrame:
-        """Inner join with one row per sensor. The span is its salt; `window` shares its shuffle."""
+        """Join labelled rows with one row per sensor: by broadcast, or in the window's shuffle."""
+        if fits_broadcast(per_sensor):
+            return rows.join(F.broadcast(per_sensor), "sensor_id")
         if self._cuts is not None:
-            spans = self._cuts.select(
-                "sensor_id", F.explode(F.sequence(F.lit(0), F.size("cuts"))).alias("span")
+            spans = F.coalesce(F.sequence(F.lit(0), "n_cuts"), F.lit([_UNCUT]))
+            per_sensor = per_sensor.join(F.broadcast(self._cuts), "sensor_id", "left").select(
+                *per_sensor.columns, F.explode(spans).alias("span")
             )
-            per_sensor = per_sensor.join(F.broadcast(spans), "sensor_id", "left")
-            per_sensor = per_sensor.fillna({"span": _UNCUT})
         return rows.join(per_sensor, self.keys)
 
-    def max_before(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Add ``name``: the greatest ``column`` among all of the sensor's earlier rows."""
-        return self._running(rows, F.col(column), name, F.max, F.greatest, last_row=-1)
+    def max_before(
+        self, rows: DataFrame, column: str, name: str, only: Column | None = None
+    ) -> DataFrame:
+        """Add ``name``: the greatest ``column`` among all of the sensor's earlier rows.
+
+        With ``only``, just the rows that meet this condition are returned.
+        """
+        wanted = F.lit(True) if only is None else only
+        before = self.window.rowsBetween(Window.unboundedPreceding, -1)
+        within = rows.withColumn(name, F.max(column).over(before))
+        if self._cuts is None:
+            return within.where(wanted)
+        ends = within.withColumn("ends_span", F.lead("span").over(self.window).isNull())
+        return (
+            self._carry(ends.where(wanted | F.col("ends_span")), F.max, F.greatest(name, column))
+            .where(wanted)
+            .select(*rows.columns, F.greatest(name, "carried").alias(name))
+        )
 
     def number_runs(self, rows: DataFrame, starts: str, name: str) -> DataFrame:
         """Add ``name``: how many of the sensor's rows up to this one have ``starts`` set."""
-
-        def add(within: Column, carried: Column) -> Column:
-            return within + F.coalesce(carried, F.lit(0))
-
-        return self._running(rows, F.col(starts).cast("long"), name, F.sum, add, last_row=0)
-
-    def _running(
-        self,
-        rows: DataFrame,
-        value: Column,
-        name: str,
-        aggregate: Callable[[Column], Column],
-        merge: Callable[[Column, Column], Column],
-        last_row: int,
-    ) -> DataFrame:
-        frame = self.window.rowsBetween(Window.unboundedPreceding, last_row)
-        within = rows.withColumn(name, aggregate(value).over(frame))
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, 0)
+        start = F.col(starts).cast("long")
+        within = rows.withColumn(name, F.sum(start).over(so_far))
         if self._cuts is None:
             return within
-        earlier_spans = (
-            Window.partitionBy("sensor_id")
-            .orderBy("span")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carried = (
+        number = F.col(name) + F.coalesce("carried", F.lit(0))
+        return self._carry(within, F.sum, start).select(*rows.columns, number.alias(name))
+
+    def _carry(self, rows: DataFrame, total: Callable[[Column], Column], of: Column) -> DataFrame:
+        """Add ``carried``: a ``total`` over the sensor's earlier spans."""
+        rows = materialize(rows)
+        earlier = Window.partitionBy("sensor_id").orderBy("span")
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        per_span = (
             rows.where(F.col("span") != _UNCUT)
             .groupBy(*self.keys)
-            .agg(aggregate(value).alias("carried"))
-            .withColumn("carried", aggregate(F.col("carried")).over(earlier_spans))
-        )
-        return (
-            within.join(F.broadcast(carried), self.keys, "left")
-            .withColumn(name, merge(F.col(name), F.col("carried")))
-            .drop("carried")
+            .agg(total(of).alias("carried"))
+            .withColumn("carried", total(F.col("carried")).over(earlier))
         )
+        return rows.join(F.broadcast(per_span), self.keys, "left")
 
 
-def _choose_cuts(rows: DataFrame, position: Column) -> tuple[DataFrame | None, int]:
-    """Each crowded sensor's sorted cut positions, and the length of the longest such list."""
-    spark = rows.sparkSession
-    limit = group_limit(spark)
-    crowded_from = min(limit, _SAMPLED_PER_GROUP_LIMIT)
-    stride = max(1, crowded_from // _SPANS_PER_GROUP_LIMIT)
-    rate = crowded_from / limit
-
-    positions = rows.where(F.col("sensor_id").isNotNull()).select("sensor_id", position.alias("at"))
-    sizes = positions.sample(rate, seed=0).groupBy("sensor_id").count()
-    (n_crowded,) = sizes.where(F.col("count") >= crowded_from).agg(F.sum("count")).first()
-    if n_crowded is None:
-        return None, 0
-
-    rate *= min(1.0, stride * MAX_CUTS / 2 / n_crowded)
+def _choose_cuts(sample: KeySample, order: Sequence[str], lead_in: int) -> DataFrame:
+    """Per hot sensor, its ``cuts`` in order: where each span and its lead-in start."""
+    stride = max(sample.per_piece, lead_in)
     sensor = Window.partitionBy("sensor_id")
-    is_cut = (F.count("*").over(sensor) >= crowded_from) & (
-        F.row_number().over(sensor.orderBy("at")) % stride == 0
-    )
-    cuts = (
-        positions.sample(rate, seed=0)
-        .withColumn("is_cut", is_cut)
-        .where("is_cut")
-        .limit(MAX_CUTS)
+    in_order, position = sensor.orderBy(*order), F.struct(*order)
+    n_before = F.row_number().over(in_order) - 1
+    earlier = F.lag(position, lead_in).over(in_order)
+    cut = F.struct(position.alias("start"), earlier.alias("lead_in"))
+    return (
+        sample.rows.dropna(subset=["sensor_id", *order])
+        .repartition("sensor_id")
+        .groupBy("sensor_id", *order)
+        .count()
+        .withColumn("cut", F.when((n_before > 0) & (n_before % stride == 0), cut))
         .groupBy("sensor_id")
-        .agg(F.sort_array(F.collect_set("at")).alias("cuts"))
+        .agg(
+            F.sort_array(F.collect_list("cut")).alias("cuts"),
+            F.sum("count").alias("n_sampled"),
+            (F.max("count") > sample.per_piece).alias("has_pile"),
+        )
+        .where(F.col("n_sampled") >= sample.hot_from)
+        .select("sensor_id", "cuts", F.size("cuts").alias("n_cuts"), "has_pile")
     )
-    # Fixed here, so that every use and every retried task sees the same cuts.
-    fixed = cuts.toArrow()
-    if not fixed.num_rows:
-        return None, 0
-    longest = pc.max(pc.list_value_length(fixed["cuts"])).as_py()
-    return spark.createDataFrame(fixed, cuts.schema), longest

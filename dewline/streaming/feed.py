@@ -26,8 +26,7 @@ INGEST_HEALTH = Table(
 )
 FINGERPRINTS = Table(
     "message_fingerprints",
-    "seq bigint, ts timestamp_ntz, topic string, minute timestamp_ntz, digest binary, "
-    "original_seq bigint",
+    "seq bigint, topic string, minute timestamp_ntz, digest binary",
     by_day="minute",
 )
 REPEATED_MESSAGES = Table(
@@ -74,9 +73,8 @@ def stream_repeated_messages(
 
     def report(txn: Transaction, new: DataFrame) -> None:
         known = txn.read(FINGERPRINTS, days_of(new, F.col("minute")))
-        txn.append(FINGERPRINTS, quality.with_originals(new, known))
-        added = txn.read_since(FINGERPRINTS, txn.version)
-        txn.append(REPEATED_MESSAGES, added.where(F.col("seq") != F.col("original_seq")))
+        txn.append(REPEATED_MESSAGES, quality.repeated_messages(new, known))
+        txn.append(FINGERPRINTS, new)
 
     fingerprints = quality.fingerprints(messages)
     return sink.start(fingerprints, store, "repeated_messages", report, every, cached)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline import defaults
+from dewline.functions.times import EPOCH, SECOND, instant, is_stale
 from dewline.jobs.upkeep import merge_summaries
 from dewline.operators import activity, series, statistics
 from dewline.runtime import cached
@@ -27,6 +28,7 @@ ACTIVITY_SPELLS = Table(
     "activity_spells",
     "sensor_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_readings bigint, "
     "fell_silent boolean",
+    by_day="last_seen",
 )
 
 _ROLLING_TAILS = Table("rolling_means_tails", MEASUREMENTS.schema)
@@ -100,11 +102,26 @@ def stream_activity_spells(
 ) -> StreamingQuery:
     """Publish every sensor's spells of activity after every batch; late rows may join two.
 
-    All spells are judged anew each time, so a sensor is marked silent without sending anything.
+    The stream's clock is the newest time that any row has shown, so a sensor is marked silent
+    without sending anything. A spell that ended well before both that clock and the batch's oldest
+    row can't change, and the days that hold only such spells aren't read or written again.
     """
-
-    def publish(txn: Transaction, spells: DataFrame) -> None:
-        txn.replace(ACTIVITY_SPELLS, activity.mark_silent_spells(spells, period))
-
-    spells = activity.activity_spells(measurements, period)
-    return sink.start_aggregate(spells, store, "activity_spells", publish, every)
+    clock = "activity_spells.clock"
+
+    def publish(txn: Transaction, batch: DataFrame) -> None:
+        oldest, newest = batch.agg(F.min("ts"), F.max("ts")).first()
+        if newest is None:
+            return
+        if (shown := txn.mark(clock)) is not None:
+            oldest = min(oldest, EPOCH + shown * SECOND)
+        txn.advance(clock, (newest - EPOCH) // SECOND)
+        now = instant(EPOCH + txn.mark(clock) * SECOND)
+
+        days = txn.days_from(ACTIVITY_SPELLS, oldest - period - SECOND)
+        published = txn.read(ACTIVITY_SPELLS, days).drop("fell_silent")
+        stretches = activity.activity_stretches(batch, period)
+        spells = activity.merge_spells(published.unionByName(stretches), period)
+        fell_silent = is_stale(F.col("last_seen"), now, period)
+        txn.replace(ACTIVITY_SPELLS, spells.withColumn("fell_silent", fell_silent), days)
+
+    return sink.start(measurements, store, "activity_spells", publish, every)
