@@ -2,8 +2,8 @@
 
 ``from_json`` leaves two things open that the collector must know:
 
-* It ignores whatever follows the first value. So the payload goes into an array in front of a seal
-  made from its hash, which the parser reaches only if the payload is exactly one value.
+* It ignores whatever follows the first value. So the payload goes into an array between two seals
+  made from its hash, which end up in their places only if the payload is exactly one value.
 * Asked for text, it returns ``true`` and ``"true"`` alike. Where that matters, the payload is read
   with a mark after the opening quote of every string. Such a *marked field* is the mark and the
   unescaped content for a string, null for ``null``, and the JSON text for anything else.
@@ -24,9 +24,12 @@ NUMBER_KEYS = ("value", "latitude", "longitude")
 REQUIRED_KEYS = LABEL_KEYS + NUMBER_KEYS
 
 _MARK = "_"
-_SEAL = "seal"
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+"?)'
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "error",
+}
 
 # A decimal number in ASCII, with optional padding, sign, exponent and '_' between digits.
 _DIGITS = r"\d++(?:_\d++)*+"
@@ -99,7 +102,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _struct_of(prefix: str) -> str:
-    return f"struct<{''.join(f'{prefix}{key}:string,' for key in REQUIRED_KEYS)}{_SEAL}:string>"
+    return f"struct<{''.join(f'{prefix}{key}:string,' for key in REQUIRED_KEYS)}seal:string>"
 
 
 def _strict_object(payload: Column, object_type: str, marked: bool) -> Column:
@@ -107,12 +110,16 @@ def _strict_object(payload: Column, object_type: str, marked: bool) -> Column:
     if marked:
         text = F.regexp_replace(text, _STRING_LITERAL, f'"{_MARK}$1')
     seal = F.xxhash64(payload).cast("string")
-    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), seal, F.lit('"}]'))
+    pieces = ('{"items":[{"seal":"', seal, '"},', text, ',{"seal":"', seal, '"}]}')
+    sealed = F.concat(*map(F.lit, pieces))
 
-    def only_object(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & (F.get(values, 1)[_SEAL] == seal), F.get(values, 0))
+    def only_object(parsed: Column) -> Column:
+        before, found, after = (F.get(parsed["items"], place) for place in range(3))
+        is_whole = parsed["error"].isNull() & (before["seal"] == seal) & (after["seal"] == seal)
+        return F.when(is_whole, found)
 
-    return _let(F.from_json(sealed, f"array<{object_type}>", _STRICT_JSON), only_object)
+    schema = f"items array<{object_type}>, error string"
+    return _let(F.from_json(sealed, schema, _STRICT_JSON), only_object)
 
 
 def _marked_fields(payload: Column) -> Column:

@@ -9,7 +9,7 @@ from dewline import defaults
 from dewline.jobs.loading import KeyRange, append_unseen
 from dewline.operators import activity
 from dewline.operators.ingest import Intake, as_measurements, validate_readings
-from dewline.runtime import cached
+from dewline.runtime import cached, in_parallel
 from dewline.sources.store import Store, Transaction
 from dewline.sources.tables import MEASUREMENTS, SENSORS, Table
 
@@ -24,14 +24,17 @@ def cleanup_registry(store: Store, as_of: datetime, period: timedelta = defaults
     It is safe beside a running collector: whichever of the two commits second starts again from the
     other's result, so a sensor that has just reported is never deleted on old evidence.
     """
+    first_day = activity.activity_cutoff(as_of, period).date()
 
     def clean(txn: Transaction) -> int:
         sensors = txn.read(SENSORS)
-        survivors = activity.active_sensors(sensors, txn.read(MEASUREMENTS), as_of, period)
-        n_deleted = sensors.count() - survivors.count()
-        if n_deleted:
-            txn.replace(SENSORS, survivors)
-        return n_deleted
+        recent = store.read_folders(MEASUREMENTS, txn.folders_since(MEASUREMENTS, first_day))
+        with cached(activity.active_sensors(sensors, recent, as_of, period)) as survivors:
+            n_before, n_after = in_parallel(store.spark, [sensors.count, survivors.count])
+            if n_after < n_before:
+                written = store.write_folders(SENSORS, survivors)
+                txn.swap_folders(SENSORS, txn.folders(SENSORS), written)
+        return n_before - n_after
 
     return store.transact(clean)
 

@@ -46,13 +46,14 @@ def record_messages(txn: Transaction, judged: DataFrame, intake: Intake) -> None
     seqs = KeyRange.of(judged, "seq")
     if seqs is None:
         return
+    append_unseen(txn, REJECTS, ingest.refused(judged), seqs)
     readings = ingest.accepted(judged, intake.received_at or utc_now())
     # The audit log knows every reading ever collected, so a replay can't undo a later move.
-    readings = append_unseen(txn, AUDIT_LOG, readings.withColumn("line", ingest.audit_line()), seqs)
-    ids = KeyRange("id", seqs.low + 1, seqs.high + 1)
-    append_unseen(txn, MEASUREMENTS, ingest.as_measurements(readings), ids)
-    append_unseen(txn, REJECTS, ingest.refused(judged), seqs)
-    txn.replace(SENSORS, upsert_sensors(txn.read(SENSORS), readings))
+    new = append_unseen(txn, AUDIT_LOG, readings.withColumn("line", ingest.audit_line()), seqs)
+    if new is not None:
+        ids = KeyRange("id", seqs.low + 1, seqs.high + 1)
+        append_unseen(txn, MEASUREMENTS, ingest.as_measurements(new), ids)
+        txn.replace(SENSORS, upsert_sensors(txn.read(SENSORS), new))
 
 
 def read_landed_messages(

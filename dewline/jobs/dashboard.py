@@ -67,14 +67,14 @@ def refresh_dashboard(store: Store, view: View = View(), pass_id: int | None = N
             return
         txn.replace(SENSOR_OVERVIEW, statistics.sensor_overview(measurements))
         txn.replace(SERIES, series.sensor_series(selected, _narrowed(measurements, view)))
-        txn.replace(
-            RAW_ROWS, selection.selected_measurements(_narrowed(measurements, view), selected)
-        )
         txn.replace(TYPE_CHOICES, selection.sensor_types(sensors))
         txn.replace(MAP_POINTS, selection.map_points(visible))
         txn.replace(COORDINATES, selected)
         txn.replace(MAP_CENTER, selection.map_center(visible, ids=view.sensor_ids))
 
+        # The series hold exactly the selected raw rows, so both tables share one set of files.
+        txn.swap_folders(RAW_ROWS, txn.folders(RAW_ROWS), txn.folders(SERIES))
+
         overview = txn.read(SENSOR_OVERVIEW)
         counted = overview.join(selection.by_sensor_id(selected), "sensor_id")
         txn.replace(RAW_COUNT, counted.selectExpr("coalesce(sum(n_measurements), 0) AS n"))

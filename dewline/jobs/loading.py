@@ -1,12 +1,13 @@
 """Setting up a store and bringing existing data into it."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.times import parse_timestamp
-from dewline.runtime import cached
+from dewline.runtime import cached, in_parallel, materialize
 from dewline.sources.files import Files
 from dewline.sources.store import Snapshot, Store, Transaction
 from dewline.sources.tables import MEASUREMENT_DUMPS, MEASUREMENTS, SENSORS, Table
@@ -39,8 +40,10 @@ class KeyRange:
         return None if low is None else cls(column, low, high)
 
 
-def append_unseen(txn: Transaction, table: Table, rows: DataFrame, keys: KeyRange) -> DataFrame:
-    """Append, and return, the rows whose key the table doesn't hold yet.
+def append_unseen(
+    txn: Transaction, table: Table, rows: DataFrame, keys: KeyRange
+) -> DataFrame | None:
+    """Append, and return, the rows whose key the table doesn't hold yet; None for a mere repeat.
 
     Keys grow with arrival and the store remembers each table's highest, so new rows normally need
     no look at the table. A repeated delivery is compared with just its own range of keys.
@@ -51,7 +54,9 @@ def append_unseen(txn: Transaction, table: Table, rows: DataFrame, keys: KeyRang
         (highest,) = txn.read(table).agg(F.max(keys.column)).first()
     if highest is not None and keys.low <= highest:
         stored = txn.read(table).where(F.col(keys.column).between(keys.low, keys.high))
-        rows = rows.join(stored, keys.column, "left_anti")
+        rows = materialize(rows.join(stored, keys.column, "left_anti"))
+        if rows.isEmpty():
+            return None
     txn.advance(mark, keys.high if highest is None else max(keys.high, highest))
     txn.append(table, rows)
     return rows
@@ -63,7 +68,9 @@ def append_measurements(txn: Transaction, measurements: DataFrame) -> None:
         append_unseen(txn, MEASUREMENTS, measurements, ids)
 
 
-def create_tables(store: Store, sensors: str | None = None, measurements: str | None = None) -> None:
+def create_tables(
+    store: Store, sensors: str | None = None, measurements: str | None = None
+) -> None:
     """Create the registry and the log unless they exist; existing ones are left as they are.
 
     A table starts empty, or as the Parquet data at the given path. That data is trusted and used
@@ -85,8 +92,8 @@ def load_tables(store: Store, sensors: DataFrame, measurements: DataFrame) -> No
     """Copy rows into both tables in one commit, or into neither if any breaks a constraint."""
 
     def load(txn: Transaction) -> None:
-        _check(SENSORS, sensors, txn.read(SENSORS))
-        _check(MEASUREMENTS, measurements, txn.read(MEASUREMENTS))
+        loads = ((SENSORS, sensors), (MEASUREMENTS, measurements))
+        in_parallel(store.spark, [partial(_check, t, rows, txn.read(t)) for t, rows in loads])
         append_measurements(txn, measurements)
         txn.append(SENSORS, sensors)
 
@@ -94,22 +101,22 @@ def load_tables(store: Store, sensors: DataFrame, measurements: DataFrame) -> No
 
 
 def _check(table: Table, rows: DataFrame, stored: DataFrame) -> None:
-    doubles = {name for name, kind in rows.dtypes if kind == "double"}
-    lacking = F.coalesce(
-        *(
-            F.when(F.isnull(name) | (F.isnan(name) if name in doubles else F.lit(False)), name)
-            for name in _REQUIRED[table]
-        )
-    )
-    incomplete = rows.select("id", F.concat(F.lit("has no "), lacking).alias("problem"))
-    repeated = (
-        rows.select("id")
-        .union(stored.select("id"))
+    def lacks(name: str) -> Column:
+        is_double = dict(rows.dtypes)[name] == "double"
+        missing = F.isnull(name) | F.isnan(name) if is_double else F.isnull(name)
+        return F.when(missing, _REQUIRED[table].index(name))
+
+    bad = (
+        rows.select("id", F.coalesce(*map(lacks, _REQUIRED[table])).alias("lacking"))
+        .unionByName(stored.select("id"), allowMissingColumns=True)
         .groupBy("id")
-        .agg(F.when(F.count("*") > 1, "is repeated").alias("problem"))
+        .agg(F.count("*").alias("copies"), F.min("lacking").alias("lacking"))
+        .where("copies > 1 OR lacking IS NOT NULL")
+        .first()
     )
-    if bad := incomplete.union(repeated).where(F.col("problem").isNotNull()).first():
-        raise ConstraintError(f"{table.name}: id {bad.id!r} {bad.problem}")
+    if bad is not None:
+        fault = "is repeated" if bad.lacking is None else f"has no {_REQUIRED[table][bad.lacking]}"
+        raise ConstraintError(f"{table.name}: id {bad.id!r} {fault}")
 
 
 def table_sizes(snapshot: Snapshot) -> DataFrame:

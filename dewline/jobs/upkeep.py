@@ -1,14 +1,15 @@
 """Keeping a long log cheap to read: compaction and the hourly summary."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dewline.operators import statistics
 from dewline.runtime import in_parallel
-from dewline.sources.store import Store, Transaction, days_of
+from dewline.sources.store import Store, Transaction
 from dewline.sources.tables import MEASUREMENTS, Table
 
 HOURLY_ROLLUP = Table(
@@ -19,26 +20,39 @@ HOURLY_ROLLUP = Table(
 )
 
 
-def compact_measurement_log(store: Store) -> None:
-    """Rewrite the log as one folder per day, its files ordered by sensor and then id.
+def compact_measurement_log(store: Store, since: date = date.min) -> None:
+    """Rewrite the log, or its days from ``since`` on, as day folders ordered by sensor and id.
 
     Files cover ranges of that order, so a flooding sensor fills several and any other sensor is
     found in one. Readers switch over only once the copy is known to hold the same rows. Rows that a
     collector appends meanwhile are kept, and it never has to wait.
     """
-    old = store.snapshot().folders(MEASUREMENTS)
-    log = store.read_folders(MEASUREMENTS, old)
     order = ("day", "sensor_id", "id")
-    by_day = log.withColumn("day", F.col("ts").cast("date"))
-    new = store.write_folders(
-        MEASUREMENTS, by_day.repartitionByRange(*order).sortWithinPartitions(*order)
-    )
 
-    copy = store.read_folders(MEASUREMENTS, new)
-    before, after = in_parallel(store.spark, [lambda: _checksum(log), lambda: _checksum(copy)])
+    def arrange(log: DataFrame) -> DataFrame:
+        by_day = log.withColumn("day", F.col("ts").cast("date"))
+        return by_day.repartitionByRange(*order).sortWithinPartitions(*order)
+
+    _rewrite(store, MEASUREMENTS, store.snapshot().folders_since(MEASUREMENTS, since), arrange)
+
+
+def compact_table(store: Store, table: Table) -> None:
+    """Gather the many small files that live jobs append to a table, such as the outbox."""
+    folders = store.snapshot().folders(table)
+    if len(folders) > 1:
+        _rewrite(store, table, folders, lambda rows: rows.hint("rebalance"))
+
+
+def _rewrite(
+    store: Store, table: Table, old: list[str], arrange: Callable[[DataFrame], DataFrame]
+) -> None:
+    original = store.read_folders(table, old)
+    new = store.write_folders(table, arrange(original))
+    checks = [partial(_checksum, rows) for rows in (original, store.read_folders(table, new))]
+    before, after = in_parallel(store.spark, checks)
     if before != after:
-        raise RuntimeError(f"the compacted log differs from the original: {after} for {before}")
-    store.transact(lambda txn: txn.swap_folders(MEASUREMENTS, old, new))
+        raise RuntimeError(f"the copy of {table.name} differs: {after} instead of {before}")
+    store.transact(lambda txn: txn.swap_folders(table, old, new))
 
 
 def _checksum(rows: DataFrame) -> Row:
@@ -83,7 +97,7 @@ def merge_hourly_rollup(store: Store, increment: DataFrame) -> None:
     def merge(txn: Transaction) -> None:
         merged = txn.mark(mark)
         new = increment if merged is None else increment.where(F.col("id") > merged)
-        (highest,) = new.agg(F.max("id")).first()
+        highest, days = new.agg(F.max("id"), F.collect_set(F.col("ts").cast("date"))).first()
         if highest is not None:
             txn.advance(mark, highest)
             merge_summaries(
@@ -91,7 +105,7 @@ def merge_hourly_rollup(store: Store, increment: DataFrame) -> None:
                 HOURLY_ROLLUP,
                 statistics.hourly_summaries(new),
                 ["sensor_id", "hour_start"],
-                days_of(new, F.col("ts")),
+                days,
                 F.max("latest").alias("latest"),
             )
 

@@ -33,8 +33,8 @@ def queue_commands(
     if pass_id is None:
         pass_id = (txn.mark(mark) or 0) + 1
     if txn.advance(mark, pass_id):
-        stamp = {"sender": F.lit(sender), "pass_id": F.lit(pass_id), "queued_at": instant(utc_now())}
-        txn.append(OUTBOX, commands.withColumns(stamp))
+        signed = commands.withColumns({"sender": F.lit(sender), "pass_id": F.lit(pass_id)})
+        txn.append(OUTBOX, signed.withColumn("queued_at", instant(utc_now())))
 
 
 def last_pass(snapshot: Snapshot, sender: str) -> DataFrame:

@@ -16,9 +16,10 @@ def fit_daily_cycles(sensors: DataFrame, measurements: DataFrame, min_hours: int
     least ``min_hours`` of the day's 24 hours. The fit needs only means and covariances, so all
     sensors are solved in closed form from one aggregation, and no history is gathered anywhere.
     """
+    thermometers = by_sensor_id(filter_sensors_by_type(sensors, [THERMOMETER_TYPE]))
     angle = day_angle(F.col("ts"))
-    points = measurements.where(is_finite(F.col("value"))).select(
-        "sensor_id", "ts", F.sin(angle).alias("s"), F.cos(angle).alias("c"), F.col("value").alias("v")
+    points = measurements.where(is_finite(F.col("value"))).withColumns(
+        {"s": F.sin(angle), "c": F.cos(angle), "v": F.col("value")}
     )
     pairs = ("ss", "cc", "vv", "sc", "sv", "cv")
     moments = (
@@ -30,7 +31,7 @@ def fit_daily_cycles(sensors: DataFrame, measurements: DataFrame, min_hours: int
             *(F.covar_pop(*pair).alias(pair) for pair in pairs),
         )
         .where(F.col("n_hours") >= min_hours)
-        .join(by_sensor_id(filter_sensors_by_type(sensors, [THERMOMETER_TYPE])), "sensor_id")
+        .join(thermometers, "sensor_id", "left_semi")
     )
 
     ss, cc, vv, sc, sv, cv = map(F.col, pairs)

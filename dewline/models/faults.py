@@ -14,6 +14,7 @@ from dewline.operators.selection import by_sensor_id
 from dewline.operators.series import hourly_values
 from dewline.runtime import materialize
 from dewline.scaling.grid import cell_of
+from dewline.scaling.hot_keys import lookup
 from dewline.scaling.totals import running_total
 
 # Sensors needed for an area's median to outvote a faulty one; with fewer, the whole type decides.
@@ -33,21 +34,19 @@ def score_faulty_sensors(
 ) -> DataFrame:
     """Each sensor with readings in ``min_hours`` hours: its ``score``, ``symptom`` and ``rank``.
 
-    The symptoms are ``offset``, ``drift``, ``noise``, ``spikes`` and ``stuck``. The score is how many
-    usual spreads the worst of them lies above the type's median; rank 1 is the most suspect.
+    The symptoms are ``offset``, ``drift``, ``noise``, ``spikes`` and ``stuck``. The score is how
+    many usual spreads the worst of them lies above the type's median; rank 1 is the most suspect.
     ``compared_with`` tells whether ``neighbours`` or, less surely, the whole ``type`` set the norm.
     """
     symptoms = materialize(
         _symptoms(_residuals(sensors, measurements, area_m)).where(F.col("n_hours") >= min_hours)
     )
     peers, size = ["type", "compared_with", "symptom"], F.col("size")
-    norms = symptoms.groupBy(*peers).agg(
-        _median(size).alias("usual"),
-        F.greatest(F.percentile_approx(size, 0.75) - _median(size), _median("floor")).alias("spread"),
-    )
+    spread = F.greatest(_quantile(size, 0.75) - _median(size), _median("floor"))
+    norms = symptoms.groupBy(*peers).agg(_median(size).alias("usual"), spread.alias("spread"))
     excess = F.greatest(F.try_divide(size - F.col("usual"), F.col("spread")), F.lit(0.0))
     scored = (
-        symptoms.join(norms, peers)
+        lookup(symptoms, norms, peers, spread_by="sensor_id")
         .groupBy("sensor_id", "type", "compared_with", "n_hours")
         .agg(F.max(F.struct(F.round(excess, 6).alias("score"), "symptom")).alias("worst"))
         .select("sensor_id", "type", "compared_with", "n_hours", "worst.symptom", "worst.score")
@@ -55,13 +54,17 @@ def score_faulty_sensors(
     # Equal scores, such as the zeros of healthy sensors, are ranked in the order of a hash.
     shuffled = F.xxhash64("sensor_id")
     coarse_score = -F.floor(F.log1p("score") * 256)
-    block = F.struct(coarse_score, F.when(F.col("score") == 0, F.shiftright(shuffled, 52)).otherwise(0))
+    block = F.struct(coarse_score, F.when(F.col("score") == 0, F.shiftright(shuffled, 52)))
     order = [F.desc("score"), shuffled, "sensor_id"]
     return running_total(materialize(scored), F.lit(1), "rank", order, block)
 
 
+def _quantile(column: Column | str, share: float) -> Column:
+    return F.percentile_approx(column, share, accuracy=1000)
+
+
 def _median(column: Column | str) -> Column:
-    return F.percentile_approx(column, 0.5)
+    return _quantile(column, 0.5)
 
 
 def _residuals(sensors: DataFrame, measurements: DataFrame, area_m: float) -> DataFrame:
@@ -108,7 +111,7 @@ def _symptoms(residuals: DataFrame) -> DataFrame:
     }
     measured = steps.groupBy("sensor_id", "type", "has_peers").agg(
         F.count("*").alias("n_hours"),
-        (F.percentile_approx("norm", 0.95) - F.percentile_approx("norm", 0.05)).alias("range"),
+        (_quantile("norm", 0.95) - _quantile("norm", 0.05)).alias("range"),
         *(F.coalesce(size, F.lit(0.0)).alias(name) for name, size in sizes.items()),
     )
     value_floor = F.col("range") * _VALUE_FLOOR

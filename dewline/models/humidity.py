@@ -21,7 +21,7 @@ from dewline.operators.selection import by_sensor_id, sprinkler_sensors
 from dewline.operators.series import latest
 from dewline.runtime import materialize
 
-# Hourly changes, in percentage points, that drying and noise explain. Others are watering or faults.
+# Hourly changes, in percentage points, that drying and noise explain, unlike watering or a fault.
 _DRYING_RANGE = (-6.0, 1.5)
 _MEMORY_HOURS = 48
 
@@ -36,7 +36,7 @@ def _sprinkler_hours(sensors: DataFrame, measurements: DataFrame) -> DataFrame:
         measurements.where(is_finite(F.col("value")))
         .groupBy("sensor_id", period_number(F.col("ts"), HOUR).alias("hour"))
         .agg(latest()["value"].alias("value"), F.min("value").alias("lowest"))
-        .join(by_sensor_id(sprinkler_sensors(sensors)), "sensor_id")
+        .join(by_sensor_id(sprinkler_sensors(sensors)), "sensor_id", "left_semi")
     )
     follows = F.lag("hour").over(_in_time()) == F.col("hour") - 1
     change = F.col("value") - F.lag("value").over(_in_time())
@@ -66,7 +66,9 @@ def _with_vectors(examples: DataFrame) -> DataFrame:
     return materialize(examples).withColumn("features", array_to_vector("features"))
 
 
-def forecast_humidity(sensors: DataFrame, measurements: DataFrame, test_from: datetime) -> DataFrame:
+def forecast_humidity(
+    sensors: DataFrame, measurements: DataFrame, test_from: datetime
+) -> DataFrame:
     """Each sprinkler's ``predicted`` and ``actual`` value for the hours from ``test_from`` on.
 
     The model forecasts the change since the ``previous`` hour. It learns from hours of drying only,
@@ -146,6 +148,6 @@ def predict_watering_need(
     if share in (None, 0.0, 1.0):
         test = test.withColumn("probability", F.lit(0.5 if share is None else share))
     else:
-        scored = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training).transform(test)
-        test = scored.withColumn("probability", vector_to_array("probability")[1])
+        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
+        test = model.transform(test).withColumn("probability", vector_to_array("probability")[1])
     return test.select("sensor_id", "decided_at", "latest_value", "turned_dry", "probability")

@@ -31,7 +31,7 @@ def map_clusters(sensors: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
     else:
         centers, means = _settle(positions, _fit_centers(positions, n_positions, k, seed), k)
 
-    mean = F.get(F.lit([list(mean) for mean in means]).cast("array<array<double>>"), F.col("region"))
+    mean = F.get(F.lit(list(map(list, means))).cast("array<array<double>>"), F.col("region"))
     region = _nearest(centers)["region"] if centers else F.lit(0)
     return located.withColumn("region", region).select(
         "id",
@@ -42,7 +42,7 @@ def map_clusters(sensors: DataFrame, k: int = 8, seed: int = 0) -> DataFrame:
 
 
 def _fit_centers(positions: DataFrame, n_positions: int, k: int, seed: int) -> list[Center]:
-    # The seeded start depends on how rows lie in partitions, so that is made a function of the data.
+    # The seeded start depends on how rows lie in partitions, so the data alone decides that.
     vectors = (
         positions.repartition(math.ceil(n_positions / _POSITIONS_PER_TASK), "latitude", "longitude")
         .sortWithinPartitions("latitude", "longitude")
@@ -60,7 +60,9 @@ def _nearest(centers: list[Center]) -> Column:
     return F.array_min(F.array(*(choice(*numbered) for numbered in enumerate(centers))))
 
 
-def _settle(positions: DataFrame, centers: list[Center], k: int) -> tuple[list[Center], list[Center]]:
+def _settle(
+    positions: DataFrame, centers: list[Center], k: int
+) -> tuple[list[Center], list[Center]]:
     """Centers that divide the positions into ``k`` settled regions, and those regions' means.
 
     MLlib may stop early or leave a center without members. Further steps refill such a center with

@@ -54,9 +54,9 @@ def infer_sensor_type(
 
 
 def _profiles(measurements: DataFrame) -> DataFrame:
-    """Per sensor: the level and spread of its values, and how they follow the day and the years."""
+    """Per sensor: the level and spread of its values, and how they follow the day and the date."""
     value, angle = F.col("value"), day_angle(F.col("ts"))
-    # On this scale a meter total and a wind speed are comparable, and an error code does little harm.
+    # On this scale a meter total and a wind speed are comparable, and error codes do little harm.
     level = F.log1p(F.abs(value))
 
     def follows(other: Column) -> Column:

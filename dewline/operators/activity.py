@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline import defaults
-from dewline.functions.times import SECOND, instant, is_stale, period_number, seconds_between
+from dewline.functions.times import (
+    SECOND,
+    as_utc,
+    instant,
+    is_stale,
+    period_number,
+    seconds_between,
+)
 from dewline.operators.registry import announced
 from dewline.operators.selection import by_sensor_id
 from dewline.operators.series import attributed
@@ -77,8 +84,15 @@ def active_sensors(
     A sensor survives exactly if it has a recent measurement. Put that way, the time filter reaches
     the scan, and the rest of the history is never read.
     """
-    cutoff = as_of.replace(microsecond=0) - period // SECOND * SECOND
-    return prune_unmeasured_sensors(sensors, measurements.where(F.col("ts") >= instant(cutoff)))
+    recent = measurements.where(F.col("ts") >= instant(activity_cutoff(as_of, period)))
+    return prune_unmeasured_sensors(sensors, recent)
+
+
+def activity_cutoff(as_of: datetime, period: timedelta) -> datetime:
+    """The earliest time at which a measurement still keeps its sensor active."""
+    if period < SECOND:
+        raise ValueError(f"the inactivity period must be at least a second, not {period}")
+    return as_utc(as_of).replace(microsecond=0) - period // SECOND * SECOND
 
 
 def orphan_measurements(sensors: DataFrame, measurements: DataFrame) -> DataFrame:

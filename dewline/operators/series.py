@@ -1,7 +1,7 @@
 """Each sensor's readings as a time series.
 
 The log has two orders, which differ when rows come late or a clock steps back. The rolling mean
-follows arrival, that is ``id``. The latest reading is the one with the greatest ``ts``, then ``id``.
+follows arrival, that is ``id``. The latest reading has the greatest ``ts``, then ``id``.
 """
 
 from datetime import timedelta

@@ -74,9 +74,10 @@ def combine_by_type(sensors: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def with_texts(stats: DataFrame) -> DataFrame:
     """Add the mean, minimum and maximum as the dashboard displays them."""
-    return stats.withColumns(
-        {f"{name}_text": format_value(F.col(f"{name}_value")) for name in ("mean", "min", "max")}
-    )
+    names = ("mean", "min", "max")
+    texts = F.transform(F.array(*(f"{name}_value" for name in names)), format_value)
+    shown = (F.col("texts")[place].alias(f"{name}_text") for place, name in enumerate(names))
+    return stats.withColumn("texts", texts).select(*stats.columns, *shown)
 
 
 def type_stats(sensors: DataFrame, measurements: DataFrame) -> DataFrame:

@@ -154,7 +154,7 @@ def threshold_sweep(sensors: DataFrame, measurements: DataFrame) -> DataFrame:
     _, steps = humidity_steps(sensors, measurements)
     moves = steps.groupBy(opens_from("previous"), opens_from("value")).count()
     # A move that never happened keeps every threshold in the result of an empty log.
-    no_move = sensors.sparkSession.range(1).selectExpr("0L AS previous", "0L AS value", "0L AS count")
+    no_move = sensors.sparkSession.sql("SELECT 0L AS previous, 0L AS value, 0L AS count")
 
     threshold, count = F.col("threshold"), F.col("count")
     is_open = (F.col("value") <= threshold).cast("int")

@@ -1,10 +1,11 @@
-"""The ready-made queries by name."""
+"""The ready-made queries, and the tables that jobs keep in a store, by name."""
 
 import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from dewline.jobs import cleanup, collector, dashboard, loading, upkeep, watering
 from dewline.plans import (
     history,
     learning,
@@ -16,12 +17,23 @@ from dewline.plans import (
     storage,
     terrain,
 )
+from dewline.sources.tables import MEASUREMENT_DUMPS, MESSAGES, Table
+from dewline.streaming import commands, feed
+from dewline.streaming import panels as live_panels
 
-_MODULES = (messages, storage, panels, sprinklers, retirement, history, terrain, learning, live)
+_PLANS = (messages, storage, panels, sprinklers, retirement, history, terrain, learning, live)
+_JOBS = (loading, collector, cleanup, dashboard, watering, upkeep, feed, commands, live_panels)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: query
-    for module in _MODULES
+    for module in _PLANS
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
 }
+
+STORED_TABLES: dict[str, Table] = {
+    table.name: table
+    for module in _JOBS
+    for table in vars(module).values()
+    if isinstance(table, Table) and table not in (MESSAGES, MEASUREMENT_DUMPS)
+}

@@ -50,7 +50,8 @@ WITH {LOG}, sliced AS (
 )
 SELECT id, sensor_id, slice_no::INT AS slice_no, ts, value FROM sliced
 WINDOW w AS (PARTITION BY sensor_id, slice_no)
-QUALIFY 1 IN (row_number() OVER (w ORDER BY ts, id), row_number() OVER (w ORDER BY ts DESC, id DESC),
+QUALIFY 1 IN (row_number() OVER (w ORDER BY ts, id),
+              row_number() OVER (w ORDER BY ts DESC, id DESC),
               row_number() OVER (w ORDER BY value, id), row_number() OVER (w ORDER BY -value, id))
 """
 

@@ -22,7 +22,7 @@ latest AS (
 STATS = """count(*) AS n_measurements, avg(value) AS mean_value,
        min(value) AS min_value, max(value) AS max_value"""
 
-# DuckDB's parser lets NaN, Infinity and trailing commas pass, so they are looked for outside strings.
+# DuckDB's parser lets NaN, Infinity and trailing commas pass, so they are sought outside strings.
 FEED = rf"""
 texts AS MATERIALIZED (
     SELECT *, try(decode(payload)) AS text, {_SUBSCRIBED} AS subscribed FROM sensor_messages
@@ -42,7 +42,8 @@ texts AS MATERIALIZED (
            CASE WHEN kind = 'boolean' THEN (content = 'true')::INT::TEXT
                 WHEN kind IN ('string', 'number') THEN content END AS label,
            CASE WHEN regexp_full_match(label, '{_DECIMAL}')
-                THEN try_cast(regexp_replace(label, '[^-+.eE0-9]', '', 'g') AS DOUBLE) END AS parsed,
+                THEN try_cast(regexp_replace(label, '[^-+.eE0-9]', '', 'g') AS DOUBLE)
+           END AS parsed,
            CASE WHEN isfinite(parsed) THEN parsed END AS number
     FROM entries WHERE kind <> 'null'
 ), payloads AS (

@@ -10,22 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from dewline.jobs.watering import OUTBOX, last_pass
 from dewline.operators.selection import with_registry
 from dewline.operators.statistics import with_mean
-from dewline.plans.inputs import INTAKE, empty_store, feed, started_store
-from dewline.runtime import use_all_cores
+from dewline.plans.inputs import INTAKE, empty_store, started_store
 from dewline.sources.tables import MANUAL_REQUESTS, MEASUREMENTS, MESSAGES, SENSORS
-from dewline.streaming import commands, panels
-from dewline.streaming import feed as feed_jobs
+from dewline.streaming import commands, feed, panels
 from dewline.streaming.replay import Replay, backfill, run_batches
 
 _DECISION = ("sensor_id", "topic", "command", "ts", "value")
 
 
 def _messages(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(MESSAGES, feed(spark, data_dir), "seq")
+    return Replay(MESSAGES, MESSAGES.load(spark, data_dir), "seq")
 
 
 def _measurements(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(MEASUREMENTS, use_all_cores(MEASUREMENTS.load(spark, data_dir), "id"), "id")
+    return Replay(MEASUREMENTS, MEASUREMENTS.load(spark, data_dir), "id")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> Replay:
@@ -36,7 +34,7 @@ def stream_collect_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measurements that the live collector adds, with their sensors' final entries."""
     store = started_store(spark, data_dir)
     start = store.snapshot().version
-    collector = partial(feed_jobs.stream_collect_messages, store=store, intake=INTAKE)
+    collector = partial(feed.stream_collect_messages, store=store, intake=INTAKE)
     backfill(collector, _messages(spark, data_dir))
 
     final = store.snapshot()
@@ -55,16 +53,16 @@ def stream_messages_to_commands(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted, refused and unsubscribed messages per ten minutes."""
     store = empty_store(spark)
-    watcher = partial(feed_jobs.stream_ingest_health, store=store, intake=INTAKE)
+    watcher = partial(feed.stream_ingest_health, store=store, intake=INTAKE)
     backfill(watcher, _messages(spark, data_dir))
-    return store.read(feed_jobs.INGEST_HEALTH)
+    return store.read(feed.INGEST_HEALTH)
 
 
 def stream_repeated_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that look redelivered, each with its original."""
     store = empty_store(spark)
-    backfill(partial(feed_jobs.stream_repeated_messages, store=store), _messages(spark, data_dir))
-    return store.read(feed_jobs.REPEATED_MESSAGES)
+    backfill(partial(feed.stream_repeated_messages, store=store), _messages(spark, data_dir))
+    return store.read(feed.REPEATED_MESSAGES)
 
 
 def stream_commands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +87,10 @@ def stream_request_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(commands.FEEDBACK).drop("reply_id")
 
 
-def stream_timed_resend(spark: SparkSession, data_dir: str, passes: int = 3) -> DataFrame:
+def stream_timed_resend(spark: SparkSession, data_dir: str, passes: int = 2) -> DataFrame:
     """The outbox after some passes of the ten-second clock, which this query waits for.
 
-    All data is there for the first pass. The later ones get nothing new, and show the rule's
+    All data is there for the first pass. A later one gets nothing new, and shows the rule's
     commands sent again and the manual ones lapsed.
     """
     store = started_store(spark, data_dir)

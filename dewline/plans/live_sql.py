@@ -38,7 +38,8 @@ STREAM_VALVE_CHANGES = f"""
 WITH {LOG}, decisions AS (
     SELECT id, sensor_id, ts, value, 'arrosage/commande/' || sensor_id AS topic,
            CASE WHEN value < 30 THEN 'ON' ELSE 'OFF' END AS command
-    FROM typed WHERE type = 'humidity' QUALIFY ts = max(ts) OVER (PARTITION BY sensor_id ORDER BY id)
+    FROM typed WHERE type = 'humidity'
+    QUALIFY ts = max(ts) OVER (PARTITION BY sensor_id ORDER BY id)
 )
 SELECT * FROM decisions
 QUALIFY command IS DISTINCT FROM lag(command) OVER (PARTITION BY sensor_id ORDER BY id)

@@ -73,7 +73,8 @@ def measurement_count(
 ) -> DataFrame:
     """The number of readings behind one viewer's raw-data panel."""
     sensors, measurements = registry_and_log(spark, data_dir)
-    return selection.measurement_count(measurements, selection.selected_sensors(sensors, types, ids))
+    selected = selection.selected_sensors(sensors, types, ids)
+    return selection.measurement_count(measurements, selected)
 
 
 def measurement_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ def cleanup_during_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = started_store(spark, data_dir)
     cleanups = activity.cleanup_times(CLEANUP_RUNS.load(spark, data_dir))
-    collect_with_cleanups(Replay(MESSAGES, feed(spark, data_dir), "seq"), store, cleanups, INTAKE)
+    replay = Replay(MESSAGES, MESSAGES.load(spark, data_dir), "seq")
+    collect_with_cleanups(replay, store, cleanups, INTAKE)
     final = store.snapshot()
     remaining = activity.with_activity(final.read(SENSORS), final.read(MEASUREMENTS))
     return remaining.drop("type", "first_seq")
@@ -86,7 +87,9 @@ def orphan_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.orphan_measurements(*registry_and_log(spark, data_dir))
 
 
-def cleanup_period_sweep(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
+def cleanup_period_sweep(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOG_END
+) -> DataFrame:
     """What each inactivity period would delete, and who has come back from such a silence."""
     return activity.cleanup_period_sweep(*registry_and_log(spark, data_dir), as_of)
 

@@ -81,11 +81,13 @@ def session_command_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every threshold, how many sprinklers would run and how often valves would have switched."""
+    """For every threshold, the sprinklers that would run and how often valves would switch."""
     return valves.threshold_sweep(*registry_and_log(spark, data_dir))
 
 
-def watering_episodes(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def watering_episodes(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
+) -> DataFrame:
     """When the rule opened and closed each valve."""
     return valves.watering_episodes(*registry_and_log(spark, data_dir), threshold)
 

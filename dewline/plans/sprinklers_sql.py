@@ -3,7 +3,8 @@
 from dewline.plans.inputs_sql import LOG
 
 _STEPS = f"""{LOG}, instants AS (
-    SELECT sensor_id, ts, arg_max(value, id) AS value FROM typed WHERE type = 'humidity' GROUP BY ALL
+    SELECT sensor_id, ts, arg_max(value, id) AS value
+    FROM typed WHERE type = 'humidity' GROUP BY ALL
 ), steps AS (
     SELECT *, lag(value) OVER w AS previous, lead(ts) OVER w AS until FROM instants
     WINDOW w AS (PARTITION BY sensor_id ORDER BY ts)
@@ -22,7 +23,8 @@ _ONE_PASS = f"""
 WITH {LOG}, {_PRESSES}, sent AS (
     SELECT sensor_id, 'auto' AS origin, topic, command FROM status WHERE command IS NOT NULL
     UNION ALL
-    SELECT sensor_id, origin, topic, arg_max(command, (ts, request_id)) FROM {{pending}} GROUP BY ALL
+    SELECT sensor_id, origin, topic, arg_max(command, (ts, request_id))
+    FROM {{pending}} GROUP BY ALL
 )
 SELECT *, (row_number() OVER (PARTITION BY sensor_id ORDER BY origin))::INT AS step,
        origin = max(origin) OVER (PARTITION BY sensor_id) AS is_final

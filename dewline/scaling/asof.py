@@ -21,7 +21,7 @@ def latest_at(probes: DataFrame, measurements: DataFrame, at: str) -> DataFrame:
 
 
 def first_after(probes: DataFrame, measurements: DataFrame, at: str) -> DataFrame:
-    """Add ``reading``: the sensor's measurement strictly after ``at`` with the least ts, then id."""
+    """Add ``reading``: the sensor's measurement after ``at`` with the least ts, then id."""
     return _last_passed(probes, measurements, at, backwards=True)
 
 

@@ -211,7 +211,7 @@ def _sum_meetings(meetings: DataFrame, radius_m: float, nearest_m: float) -> Dat
             for targets, sources in zip(batch["targets"], batch["sources"], strict=True):
                 *here, latitude, longitude, _, _ = targets.values.to_numpy().reshape(-1, 7).T
                 *there, _, _, n, total = sources.values.to_numpy().reshape(-1, 7).T
-                chord = np.sqrt(sum((a[:, None] - b) ** 2 for a, b in zip(here, there, strict=True)))
+                chord = np.sqrt(sum(step**2 for step in map(np.subtract.outer, here, there)))
                 distance = diameter * np.arcsin(chord / diameter)
                 near = distance <= radius_m
                 weight = 1 / np.maximum(distance, nearest_m) ** 2

@@ -23,7 +23,8 @@ class Files:
 
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries, in order."""
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
+        entries = self._fs.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents unless they exist."""

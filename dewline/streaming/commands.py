@@ -112,12 +112,10 @@ def stream_timed_resend(
 
     def send(txn: Transaction, batch: DataFrame) -> None:
         sensors = store.read(SENSORS)
-        pending = irrigation.distinct_presses(sink.one_side(batch, "request"))
-        manual = None
-        if ids := KeyRange.of(pending, "request_id"):
-            manual = irrigation.manual_commands(
-                sensors, append_unseen(txn, _TIMED_SERVED, pending, ids)
-            )
+        presses = irrigation.distinct_presses(sink.one_side(batch, "request"))
+        ids = KeyRange.of(presses, "request_id")
+        pending = None if ids is None else append_unseen(txn, _TIMED_SERVED, presses, ids)
+        manual = None if pending is None else irrigation.manual_commands(sensors, pending)
         latest = _update_latest(txn, _TIMED_LATEST, sink.one_side(batch, "measurement"))
         auto = irrigation.auto_commands(sensors, latest, threshold)
         queue_commands(txn, irrigation.command_log(auto, manual), TIMED)

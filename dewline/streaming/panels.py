@@ -1,7 +1,7 @@
 """Live jobs that keep the dashboard's figures current without reloading the history."""
 
 from contextlib import AbstractContextManager
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -117,11 +117,13 @@ def stream_activity_spells(
         txn.advance(clock, (newest - EPOCH) // SECOND)
         now = instant(EPOCH + txn.mark(clock) * SECOND)
 
-        days = txn.days_from(ACTIVITY_SPELLS, oldest - period - SECOND)
-        published = txn.read(ACTIVITY_SPELLS, days).drop("fell_silent")
+        reach = min(period + SECOND, oldest - datetime.min)
+        recent = txn.folders_since(ACTIVITY_SPELLS, (oldest - reach).date())
+        published = store.read_folders(ACTIVITY_SPELLS, recent).drop("fell_silent")
         stretches = activity.activity_stretches(batch, period)
         spells = activity.merge_spells(published.unionByName(stretches), period)
         fell_silent = is_stale(F.col("last_seen"), now, period)
-        txn.replace(ACTIVITY_SPELLS, spells.withColumn("fell_silent", fell_silent), days)
+        txn.swap_folders(ACTIVITY_SPELLS, recent, [])
+        txn.append(ACTIVITY_SPELLS, spells.withColumn("fell_silent", fell_silent))
 
     return sink.start(measurements, store, "activity_spells", publish, every)

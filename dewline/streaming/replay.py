@@ -1,5 +1,6 @@
 """Feeding a stored table to a streaming job, to backfill its tables from history."""
 
+import math
 from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
@@ -14,6 +15,11 @@ from dewline.sources.tables import Table
 
 DELIVERIES = 3
 
+_SMALLEST_FILE_ROWS = 10_000
+
+# Increments are cut at approximate quantiles, so one may be this much larger than the average.
+_UNEVENNESS = 1.1
+
 
 def increments(rows: DataFrame, order: str, n: int = DELIVERIES) -> list[DataFrame]:
     """All of ``rows`` as ``n`` consecutive ranges of the column ``order``, of about equal size."""
@@ -38,8 +44,12 @@ class Replay:
         self._files = Files(self.spark, folder)
         self._files.make_folder(self.landing)
         self._waiting = [f"{folder}/delivery-{number}" for number in range(deliveries)]
+        # A delivery comes in enough files to give every core one, unless they would be tiny.
+        n_files = deliveries * self.spark.sparkContext.defaultParallelism
+        per_file = max(_SMALLEST_FILE_ROWS, math.ceil(rows.count() * _UNEVENNESS / n_files))
         parts = zip(increments(rows, order, deliveries), self._waiting, strict=True)
-        in_parallel(self.spark, [partial(part.write.parquet, path) for part, path in parts])
+        writers = [(part.write.option("maxRecordsPerFile", per_file), path) for part, path in parts]
+        in_parallel(self.spark, [partial(writer.parquet, path) for writer, path in writers])
 
     @property
     def remaining(self) -> int:
