@@ -48,7 +48,7 @@ MIDNIGHT = datetime(2025, 6, 8)
 _TYPES = ["humidity"] * 6 + ["temperature"] * 4 + ["Humidity", "humidity ", "", "wind"]
 _ODD_IDS = ["", "a", "A", "a ", "7", "1", "é", "é", "～", "\U0001f331", 'x"/,\\']
 _SITES = [(48.0, 2.0), (48.0, 2.0), (48.004, 2.0), (-18.0, 179.9999), (89.9995, 30.0)]
-_ODD_POSITIONS = [(0.0, 0.0), (-0.0, 0.0), (999.0, 2.0), (85.0, 180.0), (-85.0, -180.0), (0.0, 1e-4)]
+_ODD_POSITIONS = [(0.0, 0.0), (-0.0, 0.0), (999.0, 2.0), (85, 180), (-85, -180), (0.0, 1e-4)]
 _ODD_VALUES = [30.0, 29.996, -999.0, 0.0, -0.0, 100.0, 2.675, 0.125, 15934280.0]
 _ODD_TIME_TEXTS = [
     "",
@@ -89,7 +89,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "measurement_dumps": _dumps(rng, senders),
         "dashboard_sessions": [_session(rng, number, senders) for number in range(60)],
         "manual_requests": _requests(rng, [*senders, *ids[-8:]]),
-        "cleanup_runs": list(enumerate([MIDNIGHT, MIDNIGHT, *(_time(rng, 0, 22) for _ in range(5))])),
+        "cleanup_runs": list(enumerate([MIDNIGHT] * 2 + [_time(rng, 0, 22) for _ in range(5)])),
     }
     tables["sensors"].append(("idle", "leaf wetness", 10.0, 10.0, 2**40))
     for rows in tables.values():
@@ -168,7 +168,8 @@ def _dumps(rng: random.Random, senders: list[str | None]) -> list[tuple]:
 
 def _session(rng: random.Random, number: int, senders: list[str | None]) -> tuple:
     def some(options: list) -> list | None:
-        return rng.choice([None, None, [], [None], *(rng.choices(options, k=k) for k in (2, 5, 20))])
+        lists = [rng.choices(options, k=k) for k in (2, 5, 20)]
+        return rng.choice([None, None, [], [None], *lists])
 
     threshold = rng.choice([None, 0, 100, -1000, 2**31 - 1, *range(25, 36)])
     return number, some([*_TYPES, "unknown", None]), some(senders), threshold
