@@ -128,6 +128,13 @@ def _compact(args: Namespace) -> None:
         upkeep.compact_table(_store(args), STORED_TABLES[args.table])
 
 
+def _retired(args: Namespace) -> None:
+    """List the folders of a table that recent commits no longer use. Nothing is deleted."""
+    table = STORED_TABLES[args.table]
+    for folder in upkeep.retired_folders(_store(args), table, args.keep, args.since_version):
+        print(folder)
+
+
 def _rollup(args: Namespace) -> None:
     """Merge what the log has gained into the summary per sensor and hour."""
     store = _store(args)
@@ -225,6 +232,8 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     "cleanup_runs": {"help": "Parquet file or folder of the cleanups' start times"},
     "as-of": {"type": datetime.fromisoformat, "help": "UTC time that counts as now"},
     "since": {"type": date.fromisoformat, "default": date.min, "help": "first day of the log"},
+    "keep": {"type": int, "default": 1000, "help": "newest commits that must stay readable"},
+    "since-version": {"type": int, "default": 1, "help": "oldest commit to look at"},
     "period": {
         "type": lambda minutes: timedelta(minutes=float(minutes)),
         "default": defaults.INACTIVITY,
@@ -265,6 +274,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
     "cycle": (_cycle, f"store messages {_FEED} --period {_VIEW}"),
     "replay": (_replay, f"store messages cleanup_runs {_FEED} --period"),
     "compact": (_compact, "store table --since"),
+    "retired": (_retired, "store table --keep --since-version"),
     "rollup": (_rollup, "store"),
     "stream": (
         _stream,

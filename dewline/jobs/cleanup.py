@@ -29,11 +29,12 @@ def cleanup_registry(store: Store, as_of: datetime, period: timedelta = defaults
     def clean(txn: Transaction) -> int:
         sensors = txn.read(SENSORS)
         recent = store.read_folders(MEASUREMENTS, txn.folders_since(MEASUREMENTS, first_day))
-        with cached(activity.active_sensors(sensors, recent, as_of, period)) as survivors:
-            n_before, n_after = in_parallel(store.spark, [sensors.count, survivors.count])
-            if n_after < n_before:
-                written = store.write_folders(SENSORS, survivors)
-                txn.swap_folders(SENSORS, txn.folders(SENSORS), written)
+        survivors = activity.active_sensors(sensors, recent, as_of, period)
+        written = store.write_folders(SENSORS, survivors)
+        counts = [sensors.count, store.read_folders(SENSORS, written).count]
+        n_before, n_after = in_parallel(store.spark, counts)
+        if n_after < n_before:
+            txn.swap_folders(SENSORS, txn.folders(SENSORS), written)
         return n_before - n_after
 
     return store.transact(clean)

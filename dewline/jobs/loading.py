@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.times import parse_timestamp
-from dewline.runtime import cached, in_parallel, materialize
+from dewline.runtime import in_parallel, materialize
 from dewline.sources.files import Files
 from dewline.sources.store import Snapshot, Store, Transaction
 from dewline.sources.tables import MEASUREMENT_DUMPS, MEASUREMENTS, SENSORS, Table
@@ -140,10 +140,10 @@ def import_dumps(store: Store, dumps: DataFrame) -> None:
     ids = KeyRange.of(dumps, "id")
     if ids is None:
         return
-    with cached(dumps.distinct().withColumn("ts", parse_timestamp(F.col("timestamp")))) as rows:
+    rows = materialize(dumps.distinct().withColumn("ts", parse_timestamp(F.col("timestamp"))))
 
-        def add(txn: Transaction) -> None:
-            append_unseen(txn, MEASUREMENTS, rows.where(F.col("ts").isNotNull()), ids)
-            append_unseen(txn, UNREADABLE_DUMPS, rows.where(F.col("ts").isNull()), ids)
+    def add(txn: Transaction) -> None:
+        append_unseen(txn, MEASUREMENTS, rows.where(F.col("ts").isNotNull()), ids)
+        append_unseen(txn, UNREADABLE_DUMPS, rows.where(F.col("ts").isNull()), ids)
 
-        store.transact(add)
+    store.transact(add)

@@ -43,6 +43,22 @@ def compact_table(store: Store, table: Table) -> None:
         _rewrite(store, table, folders, lambda rows: rows.hint("rebalance"))
 
 
+def retired_folders(store: Store, table: Table, keep: int, since_version: int = 1) -> list[str]:
+    """The folders that a table once had and that none of the newest ``keep`` commits lists.
+
+    A store never deletes, so this tells its owner what can go. Data that the store only started
+    from isn't its own and is never named.
+    """
+    if keep < 1:
+        raise ValueError(f"at least the newest commit must be kept, not {keep}")
+    oldest_kept = max(store.snapshot().version - keep + 1, 0)
+    retired = set()
+    for version in range(since_version, oldest_kept):
+        retired.update(store.snapshot(version).folders(table))
+    retired.difference_update(store.snapshot(oldest_kept).folders(table))
+    return [f"{store.root}/{f}" for f in sorted(retired) if f.startswith(f"{table.name}/")]
+
+
 def _rewrite(
     store: Store, table: Table, old: list[str], arrange: Callable[[DataFrame], DataFrame]
 ) -> None:
@@ -103,7 +119,7 @@ def merge_hourly_rollup(store: Store, increment: DataFrame) -> None:
             merge_summaries(
                 txn,
                 HOURLY_ROLLUP,
-                statistics.hourly_summaries(new),
+                statistics.as_hourly_summaries(new),
                 ["sensor_id", "hour_start"],
                 days,
                 F.max("latest").alias("latest"),

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from dewline import defaults
 from dewline.functions.numbers import format_value
 from dewline.functions.rule import is_command, watering_command
+from dewline.functions.times import period_number
 from dewline.functions.topics import command_topic
 from dewline.operators.selection import by_sensor_id, sprinkler_sensors
 from dewline.operators.series import latest_readings
+from dewline.runtime import materialize
 from dewline.scaling.asof import first_after
 from dewline.scaling.hot_keys import lookup, narrowed
 
@@ -118,9 +120,14 @@ def request_feedback(
     requests: DataFrame, measurements: DataFrame, wait: timedelta = defaults.INACTIVITY
 ) -> DataFrame:
     """Each valid request with its reply: the sensor's first reading within ``wait`` after it."""
+    presses = materialize(distinct_presses(requests))
+    # A reply lies in the request's own period of the clock or in the next one.
+    period = period_number(F.col("ts"), wait)
+    awaited = presses.withColumn("period", F.explode(F.array(period, period + 1)))
+    nearby = narrowed(measurements.withColumn("period", period), awaited, ["sensor_id", "period"])
     in_time = F.col("reading.ts") <= F.col("ts") + F.lit(wait)
     return (
-        first_after(distinct_presses(requests), measurements, "ts")
+        first_after(presses, nearby, "ts")
         .withColumn("reading", F.when(in_time, F.col("reading")))
         .selectExpr(
             "request_id",

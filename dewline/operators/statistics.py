@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import floor_div, format_value
-from dewline.functions.times import HOUR, period_number, period_start
+from dewline.functions.times import HOUR, floor_time, period_number, period_start
 from dewline.operators.selection import by_sensor_id, measurements_by_type
 from dewline.operators.series import attributed, latest
 from dewline.runtime import materialize
@@ -107,13 +107,14 @@ def types_without_data(sensors: DataFrame, measurements: DataFrame) -> DataFrame
     )
 
 
-def hourly_summaries(measurements: DataFrame) -> DataFrame:
-    """A summary and the ``latest`` reading per sensor and clock hour."""
-    return (
-        attributed(measurements)
-        .groupBy("sensor_id", period_number(F.col("ts"), HOUR).alias("hour_start"))
-        .agg(*summarize(), latest().alias("latest"))
-        .withColumn("hour_start", period_start(F.col("hour_start"), HOUR))
+def as_hourly_summaries(measurements: DataFrame) -> DataFrame:
+    """Each reading as a summary of its own, with its hour and as the ``latest``, to `combine`."""
+    return attributed(measurements).select(
+        "sensor_id",
+        floor_time(F.col("ts"), HOUR).alias("hour_start"),
+        F.lit(1).alias("n_measurements"),
+        *(F.col("value").alias(name) for name in ("total", "min_value", "max_value")),
+        F.struct("ts", "id", "value").alias("latest"),
     )
 
 

@@ -15,6 +15,7 @@ from dewline.operators.selection import by_sensor_id, sprinkler_sensors
 from dewline.operators.series import MEASUREMENT_COLUMNS
 from dewline.runtime import materialize
 from dewline.scaling.asof import latest_at
+from dewline.scaling.hot_keys import narrowed
 from dewline.scaling.spans import Spans
 
 
@@ -207,7 +208,8 @@ def manual_override_effects(
 
     ``overridden`` means that the rule disagreed, so that its next pass undid the request.
     """
-    probes = materialize(manual_commands(sensors, requests)).select(
+    commands = materialize(manual_commands(sensors, requests))
+    probes = commands.select(
         "request_id",
         "sensor_id",
         "command",
@@ -216,7 +218,7 @@ def manual_override_effects(
     )
     value = F.col("reading.value")
     around = (
-        latest_at(probes, measurements, "at")
+        latest_at(probes, narrowed(measurements, commands, ["sensor_id"]), "at")
         .groupBy("request_id", "sensor_id", "command")
         .agg(
             F.max(F.when(F.col("at") == F.col("ts"), value)).alias("value_before"),

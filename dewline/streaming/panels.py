@@ -1,6 +1,5 @@
 """Live jobs that keep the dashboard's figures current without reloading the history."""
 
-from contextlib import AbstractContextManager
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +10,6 @@ from dewline import defaults
 from dewline.functions.times import EPOCH, SECOND, instant, is_stale
 from dewline.jobs.upkeep import merge_summaries
 from dewline.operators import activity, series, statistics
-from dewline.runtime import cached
 from dewline.sources.store import Store, Transaction, days_of
 from dewline.sources.tables import MEASUREMENTS, SENSORS, Table
 from dewline.streaming import sink
@@ -62,14 +60,14 @@ def stream_window_stats(
     The table is the only state. A batch rewrites the days of the windows that it changes.
     """
 
-    def summarize(batch: DataFrame) -> AbstractContextManager[DataFrame]:
-        return cached(statistics.window_summaries(store.read(SENSORS), batch, length, slide))
+    def merge(txn: Transaction, batch: DataFrame) -> None:
+        ts = F.col("ts")
+        starts = (ts - F.lit(slide * back) for back in range(length // slide + 1))
+        changed = statistics.window_summaries(store.read(SENSORS), batch, length, slide)
+        keys = ["type", "window_start"]
+        merge_summaries(txn, WINDOW_SUMMARIES, changed, keys, days_of(batch, *starts))
 
-    def merge(txn: Transaction, changed: DataFrame) -> None:
-        days = days_of(changed, F.col("window_start"))
-        merge_summaries(txn, WINDOW_SUMMARIES, changed, ["type", "window_start"], days)
-
-    return sink.start(measurements, store, "window_stats", merge, every, summarize)
+    return sink.start(measurements, store, "window_stats", merge, every)
 
 
 def stream_rolling_mean(

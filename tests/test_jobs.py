@@ -255,6 +255,17 @@ def test_compaction_keeps_the_old_log_if_the_copy_lacks_a_row(store):
     assert_rows(store.read(MEASUREMENTS), SCATTERED)
 
 
+def test_retired_folders_are_the_stores_own_and_no_longer_read(store, tmp_path):
+    source = str(tmp_path / "source")
+    frame(store.spark, SENSORS, garden.SENSORS).write.parquet(source)
+    loading.create_tables(store, sensors=source)
+    for _ in range(3):
+        store.transact(lambda txn: txn.replace(SENSORS, txn.read(SENSORS)))
+    (first_copy,) = store.snapshot(2).folders(SENSORS)
+    assert upkeep.retired_folders(store, SENSORS, keep=2) == [f"{store.root}/{first_copy}"]
+    assert upkeep.retired_folders(store, SENSORS, keep=9) == []
+
+
 def test_the_rollup_takes_late_rows_and_counts_a_repeated_increment_once(store):
     def merge(*rows):
         upkeep.merge_hourly_rollup(store, frame(store.spark, MEASUREMENTS, rows))
