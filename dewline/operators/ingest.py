@@ -14,6 +14,7 @@ from dewline.functions.numbers import shortest_text
 from dewline.functions.payload import LABEL_KEYS, NUMBER_KEYS, REQUIRED_KEYS
 from dewline.functions.times import SECOND, iso_text, stamp_arrival
 from dewline.functions.topics import matches_subscription
+from dewline.runtime import built_once
 
 
 @dataclass(frozen=True)
@@ -32,10 +33,9 @@ def topic_filter(messages: DataFrame, subscription: str = defaults.SUBSCRIPTION)
     return messages.where(matches_subscription(F.col("topic"), subscription))
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns through a generator, so that later filters read them rather than redo them."""
-    added = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(added)))
+def _computed_once(**columns: Column) -> Column:
+    """Columns that come through a generator, so that later filters read rather than redo them."""
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
 
 
 def judge_messages(messages: DataFrame) -> DataFrame:
@@ -44,9 +44,14 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     The reason is the first of ``bad_encoding``, ``bad_json``, ``missing_field`` and ``bad_number``
     that applies. No payload raises an error.
     """
-    parsed = F.col("parsed")
+    parsed, typed, reason = _judging_steps()
+    return messages.select("*", parsed).select("*", typed).select("*", reason).drop("parsed")
+
+
+@built_once
+def _judging_steps() -> tuple[Column, Column, Column]:
+    payload, parsed = F.col("payload"), F.col("parsed")
     typed = _computed_once(
-        messages.withColumn("parsed", json_payload.parse_payload(F.col("payload"))),
         **{key: parsed[key] for key in LABEL_KEYS},
         **{key: json_payload.coerce_number(parsed[key]) for key in NUMBER_KEYS},
     )
@@ -54,13 +59,13 @@ def judge_messages(messages: DataFrame) -> DataFrame:
     def any_null(*columns: Column | str) -> Column:
         return reduce(or_, map(F.isnull, columns))
 
-    undecodable = ~F.is_valid_utf8(F.col("payload").cast("string"))
+    undecodable = ~F.is_valid_utf8(payload.cast("string"))
     reason = (
         F.when(parsed.isNull(), F.when(undecodable, "bad_encoding").otherwise("bad_json"))
         .when(any_null(*LABEL_KEYS, *(parsed[key] for key in NUMBER_KEYS)), "missing_field")
         .when(any_null(*NUMBER_KEYS), "bad_number")
     )
-    return typed.withColumn("reason", reason).drop("parsed")
+    return json_payload.parse_payload(payload).alias("parsed"), typed, reason.alias("reason")
 
 
 def accepted(judged: DataFrame, received_at: datetime | None = None) -> DataFrame:
@@ -92,6 +97,7 @@ def as_measurements(readings: DataFrame) -> DataFrame:
     return readings.select((F.col("seq") + 1).alias("id"), "sensor_id", "ts", "value")
 
 
+@built_once
 def audit_line() -> Column:
     """A reading as a line of text, with the type that the payload itself named."""
     time, value = iso_text(F.col("ts")), shortest_text(F.col("value"))
@@ -123,7 +129,8 @@ def ingest_health(
 
 def field_kinds(messages: DataFrame) -> DataFrame:
     """For each payload that is a JSON object, the kind of value under each required key."""
-    objects = _computed_once(messages, kinds=json_payload.payload_kinds(F.col("payload")))
+    found = json_payload.payload_kinds(F.col("payload"))
+    objects = messages.select("seq", _computed_once(kinds=found))
     kinds = (F.col("kinds")[key].alias(f"{key}_kind") for key in REQUIRED_KEYS)
     return objects.where(F.col("kinds").isNotNull()).select("seq", *kinds)
 
@@ -134,7 +141,7 @@ def payload_key_profile(
     """How often devices send each top-level key with each kind of value, accepted or not."""
     entries = json_payload.payload_entries(F.col("payload"))
     # Reversed, the first mention of a repeated key is the one that counts.
-    objects = _computed_once(topic_filter(messages, subscription), entries=F.reverse(entries))
+    objects = topic_filter(messages, subscription).withColumn("entries", F.reverse(entries))
     keys = F.col("entries.key")
     counting = F.when(F.size(F.array_distinct(keys)) == F.size(keys), F.col("entries")).otherwise(
         F.filter("entries", lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache, wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -99,6 +100,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def built_once(build: Callable[[], T]) -> Callable[[], T]:
+    """Remember a large expression, which every micro-batch would else send to the JVM anew."""
+    per_application = lru_cache(maxsize=1)(lambda _: build())
+    return wraps(build)(lambda: per_application(SparkSession.active().sparkContext))
+
+
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that none waits for another's last task."""
     if len(actions) < 2:

@@ -1,8 +1,10 @@
 """The input tables and their schemas. Every read declares its schema; nothing is inferred."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 @dataclass(frozen=True)
@@ -13,6 +15,11 @@ class Table:
     schema: str
     by_day: str | None = None
 
+    @cached_property
+    def dtypes(self) -> list[tuple[str, str]]:
+        """The name and type of each column."""
+        return [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(self.schema)]
+
     def path_in(self, data_dir: str) -> str:
         """Where the table lies in a folder of input tables."""
         return f"{data_dir}/{self.name}.parquet"
@@ -24,7 +31,8 @@ class Table:
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
         """Read Parquet files or folders as this table; without any, it is empty."""
         if not paths:
-            return spark.createDataFrame([], self.schema).limit(0)
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.dtypes)
+            return spark.range(0).selectExpr(*nulls).limit(0)
         return spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     def stream(self, spark: SparkSession, landing: str, max_files: int | None = None) -> DataFrame:

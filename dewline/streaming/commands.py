@@ -18,6 +18,7 @@ from dewline.operators import irrigation, valves
 from dewline.operators.ingest import Intake
 from dewline.operators.selection import by_sensor_id, sprinkler_sensors
 from dewline.operators.series import attributed, latest_readings
+from dewline.runtime import in_parallel
 from dewline.sources.store import Store, Transaction, days_of
 from dewline.sources.tables import MEASUREMENTS, SENSORS, Table
 from dewline.streaming import sink
@@ -164,20 +165,24 @@ def stream_request_feedback(
     """
     if not timedelta(0) < wait <= DAY:
         raise ValueError(f"the wait must be above zero and at most a day, not {wait}")
-    ts = F.col("ts")
+    pressed, read, lag = F.col("request.ts"), F.col("measurement.ts"), F.lit(wait)
 
     def match(txn: Transaction, batch: DataFrame) -> None:
-        presses = irrigation.distinct_presses(sink.one_side(batch, "request"))
+        presses = sink.one_side(batch, "request").drop("session_id")
         readings = attributed(sink.one_side(batch, "measurement"))
-        reading_ts = F.col("measurement.ts")
-        days = days_of(batch, F.col("request.ts"), reading_ts, reading_ts - F.lit(wait))
+        days, searched_days = in_parallel(
+            store.spark,
+            [
+                partial(days_of, batch, pressed, read, read - lag),
+                partial(days_of, batch, pressed, pressed + lag),
+            ],
+        )
         published = txn.read(FEEDBACK, days)
-
         asked = published.selectExpr("request_id", "requested_at AS ts", "sensor_id", "command")
         replies = published.where(F.col("reply_id").isNotNull()).selectExpr(
             "reply_id AS id", "sensor_id", "reply_ts AS ts", "reply_value AS value"
         )
-        stored = txn.read(_FEEDBACK_READINGS, days_of(presses, ts, ts + F.lit(wait)))
+        stored = txn.read(_FEEDBACK_READINGS, searched_days)
         candidates = stored.unionByName(replies).unionByName(readings)
         feedback = irrigation.request_feedback(asked.unionByName(presses), candidates, wait)
         txn.replace(FEEDBACK, feedback, days)
