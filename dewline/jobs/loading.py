@@ -112,6 +112,7 @@ def _check(table: Table, rows: DataFrame, stored: DataFrame) -> None:
         .groupBy("id")
         .agg(F.count("*").alias("copies"), F.min("lacking").alias("lacking"))
         .where("copies > 1 OR lacking IS NOT NULL")
+        .orderBy("id")
         .first()
     )
     if bad is not None:

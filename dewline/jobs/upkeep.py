@@ -91,7 +91,7 @@ def merge_summaries(
     table: Table,
     summaries: DataFrame,
     keys: Sequence[str],
-    days: Sequence[date],
+    days: Sequence[str],
     *more: Column,
 ) -> None:
     """Combine new summaries with a table's, rewriting only the ``days`` on which they fall.
@@ -113,7 +113,8 @@ def merge_hourly_rollup(store: Store, increment: DataFrame) -> None:
     def merge(txn: Transaction) -> None:
         merged = txn.mark(mark)
         new = increment if merged is None else increment.where(F.col("id") > merged)
-        highest, days = new.agg(F.max("id"), F.collect_set(F.col("ts").cast("date"))).first()
+        touched = F.collect_set(F.col("ts").cast("date")).cast("array<string>")
+        highest, days = new.agg(F.max("id"), touched).first()
         if highest is not None:
             txn.advance(mark, highest)
             merge_summaries(

@@ -183,7 +183,7 @@ def humidity_temperature_correlation(
         .groupBy(*tile, "humidity_id", "temperature_id")
         .agg(
             F.count("*").alias("n_hours"),
-            F.when(both_vary, clamp(pearson, -1.0, 1.0)).alias("correlation"),
+            F.when(both_vary & is_finite(pearson), clamp(pearson, -1.0, 1.0)).alias("correlation"),
         )
         .where(F.col("n_hours") >= min_hours)
         .drop(*tile)

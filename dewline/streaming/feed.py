@@ -1,5 +1,6 @@
 """Live jobs on the stream of raw messages, which must arrive in the order of ``seq``."""
 
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
@@ -89,19 +90,21 @@ def collect_with_cleanups(
 ) -> None:
     """Catch up on a feed while running, at the same time, the cleanups that fell due during it.
 
-    Each delivery is collected in the background while its share of the cleanups runs. The last
-    cleanup waits for the whole feed, so who remains doesn't depend on which commit came first.
+    A cleanup starts once the collector has passed its time, and runs while the next delivery is
+    collected. Of several that are due together, the latest does the work of all. The very last
+    waits for the whole feed, so who remains doesn't depend on which commit came first.
     """
-    *racing, last = sorted(cleanups) or [None]
-    share = -(-len(racing) // feed.remaining)
+    *waiting, last = sorted(cleanups) or [None]
+    due = []
     collector = stream_collect_messages(feed.stream(), store, intake, timedelta(milliseconds=200))
     try:
         while feed.remaining:
-            feed.deliver()
-            due, racing = racing[:share], racing[share:]
-            for as_of in due:
-                cleanup_registry(store, as_of, period)
+            (reached,) = feed.deliver().agg(F.max("ts")).first()
+            if due:
+                cleanup_registry(store, due[-1], period)
             collector.processAllAvailable()
+            n_due = bisect_right(waiting, reached or datetime.min)
+            due, waiting = waiting[:n_due], waiting[n_due:]
     finally:
         collector.stop()
     if last is not None:

@@ -60,11 +60,13 @@ class Replay:
         """The landing folder as a stream."""
         return self.table.stream(self.spark, self.landing)
 
-    def deliver(self) -> None:
-        """Let the next delivery arrive, all its files at once."""
+    def deliver(self) -> DataFrame:
+        """Let the next delivery arrive, all its files at once, and return its rows."""
         waiting = self._waiting.pop(0)
-        if not self._files.rename(waiting, f"{self.landing}/{waiting.rpartition('/')[2]}"):
+        arrived = f"{self.landing}/{waiting.rpartition('/')[2]}"
+        if not self._files.rename(waiting, arrived):
             raise OSError(f"could not deliver {waiting}")
+        return self.table.read(self.spark, arrived)
 
 
 def backfill(start: Callable[..., StreamingQuery], *replays: Replay) -> None:

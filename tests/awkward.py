@@ -97,6 +97,30 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     return tables
 
 
+def extreme_tables() -> dict[str, list[tuple]]:
+    """The awkward tables with some rows added that reach the limits of their column types."""
+    tables = awkward_tables(seed=1)
+    huge, longest = 1e300, 2**63 - 1
+    before_epoch = datetime(1969, 12, 31, 23, 59, 59, 1)
+    eras = [datetime.min, datetime(1582, 10, 10), before_epoch, datetime.max]
+    places = [(math.inf, 2.0), (48.0, -math.inf), (huge, huge), (90.0, 0.0), (-90.0, 180.0)]
+    for number, place in enumerate(places):
+        for kind in ("humidity", "temperature"):
+            name = f"{kind}-{number}"
+            tables["sensors"].append((name, kind, *place, longest * (-1) ** number))
+            for hour in range(40):
+                value = [31.0 + hour % 7, [huge, 3.4028235e38, 5e-324][number % 3]][hour == 20]
+                ts = MIDNIGHT - timedelta(hours=hour)
+                tables["measurements"].append((-len(tables["measurements"]), name, ts, value))
+    payload = b'{"sensor_id":"a","type":"","value":1e300,"latitude":-1e300,"longitude":1e-300}'
+    for number, ts in enumerate(eras):
+        for sensor_id, key in ((FLOODER, longest - 1 - number), ("humidity-3", number - longest)):
+            tables["measurements"].append((key, sensor_id, ts, 50.0))
+            tables["manual_requests"].append((key, ts, key, sensor_id, "ON"))
+            tables["sensor_messages"].append((key, ts, "garden/sensor", payload))
+    return tables
+
+
 def _type(rng: random.Random, sensor_id: str) -> str:
     return "humidity" if sensor_id == FLOODER else rng.choice(_TYPES)
 

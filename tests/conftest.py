@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from dewline.runtime import GROUP_LIMIT_SETTING, SHARED_FOLDER_SETTING, build_session
 from dewline.sources.store import Store
-from tests.awkward import awkward_tables, write_tables
+from tests.awkward import awkward_tables, extreme_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +19,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.default.parallelism": "2",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -57,6 +56,11 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme"), extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -44,19 +44,26 @@ SPLITTING = """
     stream_request_feedback stream_rolling_mean
 """.split()
 
+# On the extreme tables these give years that Python can't hold, or numbers so large that DuckDB
+# overflows on them or prints them differently. There they only have to run through.
+BEYOND_COMPARISON = """
+    resample_series stream_window_stats format_value ingest_log humidity_temperature_correlation
+""".split()
+
 CASES = [
     *((name, "spark", folder) for name in STATEMENTS for folder in ("sample_dir", "awkward_dir")),
     *((name, "cramped", "awkward_dir") for name in SPLITTING),
-    *((name, "spark", "empty_dir") for name in QUERIES),
+    *((name, "spark", folder) for name in QUERIES for folder in ("extreme_dir", "empty_dir")),
 ]
 
 
-def _check(name, spark, data_dir):
+def _check(case, spark, data_dir):
+    name, _, folder = case
     result = QUERIES[name](spark, data_dir)
-    if name in STATEMENTS:
+    if name in STATEMENTS and not (folder == "extreme_dir" and name in BEYOND_COMPARISON):
         assert_matches_sql(result, STATEMENTS[name], data_dir)
     else:
-        assert result.isEmpty()
+        assert (len(result.toArrow()) == 0) == (folder == "empty_dir")
 
 
 @pytest.fixture(scope="module")
@@ -69,8 +76,7 @@ def outcomes(request):
     ]
     pool = ThreadPoolExecutor(6)
     yield {
-        case: pool.submit(_check, case[0], *map(request.getfixturevalue, case[1:]))
-        for case in chosen
+        case: pool.submit(_check, case, *map(request.getfixturevalue, case[1:])) for case in chosen
     }
     pool.shutdown(cancel_futures=True)
 
