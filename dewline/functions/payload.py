@@ -36,26 +36,23 @@ _DIGITS = r"\d++(?:_\d++)*+"
 _MANTISSA = rf"{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS}"
 _DECIMAL = rf"\A\s*+[+-]?(?:{_MANTISSA})(?:[eE][+-]?{_DIGITS})?\s*+\z"
 
+# The layout that most firmware sends: just the required keys, in order, with plain ASCII values.
+_PLAIN_LABEL = r'"[ !#-\[\]-~]*+"'
+_PLAIN_NUMBER = r'(?:(?:0|-0(?=\.)|-?[1-9]\d*+)(?:\.\d++)?+|"[-.\d]++")'
+_USUAL_LAYOUT = r"\A\{%s\}\z" % ", ?".join(
+    f'"{key}": ?{_PLAIN_LABEL if key in LABEL_KEYS else _PLAIN_NUMBER}' for key in REQUIRED_KEYS
+)
+
 
 def parse_payload(payload: Column) -> Column:
     """The required fields as a struct of texts; null unless the bytes are one strict JSON object.
 
     Keys are case-sensitive, and of a repeated key the last value counts. Booleans read as 1 and 0,
-    and an id or type that is an array or object as null. Only the rare payload with a field whose
-    kind can't be told from its text is parsed a second time.
+    and an id or type that is an array or object as null. A payload of the usual layout needs no
+    parser and is simply cut at its punctuation.
     """
-
-    def settled(fields: Column) -> Column:
-        texts = [fields[key] for key in REQUIRED_KEYS]
-        doubts = [text.isin("true", "false") for text in texts]
-        for label in texts[: len(LABEL_KEYS)]:
-            doubts.append(F.substring(label, 1, 1).isin("[", "{", '"'))
-            doubts.append(label.contains(".") & label.contains("E"))
-        plain = F.struct(*map(Column.alias, texts, REQUIRED_KEYS))
-        careful = _let(_marked_fields(payload), _unmarked)
-        return F.when(reduce(or_, doubts), careful).when(fields.isNotNull(), plain)
-
-    return _let(_strict_object(payload, _struct_of(""), marked=False), settled)
+    text = payload.cast("string")
+    return F.when(text.rlike(_USUAL_LAYOUT), _cut_fields(text)).otherwise(_parsed_fields(payload))
 
 
 def coerce_number(text: Column) -> Column:
@@ -96,6 +93,33 @@ def json_kind(marked: Column) -> Column:
     )
 
 
+def _cut_fields(text: Column) -> Column:
+    def label(closing_quote: int) -> Column:
+        return F.substring_index(F.substring_index(text, '"', closing_quote), '"', -1)
+
+    def number(colon: int) -> Column:
+        return F.btrim(F.substring_index(F.substring_index(text, ":", colon), ",", 1), F.lit(' "}'))
+
+    pieces = (label(4), label(8), number(-3), number(-2), number(-1))
+    return F.struct(*(piece.alias(key) for piece, key in zip(pieces, REQUIRED_KEYS, strict=True)))
+
+
+def _parsed_fields(payload: Column) -> Column:
+    """Parse once, and again with marks only if a field's kind can't be told from its text."""
+
+    def settled(fields: Column) -> Column:
+        doubts = [fields[key].isin("true", "false") for key in REQUIRED_KEYS]
+        for label in (fields[key] for key in LABEL_KEYS):
+            # It may have been an array, an object, or a number that Spark has rewritten.
+            doubts.append(F.substring(label, 1, 1).isin("[", "{", '"'))
+            doubts.append(label.contains(".") & label.contains("E"))
+        plain = F.struct(*(fields[key].alias(key) for key in REQUIRED_KEYS))
+        careful = _let(_marked_fields(payload), _unmarked)
+        return F.when(reduce(or_, doubts), careful).when(fields.isNotNull(), plain)
+
+    return _let(_strict_object(payload, _struct_of(""), marked=False), settled)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once however often the body mentions it."""
     return F.transform(F.array(value), body)[0]

@@ -5,7 +5,8 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import lru_cache, wraps
 from typing import TypeVar
 
@@ -30,6 +31,8 @@ _SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
@@ -74,9 +77,17 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder for intermediate data that lasts until the application ends."""
+    """Make a new folder for intermediate data, which lasts for the application or its scope."""
     parent = shared_folder(spark)
-    return Files(spark, parent).make_temporary_folder(parent)
+    return Files(spark, parent).make_temporary_folder(parent, _scratch_scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Let the intermediate tables made in a block go with it, so that none pile up in a loop."""
+    with ExitStack() as scope:
+        scope.callback(_scratch_scope.reset, _scratch_scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

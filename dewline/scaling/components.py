@@ -1,4 +1,4 @@
-"""Connected components by repeated contraction.
+"""Connected components by repeated merging.
 
 Each task merges the nodes that its own share of the edges connects. A node that several tasks saw
 links their results, and those links are the far smaller graph of the next pass. Chains of any

@@ -111,13 +111,13 @@ def chain_groups(points: DataFrame, link_m: float) -> DataFrame:
         grid.bounding_box(place).alias("box"), F.min(place).alias("witness")
     )
 
-    looking = (
-        cells.select(F.struct("*").alias("home"), F.explode(grid.steps(-2, -1, 0, 1, 2)))
-        .withColumn("cell", grid.moved(F.col("home.cell"), F.col("col")))
-        .where(F.col("cell") > F.col("home.cell"))
-    )
+    # A link spans at most two cells along an axis, and so two districts that are four cells wide.
+    lowest = F.struct(*((F.col(f"home.cell.{axis}") - 2).alias(axis) for axis in grid.AXES))
+    looking = cells.select(F.struct("*").alias("home"), F.explode(grid.steps(0, 1)).alias("step"))
     in_reach = materialize(
-        looking.join(cells, "cell")
+        looking.withColumn("district", grid.moved(grid.cell_of(lowest, 4), F.col("step")))
+        .join(cells.withColumn("district", grid.cell_of(F.col("cell"), 4)), "district")
+        .where(F.col("cell") > F.col("home.cell"))
         .where(grid.gap_m(F.col("home.box"), F.col("box")) <= link_m)
         .select(
             F.col("home.cell").alias("a"),

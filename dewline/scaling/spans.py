@@ -5,7 +5,9 @@ history of each *hot* sensor into consecutive spans of about equal size, partiti
 span, and gives each span the little it needs to know about the earlier ones. Other sensors stay
 whole, and without a hot sensor the plan is the plain window.
 
-A sample chooses where to cut. Any cuts give the same result; good ones give even tasks.
+A sample chooses where to cut. Any cuts give the same result; good ones give even tasks. There are
+about `dewline.scaling.hot_keys.MAX_PIECES` at most, so the cuts and anything per span can be
+broadcast.
 """
 
 from collections.abc import Callable, Sequence
@@ -49,13 +51,13 @@ class Spans:
         span = F.col("span")
         found = rows.join(F.broadcast(self._cuts), "sensor_id", "left")
         found = found.withColumn("span", F.when(F.col("cuts").isNull(), _UNCUT).otherwise(0))
+        # A binary search among the cuts, one bit of the span's number at a time.
         for bit in reversed(range(self._most_cuts.bit_length())):
             passed = self._has_reached(F.get("cuts", span + (2**bit - 1))["start"])
             found = found.withColumn("span", span + F.when(passed, 2**bit).otherwise(0))
-        if not self._lead_in:
-            return found.select(*rows.columns, "span", F.lit(False).alias("borrowed"))
         leads_in = self._has_reached(F.get("cuts", span)["lead_in"])
         roles = F.when(leads_in, F.lit([False, True])).otherwise(F.lit([False]))
+        # The generator also keeps the optimizer from expanding the search into one expression.
         copies = found.select(*rows.columns, "span", F.explode(roles).alias("borrowed"))
         return copies.withColumn("span", span + F.col("borrowed").cast("int"))
 

@@ -1,7 +1,7 @@
 """The few folder operations that Spark's readers and writers don't offer."""
 
 import uuid
-from contextlib import closing
+from contextlib import ExitStack, closing
 
 from pyspark.sql import SparkSession
 
@@ -30,11 +30,17 @@ class Files:
         """Create a folder and its parents unless they exist."""
         self._fs.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, parent: str) -> str:
-        """Create a folder of a new name in ``parent``. It alone goes when the application ends."""
+    def make_temporary_folder(self, parent: str, scope: ExitStack | None = None) -> str:
+        """Create a folder of a new name in ``parent``.
+
+        That folder alone is removed when ``scope`` ends, or else when the application does.
+        """
         folder = f"{parent}/dewline-scratch-{uuid.uuid4().hex}"
         self.make_folder(folder)
-        self._fs.deleteOnExit(self._path(folder))
+        if scope is None:
+            self._fs.deleteOnExit(self._path(folder))
+        else:
+            scope.callback(self._fs.delete, self._path(folder), True)
         return folder
 
     def rename(self, source: str, target: str) -> bool:

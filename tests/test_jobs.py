@@ -2,15 +2,19 @@
 
 import math
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from dewline.functions.times import instant
 from dewline.jobs import cleanup, collector, cycle, dashboard, loading, upkeep, watering
 from dewline.operators.ingest import Intake
+from dewline.plans.inputs import started_store
+from dewline.runtime import materialize
 from dewline.sources.landing import landing_line
 from dewline.sources.store import Store
 from dewline.sources.tables import (
@@ -21,6 +25,7 @@ from dewline.sources.tables import (
     SENSORS,
 )
 from tests import garden
+from tests.awkward import MIDNIGHT
 from tests.compare import assert_rows, rows_of
 from tests.crashes import crash
 from tests.garden import NOW, at, frame, message
@@ -166,6 +171,23 @@ def test_a_deleted_sensor_returns_under_a_new_type_with_its_history(store):
     assert_rows(store.read(dashboard.TYPE_STATS).select("type", "mean_value"), [("humidity", 29.0)])
 
 
+def test_replay_equals_running_the_collections_and_cleanups_in_turn(spark, awkward_dir):
+    in_turn, replayed = started_store(spark, awkward_dir), started_store(spark, awkward_dir)
+    cleanups = [MIDNIGHT + timedelta(hours=hours) for hours in (1, 20.5)]
+    # Renumbered by time, since a collector takes its batches in the order of their numbers.
+    messages = MESSAGES.load(spark, awkward_dir).dropna(subset="ts")
+    by_time = F.expr("row_number() OVER (ORDER BY ts, seq)") + 2**40
+    messages = materialize(messages.withColumn("seq", by_time))
+
+    for as_of in cleanups:
+        collector.collect_messages(in_turn, messages.where(F.col("ts") < instant(as_of)))
+        assert cleanup.cleanup_registry(in_turn, as_of) > 0
+    collector.collect_messages(in_turn, messages)
+    cleanup.replay_with_cleanups(replayed, messages, cleanups)
+    for table in (SENSORS, MEASUREMENTS):
+        assert_rows(replayed.read(table), rows_of(in_turn.read(table)))
+
+
 def test_the_choice_of_sensors_reaches_fewer_panels_than_the_choice_of_types(store):
     view = dashboard.View(["humidity", "wind"], ["t1", "h2", "h3"], threshold=31)
     dashboard.refresh_dashboard(garden.plant(store), view)

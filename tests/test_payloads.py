@@ -27,7 +27,7 @@ ACCEPTED = [
     (payload(debug=json.dumps('"\\' * 20_000)), "value", 25.5),
     (b" \n" + payload() + b"\r\t", "value", 25.5),
     (payload(value='"x","value":1'), "value", 1.0),
-    (payload().replace(b"value", rb"value"), "value", 25.5),
+    (payload().replace(b"value", rb"v\u0061lue"), "value", 25.5),
     (payload(value='" 12.5\\t"'), "value", 12.5),
     (payload(value='"1e3"'), "value", 1000.0),
     (payload(value='"1_000"'), "value", 1000.0),
@@ -42,6 +42,7 @@ ACCEPTED = [
     (payload(sensor_id='"[1]"'), "sensor_id", "[1]"),
     (payload(sensor_id='"1.0E7"'), "sensor_id", "1.0E7"),
     (payload(sensor_id='""'), "sensor_id", ""),
+    (payload(sensor_id='" a:b,c} "', type='":"'), "sensor_id", " a:b,c} "),
     (payload(type='" humidit\\u00e9 "'), "type", " humidité "),
 ]
 REFUSED = {
@@ -101,6 +102,14 @@ def test_bad_payload_is_refused_with_the_first_reason_that_applies(verdicts, rea
     assert [body for body in REFUSED[reason] if verdicts[body].reason != reason] == []
 
 
+def test_only_a_fraction_or_a_string_can_be_minus_zero(spark):
+    signs = {"-0": 1, "-0.0": -1, '"-0"': -1}
+    for extra in ({}, {"note": "1"}):
+        found = judge(spark, [payload(value=text, **extra) for text in signs])
+        for text, sign in signs.items():
+            assert math.copysign(1, found[payload(value=text, **extra)].value) == sign
+
+
 def strict_object(body: bytes) -> dict | None:
     def refuse(name):
         raise ValueError(name)
@@ -137,7 +146,8 @@ def mangled():
     splinters = [b"", *(bytes([byte]) for byte in b'"\\{}[],: \t\n-+._01e\xc3'), b'","', b'":"']
     payloads = set()
     while len(payloads) < 20_000:
-        body = payload(**{key: rng.choice(values) for key in rng.sample([*FIELDS, *"abcd"], 2)})
+        changed = rng.sample([*FIELDS, *"abcd"], rng.randrange(3))
+        body = payload(**{key: rng.choice(values) for key in changed})
         for _ in range(rng.randrange(4)):
             place = rng.randrange(len(body) + 1)
             body = body[:place] + rng.choice(splinters) + body[place + rng.randrange(3) :]
