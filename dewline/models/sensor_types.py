@@ -16,6 +16,9 @@ from dewline.runtime import in_parallel, materialize
 # type is still judged, and comes out as suspect.
 _MAX_CLASSES = 100
 
+# The shares of a sensor's values up to these bounds outline their distribution, spikes or not.
+_BOUNDS = (0, *(2**power for power in range(2, 8)), 2**11, 2**17)
+
 
 def infer_sensor_type(
     sensors: DataFrame,
@@ -69,7 +72,7 @@ def _profiles(measurements: DataFrame) -> DataFrame:
         follows(F.sin(angle)),
         follows(F.cos(angle)),
         follows(micros(F.col("ts"))),
-        *(F.avg(test.cast("int")) for test in (value == 0, value < 0, value % 1 == 0)),
+        *(F.avg((value <= bound).cast("int")) for bound in _BOUNDS),
     )
     return (
         measurements.where(is_finite(value))
@@ -91,7 +94,9 @@ def _judge_fold(profiles: DataFrame, fold: int, seed: int) -> DataFrame:
         return held_out.withColumn("predicted_type", classes[0])
 
     labelled = training.withColumn("label", F.array_position(classes, F.col("registered_type")) - 1)
-    forest = RandomForestClassifier(numTrees=20, maxDepth=7, maxBins=64, seed=seed)
+    forest = RandomForestClassifier(
+        maxDepth=7, maxBins=64, minInstancesPerNode=2, featureSubsetStrategy="0.5", seed=seed
+    )
     scored = forest.fit(labelled.where(F.col("label") >= 0)).transform(held_out)
     predicted = F.get(classes, F.col("prediction").cast("int"))
     return scored.select(*held_out.columns, predicted.alias("predicted_type"))

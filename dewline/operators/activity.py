@@ -20,7 +20,7 @@ from dewline.functions.times import (
 )
 from dewline.operators.registry import announced
 from dewline.operators.selection import by_sensor_id
-from dewline.operators.series import attributed
+from dewline.operators.series import attributed, seconds_per_day
 from dewline.operators.statistics import measured_sensor_ids
 from dewline.scaling.spans import Spans
 
@@ -161,6 +161,15 @@ def merge_spells(stretches: DataFrame, period: timedelta = defaults.INACTIVITY)
     )
 
 
+def sensor_availability(
+    measurements: DataFrame, as_of: datetime, period: timedelta = defaults.INACTIVITY
+) -> DataFrame:
+    """Seconds per day before ``as_of`` for which each sensor was in a spell or just after one."""
+    spells = merge_spells(activity_stretches(measurements, period), period)
+    counts_until = F.least(F.col("last_seen") + F.lit(period), instant(as_of))
+    return seconds_per_day(spells, F.col("first_seen"), counts_until, "active_seconds")
+
+
 def cleanup_period_sweep(
     sensors: DataFrame,
     measurements: DataFrame,

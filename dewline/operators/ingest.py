@@ -16,6 +16,9 @@ from dewline.functions.times import SECOND, iso_text, stamp_arrival
 from dewline.functions.topics import matches_subscription
 from dewline.runtime import built_once
 
+# The format of an audit line: time, sensor id, type and value.
+_AUDIT_LINE = "[%s] ✅ %s (%s) → %s"
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -101,7 +104,7 @@ def as_measurements(readings: DataFrame) -> DataFrame:
 def audit_line() -> Column:
     """A reading as a line of text, with the type that the payload itself named."""
     time, value = iso_text(F.col("ts")), shortest_text(F.col("value"))
-    return F.format_string("[%s] ✅ %s (%s) → %s", time, "sensor_id", "type", value)
+    return F.format_string(_AUDIT_LINE, time, "sensor_id", "type", value)
 
 
 def ingest_log(readings: DataFrame) -> DataFrame:

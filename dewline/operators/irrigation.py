@@ -3,15 +3,15 @@
 The rule has no memory: every pass decides anew, and a manual command holds only until the next.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline import defaults
 from dewline.functions.numbers import format_value
-from dewline.functions.rule import is_command, watering_command
-from dewline.functions.times import period_number
+from dewline.functions.rule import ON, is_command, watering_command
+from dewline.functions.times import instant, is_stale, period_number, seconds_between
 from dewline.functions.topics import command_topic
 from dewline.operators.selection import by_sensor_id, sprinkler_sensors
 from dewline.operators.series import latest_readings
@@ -59,6 +59,31 @@ def auto_commands(
     )
 
 
+def unattended_valves(
+    sensors: DataFrame,
+    measurements: DataFrame,
+    as_of: datetime,
+    threshold: float = defaults.THRESHOLD,
+    period: timedelta = defaults.INACTIVITY,
+) -> DataFrame:
+    """The valves that the rule holds open although their sensor has gone silent.
+
+    No new reading will close them, and once the cleanup has deleted them no command can.
+    """
+    last_seen, now = F.col("ts"), instant(as_of)
+    return (
+        auto_commands(sensors, measurements, threshold)
+        .where((F.col("command") == ON) & is_stale(last_seen, now, period))
+        .select(
+            "sensor_id",
+            "topic",
+            "value",
+            last_seen.alias("last_seen"),
+            seconds_between(last_seen, now).alias("silent_seconds"),
+        )
+    )
+
+
 def distinct_presses(requests: DataFrame) -> DataFrame:
     """Each request that names a sensor and a valid command, once however often it was sent."""
     return (

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from dewline import defaults
 from dewline.functions.numbers import floor_div
-from dewline.functions.times import HOUR, MICROSECOND, micros, period_number, period_start
+from dewline.functions.times import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    SECOND,
+    micros,
+    period_number,
+    period_start,
+)
 from dewline.operators.selection import by_sensor_id
 from dewline.runtime import materialize
 from dewline.scaling.hot_keys import lookup
@@ -76,6 +84,22 @@ def sensor_series(
     return labelled.select(*MEASUREMENT_COLUMNS, "rolling", *labels)
 
 
+def seconds_per_day(intervals: DataFrame, start: Column, end: Column, name: str) -> DataFrame:
+    """The total length of each sensor's intervals per calendar ``day``, split at midnight."""
+    length = DAY // MICROSECOND
+    first, last, day = F.col("first"), F.col("last"), F.col("day")
+    within_day = F.least(last, (day + 1) * length) - F.greatest(first, day * length)
+    days = F.sequence(floor_div(first, length), floor_div(last - 1, length))
+    return (
+        intervals.select("sensor_id", micros(start).alias("first"), micros(end).alias("last"))
+        .where(first < last)
+        .withColumn("day", F.explode(days))
+        .groupBy("sensor_id", "day")
+        .agg((F.sum(within_day) / (SECOND // MICROSECOND)).alias(name))
+        .withColumn("day", F.date_from_unix_date(day.cast("int")))
+    )
+
+
 def resample_series(
     measurements: DataFrame,
     step: timedelta = timedelta(minutes=15),

@@ -9,10 +9,10 @@ from dewline import defaults
 from dewline.functions import times
 from dewline.functions.numbers import clamp, floor_div
 from dewline.functions.rule import ON, watering_command
-from dewline.functions.times import DAY, HOUR, MICROSECOND, SECOND
+from dewline.functions.times import HOUR, MICROSECOND, SECOND
 from dewline.operators.irrigation import manual_commands
 from dewline.operators.selection import by_sensor_id, sprinkler_sensors
-from dewline.operators.series import MEASUREMENT_COLUMNS
+from dewline.operators.series import MEASUREMENT_COLUMNS, seconds_per_day
 from dewline.runtime import materialize
 from dewline.scaling.asof import latest_at
 from dewline.scaling.hot_keys import narrowed
@@ -67,21 +67,58 @@ def watering_episodes(
 
 def daily_watering_time(episodes: DataFrame, as_of: datetime) -> DataFrame:
     """Seconds for which each valve was open per calendar day before ``as_of``."""
-    length = DAY // MICROSECOND
-    start, end, day = F.col("start"), F.col("end"), F.col("day")
-    within_day = F.least(end, (day + 1) * length) - F.greatest(start, day * length)
-    days = F.sequence(floor_div(start, length), floor_div(end - 1, length))
+    closed_at = F.least("ended_at", times.instant(as_of))
+    return seconds_per_day(episodes, F.col("started_at"), closed_at, "open_seconds")
+
+
+def watering_response(
+    episodes: DataFrame, as_of: datetime, patience: timedelta = timedelta(hours=6)
+) -> DataFrame:
+    """Per sprinkler, how often its soil got wet again within ``patience``, and how often not.
+
+    A valve that is told to open to no effect is probably blocked. An episode that is still open
+    counts once it has lasted longer than ``patience``.
+    """
+    ended_at = F.col("ended_at")
+    lasted = times.seconds_between(F.col("started_at"), F.coalesce(ended_at, times.instant(as_of)))
+    in_vain = lasted > patience // SECOND
     return (
-        episodes.select(
-            "sensor_id",
-            times.micros(F.col("started_at")).alias("start"),
-            times.micros(F.least("ended_at", times.instant(as_of))).alias("end"),
+        episodes.where(ended_at.isNotNull() | in_vain)
+        .groupBy("sensor_id")
+        .agg(
+            F.count_if(~in_vain).alias("n_recovered"),
+            F.count_if(in_vain).alias("n_in_vain"),
+            F.max(lasted).alias("longest_seconds"),
         )
-        .where(start < end)
-        .withColumn("day", F.explode(days))
-        .groupBy("sensor_id", "day")
-        .agg((F.sum(within_day) / (SECOND // MICROSECOND)).alias("open_seconds"))
-        .withColumn("day", F.date_from_unix_date(day.cast("int")))
+    )
+
+
+def deadband_sweep(
+    sensors: DataFrame,
+    measurements: DataFrame,
+    threshold: float = defaults.THRESHOLD,
+    widest: int = 10,
+) -> DataFrame:
+    """How often valves would have opened had they closed only ``deadband`` above the threshold.
+
+    The rule has no such margin, so a noisy sensor near the threshold makes its valve chatter. A
+    valve opens anew only if the humidity has peaked beyond the margin since it was last dry, so
+    those peaks answer for every width at once.
+    """
+    spans, steps = humidity_steps(sensors, measurements)
+    is_open, was_open = _is_open("value", threshold), _is_open("previous", threshold)
+    # A pause is the readings between two episodes, and the one that starts the second.
+    pausing = steps.where(~(is_open & was_open)).withColumn("closes", was_open)
+    pauses = (
+        spans.number_runs(pausing, "closes", "pause")
+        .groupBy("sensor_id", "pause")
+        .agg(F.max("value").alias("peak"), F.bool_or(is_open).alias("ends_dry"))
+    )
+    had_closed = (F.col("pause") == 0) | (F.col("peak") >= F.col("deadband") + threshold)
+    return (
+        pauses.withColumn("deadband", F.explode(F.sequence(F.lit(0), F.lit(widest))))
+        .groupBy("deadband")
+        .agg(F.count_if(F.col("ends_dry") & had_closed).alias("n_openings"))
     )
 
 

@@ -97,3 +97,8 @@ def cleanup_period_sweep(
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every past silence longer than the inactivity period after which the sensor came back."""
     return activity.sensor_outages(MEASUREMENTS.load(spark, data_dir))
+
+
+def sensor_availability(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
+    """For how much of each day each sensor counted as active, to find weak links and batteries."""
+    return activity.sensor_availability(MEASUREMENTS.load(spark, data_dir), as_of)

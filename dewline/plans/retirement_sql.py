@@ -94,3 +94,21 @@ FROM silences GROUP BY ALL
 """
 
 SENSOR_OUTAGES = f"WITH {_GAPS} SELECT * FROM gaps WHERE gap_seconds > 1800"
+
+# A reading counts until the next one, or for 30 minutes if an outage or nothing follows it.
+SENSOR_AVAILABILITY = """
+WITH successions AS (
+    SELECT sensor_id, ts, lead(ts) OVER (PARTITION BY sensor_id ORDER BY ts) AS next_ts
+    FROM measurements WHERE sensor_id IS NOT NULL
+), days AS (
+    SELECT sensor_id, ts,
+           least(CASE WHEN date_diff('second', ts, next_ts) <= 1800 THEN next_ts
+                      ELSE ts + INTERVAL 30 MINUTE END, TIMESTAMP '2025-06-08') AS until,
+           unnest(range(ts::DATE::TIMESTAMP, until, INTERVAL 1 DAY)) AS midnight
+    FROM successions WHERE ts < TIMESTAMP '2025-06-08'
+)
+SELECT sensor_id, midnight::DATE AS day,
+       sum(epoch_us(least(until, midnight + INTERVAL 1 DAY)) - epoch_us(greatest(ts, midnight)))
+           / 1e6 AS active_seconds
+FROM days GROUP BY ALL
+"""

@@ -37,6 +37,11 @@ def auto_commands(spark: SparkSession, data_dir: str, threshold: float = THRESHO
     return irrigation.auto_commands(*registry_and_log(spark, data_dir), threshold).select(*_SENT)
 
 
+def unattended_valves(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
+    """The open valves whose sensor has gone silent, to be closed before the cleanup runs."""
+    return irrigation.unattended_valves(*registry_and_log(spark, data_dir), as_of)
+
+
 def manual_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The button presses that become commands, because the viewer could see that sprinkler."""
     requests = sessions.permitted_requests(
@@ -97,6 +102,16 @@ def daily_watering_time(spark: SparkSession, data_dir: str, as_of: datetime = LO
     return valves.daily_watering_time(watering_episodes(spark, data_dir), as_of)
 
 
+def watering_response(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
+    """How often watering made each sprinkler's soil wet again, to find blocked valves."""
+    return valves.watering_response(watering_episodes(spark, data_dir), as_of)
+
+
+def deadband_sweep(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """How many valve openings a margin between switching on and off would have saved."""
+    return valves.deadband_sweep(*registry_and_log(spark, data_dir), threshold)
+
+
 def peak_open_valves(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """The most valves open at once in each hour, to size the water supply."""
     return valves.peak_open_valves(*registry_and_log(spark, data_dir), threshold)

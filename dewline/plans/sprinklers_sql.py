@@ -44,6 +44,13 @@ AUTO_COMMANDS = f"""
 WITH {LOG} SELECT sensor_id, topic, command, 'auto' AS origin FROM status WHERE command IS NOT NULL
 """
 
+UNATTENDED_VALVES = f"""
+WITH {LOG}
+SELECT sensor_id, topic, value, ts AS last_seen,
+       date_diff('second', ts, TIMESTAMP '2025-06-08') AS silent_seconds
+FROM status WHERE command = 'ON' AND silent_seconds > 1800
+"""
+
 MANUAL_COMMANDS = f"WITH {LOG}, {_PRESSES} SELECT * EXCLUDE (session_id) FROM permitted"
 
 COMMAND_LOG = _ONE_PASS.format(pending="permitted")
@@ -97,6 +104,29 @@ SELECT sensor_id, midnight::DATE AS day,
 FROM days GROUP BY ALL
 """
 
+WATERING_RESPONSE = f"""
+WITH episodes AS (
+    SELECT *, date_diff('second', started_at, coalesce(ended_at, TIMESTAMP '2025-06-08')) AS lasted
+    FROM ({WATERING_EPISODES})
+)
+SELECT sensor_id, count(*) FILTER (lasted <= 6 * 3600) AS n_recovered,
+       count(*) FILTER (lasted > 6 * 3600) AS n_in_vain, max(lasted) AS longest_seconds
+FROM episodes WHERE ended_at IS NOT NULL OR lasted > 6 * 3600 GROUP BY sensor_id
+"""
+
+# Readings inside the deadband leave the valve as it is, so they can be left out.
+DEADBAND_SWEEP = f"""
+WITH {_STEPS}, widths AS (
+    SELECT *, unnest(range(11))::INT AS deadband FROM instants
+), openings AS (
+    SELECT * FROM widths WHERE value < 30 OR value >= 30 + deadband
+    QUALIFY value < 30
+        AND lag(value, 1, 30) OVER (PARTITION BY deadband, sensor_id ORDER BY ts) >= 30
+)
+SELECT deadband, count(sensor_id) AS n_openings
+FROM (SELECT DISTINCT deadband FROM widths) LEFT JOIN openings USING (deadband) GROUP BY deadband
+"""
+
 PEAK_OPEN_VALVES = f"""
 WITH {_STEPS}, changes AS (
     SELECT ts, (value < 30)::INT - coalesce(previous < 30, false)::INT AS change FROM steps

@@ -138,3 +138,28 @@ def test_an_open_valve_stays_open_through_silence_and_midnight(sensors, log):
     assert_rows(episodes, [("h1", at("10:40"), None, 2, 20.0)])
     per_day = valves.daily_watering_time(episodes, at("00:00:01.5", day=3)).orderBy("day")
     assert [row.open_seconds for row in per_day.collect()] == [48_000, 86_400, 1.5]
+
+
+def test_a_valve_left_open_by_a_silent_sensor_is_reported(sensors, log):
+    assert irrigation.unattended_valves(sensors, log, at("11:20")).isEmpty()
+    found = irrigation.unattended_valves(sensors, log, at("11:20:01"))
+    assert_rows(found, [("h1", "arrosage/commande/h1", 20.0, at("10:50"), 1801)])
+
+
+def test_watering_is_in_vain_only_after_the_patience_has_run_out(sensors, log):
+    episodes = valves.watering_episodes(sensors, log)
+    assert valves.watering_response(episodes, at("16:40")).isEmpty()
+    assert_rows(valves.watering_response(episodes, at("16:40:01")), [("h1", 0, 1, 21_601)])
+
+
+def test_a_deadband_ignores_small_swings_around_the_threshold(spark, sensors):
+    values = [29.0, 30.0, 29.5, 31.0, 28.0, 27.0, 45.0, 30.5, 20.0, 60.0]
+    rows = [(n, "h1", NOW + timedelta(hours=n), value) for n, value in enumerate(values)]
+    swept = valves.deadband_sweep(sensors, frame(spark, MEASUREMENTS, rows), widest=2)
+    assert_rows(swept, [(0, 4), (1, 3), (2, 2)])
+
+
+def test_a_sensor_is_available_until_one_period_after_its_last_reading(log):
+    available = activity.sensor_availability(log, at("11:10")).drop("day")
+    # h1 was silent from 10:04 to 10:40, of which the last six minutes don't count.
+    assert_rows(available, [("h1", (70 - 6) * 60.0), ("h2", 1800.0), ("t1", 3539.5)])
