@@ -129,7 +129,7 @@ def irrigation_zones(
     """
     sprinklers = materialize(with_latest(sprinkler_sensors(sensors), measurements))
     located = sprinklers.where(geo.is_located()).withColumn("place", geo.place())
-    grouped = materialize(neighbours.chain_groups(located, link_m).drop("place"))
+    grouped = materialize(neighbours.chain_groups(located, "sensor_id", link_m).drop("place"))
     zones = grouped.groupBy("group").agg(
         F.min("sensor_id").alias("zone_id"),
         F.count("*").alias("zone_size"),

@@ -32,18 +32,18 @@ PRUNE_INACTIVE_SENSORS = f"SELECT * FROM sensors ANTI JOIN ({INACTIVE_SENSORS})
 
 CLEANUP_REGISTRY = f"({PRUNE_UNMEASURED_SENSORS}) INTERSECT ({PRUNE_INACTIVE_SENSORS})"
 
-# A sensor is out after a cleanup that finds it stale. That cleanup deleted it unless it was out
-# after the cleanup before and has sent nothing since.
+# A sensor is out after a cleanup that finds it stale or not yet registered. That cleanup deleted it
+# unless it was out before and has sent nothing since.
 REPLAY_WITH_CLEANUPS = f"""
 WITH {FEED}, history AS (
     SELECT sensor_id AS id, count(*) AS n, max(ts) AS seen FROM measurements GROUP BY 1
 ), checks AS (
-    SELECT s.id, started_at, count(r.seq) AS n_sent, s.id IN (SELECT id FROM sensors) AS was_known,
+    SELECT s.id, started_at, count(r.seq) AS n_sent, count(known.id) > 0 AS was_known,
            coalesce(date_diff('second', greatest(max(r.ts), max(seen)), started_at) > 1800, true)
-               AS is_out
+               OR (NOT was_known AND n_sent = 0) AS is_out
     FROM registry s JOIN (SELECT DISTINCT started_at FROM cleanup_runs) ON true
     LEFT JOIN history USING (id) LEFT JOIN readings r ON sensor_id = s.id AND r.ts < started_at
-    GROUP BY s.id, started_at
+    LEFT JOIN sensors known ON known.id = s.id GROUP BY s.id, started_at
 ), deletions AS (
     SELECT id, started_at, is_out,
            is_out AND (n_sent > lag(n_sent, 1, 0) OVER w OR lag(NOT is_out, 1, was_known) OVER w)

@@ -66,14 +66,14 @@ def _contenders(
     meet = partial(lookup, keys=["cell"], spread_by=search[0])
     found = []
     while side > grid.SLACK_M:
-        crowded = points.groupBy("cell").count().where(F.col("count") > leaf_places).select("cell")
+        sizes = points.groupBy("cell").count()
+        crowded = materialize(sizes.where(F.col("count") > leaf_places).select("cell"))
         if crowded.isEmpty():
             break
-        found.append(meet(frontier, points.join(crowded, "cell", "left_anti")))
+        found.append(meet(frontier, lookup(points, crowded, ["cell"], "place", "left_anti")))
         side /= _SUBDIVISION
-        points = materialize(
-            points.join(crowded, "cell", "left_semi").withColumn("part", grid.cell_of(place, side))
-        )
+        dense = lookup(points, crowded, ["cell"], "place", "left_semi")
+        points = materialize(dense.withColumn("part", grid.cell_of(place, side)))
         parts = points.groupBy("cell", "part").agg(
             grid.bounding_box(place).alias("box"), F.min(place).alias("witness")
         )
@@ -95,11 +95,11 @@ def _contenders(
     )
 
 
-def chain_groups(points: DataFrame, link_m: float) -> DataFrame:
+def chain_groups(points: DataFrame, key: str, link_m: float) -> DataFrame:
     """Add ``group``, a number shared by exactly the points that links of ``link_m`` connect.
 
-    Cells are so small that all points in one are linked, so the graph is one of cells: its size
-    depends on the area covered, not on how densely.
+    The column ``key`` identifies a point. Cells are so small that all points in one are linked, so
+    the graph is one of cells: its size depends on the area covered, not on how densely.
     """
     grid.check_radius(link_m)
     side = (link_m - grid.SLACK_M) / math.sqrt(3)
@@ -135,10 +135,9 @@ def chain_groups(points: DataFrame, link_m: float) -> DataFrame:
     components = connected_components(
         links.select(_cell_number(F.col("a")).alias("a"), _cell_number(F.col("b")).alias("b"))
     )
-    return (
-        points.withColumn("node", _cell_number(grid.cell_of(place, side)))
-        .join(components, "node", "left")
-        .select(*points.columns, F.coalesce("component", "node").alias("group"))
+    nodes = points.withColumn("node", _cell_number(grid.cell_of(place, side)))
+    return lookup(nodes, components, ["node"], key, "left").select(
+        *points.columns, F.coalesce("component", "node").alias("group")
     )
 
 
@@ -163,7 +162,7 @@ def inverse_distance_means(
     place = F.col("place")
     positions = (
         sources.select("place", "value", F.lit(True).alias("is_source"))
-        .unionByName(targets.select("place", F.lit(False).alias("is_source")), True)
+        .unionByName(targets.selectExpr("place", "NULL AS value", "false AS is_source"))
         .groupBy("is_source", "place")
         .agg(F.count("value").alias("n"), F.coalesce(F.sum("value"), F.lit(0.0)).alias("total"))
         .withColumn("cell", grid.cell_of(place, radius_m + grid.SLACK_M))

@@ -150,7 +150,7 @@ def test_chain_groups_on_a_dense_site_match_comparing_all_pairs(site, places):
         touching = [g for g in expected if any(distance_m(position, site[n]) <= 200 for n in g)]
         expected = [g for g in expected if g not in touching] + [{number}.union(*touching)]
     found = defaultdict(set)
-    for row in neighbours.chain_groups(places, 200).collect():
+    for row in neighbours.chain_groups(places, "number", 200).collect():
         found[row.group].add(row.number)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
     assert max(map(len, expected)) > group_limit(places.sparkSession)
