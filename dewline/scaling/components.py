@@ -25,10 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     )
     n_tasks = max(1, math.ceil(edges.count() / group_limit(edges.sparkSession)))
-    roots = materialize(_roots_within_tasks(edges.repartitionByRange(n_tasks, "a")))
     if n_tasks == 1:
+        roots = materialize(_roots_within_tasks(edges.coalesce(1)))
         return roots.withColumnRenamed("root", "component")
 
+    roots = materialize(_roots_within_tasks(edges.repartitionByRange(n_tasks, "a")))
     merged = roots.groupBy("node").agg(F.min("root").alias("merged"))
     links = roots.join(merged, "node").where(F.col("root") != F.col("merged"))
     coarser = connected_components(links.selectExpr("root AS a", "merged AS b"))
