@@ -1,0 +1,63 @@
+"""Shuffling billions of small integer records as compressed parcels rather than one row each.
+
+A task sorts its records into numbered buckets and emits one row per bucket. Spark groups those
+rows by bucket. Callers let the number of buckets grow with the data and send each key at most once
+per block of input, so that a bucket always fits a task.
+
+Records are the columns of a two-dimensional array whose first row holds their keys.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+
+from dewline.llm.arrays import starts_run
+
+PARCELS = "bucket long, parcel binary"
+
+
+def pack(fields: np.ndarray) -> bytes:
+    """Compress rows of 64-bit integers, with bytes of equal rank side by side."""
+    as_bytes = np.ascontiguousarray(fields, "<u8").view(np.uint8).reshape(len(fields), -1, 8)
+    return bytes([len(fields)]) + zstandard.compress(as_bytes.transpose(0, 2, 1).tobytes(), 1)
+
+
+def unpack(parcel: bytes) -> np.ndarray:
+    """The inverse of `pack`."""
+    planes = np.frombuffer(zstandard.decompress(parcel[1:]), np.uint8).reshape(parcel[0], 8, -1)
+    return planes.transpose(0, 2, 1).copy().view("<u8")[:, :, 0]
+
+
+def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket that occurs, in order, with the positions of its records, in order."""
+    narrow = buckets.astype(np.min_scalar_type(buckets.max(initial=0)))
+    order = np.argsort(narrow, kind="stable")
+    starts = np.flatnonzero(starts_run(narrow[order]))
+    return zip(narrow[order[starts]].tolist(), np.split(order, starts)[1:], strict=True)
+
+
+def scatter(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    """The `PARCELS` of some records. Keys travel as differences, so sorted ones take less room."""
+    numbers, parcels = [], []
+    for bucket, members in by_bucket(buckets):
+        fields = records.take(members, axis=1)
+        fields[0, 1:] = np.diff(fields[0])
+        numbers.append(bucket)
+        parcels.append(pack(fields))
+    columns = [pa.array(numbers, pa.int64()), pa.array(parcels, pa.binary())]
+    return pa.record_batch(columns, ["bucket", "parcel"])
+
+
+def opened(parcels: pa.Table | pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The records of each parcel that `scatter` made."""
+    for parcel in parcels["parcel"]:
+        records = unpack(parcel.as_py())
+        records[0] = np.cumsum(records[0])
+        yield records
+
+
+def gather(parcels: pa.Table) -> np.ndarray:
+    """The records of all these parcels."""
+    return np.hstack(list(opened(parcels)))
