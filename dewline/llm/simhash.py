@@ -136,8 +136,9 @@ def _shingle_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _document() -> Column:
-    """What tells documents apart, and orders them."""
-    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
+    """What tells documents apart and orders them, typed as when stored, so joins needn't cast."""
+    fields = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return fields.cast("struct<unnamed: boolean, doc_id: long, hash: long>")
 
 
 def _group_firsts(
