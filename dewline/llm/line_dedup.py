@@ -49,11 +49,9 @@ def deduplicate_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 5) -
     if not 0 < max_edits < min_words:
         raise ValueError("max_edits must be at least 1, and less than min_words")
     key = unused_name(docs, "document")
-    identity = F.struct(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"),
-        F.xxhash64("text").alias("row"),
-    )
-    keyed = docs.withColumn(key, identity)
+    identity = F.struct(F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), F.xxhash64("text"))
+    # With fields as nullable as the stored ones, joins needn't cast the key and shuffle again.
+    keyed = docs.withColumn(key, identity.cast("struct<id: long, row: long>"))
     lines = materialize(_describe_lines(keyed.select(f"{key}.*", "text"), max_edits, min_words))
     firsts = materialize(_first_occurrences(lines))
     repeated = firsts.where("repeats").select("digest", "check", "first")

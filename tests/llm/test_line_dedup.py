@@ -72,6 +72,7 @@ def test_a_template_line_in_thousands_of_variants_stays_once(cramped):
     assert sorted(results(found.collect())) == [(*docs[0], 2, 0, 0), *wanted]
     final_plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan")[0]
     assert sum("FileScan" in line and "text#" in line for line in final_plan.splitlines()) == 1
+    assert "hashpartitioning(cast(" not in final_plan
 
 
 def test_odd_rows(spark):
