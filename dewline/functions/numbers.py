@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 _GROUP_DIGITS = 18
 _GROUPS = 18
 
+# Sums of the squares of values beyond `HUGE` may overflow, but not after multiplying by `SHRINK`.
+HUGE = 2.0**400
+SHRINK = 2.0**-600
+
 
 def is_finite(value: Column) -> Column:
     """False for the infinities and for NaN, which Spark orders above infinity."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.defaults import THERMOMETER_TYPE
-from dewline.functions.numbers import is_finite
+from dewline.functions.numbers import HUGE, SHRINK, is_finite
 from dewline.functions.times import day_angle
 from dewline.operators.selection import by_sensor_id, filter_sensors_by_type
 
@@ -19,22 +19,28 @@ def fit_daily_cycles(sensors: DataFrame, measurements: DataFrame, min_hours: int
     thermometers = by_sensor_id(filter_sensors_by_type(sensors, [THERMOMETER_TYPE]))
     angle = day_angle(F.col("ts"))
     points = measurements.where(is_finite(F.col("value"))).withColumns(
-        {"s": F.sin(angle), "c": F.cos(angle), "v": F.col("value")}
+        {"s": F.sin(angle), "c": F.cos(angle), "v": F.col("value"), "w": F.col("value") * SHRINK}
     )
-    pairs = ("ss", "cc", "vv", "sc", "sv", "cv")
+    pairs = ("ss", "cc", "sc", "vv", "sv", "cv", "ww", "sw", "cw")
     moments = (
         points.groupBy("sensor_id")
         .agg(
             F.count("*").alias("n_readings"),
             F.bit_count(F.bit_or(F.expr("shiftleft(1, hour(ts))"))).alias("n_hours"),
-            *(F.avg(name).alias(name) for name in "scv"),
+            (F.max(F.abs("v")) > HUGE).alias("is_huge"),
+            *(F.avg(name).alias(name) for name in "scvw"),
             *(F.covar_pop(*pair).alias(pair) for pair in pairs),
         )
         .where(F.col("n_hours") >= min_hours)
         .join(thermometers, "sensor_id", "left_semi")
     )
 
-    ss, cc, vv, sc, sv, cv = map(F.col, pairs)
+    ss, cc, sc, is_huge = map(F.col, ("ss", "cc", "sc", "is_huge"))
+    v, vv, sv, cv = (
+        F.when(is_huge, F.col(name.replace("v", "w"))).otherwise(F.col(name))
+        for name in ("v", "vv", "sv", "cv")
+    )
+    unit = F.when(is_huge, 1 / SHRINK).otherwise(1.0)
     determinant = ss * cc - sc * sc
     sin_weight = F.try_divide(sv * cc - cv * sc, determinant)
     cos_weight = F.try_divide(cv * ss - sv * sc, determinant)
@@ -42,8 +48,8 @@ def fit_daily_cycles(sensors: DataFrame, measurements: DataFrame, min_hours: int
     return moments.select(
         "sensor_id",
         "n_readings",
-        (F.col("v") - sin_weight * F.col("s") - cos_weight * F.col("c")).alias("base_level"),
-        sin_weight.alias("sin_weight"),
-        cos_weight.alias("cos_weight"),
-        F.sqrt(unexplained).alias("rmse"),
+        ((v - sin_weight * F.col("s") - cos_weight * F.col("c")) * unit).alias("base_level"),
+        (sin_weight * unit).alias("sin_weight"),
+        (cos_weight * unit).alias("cos_weight"),
+        (F.sqrt(unexplained) * unit).alias("rmse"),
     )

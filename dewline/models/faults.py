@@ -2,7 +2,7 @@
 
 What is normal is learned twice, both times with medians, which faulty sensors can't pull along.
 First, per hour, the value that sensors of a type show in an area. Then, per type, how far a sensor
-usually strays from that value in each of five ways.
+usually strays from that value in each of several ways.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from dewline.functions import geo
 from dewline.functions.numbers import clamp, is_finite
+from dewline.functions.times import HOUR, period_number
 from dewline.operators.selection import by_sensor_id
-from dewline.operators.series import hourly_values
 from dewline.runtime import materialize
 from dewline.scaling.grid import cell_of
 from dewline.scaling.hot_keys import lookup
@@ -20,36 +20,46 @@ from dewline.scaling.totals import running_total
 # Sensors needed for an area's median to outvote a faulty one; with fewer, the whole type decides.
 _MIN_PEERS = 3
 
-# Healthy sensors of a type can agree almost perfectly. These floors on the usual spread, as shares
-# of the type's range of values and of a sensor's hours, keep trifles from then scoring high.
-_VALUE_FLOOR = 0.02
+# Healthy sensors of a type can agree perfectly. These floors on the usual spread keep trifles from
+# then scoring high: shares of the type's range of values, of their level and of a sensor's hours
+# or readings, and the least spread of all.
+_RANGE_FLOOR = 0.02
+_LEVEL_FLOOR = 0.001
 _SHARE_FLOOR = 0.03
+_LEAST_SPREAD = 0.001
 
 # Values are held within this size, so that sums of their squares stay finite.
 _HUGE = 1e100
 
 
 def score_faulty_sensors(
-    sensors: DataFrame, measurements: DataFrame, area_m: float = 2000.0, min_hours: int = 12
+    sensors: DataFrame, measurements: DataFrame, area_m: float = 2000.0
 ) -> DataFrame:
-    """Each sensor with readings in ``min_hours`` hours: its ``score``, ``symptom`` and ``rank``.
+    """Each registered sensor that has any reading: its ``score``, ``symptom`` and ``rank``.
 
-    The symptoms are ``offset``, ``drift``, ``noise``, ``spikes`` and ``stuck``. The score is how
-    many usual spreads the worst of them lies above the type's median; rank 1 is the most suspect.
-    ``compared_with`` tells whether ``neighbours`` or, less surely, the whole ``type`` set the norm.
+    The symptoms are ``offset``, ``drift``, ``noise``, ``spikes``, ``stuck`` and ``invalid``, that
+    is infinite values. The score is how many usual spreads the worst of them lies above the type's
+    median; rank 1 is the most suspect, and a score of 0 has no symptom. ``compared_with`` tells
+    whether ``neighbours`` or, less surely, the whole ``type`` set the norm, and ``n_hours`` on how
+    many hours the verdict rests.
     """
-    symptoms = materialize(
-        _symptoms(_residuals(sensors, measurements, area_m)).where(F.col("n_hours") >= min_hours)
-    )
-    peers, size = ["type", "compared_with", "symptom"], F.col("size")
+    symptoms = materialize(_symptoms(_residuals(sensors, measurements, area_m)))
+    size = F.col("size")
+    usual = F.when(F.col("symptom") == "invalid", 0.0).otherwise(_median(size))
     spread = F.greatest(_quantile(size, 0.75) - _median(size), _median("floor"))
-    norms = symptoms.groupBy(*peers).agg(_median(size).alias("usual"), spread.alias("spread"))
-    excess = F.greatest(F.try_divide(size - F.col("usual"), F.col("spread")), F.lit(0.0))
+    norm = F.struct(usual.alias("usual"), spread.alias("spread"))
+    judged = symptoms
+    for name, peers in {"alike": ["type", "compared_with"], "all": ["type"]}.items():
+        is_enough = (F.count("*") > _MIN_PEERS) | F.lit(name == "all")
+        norms = symptoms.groupBy(*peers, "symptom").agg(F.when(is_enough, norm).alias(name))
+        judged = lookup(judged, materialize(norms), [*peers, "symptom"], spread_by="sensor_id")
+    norm = F.coalesce("alike", "all")
+    excess = F.greatest((size - norm["usual"]) / norm["spread"], F.lit(0.0))
     scored = (
-        lookup(symptoms, norms, peers, spread_by="sensor_id")
-        .groupBy("sensor_id", "type", "compared_with", "n_hours")
+        judged.groupBy("sensor_id", "type", "compared_with", "n_hours")
         .agg(F.max(F.struct(F.round(excess, 6).alias("score"), "symptom")).alias("worst"))
         .select("sensor_id", "type", "compared_with", "n_hours", "worst.symptom", "worst.score")
+        .withColumn("symptom", F.when(F.col("score") > 0, F.col("symptom")))
     )
     # Equal scores, such as the zeros of healthy sensors, are ranked in the order of a hash.
     shuffled = F.xxhash64("sensor_id")
@@ -68,58 +78,69 @@ def _median(column: Column | str) -> Column:
 
 
 def _residuals(sensors: DataFrame, measurements: DataFrame, area_m: float) -> DataFrame:
-    """Each sensor's hourly values beside the ``norm`` of its area, or else of its type."""
+    """All of a sensor's readings summed up per hour, beside the ``norm`` of its area or type."""
     area = F.when(geo.is_located(), F.xxhash64(cell_of(geo.place(), area_m)))
+    finite = F.when(is_finite(F.col("value")), clamp(F.col("value"), -_HUGE, _HUGE))
     hours = materialize(
-        hourly_values(measurements.where(is_finite(F.col("value"))))
+        measurements.groupBy("sensor_id", period_number(F.col("ts"), HOUR).alias("hour"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.count(finite).alias("n_finite"),
+            F.when(F.min(finite) == F.max(finite), F.min(finite)).alias("constant"),
+            F.avg(finite).alias("value"),
+            F.stddev_pop(finite).alias("scatter"),
+        )
         .join(by_sensor_id(sensors, "type", area.alias("area")), "sensor_id")
-        .withColumn("value", clamp(F.col("value"), -_HUGE, _HUGE))
     )
-    nearby = (
-        hours.groupBy("type", "area", "hour")
+    nearby = materialize(
+        hours.dropna(subset=["area", "value"])
+        .groupBy("type", "area", "hour")
         .agg(_median("value").alias("nearby"), F.count("*").alias("n_peers"))
         .where(F.col("n_peers") >= _MIN_PEERS)
     )
-    overall = hours.groupBy("type", "hour").agg(_median("value").alias("overall"))
-    return (
-        hours.join(nearby, ["type", "area", "hour"], "left")
-        .join(overall, ["type", "hour"])
-        .withColumn(
-            "has_peers",
-            F.avg(F.col("nearby").isNotNull().cast("int")).over(Window.partitionBy("sensor_id"))
-            >= 0.5,
-        )
-        .withColumn("norm", F.when(F.col("has_peers"), F.col("nearby")).otherwise(F.col("overall")))
-    )
+    overall = materialize(hours.groupBy("type", "hour").agg(_median("value").alias("overall")))
+    hours = lookup(hours, overall, ["type", "hour"], "sensor_id")
+    hours = lookup(hours, nearby, ["type", "area", "hour"], "sensor_id", "left")
+    with_peers = F.avg(F.isnotnull("nearby").cast("int")).over(Window.partitionBy("sensor_id"))
+    norm = F.when(F.col("has_peers"), F.col("nearby")).otherwise(F.col("overall"))
+    return hours.withColumn("has_peers", with_peers >= 0.5).withColumn("norm", norm)
 
 
 def _symptoms(residuals: DataFrame) -> DataFrame:
     """One row per sensor and ``symptom``, with its ``size`` and the ``floor`` of its spread."""
     in_time = Window.partitionBy("sensor_id").orderBy("hour")
-    residual = F.col("value") - F.col("norm")
+    residual, stepped = F.col("value") - F.col("norm"), ("value", "constant", "norm")
     steps = residuals.withColumns(
-        {f"{name}_step": F.col(name) - F.lag(name).over(in_time) for name in ("value", "norm")}
+        {f"{name}_step": F.col(name) - F.lag(name).over(in_time) for name in stepped}
     )
-    jolt = F.abs(F.col("value_step") - F.col("norm_step"))
-    is_stuck = (F.col("value_step") == 0) & (F.col("norm_step") != 0)
-    sizes = {
+    # How far the readings jump, between hours and within one, beyond what the norm does.
+    jolt = F.hypot(F.coalesce(F.col("value_step") - F.col("norm_step"), F.lit(0.0)), "scatter")
+    is_stuck = F.col("constant_step").eqNullSafe(0) & (F.col("norm_step") != 0)
+    shares = {
+        "stuck": F.avg(is_stuck.cast("int")),
+        "invalid": 1 - F.sum("n_finite") / F.sum("n_readings"),
+    }
+    sizes = shares | {
         "offset": F.abs(_median(residual)),
         "drift": F.abs(F.regr_slope(residual, "hour")) * (F.max("hour") - F.min("hour")),
         "noise": _median(jolt),
         "spikes": F.sqrt(F.avg(jolt * jolt)) - _median(jolt),
-        "stuck": F.avg(is_stuck.cast("int")),
     }
+    floors = (
+        (_quantile("norm", 0.95) - _quantile("norm", 0.05)) * _RANGE_FLOOR,
+        F.abs(_median("norm")) * _LEVEL_FLOOR,
+        F.lit(_LEAST_SPREAD),
+    )
     measured = steps.groupBy("sensor_id", "type", "has_peers").agg(
         F.count("*").alias("n_hours"),
-        (_quantile("norm", 0.95) - _quantile("norm", 0.05)).alias("range"),
+        F.greatest(*floors).alias("floor"),
         *(F.coalesce(size, F.lit(0.0)).alias(name) for name, size in sizes.items()),
     )
-    value_floor = F.col("range") * _VALUE_FLOOR
     return measured.unpivot(
-        ["sensor_id", "type", "has_peers", "n_hours", "range"], list(sizes), "symptom", "size"
+        ["sensor_id", "type", "has_peers", "n_hours", "floor"], list(sizes), "symptom", "size"
     ).withColumns(
         {
             "compared_with": F.when(F.col("has_peers"), "neighbours").otherwise("type"),
-            "floor": F.when(F.col("symptom") == "stuck", _SHARE_FLOOR).otherwise(value_floor),
+            "floor": F.when(F.col("symptom").isin(*shares), _SHARE_FLOOR).otherwise(F.col("floor")),
         }
     )

@@ -10,7 +10,7 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,9 +21,10 @@ from dewline.operators.selection import by_sensor_id, sprinkler_sensors
 from dewline.operators.series import latest
 from dewline.runtime import materialize
 
-# Hourly changes, in percentage points, that drying and noise explain, unlike watering or a fault.
-_DRYING_RANGE = (-6.0, 1.5)
 _MEMORY_HOURS = 48
+_REWEIGHTINGS = 2
+# An error of this many median errors halves an example's weight.
+_TOLERATED_ERRORS = 3
 
 
 def _in_time() -> WindowSpec:
@@ -31,7 +32,11 @@ def _in_time() -> WindowSpec:
 
 
 def _sprinkler_hours(sensors: DataFrame, measurements: DataFrame) -> DataFrame:
-    """Per sprinkler and hour with a reading, what was known at that hour's end."""
+    """Per sprinkler and hour with a reading, what was known at that hour's end.
+
+    Its ``pace`` is the median of its recent hourly changes, however large they are. Waterings and
+    error codes are too rare to move that.
+    """
     hours = (
         measurements.where(is_finite(F.col("value")))
         .groupBy("sensor_id", period_number(F.col("ts"), HOUR).alias("hour"))
@@ -39,23 +44,31 @@ def _sprinkler_hours(sensors: DataFrame, measurements: DataFrame) -> DataFrame:
         .join(by_sensor_id(sprinkler_sensors(sensors)), "sensor_id", "left_semi")
     )
     follows = F.lag("hour").over(_in_time()) == F.col("hour") - 1
-    change = F.col("value") - F.lag("value").over(_in_time())
+    change = _difference(F.col("value"), F.lag("value").over(_in_time()))
     remembered = _in_time().rangeBetween(1 - _MEMORY_HOURS, 0)
     return (
-        hours.withColumn("drying", F.when(follows & change.between(*_DRYING_RANGE), change))
-        .withColumn("pace", F.coalesce(F.avg("drying").over(remembered), F.lit(0.0)))
+        hours.withColumn("change", F.when(follows, change))
+        .withColumn("changes", F.sort_array(F.collect_list("change").over(remembered)))
+        .withColumn("pace", F.expr("coalesce(get(changes, int((size(changes) - 1) / 2)), 0)"))
         .withColumn("ends_at", period_start(F.col("hour") + 1, HOUR))
     )
 
 
+def _difference(later: Column, earlier: Column) -> Column:
+    """A change of humidity. Only an error code can seem to exceed the whole scale."""
+    return clamp(later - earlier, -100.0, 100.0)
+
+
 def _drying_features() -> list[Column]:
     angle = F.pmod(F.col("hour"), F.lit(24)) * (2 * math.pi / 24)
     daytime = [F.sin(angle), F.cos(angle), F.sin(2 * angle), F.cos(2 * angle)]
     pace, wetness = F.col("pace"), clamp(F.col("value"), 0.0, 100.0) / 100
     paced = [pace, *(pace * wave for wave in daytime)]
+    surprise = F.coalesce("change", pace) - pace
     return [
         wetness,
-        F.coalesce("drying", pace),
+        # A small surprise in the last hour is noise that will revert; a large one tells nothing.
+        surprise / (1 + F.pow(surprise / 3, 4)),
         *daytime,
         *paced,
         *(wetness * feature for feature in paced),
@@ -71,8 +84,8 @@ def forecast_humidity(
 ) -> DataFrame:
     """Each sprinkler's ``predicted`` and ``actual`` value for the hours from ``test_from`` on.
 
-    The model forecasts the change since the ``previous`` hour. It learns from hours of drying only,
-    because waterings and error codes can't be foreseen and would drag a least-squares fit.
+    The model forecasts the change since the ``previous`` hour. It learns from all earlier hours by
+    a robust loss, since waterings and error codes can't be foreseen and would drag least squares.
     """
     hours = _sprinkler_hours(sensors, measurements)
     continues = F.lead("hour").over(_in_time()) == F.col("hour") + 1
@@ -82,21 +95,34 @@ def forecast_humidity(
             F.col("ends_at").alias("hour_start"),
             F.col("value").alias("previous"),
             F.when(continues, F.lead("value").over(_in_time())).alias("actual"),
+            "pace",
             F.array(*_drying_features()).alias("features"),
         ).where(F.col("actual").isNotNull())
-    ).withColumn("label", F.col("actual") - F.col("previous"))
+    ).withColumn("label", _difference(F.col("actual"), F.col("previous")) - F.col("pace"))
 
-    is_past = F.col("hour_start") <= instant(test_from - HOUR)
-    training = examples.where(is_past & F.col("label").between(*_DRYING_RANGE))
+    training = examples.where(F.col("hour_start") <= instant(test_from - HOUR))
     test = examples.where(F.col("hour_start") >= instant(test_from))
     if training.isEmpty():
         test = test.withColumn("prediction", F.lit(0.0))
     else:
-        test = LinearRegression(regParam=1e-3, solver="normal").fit(training).transform(test)
-    predicted = (F.col("previous") + F.col("prediction")).alias("predicted")
+        test = _fit_robustly(training).transform(test)
+    predicted = (F.col("previous") + F.col("pace") + F.col("prediction")).alias("predicted")
     return test.select("sensor_id", "hour_start", "previous", "actual", predicted)
 
 
+def _fit_robustly(training: DataFrame) -> LinearRegressionModel:
+    """Lower the Cauchy loss by least squares, weighted again and again by the last errors."""
+    error, scored = F.abs(F.col("label")), training
+    for _ in range(_REWEIGHTINGS):
+        # Rounding leaves few distinct values, which keeps an exact median small.
+        (usual,) = scored.agg(F.exp(F.median(F.round(F.log(error + 1e-6), 1)))).first()
+        weight = 1 / (1 + F.pow(error / (_TOLERATED_ERRORS * usual), 2))
+        weighted = scored.select("features", "label", weight.alias("weight"))
+        model = LinearRegression(regParam=1e-3, solver="normal", weightCol="weight").fit(weighted)
+        error, scored = F.abs(F.col("label") - F.col("prediction")), model.transform(training)
+    return model
+
+
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """The median absolute error of `forecast_humidity`, and of repeating the previous value."""
 

@@ -1,102 +1,116 @@
-"""Telling a sensor's type from its readings, to find wrong registrations."""
+"""Telling a sensor's type from its readings, to find wrong registrations.
 
-from functools import partial, reduce
+Each sensor is summed up in a profile, and many grids, coarse and fine, are laid over parts of the
+profiles. In every cell that a sensor lies in, the *other* sensors vote for their commonest type,
+with the more weight the more of them agree. Learning is thus counting types per cell: it takes any
+number of types, and leaves each sensor out exactly, by subtracting one.
+"""
 
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+import random
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import is_finite
 from dewline.functions.times import day_angle, micros
 from dewline.operators.selection import by_sensor_id
-from dewline.runtime import in_parallel, materialize
-
-# Types are free text, and MLlib's trees tell at most this many classes apart. A sensor of a rarer
-# type is still judged, and comes out as suspect.
-_MAX_CLASSES = 100
+from dewline.runtime import materialize
+from dewline.scaling.hot_keys import lookup
 
 # The shares of a sensor's values up to these bounds outline their distribution, spikes or not.
 _BOUNDS = (0, *(2**power for power in range(2, 8)), 2**11, 2**17)
+_SHARES = tuple(f"up_to_{bound}" for bound in _BOUNDS)
+
+# The features that a grid looks at, and how often its cells, at first of width 1, are halved.
+_VIEWS = {
+    ("level",): 12,
+    ("level", "spread"): 6,
+    ("level", "sine", "cosine"): 2,
+    ("level", "spread", "sine", "cosine", "trend"): 2,
+    _SHARES: 2,
+    (*_SHARES, "sine", "cosine"): 1,
+}
+_SHIFTS_PER_GRID = 2
+_SHARPNESS = 8
 
 
 def infer_sensor_type(
-    sensors: DataFrame,
-    measurements: DataFrame,
-    min_readings: int = 20,
-    folds: int = 3,
-    seed: int = 0,
+    sensors: DataFrame, measurements: DataFrame, min_readings: int = 20, seed: int = 0
 ) -> DataFrame:
     """Each sensor with enough finite readings, its ``predicted_type``, and whether that differs.
 
-    Sensors are dealt into folds, and each fold is judged by a random forest that learned from the
-    others, so a wrong registration can't vouch for itself. Neither ids nor positions are features.
+    A sensor's own registration has no say, unless there is no other sensor. Neither ids nor
+    positions are features.
     """
     profiles = materialize(
         _profiles(measurements)
         .where(F.col("n_readings") >= min_readings)
         .join(by_sensor_id(sensors, F.col("type").alias("registered_type")), "sensor_id")
-        .withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "first_ts", "n_readings"), F.lit(folds)))
-    ).withColumn("features", array_to_vector("features"))
-
-    n_sensors, dealt, first_id = profiles.agg(
-        F.count("*"), F.collect_set("fold"), F.min("sensor_id")
-    ).first()
-    if n_sensors < 2:
-        judged = profiles.withColumn("predicted_type", F.col("registered_type"))
-    else:
-        if len(dealt) == 1:
-            # A handful of sensors can all land in one fold and leave nothing to learn from.
-            profiles = profiles.withColumn("fold", (F.col("sensor_id") == first_id).cast("int"))
-            dealt = [0, 1]
-        judges = [partial(_judge_fold, profiles, fold, seed) for fold in sorted(dealt)]
-        judged = reduce(DataFrame.unionByName, in_parallel(sensors.sparkSession, judges))
-
-    suspect = (F.col("predicted_type") != F.col("registered_type")).alias("suspect")
-    return judged.select("sensor_id", "n_readings", "registered_type", "predicted_type", suspect)
+        .select("sensor_id", "n_readings", "registered_type", _cells(seed).alias("cell"))
+    )
+    placed = profiles.withColumn("cell", F.explode("cell"))
+
+    def without_self(leader: Column) -> Column:
+        is_own = (leader["type"] == F.col("registered_type")).cast("long")
+        return F.struct((leader["n"] - is_own).alias("n"), leader["type"].alias("type"))
+
+    # The cell's size counts the sensor itself, so a lone neighbour is only half sure.
+    weight = F.pow(F.col("vote.n") / F.col("size"), _SHARPNESS)
+    sensor = ["sensor_id", "n_readings", "registered_type"]
+    return (
+        lookup(placed, materialize(_leaders(placed)), ["cell"], spread_by="sensor_id")
+        .withColumn("vote", F.array_max(F.transform("leaders", without_self)))
+        .groupBy(*sensor, "vote.type")
+        .agg(F.round(F.sum(weight), 12).alias("weight"), F.sum("vote.n").alias("n"))
+        .groupBy(*sensor)
+        .agg(F.max(F.struct("weight", "n", "type"))["type"].alias("predicted_type"))
+        .withColumn("suspect", F.col("predicted_type") != F.col("registered_type"))
+    )
 
 
 def _profiles(measurements: DataFrame) -> DataFrame:
     """Per sensor: the level and spread of its values, and how they follow the day and the date."""
     value, angle = F.col("value"), day_angle(F.col("ts"))
     # On this scale a meter total and a wind speed are comparable, and error codes do little harm.
-    level = F.log1p(F.abs(value))
+    level = F.signum(value) * F.log1p(F.abs(value))
 
     def follows(other: Column) -> Column:
         spreads = F.stddev_pop(level) * F.stddev_pop(other)
         return F.coalesce(F.try_divide(F.covar_pop(level, other), spreads), F.lit(0.0))
 
-    features = (
-        F.avg(level),
-        F.stddev_pop(level),
-        follows(F.sin(angle)),
-        follows(F.cos(angle)),
-        follows(micros(F.col("ts"))),
-        *(F.avg((value <= bound).cast("int")) for bound in _BOUNDS),
-    )
+    features = {
+        "level": F.avg(level),
+        "spread": F.stddev_pop(F.abs(level)),
+        "sine": follows(F.sin(angle)),
+        "cosine": follows(F.cos(angle)),
+        "trend": follows(micros(F.col("ts"))),
+        **{f"up_to_{bound}": F.avg((value <= bound).cast("int")) for bound in _BOUNDS},
+    }
+    rounded = (F.round(feature, 6).alias(name) for name, feature in features.items())
+    finite = measurements.where(is_finite(value))
+    return finite.groupBy("sensor_id").agg(F.count("*").alias("n_readings"), *rounded)
+
+
+def _cells(seed: int) -> Column:
+    """A profile's cell in each of the randomly shifted grids, after one that holds every sensor."""
+    shifts, cells = random.Random(seed), ["0L"]
+    for features, halvings in _VIEWS.items():
+        for scale in [2**n for n in range(halvings + 1)] * _SHIFTS_PER_GRID:
+            places = (f"floor({name} * {scale} + {shifts.random()}D)" for name in features)
+            cells.append(f"xxhash64({len(cells)}, {', '.join(places)})")
+    return F.expr(f"array({', '.join(cells)})")
+
+
+def _leaders(placed: DataFrame) -> DataFrame:
+    """Each cell's ``size`` and two commonest types, of which one leads without any one sensor."""
+    cell = Window.partitionBy("cell")
     return (
-        measurements.where(is_finite(value))
-        .groupBy("sensor_id")
+        placed.groupBy("cell", F.col("registered_type").alias("type"))
+        .agg(F.count("*").alias("n"))
+        .withColumn("place", F.row_number().over(cell.orderBy(F.desc("n"), F.desc("type"))))
+        .groupBy("cell")
         .agg(
-            F.count("*").alias("n_readings"),
-            F.min("ts").alias("first_ts"),
-            F.array(*(F.round(feature, 6) for feature in features)).alias("features"),
+            F.sum("n").alias("size"),
+            F.collect_list(F.when(F.col("place") <= 2, F.struct("n", "type"))).alias("leaders"),
         )
     )
-
-
-def _judge_fold(profiles: DataFrame, fold: int, seed: int) -> DataFrame:
-    training, held_out = (profiles.where((F.col("fold") == fold) == own) for own in (False, True))
-    sizes = training.groupBy("registered_type").count()
-    commonest = sizes.orderBy(F.desc("count"), "registered_type").take(_MAX_CLASSES)
-    classes = F.lit([row.registered_type for row in commonest])
-    if len(commonest) == 1:
-        return held_out.withColumn("predicted_type", classes[0])
-
-    labelled = training.withColumn("label", F.array_position(classes, F.col("registered_type")) - 1)
-    forest = RandomForestClassifier(
-        maxDepth=7, maxBins=64, minInstancesPerNode=2, featureSubsetStrategy="0.5", seed=seed
-    )
-    scored = forest.fit(labelled.where(F.col("label") >= 0)).transform(held_out)
-    predicted = F.get(classes, F.col("prediction").cast("int"))
-    return scored.select(*held_out.columns, predicted.alias("predicted_type"))

@@ -7,13 +7,13 @@ of range or (0, 0) isn't *located*: it has no neighbours and is nobody's neighbo
 import math
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline import defaults
 from dewline.defaults import SPRINKLER_TYPE, THERMOMETER_TYPE
 from dewline.functions import geo
-from dewline.functions.numbers import clamp, is_finite
+from dewline.functions.numbers import HUGE, SHRINK, clamp, is_finite
 from dewline.functions.rule import ON, watering_command
 from dewline.functions.times import instant, is_stale
 from dewline.operators.irrigation import with_latest
@@ -162,8 +162,11 @@ def humidity_temperature_correlation(
         reading = F.struct(F.col("sensor_id").alias(f"{name}_id"), F.col("value").alias(name))
         return F.collect_list(F.when(F.col("type") == sensor_type, reading))
 
+    # Scaling all of a sensor's values changes no coefficient.
+    is_huge = F.max(F.abs("value")).over(Window.partitionBy("sensor_id")) > HUGE
     hours = (
         hourly_values(finite)
+        .withColumn("value", F.col("value") * F.when(is_huge, SHRINK).otherwise(1.0))
         .join(partners, "sensor_id")
         .repartition(*tile)
         .groupBy(*tile, "hour")

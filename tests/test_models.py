@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewline.functions.times import instant
-from dewline.models import faults, humidity, regions, sensor_types
+from dewline.models import daily_cycles, faults, humidity, regions, sensor_types
+from dewline.operators.spatial import humidity_temperature_correlation
 from dewline.plans import learning
 from dewline.plans.inputs import LAST_LOG_DAY, registry_and_log
 from dewline.plans.panels_sql import MEASUREMENTS_BY_TYPE
@@ -181,3 +182,63 @@ def test_planted_faults_rank_first_and_are_named(spark):
     assert [row["rank"] for row in ranked] == list(range(1, len(sites) + 1))
     assert {row.sensor_id: row.symptom for row in ranked[:5]} == {name: name for name in defects}
     assert ranked[4].score > 2 * ranked[5].score
+
+
+def test_broken_sensors_rank_above_perfectly_steady_peers(spark):
+    histories = {f"steady-{n}": [20.0] * 48 for n in range(19)} | {
+        "noise": [-900.0, 900.0] * 24,
+        "invalid": [math.inf] * 48,
+        "offset": [-999.0] * 22,
+        "heard once": [20.0],
+    }
+    tables = fleet(spark, {name: ("wind", values) for name, values in histories.items()}, 30)
+    ranked = faults.score_faulty_sensors(*tables).orderBy("rank").collect()
+    assert len(ranked) == len(histories)
+    assert sorted(row.sensor_id for row in ranked[:3]) == ["invalid", "noise", "offset"]
+    assert [row.symptom for row in ranked] == [row.sensor_id for row in ranked[:3]] + [None] * 20
+
+
+def fleet(spark, histories, minutes=60):
+    """Sensors at one spot that are polled on one clock, given each one's type and values."""
+    sensors = [(name, kind, 48.0, 2.0, 0) for name, (kind, _) in histories.items()]
+    readings = [
+        (name, NOW + timedelta(minutes=minutes * step), value)
+        for name, (_, values) in histories.items()
+        for step, value in enumerate(values)
+    ]
+    log = [(number, *reading) for number, reading in enumerate(readings)]
+    return frame(spark, SENSORS, sensors), frame(spark, MEASUREMENTS, log)
+
+
+@pytest.mark.parametrize(("levels", "n_each"), [([15, 50, 1000], 100), (range(-200, 1300, 10), 12)])
+def test_any_number_of_types_is_told_apart_on_one_clock(spark, levels, n_each):
+    rng = random.Random(6)
+    histories = {
+        f"{level}-{n}": (f"near {level}", [rng.gauss(level, 1) for _ in range(20)])
+        for level in levels
+        for n in range(n_each)
+    }
+    judged = to_pandas(sensor_types.infer_sensor_type(*fleet(spark, histories)))
+    assert len(judged) == len(histories) and judged.suspect.mean() <= 0.02
+
+
+def test_soil_is_forecast_however_fast_it_dries(spark):
+    rng, paces = random.Random(7), {f"bed-{n}": 7 if n < 10 else 0.5 for n in range(40)}
+    histories = {
+        name: ("humidity", [95 - pace * (hour % 12) + rng.gauss(0, 0.05) for hour in range(96)])
+        for name, pace in paces.items()
+    }
+    forecasts = humidity.forecast_humidity(*fleet(spark, histories), NOW + timedelta(hours=72))
+    rows = to_pandas(forecasts)
+    errors = rows[["predicted", "previous"]].sub(rows.actual, axis=0).abs()
+    by_pace = errors.groupby(rows.sensor_id.map(paces)).median()
+    assert len(by_pace) == 2 and (by_pace.predicted <= 0.3 * by_pace.previous).all()
+
+
+def test_huge_values_do_not_overflow_a_fit_or_a_correlation(spark):
+    wave = [math.sin((11 + hour) * math.tau / 24) + (-1) ** hour / 10 for hour in range(48)]
+    histories = {"t": ("temperature", [1e300 * value for value in wave]), "h": ("humidity", wave)}
+    (fit,) = daily_cycles.fit_daily_cycles(*fleet(spark, histories)).collect()
+    assert (fit.sin_weight, fit.rmse) == pytest.approx((1e300, 1e299))
+    (pair,) = humidity_temperature_correlation(*fleet(spark, histories)).collect()
+    assert pair.correlation == pytest.approx(1)
