@@ -4,38 +4,71 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dewline import defaults
+from dewline.functions.times import EPOCH, MICROSECOND, as_utc, instant
 from dewline.jobs.loading import KeyRange, append_unseen
 from dewline.operators import activity
 from dewline.operators.ingest import Intake, as_measurements, validate_readings
-from dewline.runtime import cached, in_parallel
-from dewline.sources.store import Store, Transaction
+from dewline.runtime import cached, materialize, scratch_scope
+from dewline.sources.store import Snapshot, Store, Transaction
 from dewline.sources.tables import MEASUREMENTS, SENSORS, Table
 
+# Each cleanup with the version of the store that it judged, and how far the collector was then.
+CLEANUP_LOG = Table(
+    "cleanup_log", "as_of timestamp_ntz, version bigint, last_collected_id bigint, n_deleted bigint"
+)
 REPLAY_REPORT = Table(
     "replay_report", f"{SENSORS.schema}, n_measurements bigint, times_removed bigint"
 )
 
+_REPLAYED_CLEANUPS = Table("replayed_cleanups", "started_at timestamp_ntz")
+_ANNOUNCED, _FINISHED = "cleanup.announced", "cleanup.finished"
+
 
 def cleanup_registry(store: Store, as_of: datetime, period: timedelta = defaults.INACTIVITY) -> int:
-    """Delete unmeasured sensors and those silent for over ``period``; return how many.
+    """Delete unmeasured sensors and those silent for over ``period``; return how many were found.
 
-    It is safe beside a running collector: whichever of the two commits second starts again from the
-    other's result, so a sensor that has just reported is never deleted on old evidence.
+    It finishes beside a collector however often that commits. Once overtaken, the cleanup announces
+    itself and judges the store as of that moment. Until it is done, the collector renews the entry
+    of every sensor that it hears from, and such an entry outranks the deletion.
     """
-    first_day = activity.activity_cutoff(as_of, period).date()
+    txn = Transaction(store.snapshot())
+    judged: Snapshot = txn
+    while True:
+        with scratch_scope():
+            n_deleted = _delete_silent(txn, judged, as_of, period)
+            if txn.commit():
+                return n_deleted
+        judged = store.snapshot(store.transact(_announce).version)
+        # This reads nothing that a collector writes, so only another cleanup can get in its way.
+        txn = Transaction(judged)
+        txn.advance(_FINISHED, judged.mark(_ANNOUNCED))
+
+
+def cleanup_is_under_way(snapshot: Snapshot) -> bool:
+    """Whether a cleanup has announced itself and may still delete on what it saw then."""
+    return snapshot.mark(_ANNOUNCED) != snapshot.mark(_FINISHED)
+
+
+def _announce(txn: Transaction) -> Transaction:
+    txn.advance(_ANNOUNCED, (txn.mark(_ANNOUNCED) or 0) + 1)
+    return txn
 
-    def clean(txn: Transaction) -> int:
-        sensors = txn.read(SENSORS)
-        recent = store.read_folders(MEASUREMENTS, txn.folders_since(MEASUREMENTS, first_day))
-        survivors = activity.active_sensors(sensors, recent, as_of, period)
-        n_before, n_after = in_parallel(store.spark, [sensors.count, survivors.count])
-        if n_after < n_before:
-            txn.replace(SENSORS, survivors)
-        return n_before - n_after
 
-    return store.transact(clean)
+def _delete_silent(txn: Transaction, judged: Snapshot, as_of: datetime, period: timedelta) -> int:
+    store, first_day = txn.store, activity.activity_cutoff(as_of, period).date()
+    recent = store.read_folders(MEASUREMENTS, judged.folders_since(MEASUREMENTS, first_day))
+    silent = materialize(activity.silent_sensor_ids(judged.read(SENSORS), recent, as_of, period))
+    if n_deleted := silent.count():
+        marked = silent.withColumns({"revision": F.lit(judged.version), "deleted": F.lit(True)})
+        txn.append(SENSORS, marked.unionByName(SENSORS.read(store.spark), allowMissingColumns=True))
+    if txn.advance("cleanup.as_of", (as_utc(as_of) - EPOCH) // MICROSECOND) or n_deleted:
+        counts = judged.version, judged.mark(f"{MEASUREMENTS.name}.highest_id"), n_deleted
+        report = store.spark.range(0, 1, 1, 1).select(instant(as_of), *map(F.lit, counts))
+        txn.append(CLEANUP_LOG, report.toDF(*dict(CLEANUP_LOG.dtypes)))
+    return n_deleted
 
 
 def replay_with_cleanups(
@@ -48,14 +81,20 @@ def replay_with_cleanups(
     """Bring a store, in one commit, to where a feed and the cleanups during it would have left it.
 
     This rebuilds a store from a backup and the feed since. Replaying a feed again changes nothing.
+    Doing so with further cleanups is refused, since they can't be put between collected messages.
     """
     with cached(validate_readings(messages, intake)) as readings:
         collected = as_measurements(readings)
         ids = KeyRange.of(collected, "id")
+        times = F.explode(activity.schedule_of(cleanups)).alias("started_at")
+        schedule = store.spark.range(0, 1, 1, 1).select(times)
 
         def replay(txn: Transaction) -> None:
             if ids and not txn.advance("replay.highest_id", ids.high):
+                if not schedule.subtract(txn.read(_REPLAYED_CLEANUPS)).isEmpty():
+                    raise ValueError("this feed was replayed without some of these cleanups")
                 return
+            txn.append(_REPLAYED_CLEANUPS, schedule)
             report = activity.replay_with_cleanups(
                 txn.read(SENSORS), txn.read(MEASUREMENTS), readings, cleanups, period
             )

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from dewline import defaults
 from dewline.functions.times import utc_now
-from dewline.jobs.loading import KeyRange, append_unseen, create_tables
+from dewline.jobs.cleanup import cleanup_is_under_way
+from dewline.jobs.loading import KeyRange, append_unseen, create_tables, register
 from dewline.operators import ingest
 from dewline.operators.ingest import Intake
 from dewline.operators.registry import upsert_sensors
-from dewline.runtime import cached
+from dewline.runtime import cached, materialize
 from dewline.sources import landing
 from dewline.sources.store import Store, Transaction
 from dewline.sources.tables import MEASUREMENTS, MESSAGES, SENSORS, Table
@@ -21,6 +22,9 @@ REJECTS = Table("rejects", f"{MESSAGES.schema}, reason string")
 AUDIT_LOG = Table("audit_log", "seq bigint, line string")
 DAMAGED_LINES = Table("damaged_lines", "file string, line string")
 
+# Every batch reads the registry, so its changes are merged for good once there are this many.
+_MOST_REGISTRY_FOLDERS = 200
+
 
 def collect_messages(store: Store, messages: DataFrame, intake: Intake = Intake()) -> None:
     """Collect a batch of messages in one commit. Those collected before are passed over.
@@ -53,7 +57,23 @@ def record_messages(txn: Transaction, judged: DataFrame, intake: Intake) -> None
     if new is not None:
         ids = KeyRange("id", seqs.low + 1, seqs.high + 1)
         append_unseen(txn, MEASUREMENTS, ingest.as_measurements(new), ids)
-        txn.replace(SENSORS, upsert_sensors(txn.read(SENSORS), new))
+        _update_registry(txn, new)
+
+
+def _update_registry(txn: Transaction, readings: DataFrame) -> None:
+    """Write the entries of the sensors that are new or have moved, and nothing if there are none.
+
+    While a cleanup is under way, every sender's entry is written, which saves it from deletion.
+    """
+    entries = upsert_sensors(txn.read(SENSORS), readings, senders_only=True)
+    if not cleanup_is_under_way(txn):
+        entries = entries.where(F.col("outcome") != "unchanged")
+    entries = materialize(entries)
+    if entries.isEmpty():
+        return
+    if len(folders := txn.folders(SENSORS)) >= _MOST_REGISTRY_FOLDERS:
+        txn.replace(SENSORS, txn.store.read_stored(SENSORS, folders))
+    register(txn, entries)
 
 
 def read_landed_messages(

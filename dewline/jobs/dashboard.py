@@ -10,6 +10,7 @@ from dewline.functions.rule import check_threshold
 from dewline.jobs.watering import last_pass, queue_commands
 from dewline.operators import irrigation, selection, series, statistics
 from dewline.operators.selection import Choice
+from dewline.runtime import materialize
 from dewline.scaling.hot_keys import lookup
 from dewline.sources.store import Snapshot, Store, Transaction
 from dewline.sources.tables import MEASUREMENTS, SENSORS, Table
@@ -28,16 +29,21 @@ TYPE_STATS = Table(
     f"type string, {statistics.STATS_SCHEMA}, mean_text string, min_text string, max_text string",
 )
 TYPES_WITHOUT_DATA = Table("panel_types_without_data", "type string, n_sensors bigint")
-SERIES = Table("panel_series", f"{MEASUREMENTS.schema}, rolling double, type string, {_POSITION}")
+# A chart's labels are in `COORDINATES`, so that a sensor can move without its series changing.
+SERIES = Table("panel_series", f"{MEASUREMENTS.schema}, rolling double")
 SENSORS_WITHOUT_DATA = Table("panel_sensors_without_data", "id string, type string")
 RAW_ROWS = Table("panel_raw_rows", MEASUREMENTS.schema)
 RAW_COUNT = Table("panel_raw_count", "n bigint")
 
 # Each sensor's latest measurement and summary. It stands in for the log in all the small panels.
 SENSOR_OVERVIEW = Table("sensor_overview", f"{MEASUREMENTS.schema}, {statistics.SUMMARY_SCHEMA}")
+# At least the last few readings of every series, from which the next refresh continues it.
+_SERIES_TAILS = Table("panel_series_tails", MEASUREMENTS.schema)
 
 SENDER = "dashboard"
 
+_LOG_VERSION = "dashboard.log_version"
+
 
 @dataclass(frozen=True)
 class View:
@@ -51,22 +57,31 @@ class View:
         check_threshold(self.threshold)
 
 
-def refresh_dashboard(store: Store, view: View = View(), pass_id: int | None = None) -> None:
-    """Publish all panels from one state of the store, and queue the rule's commands.
+def refresh_dashboard(
+    store: Store, view: View = View(), pass_id: int | None = None, requests: DataFrame | None = None
+) -> None:
+    """Publish all panels from one state of the store, and queue one pass of commands.
+
+    Each sprinkler's latest button press in ``requests`` follows the rule's command. Given a
+    ``pass_id``, a refresh that isn't newer than the last one does nothing.
 
-    Given a ``pass_id``, a refresh that isn't newer than the last one does nothing.
+    A refresh reads only what the log has gained since the last, and extends the series by that. It
+    starts over after the log was compacted, and rewrites the series if older rows were imported or
+    sensors with a history have entered or left the selection.
     """
-    # Read apart from the transaction, so that a collector's commits don't force a new start.
-    snapshot = store.snapshot()
-    sensors, measurements = snapshot.read(SENSORS), snapshot.read(MEASUREMENTS)
-    visible = selection.filter_sensors_by_type(sensors, view.types)
-    selected = selection.selected_sensors(sensors, view.types, view.sensor_ids)
 
     def publish(txn: Transaction) -> None:
         if pass_id is not None and not txn.advance("dashboard.pass", pass_id):
             return
-        txn.replace(SENSOR_OVERVIEW, statistics.sensor_overview(measurements))
-        txn.replace(SERIES, series.sensor_series(selected, _narrowed(measurements, view)))
+        # Read apart from the transaction, so that a collector's commits don't force a new start.
+        snapshot = store.snapshot(txn.version)
+        sensors = snapshot.read(SENSORS)
+        if len(snapshot.folders(SENSORS)) > 1:
+            sensors = materialize(sensors)
+        visible = selection.filter_sensors_by_type(sensors, view.types)
+        selected = selection.selected_sensors(sensors, view.types, view.sensor_ids)
+
+        _follow_log(txn, snapshot, selected, view)
         txn.replace(TYPE_CHOICES, selection.sensor_types(sensors))
         txn.replace(MAP_POINTS, selection.map_points(visible))
         txn.replace(COORDINATES, selected)
@@ -74,6 +89,8 @@ def refresh_dashboard(store: Store, view: View = View(), pass_id: int | None = N
 
         # The series hold exactly the selected raw rows, so both tables share one set of files.
         txn.swap_folders(RAW_ROWS, txn.folders(RAW_ROWS), txn.folders(SERIES))
+        if not txn.folders(_SERIES_TAILS):
+            txn.swap_folders(_SERIES_TAILS, [], txn.folders(SERIES))
 
         overview = txn.read(SENSOR_OVERVIEW)
         counted = overview.join(selection.by_sensor_id(selected), "sensor_id")
@@ -83,12 +100,51 @@ def refresh_dashboard(store: Store, view: View = View(), pass_id: int | None = N
         txn.replace(TYPE_STATS, statistics.with_texts(stats))
         txn.replace(TYPES_WITHOUT_DATA, statistics.types_without_data(visible, overview))
         txn.replace(SENSORS_WITHOUT_DATA, statistics.sensors_without_data(selected, overview))
-        commands = irrigation.auto_commands(visible, overview, view.threshold)
-        queue_commands(txn, irrigation.command_log(commands), SENDER, pass_id)
+        auto = irrigation.auto_commands(visible, overview, view.threshold)
+        manual = None if requests is None else irrigation.manual_commands(visible, requests)
+        queue_commands(txn, irrigation.command_log(auto, manual), SENDER, pass_id)
 
     store.transact(publish)
 
 
+def _follow_log(txn: Transaction, snapshot: Snapshot, selected: DataFrame, view: View) -> None:
+    """Bring the overview and the series up to the snapshot's log."""
+    version, folders = txn.mark(_LOG_VERSION) or 0, set(snapshot.folders(MEASUREMENTS))
+    covered = set(txn.store.snapshot(version).folders(MEASUREMENTS))
+    txn.advance(_LOG_VERSION, snapshot.version)
+    if covered and covered <= folders:
+        overview = txn.read(SENSOR_OVERVIEW)
+        is_current = _same_histories(txn.read(COORDINATES), selected, overview)
+        if covered < folders:
+            gained = snapshot.read_since(MEASUREMENTS, version)
+            is_current = is_current and _extend_series(txn, selected, gained)
+            txn.replace(SENSOR_OVERVIEW, statistics.extended_overview(overview, gained))
+        if is_current:
+            return
+    else:
+        txn.replace(SENSOR_OVERVIEW, statistics.sensor_overview(snapshot.read(MEASUREMENTS)))
+    log = _narrowed(snapshot.read(MEASUREMENTS), view)
+    txn.replace(SERIES, series.sensor_series(selected, log))
+    txn.swap_folders(_SERIES_TAILS, txn.folders(_SERIES_TAILS), [])
+
+
+def _same_histories(charted: DataFrame, selected: DataFrame, overview: DataFrame) -> bool:
+    """Whether two selections differ only in sensors that the overview has no reading of."""
+    in_one = charted.select("id").union(selected.select("id")).groupBy("id").count()
+    return in_one.where("count = 1").join(overview.selectExpr("sensor_id id"), "id").isEmpty()
+
+
+def _extend_series(txn: Transaction, selected: DataFrame, gained: DataFrame) -> bool:
+    """Append the gained readings to the series; false if some belong before its end."""
+    tails = materialize(series.rolling_tails(txn.read(_SERIES_TAILS)))
+    new = materialize(selection.selected_measurements(gained, selected))
+    if not new.where(F.col("id") < tails.agg(F.max("id")).scalar()).isEmpty():
+        return False
+    txn.append(SERIES, series.continued_rolling_mean(tails, new))
+    txn.replace(_SERIES_TAILS, series.rolling_tails(tails.unionByName(new)))
+    return True
+
+
 def _narrowed(measurements: DataFrame, view: View) -> DataFrame:
     """The log with a choice of sensors as a plain filter, which reaches the scan."""
     if view.sensor_ids is None:

@@ -68,6 +68,12 @@ def append_measurements(txn: Transaction, measurements: DataFrame) -> None:
         append_unseen(txn, MEASUREMENTS, measurements, ids)
 
 
+def register(txn: Transaction, entries: DataFrame) -> None:
+    """Add entries to the registry, each in place of any earlier entry or deletion of its sensor."""
+    columns = dict(SENSORS.dtypes)
+    txn.append(SENSORS, entries.select(*columns, F.lit(txn.version).alias("revision")))
+
+
 def create_tables(
     store: Store, sensors: str | None = None, measurements: str | None = None
 ) -> None:
@@ -95,7 +101,7 @@ def load_tables(store: Store, sensors: DataFrame, measurements: DataFrame) -> No
         loads = ((SENSORS, sensors), (MEASUREMENTS, measurements))
         in_parallel(store.spark, [partial(_check, t, rows, txn.read(t)) for t, rows in loads])
         append_measurements(txn, measurements)
-        txn.append(SENSORS, sensors)
+        register(txn, sensors)
 
     store.transact(load)
 

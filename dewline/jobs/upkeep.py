@@ -1,14 +1,15 @@
 """Keeping a long log cheap to read: compaction and the hourly summary."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from dewline.jobs.loading import KeyRange, append_unseen
 from dewline.operators import statistics
-from dewline.runtime import in_parallel
+from dewline.runtime import in_parallel, materialize
 from dewline.sources.store import Store, Transaction
 from dewline.sources.tables import MEASUREMENTS, Table
 
@@ -17,8 +18,11 @@ HOURLY_ROLLUP = Table(
     f"sensor_id string, hour_start timestamp_ntz, {statistics.SUMMARY_SCHEMA}, "
     "latest struct<ts: timestamp_ntz, id: bigint, value: double>",
     by_day="hour_start",
+    merge=statistics.combine_hourly,
 )
 
+_ROLLED_UP_IDS = Table("hourly_rollup_ids", "id bigint")
+
 
 def compact_measurement_log(store: Store, since: date = date.min) -> None:
     """Rewrite the log, or its days from ``since`` on, as day folders ordered by sensor and id.
@@ -37,7 +41,7 @@ def compact_measurement_log(store: Store, since: date = date.min) -> None:
 
 
 def compact_table(store: Store, table: Table) -> None:
-    """Gather the many small files that live jobs append to a table, such as the outbox."""
+    """Gather the many small files that jobs append to a table, merging rows as a read does."""
     folders = store.snapshot().folders(table)
     if len(folders) > 1:
         _rewrite(store, table, folders, lambda rows: rows.hint("rebalance"))
@@ -62,9 +66,12 @@ def retired_folders(store: Store, table: Table, keep: int, since_version: int =
 def _rewrite(
     store: Store, table: Table, old: list[str], arrange: Callable[[DataFrame], DataFrame]
 ) -> None:
-    original = store.read_folders(table, old)
+    original = store.read_stored(table, old)
+    if table.merge:
+        # Sums of doubles may differ in their last bits each time that they are computed.
+        original = materialize(original)
     new = store.write_folders(table, arrange(original))
-    checks = [partial(_checksum, rows) for rows in (original, store.read_folders(table, new))]
+    checks = [partial(_checksum, rows) for rows in (original, store.read_stored(table, new))]
     before, after = in_parallel(store.spark, checks)
     if before != after:
         raise RuntimeError(f"the copy of {table.name} differs: {after} instead of {before}")
@@ -86,49 +93,33 @@ def daily_totals(measurements: DataFrame) -> DataFrame:
     )
 
 
-def merge_summaries(
-    txn: Transaction,
-    table: Table,
-    summaries: DataFrame,
-    keys: Sequence[str],
-    days: Sequence[str],
-    *more: Column,
-) -> None:
-    """Combine new summaries with a table's, rewriting only the ``days`` on which they fall.
-
-    ``more`` are the aggregates for any columns beyond the summary.
-    """
-    both = txn.read(table, days).unionByName(summaries)
-    txn.replace(table, both.groupBy(*keys).agg(*statistics.combine(), *more), days)
-
-
 def merge_hourly_rollup(store: Store, increment: DataFrame) -> None:
     """Merge measurements into the stored summary per sensor and hour, however late they are.
 
-    Increments must come in id order. Rows up to the highest id merged so far are skipped at the
-    scan, so an increment may be delivered twice, overlap the last one, or be the whole log.
+    Each id counts once, so increments may come in any order, twice, or overlapping. Only the
+    increment's own summaries are written; reading or compacting the table combines them.
     """
-    mark = "hourly_rollup.highest_id"
+    store.transact(lambda txn: _roll_up(txn, increment))
+
+
+def roll_up_log(store: Store) -> None:
+    """`merge_hourly_rollup` for whatever the store's own log has gained since the last time."""
+    snapshot, mark = store.snapshot(), "hourly_rollup.log_version"
 
     def merge(txn: Transaction) -> None:
-        merged = txn.mark(mark)
-        new = increment if merged is None else increment.where(F.col("id") > merged)
-        touched = F.collect_set(F.col("ts").cast("date")).cast("array<string>")
-        highest, days = new.agg(F.max("id"), touched).first()
-        if highest is not None:
-            txn.advance(mark, highest)
-            merge_summaries(
-                txn,
-                HOURLY_ROLLUP,
-                statistics.as_hourly_summaries(new),
-                ["sensor_id", "hour_start"],
-                days,
-                F.max("latest").alias("latest"),
-            )
+        _roll_up(txn, snapshot.read_since(MEASUREMENTS, snapshot.mark(mark) or 0))
+        txn.advance(mark, snapshot.version)
 
     store.transact(merge)
 
 
+def _roll_up(txn: Transaction, increment: DataFrame) -> None:
+    ids = KeyRange.of(increment, "id")
+    new = ids and append_unseen(txn, _ROLLED_UP_IDS, increment, ids)
+    if new is not None:
+        txn.append(HOURLY_ROLLUP, statistics.combine_hourly(statistics.as_hourly_summaries(new)))
+
+
 def read_hourly_rollup(store: Store) -> DataFrame:
     """The stored hourly summary, with each hour's mean and latest value."""
     rollup = statistics.with_mean(store.read(HOURLY_ROLLUP))

@@ -6,11 +6,12 @@ Silences are measured between times cut to whole seconds, and must exceed the pe
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline import defaults
 from dewline.functions.times import (
+    MICROSECOND,
     SECOND,
     as_utc,
     instant,
@@ -27,9 +28,6 @@ from dewline.scaling.spans import Spans
 # Inactivity periods worth comparing, in minutes.
 SWEPT_PERIODS = (5, 15, 30, 60, 120, 360, 1440)
 
-# Cleanups are started by hand. Their times become part of the plan, so their number is checked.
-MAX_REPLAYED_CLEANUPS = 1000
-
 
 def last_seen(measurements: DataFrame) -> DataFrame:
     """The greatest ``ts`` of each measured sensor, whatever the order of arrival."""
@@ -88,6 +86,17 @@ def active_sensors(
     return prune_unmeasured_sensors(sensors, recent)
 
 
+def silent_sensor_ids(
+    sensors: DataFrame,
+    measurements: DataFrame,
+    as_of: datetime,
+    period: timedelta = defaults.INACTIVITY,
+) -> DataFrame:
+    """The ``id`` of every sensor that isn't among the `active_sensors`."""
+    recent = measurements.where(F.col("ts") >= instant(activity_cutoff(as_of, period)))
+    return sensors.select("id").join(measured_sensor_ids(recent).toDF("id"), "id", "left_anti")
+
+
 def activity_cutoff(as_of: datetime, period: timedelta) -> datetime:
     """The earliest time at which a measurement still keeps its sensor active."""
     if period < SECOND:
@@ -146,16 +155,33 @@ def activity_stretches(
 
 def merge_spells(stretches: DataFrame, period: timedelta = defaults.INACTIVITY) -> DataFrame:
     """Join stretches or spells, which may overlap, into the spells between a sensor's outages."""
+    return _merge_spells(stretches, F.lit(period // SECOND))
+
+
+def spells_by_now(stretches: DataFrame) -> DataFrame:
+    """`merge_spells` for rows that bring their ``period_seconds``, with ``fell_silent`` added.
+
+    The present is the greatest ``now_second`` of all rows, also of those that name no sensor.
+    """
+    now, period = stretches.agg(F.max("now_second")).scalar(), F.col("period_seconds")
+    spells = _merge_spells(attributed(stretches), period, F.max(period).alias("period_seconds"))
+    silence = F.col("now_second") - period_number(F.col("last_seen"), SECOND)
+    return spells.withColumn("now_second", now).withColumn("fell_silent", silence > period)
+
+
+def _merge_spells(stretches: DataFrame, period_seconds: Column, *more: Column) -> DataFrame:
     in_time = Window.partitionBy("sensor_id").orderBy("first_seen")
     reach = F.max("last_seen").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    ends_outage = seconds_between(reach, F.col("first_seen")) > period_seconds
     return (
-        stretches.withColumn("ends_outage", is_stale(reach, F.col("first_seen"), period))
+        stretches.withColumn("ends_outage", ends_outage)
         .withColumn("spell", F.count_if("ends_outage").over(in_time))
         .groupBy("sensor_id", "spell")
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.sum("n_readings").alias("n_readings"),
+            *more,
         )
         .drop("spell")
     )
@@ -164,10 +190,22 @@ def merge_spells(stretches: DataFrame, period: timedelta = defaults.INACTIVITY)
 def sensor_availability(
     measurements: DataFrame, as_of: datetime, period: timedelta = defaults.INACTIVITY
 ) -> DataFrame:
-    """Seconds per day before ``as_of`` for which each sensor was in a spell or just after one."""
+    """Seconds per day for which each sensor was in a spell or just after one.
+
+    Every day from a sensor's first reading up to ``as_of`` has a row, with 0 if it was silent.
+    """
     spells = merge_spells(activity_stretches(measurements, period), period)
     counts_until = F.least(F.col("last_seen") + F.lit(period), instant(as_of))
-    return seconds_per_day(spells, F.col("first_seen"), counts_until, "active_seconds")
+    active = seconds_per_day(spells, F.col("first_seen"), counts_until, "active_seconds")
+    next_active = F.lead("day").over(Window.partitionBy("sensor_id").orderBy("day"))
+    last_day = F.coalesce(F.date_sub(next_active, 1), instant(as_of - MICROSECOND).cast("date"))
+    seconds = F.when(F.col("later") == 0, F.col("active_seconds")).otherwise(0.0)
+    return (
+        active.withColumn("days", F.datediff(last_day, "day"))
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "days")))
+        .select("sensor_id", F.date_add("day", "later"), seconds)
+        .toDF(*active.columns)
+    )
 
 
 def cleanup_period_sweep(
@@ -202,10 +240,13 @@ def cleanup_period_sweep(
 
 def cleanup_times(cleanup_runs: DataFrame) -> list[datetime]:
     """The distinct times at which cleanups were started, in order."""
-    runs = cleanup_runs.select("started_at").distinct().take(MAX_REPLAYED_CLEANUPS + 1)
-    if len(runs) > MAX_REPLAYED_CLEANUPS:
-        raise ValueError(f"replay at most {MAX_REPLAYED_CLEANUPS} cleanups at a time")
-    return sorted(run.started_at for run in runs)
+    return sorted(run.started_at for run in cleanup_runs.select("started_at").distinct().collect())
+
+
+def schedule_of(cleanups: Sequence[datetime]) -> Column:
+    """The distinct times in order, as one constant however many they are."""
+    times = ",".join(time.isoformat() for time in sorted(set(map(as_utc, cleanups))))
+    return (F.split(F.lit(times), ",") if times else F.array()).cast("array<timestamp_ntz>")
 
 
 def replay_with_cleanups(
@@ -224,19 +265,24 @@ def replay_with_cleanups(
     are summed up per sensor and *phase*, the number of cleanups before them, and one window over a
     sensor's few phases plays out its fate.
     """
-    cleanups = sorted(set(cleanups))
-    schedule = F.array(*map(instant, cleanups)).cast("array<timestamp_ntz>")
+    schedule, n_cleanups = schedule_of(cleanups), len(set(map(as_utc, cleanups)))
+
+    def bisect(n_before: Column, stride: Column) -> Column:
+        is_passed = F.get(schedule, n_before + stride - 1) <= F.col("ts")
+        return n_before + F.when(is_passed, stride).otherwise(0)
+
+    strides = F.lit([2**bit for bit in reversed(range(n_cleanups.bit_length() or 1))])
     activity = [F.count("*").alias("n"), F.max("ts").alias("seen")]
     history = measurements.groupBy(F.col("sensor_id").alias("id")).agg(*activity)
     stored = sensors.join(history, "id", "full").withColumn("phase", F.lit(-1))
     collected = readings.groupBy(
         F.col("sensor_id").alias("id"),
-        F.size(F.filter(schedule, lambda started: started <= F.col("ts"))).alias("phase"),
+        F.aggregate(strides, F.lit(0), bisect).alias("phase"),
     ).agg(*announced(), *activity)
 
     # Until its next phase a sensor only grows staler, so the last cleanup before that decides.
     in_turn = Window.partitionBy("id").orderBy("phase")
-    next_phase = F.lead("phase", default=len(cleanups)).over(in_turn)
+    next_phase = F.lead("phase", default=n_cleanups).over(in_turn)
     cleanup = F.get(schedule, next_phase - 1)
     seen = F.max("seen").over(in_turn)
     registered = F.col("type").isNotNull()

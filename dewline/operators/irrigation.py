@@ -5,7 +5,7 @@ The rule has no memory: every pass decides anew, and a manual command holds only
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline import defaults
@@ -164,3 +164,21 @@ def request_feedback(
             "reading.id AS reply_id",
         )
     )
+
+
+def earliest_replies(feedback: DataFrame) -> DataFrame:
+    """One row per request, from the `request_feedback` of several searches for its reply."""
+    requests = feedback.groupBy("request_id", "sensor_id", "command", "requested_at")
+    best = requests.agg(F.min(_reply_order()).alias("best"))
+    return best.select("*", "best.*").select(*feedback.columns)
+
+
+def better_replies(feedback: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``feedback`` whose request isn't ``known`` with as early a reply."""
+    to_beat = known.select("request_id", _reply_order().alias("to_beat"))
+    compared = feedback.join(to_beat, "request_id", "left")
+    return compared.where(F.isnull("to_beat") | (_reply_order() < F.col("to_beat"))).drop("to_beat")
+
+
+def _reply_order() -> Column:
+    return F.struct(F.isnull("reply_id").alias("is_missing"), "reply_ts", "reply_id", "reply_value")

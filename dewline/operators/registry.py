@@ -17,7 +17,9 @@ def announced() -> list[Column]:
     ]
 
 
-def upsert_sensors(sensors: DataFrame, readings: DataFrame) -> DataFrame:
+def upsert_sensors(
+    sensors: DataFrame, readings: DataFrame, senders_only: bool = False
+) -> DataFrame:
     """The registry after ``readings``, with each ``outcome``: inserted, moved or unchanged.
 
     A known sensor keeps its type whatever it sends. Readings are reduced to one row per sensor
@@ -32,7 +34,7 @@ def upsert_sensors(sensors: DataFrame, readings: DataFrame) -> DataFrame:
     )
     return (
         sensors.alias("old")
-        .join(sent.alias("new"), "id", "full")
+        .join(sent.alias("new"), "id", "right" if senders_only else "full")
         .select(
             "id",
             F.coalesce("old.type", "new.type").alias("type"),

@@ -6,7 +6,7 @@ follows arrival, that is ``id``. The latest reading has the greatest ``ts``, the
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline import defaults
@@ -58,20 +58,40 @@ def hourly_values(measurements: DataFrame) -> DataFrame:
     )
 
 
-def _with_rolling(measurements: DataFrame, n: int) -> tuple[Spans, DataFrame]:
+def _with_rolling(measurements: DataFrame, n: int, sensors: DataFrame | None = None) -> DataFrame:
+    """Add ``rolling``. A join with ``sensors`` comes first, so that no others' rows are sorted."""
     if n < 1:
         raise ValueError(f"a rolling mean needs at least one reading, not {n}")
     spans = Spans(measurements, "id", lead_in=n - 1)
     is_full = F.row_number().over(spans.window) >= n
     mean = F.avg("value").over(spans.window.rowsBetween(1 - n, 0))
     rows = spans.label(attributed(measurements))
-    return spans, spans.own_rows(rows.withColumn("rolling", F.when(is_full, mean)))
+    if sensors is not None:
+        rows = spans.join(rows, sensors)
+    return spans.own_rows(rows.withColumn("rolling", F.when(is_full, mean)))
 
 
 def rolling_mean(measurements: DataFrame, n: int = defaults.ROLLING_READINGS) -> DataFrame:
     """Add ``rolling``: the mean of the sensor's last ``n`` readings, null until there are ``n``."""
-    _, rolled = _with_rolling(measurements, n)
-    return rolled.select(*measurements.columns, "rolling")
+    return _with_rolling(measurements, n).select(*measurements.columns, "rolling")
+
+
+def rolling_tails(measurements: DataFrame, n: int = defaults.ROLLING_READINGS) -> DataFrame:
+    """Each sensor's last ``n - 1`` readings, which is all that later rolling means need."""
+    from_end = F.row_number().over(Window.partitionBy("sensor_id").orderBy(F.desc("id")))
+    ranked = measurements.withColumn("from_end", from_end)
+    return ranked.where(F.col("from_end") < n).select(*MEASUREMENT_COLUMNS)
+
+
+def continued_rolling_mean(
+    tails: DataFrame, measurements: DataFrame, n: int = defaults.ROLLING_READINGS
+) -> DataFrame:
+    """`rolling_mean` of the measurements that follow these `rolling_tails`."""
+    carried, new = (
+        rows.select(*MEASUREMENT_COLUMNS, F.lit(rows is measurements).alias("is_new"))
+        for rows in (tails, measurements)
+    )
+    return rolling_mean(carried.union(new), n).where("is_new").drop("is_new")
 
 
 def sensor_series(
@@ -79,9 +99,8 @@ def sensor_series(
 ) -> DataFrame:
     """The chart data of the selected sensors: `rolling_mean` with type and present position."""
     labels = ("type", "latitude", "longitude")
-    spans, rolled = _with_rolling(measurements, n)
-    labelled = spans.join(rolled, by_sensor_id(selected, *labels))
-    return labelled.select(*MEASUREMENT_COLUMNS, "rolling", *labels)
+    rolled = _with_rolling(measurements, n, by_sensor_id(selected, *labels))
+    return rolled.select(*MEASUREMENT_COLUMNS, "rolling", *labels)
 
 
 def seconds_per_day(intervals: DataFrame, start: Column, end: Column, name: str) -> DataFrame:

@@ -58,13 +58,17 @@ def sensor_summaries(measurements: DataFrame) -> DataFrame:
 
 def sensor_overview(measurements: DataFrame) -> DataFrame:
     """Each sensor's latest measurement with the summary of all of them, in one pass."""
-    return (
-        attributed(measurements)
-        .groupBy("sensor_id")
-        .agg(latest().alias("latest"), *summarize())
-        .select("latest.*", "*")
-        .drop("latest")
-    )
+    return _overview(attributed(measurements), summarize())
+
+
+def extended_overview(overview: DataFrame, measurements: DataFrame) -> DataFrame:
+    """A `sensor_overview` that also covers further measurements."""
+    return _overview(overview.unionByName(sensor_overview(measurements)), combine())
+
+
+def _overview(rows: DataFrame, summary: list[Column]) -> DataFrame:
+    per_sensor = rows.groupBy("sensor_id").agg(latest().alias("latest"), *summary)
+    return per_sensor.select("latest.*", "*").drop("latest")
 
 
 def combine_by_type(sensors: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -118,6 +122,17 @@ def as_hourly_summaries(measurements: DataFrame) -> DataFrame:
     )
 
 
+def combine_hourly(summaries: DataFrame) -> DataFrame:
+    """One summary, with its ``latest`` reading, per sensor and hour."""
+    hours = summaries.groupBy("sensor_id", "hour_start")
+    return hours.agg(*combine(), F.max("latest").alias("latest"))
+
+
+def combine_windows(summaries: DataFrame) -> DataFrame:
+    """One summary per type and window, from the `window_summaries` of several batches."""
+    return summaries.groupBy("type", "window_start").agg(*combine())
+
+
 def window_summaries(
     sensors: DataFrame, measurements: DataFrame, length: timedelta, slide: timedelta
 ) -> DataFrame:

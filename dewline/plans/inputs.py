@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dewline.jobs.loading import create_tables
 from dewline.operators.ingest import Intake, validate_readings
+from dewline.operators.selection import Choice, filter_sensors_by_type
 from dewline.runtime import fresh_path, use_all_cores
 from dewline.sources.store import Store
 from dewline.sources.tables import MEASUREMENTS, MESSAGES, SENSORS
 
 # The season that the queries report on: the log's last day, the log's end, and the end of the day
-# of messages that follows it. They stand in for the wall clock, so that results are repeatable.
+# of messages that follows it. They stand in for the wall clock unless a caller gives a time, as the
+# command line always does.
 LAST_LOG_DAY = datetime(2025, 6, 7)
 LOG_END = datetime(2025, 6, 8)
 FEED_END = datetime(2025, 6, 9)
@@ -19,9 +21,12 @@ FEED_END = datetime(2025, 6, 9)
 INTAKE = Intake(received_at=FEED_END)
 
 
-def registry_and_log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The sensors and their measurements."""
-    return SENSORS.load(spark, data_dir), MEASUREMENTS.load(spark, data_dir)
+def registry_and_log(
+    spark: SparkSession, data_dir: str, types: Choice = None
+) -> tuple[DataFrame, DataFrame]:
+    """The sensors, or those of some ``types``, and all measurements."""
+    sensors = filter_sensors_by_type(SENSORS.load(spark, data_dir), types)
+    return sensors, MEASUREMENTS.load(spark, data_dir)
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:

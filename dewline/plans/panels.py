@@ -90,19 +90,19 @@ def sensor_history(
     return selection.sensor_history(MEASUREMENTS.load(spark, data_dir), sensor_id)
 
 
-def measurements_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def measurements_by_type(spark: SparkSession, data_dir: str, types: Choice = None) -> DataFrame:
     """Every reading with its sensor's registered type."""
-    return selection.measurements_by_type(*registry_and_log(spark, data_dir))
+    return selection.measurements_by_type(*registry_and_log(spark, data_dir, types))
 
 
-def type_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def type_stats(spark: SparkSession, data_dir: str, types: Choice = None) -> DataFrame:
     """The all-time mean, minimum and maximum per type, as numbers and as displayed."""
-    return statistics.type_stats(*registry_and_log(spark, data_dir))
+    return statistics.type_stats(*registry_and_log(spark, data_dir, types))
 
 
-def types_without_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def types_without_data(spark: SparkSession, data_dir: str, types: Choice = None) -> DataFrame:
     """The types for which there are no statistics to show."""
-    return statistics.types_without_data(*registry_and_log(spark, data_dir))
+    return statistics.types_without_data(*registry_and_log(spark, data_dir, types))
 
 
 def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +110,12 @@ def rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.rolling_mean(MEASUREMENTS.load(spark, data_dir))
 
 
-def sensor_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every registered sensor's chart data, labelled with its type and position."""
-    return series.sensor_series(*registry_and_log(spark, data_dir))
+def sensor_series(
+    spark: SparkSession, data_dir: str, types: Choice = None, ids: Choice = None
+) -> DataFrame:
+    """Every selected sensor's chart data, labelled with its type and position."""
+    sensors, measurements = registry_and_log(spark, data_dir)
+    return series.sensor_series(selection.selected_sensors(sensors, types, ids), measurements)
 
 
 def latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from dewline.functions import times
 from dewline.jobs import cleanup
-from dewline.operators import activity, statistics
+from dewline.operators import activity, selection, statistics
+from dewline.operators.selection import Choice
 from dewline.plans.inputs import INTAKE, LOG_END, feed, registry_and_log, started_store
 from dewline.sources.tables import CLEANUP_RUNS, MEASUREMENTS, MESSAGES, SENSORS
 from dewline.streaming.feed import collect_with_cleanups
@@ -30,9 +31,12 @@ def is_stale(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> D
     return last_seen(spark, data_dir).select("sensor_id", stale.alias("is_stale"))
 
 
-def sensors_without_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registered sensors that have never been measured."""
-    return statistics.sensors_without_data(*registry_and_log(spark, data_dir))
+def sensors_without_data(
+    spark: SparkSession, data_dir: str, types: Choice = None, ids: Choice = None
+) -> DataFrame:
+    """The selected sensors that have never been measured."""
+    sensors, log = registry_and_log(spark, data_dir)
+    return statistics.sensors_without_data(selection.selected_sensors(sensors, types, ids), log)
 
 
 def inactive_sensors(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
@@ -68,18 +72,15 @@ def replay_with_cleanups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleanup_during_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sensors that remain after the day's cleanups have run beside a live collector.
+    """Each of the day's cleanups, run beside a live collector, with how many sensors it deleted.
 
-    Type and ``first_seq`` are left out. Whether a sensor was deleted just before its next message,
-    and so registered anew, depends on which job committed first; both orders are valid.
+    The version that a cleanup judged, and so its count, depends on which job committed first.
     """
     store = started_store(spark, data_dir)
     cleanups = activity.cleanup_times(CLEANUP_RUNS.load(spark, data_dir))
     replay = Replay(MESSAGES, MESSAGES.load(spark, data_dir), "seq")
     collect_with_cleanups(replay, store, cleanups, INTAKE)
-    final = store.snapshot()
-    remaining = activity.with_activity(final.read(SENSORS), final.read(MEASUREMENTS))
-    return remaining.drop("type", "first_seq")
+    return store.read(cleanup.CLEANUP_LOG)
 
 
 def orphan_measurements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,7 +66,7 @@ SELECT id, arg_min(type, turn) AS type, arg_max(latitude, turn) AS latitude,
 FROM standing JOIN fates USING (id) LEFT JOIN history USING (id) GROUP BY id, n, times_removed
 """
 
-CLEANUP_DURING_COLLECTION = f"""
+SURVIVORS_OF_THE_LAST_CLEANUP = f"""
 WITH {FEED}
 SELECT id, latitude, longitude, n_measurements, last_seen FROM collected
 WHERE NOT EXISTS (
@@ -106,9 +106,15 @@ WITH successions AS (
                       ELSE ts + INTERVAL 30 MINUTE END, TIMESTAMP '2025-06-08') AS until,
            unnest(range(ts::DATE::TIMESTAMP, until, INTERVAL 1 DAY)) AS midnight
     FROM successions WHERE ts < TIMESTAMP '2025-06-08'
+), active AS (
+    SELECT sensor_id, midnight, sum(
+        epoch_us(least(until, midnight + INTERVAL 1 DAY)) - epoch_us(greatest(ts, midnight))
+    ) / 1e6 AS seconds
+    FROM days GROUP BY ALL
+), calendar AS (
+    SELECT sensor_id, unnest(range(min(midnight), TIMESTAMP '2025-06-08', INTERVAL 1 DAY)) midnight
+    FROM active GROUP BY sensor_id
 )
-SELECT sensor_id, midnight::DATE AS day,
-       sum(epoch_us(least(until, midnight + INTERVAL 1 DAY)) - epoch_us(greatest(ts, midnight)))
-           / 1e6 AS active_seconds
-FROM days GROUP BY ALL
+SELECT sensor_id, midnight::DATE AS day, coalesce(seconds, 0) AS active_seconds
+FROM calendar LEFT JOIN active USING (sensor_id, midnight)
 """

@@ -9,6 +9,7 @@ from dewline.defaults import THRESHOLD
 from dewline.functions import topics
 from dewline.jobs import watering
 from dewline.operators import irrigation, selection, sessions, valves
+from dewline.operators.selection import Choice
 from dewline.plans.inputs import LOG_END, registry_and_log, started_store
 from dewline.sources.tables import MANUAL_REQUESTS, SENSORS, SESSIONS
 
@@ -27,19 +28,24 @@ def command_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.by_sensor_id(sprinkler_sensors(spark, data_dir), topic)
 
 
-def sprinkler_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def sprinkler_status(spark: SparkSession, data_dir: str, types: Choice = None) -> DataFrame:
     """Every sprinkler with its position and its latest humidity, if it has one."""
-    return irrigation.sprinkler_status(*registry_and_log(spark, data_dir))
+    return irrigation.sprinkler_status(*registry_and_log(spark, data_dir, types))
 
 
-def auto_commands(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def auto_commands(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, types: Choice = None
+) -> DataFrame:
     """Which sprinklers should be on right now."""
-    return irrigation.auto_commands(*registry_and_log(spark, data_dir), threshold).select(*_SENT)
+    sensors, measurements = registry_and_log(spark, data_dir, types)
+    return irrigation.auto_commands(sensors, measurements, threshold).select(*_SENT)
 
 
-def unattended_valves(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
+def unattended_valves(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOG_END, threshold: float = THRESHOLD
+) -> DataFrame:
     """The open valves whose sensor has gone silent, to be closed before the cleanup runs."""
-    return irrigation.unattended_valves(*registry_and_log(spark, data_dir), as_of)
+    return irrigation.unattended_valves(*registry_and_log(spark, data_dir), as_of, threshold)
 
 
 def manual_commands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,10 +62,12 @@ def command_log(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
     return irrigation.command_log(auto, manual_commands(spark, data_dir)).select(*_SENT_IN_ORDER)
 
 
-def command_outbox(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def command_outbox(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, types: Choice = None
+) -> DataFrame:
     """The outbox after one pass in which nobody pressed a button."""
     store = started_store(spark, data_dir)
-    watering.control_irrigation(store, threshold=threshold)
+    watering.control_irrigation(store, threshold=threshold, types=types)
     return store.read(watering.OUTBOX).select(*_SENT)
 
 
@@ -97,14 +105,18 @@ def watering_episodes(
     return valves.watering_episodes(*registry_and_log(spark, data_dir), threshold)
 
 
-def daily_watering_time(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
+def daily_watering_time(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOG_END, threshold: float = THRESHOLD
+) -> DataFrame:
     """How long the rule kept each valve open per day, as a stand-in for water use."""
-    return valves.daily_watering_time(watering_episodes(spark, data_dir), as_of)
+    return valves.daily_watering_time(watering_episodes(spark, data_dir, threshold), as_of)
 
 
-def watering_response(spark: SparkSession, data_dir: str, as_of: datetime = LOG_END) -> DataFrame:
+def watering_response(
+    spark: SparkSession, data_dir: str, as_of: datetime = LOG_END, threshold: float = THRESHOLD
+) -> DataFrame:
     """How often watering made each sprinkler's soil wet again, to find blocked valves."""
-    return valves.watering_response(watering_episodes(spark, data_dir), as_of)
+    return valves.watering_response(watering_episodes(spark, data_dir, threshold), as_of)
 
 
 def deadband_sweep(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
@@ -117,7 +129,9 @@ def peak_open_valves(spark: SparkSession, data_dir: str, threshold: float = THRE
     return valves.peak_open_valves(*registry_and_log(spark, data_dir), threshold)
 
 
-def manual_override_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def manual_override_effects(
+    spark: SparkSession, data_dir: str, threshold: float = THRESHOLD
+) -> DataFrame:
     """Each manual command beside the rule's at that moment, and the humidity an hour later."""
     requests = MANUAL_REQUESTS.load(spark, data_dir)
-    return valves.manual_override_effects(*registry_and_log(spark, data_dir), requests)
+    return valves.manual_override_effects(*registry_and_log(spark, data_dir), requests, threshold)

@@ -1,10 +1,13 @@
 """Queries that fill and maintain a store."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions import times
 from dewline.jobs import collector, cycle, loading, upkeep
+from dewline.jobs.dashboard import View
 from dewline.operators import activity, ingest, registry
 from dewline.plans.inputs import (
     FEED_END,
@@ -85,11 +88,13 @@ def collect_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.with_activity(collected.read(SENSORS), collected.read(MEASUREMENTS))
 
 
-def run_full_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_full_cycle(
+    spark: SparkSession, data_dir: str, as_of: datetime = FEED_END, view: View = View()
+) -> DataFrame:
     """Sensors, statistics and commands per type after collector, cleanup and dashboard have run."""
     store = started_store(spark, data_dir)
     before = store.snapshot()
-    cycle.run_full_cycle(store, feed(spark, data_dir), FEED_END)
+    cycle.run_full_cycle(store, feed(spark, data_dir), as_of, view=view)
     return cycle.cycle_report(before, store.snapshot())
 
 

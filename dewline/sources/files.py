@@ -21,6 +21,10 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._fs.exists(self._path(path))
 
+    def any_match(self, pattern: str) -> bool:
+        """Whether any file or folder matches a glob pattern."""
+        return bool(self._fs.globStatus(self._path(pattern)))
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries, in order."""
         entries = self._fs.listStatus(self._path(folder))

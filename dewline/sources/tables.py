@@ -1,25 +1,40 @@
 """The input tables and their schemas. Every read declares its schema; nothing is inferred."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dewline.sources.files import Files
+
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and schema. A store keeps it in one folder per day of ``by_day``, if set."""
+    """A table's name and schema. A store keeps it in one folder per day of ``by_day``, if set.
+
+    Jobs update a table that has a ``merge`` by appending only what is new, which that function
+    combines when the table is read or compacted. It may need some ``extra`` columns stored.
+    """
 
     name: str
     schema: str
     by_day: str | None = None
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    extra: str | None = None
 
     @cached_property
     def dtypes(self) -> list[tuple[str, str]]:
         """The name and type of each column."""
         return [(f.name, f.dataType.simpleString()) for f in StructType.fromDDL(self.schema)]
 
+    @cached_property
+    def stored(self) -> "Table":
+        """The table as a store's files hold it, with the ``extra`` columns."""
+        return Table(self.name, f"{self.schema}, {self.extra}") if self.extra else self
+
     def path_in(self, data_dir: str) -> str:
         """Where the table lies in a folder of input tables."""
         return f"{data_dir}/{self.name}.parquet"
@@ -29,7 +44,17 @@ class Table:
         return self.read(spark, self.path_in(data_dir))
 
     def read(self, spark: SparkSession, *paths: str) -> DataFrame:
-        """Read Parquet files or folders as this table; without any, it is empty."""
+        """Read Parquet files or folders, which may be partitioned by columns or simply nested."""
+
+        def read_one(path: str) -> DataFrame:
+            if not Files(spark, path).any_match(f"{path}/*=*"):
+                return self.read_files(spark, path)
+            return spark.read.schema(self.schema).parquet(path).select(*dict(self.dtypes))
+
+        return reduce(DataFrame.union, map(read_one, paths)) if paths else self.read_files(spark)
+
+    def read_files(self, spark: SparkSession, *paths: str) -> DataFrame:
+        """Read all files under the paths, ignoring folders' names; without any, no rows."""
         if not paths:
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.dtypes)
             return spark.range(0).selectExpr(*nulls).limit(0)
@@ -47,12 +72,27 @@ class Table:
         return reader.parquet(landing, recursiveFileLookup=True)
 
 
+def _newest_entries(rows: DataFrame) -> DataFrame:
+    """Each sensor's row of the highest ``revision``, unless that marks it as ``deleted``.
+
+    Rows without a revision are the oldest, and in a tie an entry outranks a deletion.
+    """
+    revised = rows.where(F.col("revision").isNotNull())
+    newest = F.max_by(F.struct(*rows.columns), F.struct("revision", F.isnull("deleted")))
+    current = revised.groupBy("id").agg(newest.alias("row")).select("row.*")
+    untouched = rows.where(F.isnull("revision")).join(revised.select("id"), "id", "left_anti")
+    return untouched.unionByName(current.where(F.isnull("deleted")))
+
+
 # The raw feed. ``seq`` is unique and gives the order of arrival.
 MESSAGES = Table("sensor_messages", "seq bigint, ts timestamp_ntz, topic string, payload binary")
 
 # The registry: the type that a sensor first announced, and its last position.
 SENSORS = Table(
-    "sensors", "id string, type string, latitude double, longitude double, first_seq bigint"
+    "sensors",
+    "id string, type string, latitude double, longitude double, first_seq bigint",
+    merge=_newest_entries,
+    extra="revision bigint, deleted boolean",
 )
 
 # The append-only log. ``id`` is unique and gives the order of arrival, which ``ts`` may not.

@@ -19,9 +19,10 @@ from dewline.operators.ingest import Intake
 from dewline.operators.selection import by_sensor_id, sprinkler_sensors
 from dewline.operators.series import attributed, latest_readings
 from dewline.runtime import in_parallel
-from dewline.sources.store import Store, Transaction, days_of
+from dewline.sources.store import Store, Transaction
 from dewline.sources.tables import MEASUREMENTS, SENSORS, Table
 from dewline.streaming import sink
+from dewline.streaming.history import after_stored_log, stored_around
 from dewline.streaming.sink import Interval
 
 # The names under which these jobs keep their progress and sign their passes in the outbox.
@@ -35,9 +36,11 @@ FEEDBACK = Table(
     "request_id bigint, sensor_id string, command string, requested_at timestamp_ntz, "
     "reply_ts timestamp_ntz, reply_value double, reply_id bigint",
     by_day="requested_at",
+    merge=irrigation.earliest_replies,
 )
 
 # What the jobs carry from batch to batch. It is committed with their output, so the two agree.
+_STORED_LATEST = Table("commands_stored_latest", MEASUREMENTS.schema)
 _LIVE_LOOP_LATEST = Table("live_loop_latest", MEASUREMENTS.schema)
 _TIMED_LATEST = Table("timed_resend_latest", MEASUREMENTS.schema)
 _TIMED_SERVED = Table("timed_resend_served", "request_id bigint")
@@ -50,17 +53,24 @@ def stream_commands(
     store: Store,
     threshold: float = defaults.THRESHOLD,
     every: Interval = None,
+    from_log: bool = False,
 ) -> StreamingQuery:
     """After every batch, queue the rule's command for each sprinkler that has had a reading.
 
     The stream's state is every sensor's latest reading. The registry is read anew for each batch.
+    With ``from_log``, the readings that the store holds at the first start count too.
     """
     check_threshold(threshold)
 
+    def seed(txn: Transaction, log: DataFrame) -> None:
+        txn.replace(_STORED_LATEST, latest_readings(log))
+
     def send(txn: Transaction, latest: DataFrame) -> None:
-        commands = irrigation.auto_commands(store.read(SENSORS), latest, threshold)
+        readings = latest.unionByName(txn.read(_STORED_LATEST))
+        commands = irrigation.auto_commands(store.read(SENSORS), readings, threshold)
         queue_commands(txn, irrigation.command_log(commands), ON_ARRIVAL)
 
+    measurements = after_stored_log(measurements, store, ON_ARRIVAL, seed if from_log else None)
     return sink.start_aggregate(latest_readings(measurements), store, ON_ARRIVAL, send, every)
 
 
@@ -103,14 +113,19 @@ def stream_timed_resend(
     store: Store,
     threshold: float = defaults.THRESHOLD,
     every: timedelta = defaults.REFRESH_INTERVAL,
+    from_log: bool = False,
 ) -> StreamingQuery:
     """Queue a full pass at every tick of the clock, whether or not anything has arrived.
 
     A valve that missed a command is thus corrected within one interval. A request follows the
-    rule's command in the pass that first sees it, and the next pass overrides it.
+    rule's command in the pass that first sees it, and the next pass overrides it. With
+    ``from_log``, the readings that the store holds at the first start count too.
     """
     check_threshold(threshold)
 
+    def seed(txn: Transaction, log: DataFrame) -> None:
+        txn.replace(_TIMED_LATEST, latest_readings(log))
+
     def send(txn: Transaction, batch: DataFrame) -> None:
         sensors = store.read(SENSORS)
         presses = irrigation.distinct_presses(sink.one_side(batch, "request"))
@@ -121,6 +136,7 @@ def stream_timed_resend(
         auto = irrigation.auto_commands(sensors, latest, threshold)
         queue_commands(txn, irrigation.command_log(auto, manual), TIMED)
 
+    measurements = after_stored_log(measurements, store, TIMED, seed if from_log else None)
     # Spark runs no batch without new input, so a clock provides some.
     clock = store.spark.readStream.format("rate").option("numPartitions", 1).load()
     inputs = sink.side_by_side(measurement=measurements, request=requests, tick=clock)
@@ -161,31 +177,26 @@ def stream_request_feedback(
 
     A stream-stream join would need a watermark and so lose late rows. Instead a request is
     published at once and corrected when a better reply arrives: new requests search the stored
-    readings of their own days, and earlier requests only the new readings.
+    readings of their own wait, and earlier requests only the new readings. Only new and corrected
+    rows are written.
     """
     if not timedelta(0) < wait <= DAY:
         raise ValueError(f"the wait must be above zero and at most a day, not {wait}")
-    pressed, read, lag = F.col("request.ts"), F.col("measurement.ts"), F.lit(wait)
 
     def match(txn: Transaction, batch: DataFrame) -> None:
         presses = sink.one_side(batch, "request").drop("session_id")
         readings = attributed(sink.one_side(batch, "measurement"))
-        days, searched_days = in_parallel(
+        published, stored = in_parallel(
             store.spark,
             [
-                partial(days_of, batch, pressed, read, read - lag),
-                partial(days_of, batch, pressed, pressed + lag),
+                partial(stored_around, txn, FEEDBACK, readings, before=wait),
+                partial(stored_around, txn, _FEEDBACK_READINGS, presses, after=wait),
             ],
         )
-        published = txn.read(FEEDBACK, days)
         asked = published.selectExpr("request_id", "requested_at AS ts", "sensor_id", "command")
-        replies = published.where(F.col("reply_id").isNotNull()).selectExpr(
-            "reply_id AS id", "sensor_id", "reply_ts AS ts", "reply_value AS value"
-        )
-        stored = txn.read(_FEEDBACK_READINGS, searched_days)
-        candidates = stored.unionByName(replies).unionByName(readings)
+        candidates = stored.unionByName(readings)
         feedback = irrigation.request_feedback(asked.unionByName(presses), candidates, wait)
-        txn.replace(FEEDBACK, feedback, days)
+        txn.append(FEEDBACK, irrigation.better_replies(feedback, published))
         txn.append(_FEEDBACK_READINGS, readings)
 
     inputs = sink.side_by_side(measurement=measurements, request=requests)

@@ -16,9 +16,10 @@ from dewline.jobs.loading import create_tables
 from dewline.operators import ingest, quality
 from dewline.operators.ingest import Intake
 from dewline.runtime import cached
-from dewline.sources.store import Store, Transaction, days_of
+from dewline.sources.store import Store, Transaction
 from dewline.sources.tables import Table
 from dewline.streaming import sink
+from dewline.streaming.history import stored_around
 from dewline.streaming.replay import Replay
 from dewline.streaming.sink import Interval
 
@@ -69,11 +70,11 @@ def stream_repeated_messages(
     """Report each message that repeats the topic and payload of an earlier one in its minute.
 
     A copy may come however late, so nothing can be forgotten. The fingerprints therefore lie in a
-    table rather than in the stream's state, and a batch opens only the days that it touches.
+    table rather than in the stream's state, and a batch reads only the minutes that it touches.
     """
 
     def report(txn: Transaction, new: DataFrame) -> None:
-        known = txn.read(FINGERPRINTS, days_of(new, F.col("minute")))
+        known = stored_around(txn, FINGERPRINTS, new)
         txn.append(REPEATED_MESSAGES, quality.repeated_messages(new, known))
         txn.append(FINGERPRINTS, new)
 
@@ -91,21 +92,21 @@ def collect_with_cleanups(
     """Catch up on a feed while running, at the same time, the cleanups that fell due during it.
 
     A cleanup starts once the collector has passed its time, and runs while the next delivery is
-    collected. Of several that are due together, the latest does the work of all. The very last
-    waits for the whole feed, so who remains doesn't depend on which commit came first.
+    collected. Each distinct time gets its own cleanup and commit, in order. The very last waits for
+    the whole feed, so who remains doesn't depend on which commit came first.
     """
-    *waiting, last = sorted(cleanups) or [None]
+    *waiting, last = sorted(set(cleanups)) or [None]
     due = []
     collector = stream_collect_messages(feed.stream(), store, intake, timedelta(milliseconds=200))
     try:
         while feed.remaining:
             (reached,) = feed.deliver().agg(F.max("ts")).first()
-            if due:
-                cleanup_registry(store, due[-1], period)
+            for as_of in due:
+                cleanup_registry(store, as_of, period)
             collector.processAllAvailable()
             n_due = bisect_right(waiting, reached or datetime.min)
             due, waiting = waiting[:n_due], waiting[n_due:]
     finally:
         collector.stop()
-    if last is not None:
-        cleanup_registry(store, last, period)
+    for as_of in filter(None, [*due, *waiting, last]):
+        cleanup_registry(store, as_of, period)

@@ -1,39 +1,45 @@
-"""Live jobs that keep the dashboard's figures current without reloading the history."""
+"""Live jobs that keep the dashboard's figures current without reloading the history.
 
-from datetime import datetime, timedelta
+With ``from_log``, a job also covers the measurements that the store holds when it first starts.
+"""
 
-from pyspark.sql import DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline import defaults
-from dewline.functions.times import EPOCH, SECOND, instant, is_stale
-from dewline.jobs.upkeep import merge_summaries
+from dewline.functions.times import SECOND, period_number
 from dewline.operators import activity, series, statistics
-from dewline.sources.store import Store, Transaction, days_of
+from dewline.sources.store import Store, Transaction
 from dewline.sources.tables import MEASUREMENTS, SENSORS, Table
 from dewline.streaming import sink
-from dewline.streaming.sink import Interval
+from dewline.streaming.history import after_stored_log
+from dewline.streaming.sink import Interval, Update
 
 LIVE_TYPE_STATS = Table("live_type_stats", f"type string, {statistics.STATS_SCHEMA}")
 WINDOW_SUMMARIES = Table(
     "window_summaries",
     f"type string, window_start timestamp_ntz, {statistics.SUMMARY_SCHEMA}",
     by_day="window_start",
+    merge=statistics.combine_windows,
 )
 ROLLING_MEANS = Table("rolling_means", f"{MEASUREMENTS.schema}, rolling double")
 ACTIVITY_SPELLS = Table(
     "activity_spells",
     "sensor_id string, first_seen timestamp_ntz, last_seen timestamp_ntz, n_readings bigint, "
     "fell_silent boolean",
-    by_day="last_seen",
+    merge=activity.spells_by_now,
+    extra="now_second bigint, period_seconds bigint",
 )
 
+_STORED_SUMMARIES = Table("type_stats_stored", f"sensor_id string, {statistics.SUMMARY_SCHEMA}")
 _ROLLING_TAILS = Table("rolling_means_tails", MEASUREMENTS.schema)
 
 
 def stream_type_stats(
-    measurements: DataFrame, store: Store, every: Interval = None
+    measurements: DataFrame, store: Store, every: Interval = None, from_log: bool = False
 ) -> StreamingQuery:
     """Publish the all-time statistics per type after every batch.
 
@@ -41,9 +47,14 @@ def stream_type_stats(
     when it is deleted or registered anew under another type.
     """
 
+    def seed(txn: Transaction, log: DataFrame) -> None:
+        txn.replace(_STORED_SUMMARIES, statistics.sensor_summaries(log))
+
     def publish(txn: Transaction, summaries: DataFrame) -> None:
-        txn.replace(LIVE_TYPE_STATS, statistics.combine_by_type(store.read(SENSORS), summaries))
+        both = summaries.unionByName(txn.read(_STORED_SUMMARIES))
+        txn.replace(LIVE_TYPE_STATS, statistics.combine_by_type(store.read(SENSORS), both))
 
+    measurements = after_stored_log(measurements, store, "type_stats", seed if from_log else None)
     summaries = statistics.sensor_summaries(measurements)
     return sink.start_aggregate(summaries, store, "type_stats", publish, every)
 
@@ -54,20 +65,18 @@ def stream_window_stats(
     length: timedelta = timedelta(minutes=30),
     slide: timedelta = timedelta(minutes=10),
     every: Interval = None,
+    from_log: bool = False,
 ) -> StreamingQuery:
     """Keep a summary per type and sliding window, which a row corrects however late it comes.
 
-    The table is the only state. A batch rewrites the days of the windows that it changes.
+    A batch appends the summaries of its own rows, and reading the table combines them.
     """
 
-    def merge(txn: Transaction, batch: DataFrame) -> None:
-        ts = F.col("ts")
-        starts = (ts - F.lit(slide * back) for back in range(length // slide + 1))
-        changed = statistics.window_summaries(store.read(SENSORS), batch, length, slide)
-        keys = ["type", "window_start"]
-        merge_summaries(txn, WINDOW_SUMMARIES, changed, keys, days_of(batch, *starts))
+    def add(txn: Transaction, batch: DataFrame) -> None:
+        summaries = statistics.window_summaries(store.read(SENSORS), batch, length, slide)
+        txn.append(WINDOW_SUMMARIES, summaries)
 
-    return sink.start(measurements, store, "window_stats", merge, every)
+    return _start(measurements, store, "window_stats", add, every, from_log)
 
 
 def stream_rolling_mean(
@@ -75,21 +84,20 @@ def stream_rolling_mean(
     store: Store,
     n: int = defaults.ROLLING_READINGS,
     every: Interval = None,
+    from_log: bool = False,
 ) -> StreamingQuery:
     """Append each reading with its rolling mean. Batches must come in id order.
 
     Keyed stream state would send all of a flooding sensor's batch through one Python task. Instead
     each sensor's last ``n - 1`` readings are kept in a table and put in front of the next batch.
     """
-    backwards = Window.partitionBy("sensor_id").orderBy(F.desc("id"))
 
     def extend(txn: Transaction, batch: DataFrame) -> None:
-        readings = sink.after_carried(txn.read(_ROLLING_TAILS), batch)
-        txn.append(ROLLING_MEANS, series.rolling_mean(readings, n).where("is_new"))
-        ranked = readings.withColumn("from_end", F.row_number().over(backwards))
-        txn.replace(_ROLLING_TAILS, ranked.where(F.col("from_end") < n))
+        tails, new = txn.read(_ROLLING_TAILS), series.attributed(batch)
+        txn.append(ROLLING_MEANS, series.continued_rolling_mean(tails, new, n))
+        txn.replace(_ROLLING_TAILS, series.rolling_tails(tails.unionByName(new), n))
 
-    return sink.start(series.attributed(measurements), store, "rolling_mean", extend, every)
+    return _start(measurements, store, "rolling_mean", extend, every, from_log)
 
 
 def stream_activity_spells(
@@ -97,31 +105,36 @@ def stream_activity_spells(
     store: Store,
     period: timedelta = defaults.INACTIVITY,
     every: Interval = None,
+    from_log: bool = False,
 ) -> StreamingQuery:
     """Publish every sensor's spells of activity after every batch; late rows may join two.
 
     The stream's clock is the newest time that any row has shown, so a sensor is marked silent
-    without sending anything. A spell that ended well before both that clock and the batch's oldest
-    row can't change, and the days that hold only such spells aren't read or written again.
+    without sending anything. A batch reads nothing: it appends its own spells and the clock, and
+    reading or compacting the table joins them with the earlier ones.
     """
     clock = "activity_spells.clock"
 
     def publish(txn: Transaction, batch: DataFrame) -> None:
-        oldest, newest = batch.agg(F.min("ts"), F.max("ts")).first()
+        second = period_number(F.col("ts"), SECOND)
+        newest, n_attributed = batch.agg(F.max(second), F.count("sensor_id")).first()
         if newest is None:
             return
-        if (shown := txn.mark(clock)) is not None:
-            oldest = min(oldest, EPOCH + shown * SECOND)
-        txn.advance(clock, (newest - EPOCH) // SECOND)
-        now = instant(EPOCH + txn.mark(clock) * SECOND)
-
-        reach = min(period + SECOND, oldest - datetime.min)
-        recent = txn.folders_since(ACTIVITY_SPELLS, (oldest - reach).date())
-        published = store.read_folders(ACTIVITY_SPELLS, recent).drop("fell_silent")
-        stretches = activity.activity_stretches(batch, period)
-        spells = activity.merge_spells(published.unionByName(stretches), period)
-        fell_silent = is_stale(F.col("last_seen"), now, period)
-        txn.swap_folders(ACTIVITY_SPELLS, recent, [])
-        txn.append(ACTIVITY_SPELLS, spells.withColumn("fell_silent", fell_silent))
-
-    return sink.start(measurements, store, "activity_spells", publish, every)
+        txn.advance(clock, newest)
+        timing = {"now_second": F.lit(txn.mark(clock)), "period_seconds": F.lit(period // SECOND)}
+        if n_attributed:
+            stretches = activity.activity_stretches(batch, period).withColumns(timing)
+            txn.append(ACTIVITY_SPELLS, activity.spells_by_now(stretches))
+        elif txn.folders(ACTIVITY_SPELLS):
+            no_spell = {name: F.lit(None) for name, _ in ACTIVITY_SPELLS.dtypes}
+            txn.append(ACTIVITY_SPELLS, store.spark.range(1).withColumns(no_spell | timing))
+
+    return _start(measurements, store, "activity_spells", publish, every, from_log)
+
+
+def _start(
+    stream: DataFrame, store: Store, name: str, update: Update, every: Interval, from_log: bool
+) -> StreamingQuery:
+    """Start a job that can take the stored log as if it were its first batch."""
+    stream = after_stored_log(stream, store, name, update if from_log else None)
+    return sink.start(stream, store, name, update, every)

@@ -5,11 +5,11 @@ from contextlib import AbstractContextManager, contextmanager, nullcontext
 from datetime import timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dewline.runtime import cached, is_one_machine
+from dewline.runtime import cached
 from dewline.sources.store import Store, Transaction
 
 # The time between two micro-batches. None works off what has arrived so far, and then stops.
@@ -59,27 +59,10 @@ def start_aggregate(
 ) -> StreamingQuery:
     """Like `start`, for a streaming aggregate whose whole state ``update`` gets every time.
 
-    There is no watermark, because no row is too late to count.
+    There is no watermark, because no row is too late to count. The state has as many partitions as
+    ``spark.sql.shuffle.partitions`` says at the first start, and each writes files in every batch.
     """
-    with _state_partitions(aggregate.sparkSession):
-        return start(aggregate, store, name, update, every, _evaluated, output_mode="complete")
-
-
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Unless told otherwise, start with one partition of state per core on a single machine.
-
-    Spark's default is 200, each of which writes files in every batch, and it can't coalesce them.
-    """
-    setting = "spark.sql.shuffle.partitions"
-    if not is_one_machine(spark) or spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+    return start(aggregate, store, name, update, every, _evaluated, output_mode="complete")
 
 
 @contextmanager

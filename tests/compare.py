@@ -42,7 +42,9 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     found, wanted = actual.toArrow(), run_sql(sql, data_dir)
     assert found.schema.names == wanted.schema.names
     assert found.schema.types == wanted.schema.types
-    assert_rows(found, rows_of(wanted))
+    order = [(field.name, "ascending") for field in found.schema if not field.type.num_fields]
+    if found.sort_by(order).columns != wanted.sort_by(order).columns:
+        assert_rows(found, rows_of(wanted))
 
 
 def _ordered(rows: Iterable[Sequence]) -> list[tuple]:

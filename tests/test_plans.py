@@ -60,3 +60,10 @@ def test_a_split_window_shares_one_shuffle_of_the_log_with_its_join(cramped, sam
     assert plan.count("measurements.parquet") == 1
     assert operators(plan).count("Exchange") == 2
     assert len(re.findall(r"hashpartitioning\(sensor_id#\d+, span#", plan)) == 2
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped"])
+def test_sensors_are_selected_before_their_window(request, session, sample_dir, plan_of):
+    series = QUERIES["sensor_series"](request.getfixturevalue(session), sample_dir, ["wind"])
+    steps = operators(plan_of(series))
+    assert max(i for i, step in enumerate(steps) if step.endswith("Join")) < steps.index("Window")

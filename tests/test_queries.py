@@ -86,11 +86,12 @@ def test_query_gives_the_stated_result(case, outcomes):
     outcomes[case].result()
 
 
-def test_only_estimates_models_and_the_clock_lack_a_statement():
+def test_only_estimates_models_races_and_the_clock_lack_a_statement():
     models = {name for name, query in QUERIES.items() if query.__module__.endswith("learning")}
     assert set(QUERIES) - set(STATEMENTS) - models == {
         "approx_type_quantiles",
         "approx_active_sensors",
         "sample_raw_rows",
         "stream_timed_resend",
+        "cleanup_during_collection",
     }

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from functools import partial
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 
@@ -11,7 +12,7 @@ from dewline.jobs.cleanup import cleanup_registry
 from dewline.jobs.watering import OUTBOX
 from dewline.operators.statistics import with_mean
 from dewline.sources.tables import MANUAL_REQUESTS, MEASUREMENTS, MESSAGES, SENSORS
-from dewline.streaming import commands, feed, panels
+from dewline.streaming import commands, feed, history, panels
 from dewline.streaming.replay import increments, run_batches
 from tests import garden
 from tests.compare import assert_rows, rows_of
@@ -207,3 +208,56 @@ def test_the_clock_resends_commands_and_a_request_holds_for_one_pass(store, log,
     later = [(n, *sent) for n in range(2, n_passes + 1) for sent in (("h1", "ON"), ("h2", "OFF"))]
     final = store.read(OUTBOX).where("is_final").select("pass_id", "sensor_id", "command")
     assert_rows(final, [(1, "h1", "OFF"), (1, "h2", "OFF"), (1, "h3", "ON"), *later])
+
+
+def test_live_jobs_can_start_from_the_stored_log_and_count_it_once(store, log):
+    garden.plant(store)
+    jobs = commands.stream_commands, panels.stream_type_stats, panels.stream_rolling_mean
+    for batch in ([*garden.MEASUREMENTS[-2:], (10, "t1", NOW, 24.0)], [(11, "h1", NOW, 40.0)]):
+        log.deliver(*batch)
+        for job in jobs:
+            catch_up(partial(job, from_log=True), store, log)
+    expected = [(1, "h1", "ON"), (1, "h2", "OFF"), (2, "h1", "OFF"), (2, "h2", "OFF")]
+    assert_rows(passes(store), expected)
+    counts = store.read(panels.LIVE_TYPE_STATS).select("type", "n_measurements")
+    assert_rows(counts, [("humidity", 8), ("temperature", 3)])
+    means = store.read(panels.ROLLING_MEANS).select("id", "rolling")
+    assert_rows(means, [(n, {8: 36.0, 9: 30.0, 11: 30.0}.get(n)) for n in range(1, 12)])
+
+
+@pytest.mark.parametrize("name", ["request_feedback", "repeated_messages", "activity_spells"])
+def test_a_batch_reads_and_writes_no_more_late_in_the_day(store, log, requests, messages, name):
+    job, *landings = {
+        "request_feedback": (commands.stream_request_feedback, log, requests),
+        "repeated_messages": (feed.stream_repeated_messages, messages),
+        "activity_spells": (panels.stream_activity_spells, log),
+    }[name]
+    write, work = store.write_folders, []
+
+    def counted_read(*args, **options):
+        work[-1].append((rows := history.stored_around(*args, **options)).count())
+        return rows
+
+    def counted_write(table, rows):
+        work[-1].append(rows.count())
+        return write(table, rows)
+
+    for hour in range(5):
+        # Ten rows of the present, and one that is hours late.
+        times = [at(f"{12 + 2 * hour}:0{n}") for n in range(10)] + [at(f"0{2 * hour}:00")]
+        rows = [(100 * hour + n, ts, f"bed-{n}") for n, ts in enumerate(times)]
+        deliveries = {
+            log: [(number, bed, ts, 1.0) for number, ts, bed in rows],
+            requests: [(number, ts, None, bed, "ON") for number, ts, bed in rows],
+            messages: [(number, ts, bed, b"") for number, ts, bed in rows],
+        }
+        for landing in landings:
+            landing.deliver(*deliveries[landing])
+        work.append([])
+        with (
+            patch.object(commands, "stored_around", counted_read),
+            patch.object(feed, "stored_around", counted_read),
+            patch.object(store, "write_folders", counted_write),
+        ):
+            catch_up(job, store, *landings)
+    assert {sum(counts) for counts in work} == {11 * len(landings)}
