@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dewline import defaults
 from dewline.functions.rule import check_threshold
-from dewline.functions.times import utc_now
+from dewline.functions.times import DAY, as_utc, utc_now
 from dewline.jobs import cleanup, collector, cycle, dashboard, loading, upkeep, watering
 from dewline.operators.activity import cleanup_times
 from dewline.operators.ingest import Intake, as_measurements, validate_readings
@@ -61,6 +61,10 @@ def _messages(args: Namespace) -> DataFrame:
     return _read(MESSAGES, args.messages)
 
 
+def _requests(args: Namespace) -> DataFrame | None:
+    return _read(MANUAL_REQUESTS, args.requests) if args.requests else None
+
+
 def _output(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)
@@ -96,14 +100,14 @@ def _cleanup(args: Namespace) -> None:
 
 
 def _refresh(args: Namespace) -> None:
-    """Publish the data of every dashboard panel, and queue the rule's commands."""
+    """Publish the data of every dashboard panel, and queue a pass of commands."""
     view = dashboard.View(args.types, args.sensor_ids, args.threshold)
-    dashboard.refresh_dashboard(_store(args), view, args.pass_id)
+    dashboard.refresh_dashboard(_store(args), view, args.pass_id, _requests(args))
 
 
 def _water(args: Namespace) -> None:
     """Queue one pass of automatic and manual commands in the outbox."""
-    requests = _read(MANUAL_REQUESTS, args.requests) if args.requests else None
+    requests = _requests(args)
     watering.control_irrigation(_store(args), requests, args.threshold, args.types, args.pass_id)
 
 
@@ -137,8 +141,7 @@ def _retired(args: Namespace) -> None:
 
 def _rollup(args: Namespace) -> None:
     """Merge what the log has gained into the summary per sensor and hour."""
-    store = _store(args)
-    upkeep.merge_hourly_rollup(store, store.read(MEASUREMENTS))
+    upkeep.roll_up_log(_store(args))
 
 
 def _show(args: Namespace) -> None:
@@ -148,7 +151,33 @@ def _show(args: Namespace) -> None:
 
 def _query(args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    _output(QUERIES[args.query](build_session(), args.tables), args)
+    query, now = QUERIES[args.query], as_utc(args.as_of or utc_now())
+    threshold = defaults.THRESHOLD if args.threshold is None else args.threshold
+    values = {
+        "as_of": now,
+        "test_from": now - DAY,
+        "threshold": args.threshold,
+        "types": args.types,
+        "ids": args.sensor_ids,
+        "sensor_id": args.sensor_id,
+        "view": dashboard.View(args.types, args.sensor_ids, threshold),
+    }
+    taken = inspect.signature(query).parameters.keys() & values.keys()
+    for option, parameters in _QUERY_OPTIONS.items():
+        if getattr(args, option.replace("-", "_")) is not None and not taken & parameters:
+            raise SystemExit(f"the query {args.query} takes no --{option}")
+    given = {name: values[name] for name in taken if values[name] is not None}
+    _output(query(build_session(), args.tables, **given), args)
+
+
+# The parameters through which a query can take each option.
+_QUERY_OPTIONS = {
+    "as-of": {"as_of", "test_from"},
+    "threshold": {"threshold", "view"},
+    "types": {"types", "view"},
+    "sensor-ids": {"ids", "view"},
+    "sensor-id": {"sensor_id"},
+}
 
 
 def _queries(_: Namespace) -> None:
@@ -194,7 +223,9 @@ _LIVE_INPUTS: dict[str, Callable[[Namespace], Any]] = {
     "intake": _intake,
     "threshold": lambda args: args.threshold,
     "period": lambda args: args.period,
+    "from_log": lambda args: args.from_log,
 }
+_LOG = ["measurements", "from_log"]
 
 # Each live job with the inputs that it takes.
 _LIVE_JOBS: dict[str, tuple[Callable[..., StreamingQuery], list[str]]] = {
@@ -203,14 +234,14 @@ _LIVE_JOBS: dict[str, tuple[Callable[..., StreamingQuery], list[str]]] = {
     "ingest-health": (feed.stream_ingest_health, ["messages", "intake"]),
     "repeated-messages": (feed.stream_repeated_messages, ["messages"]),
     "live-loop": (commands.stream_messages_to_commands, ["messages", "intake", "threshold"]),
-    "commands": (commands.stream_commands, ["measurements", "threshold"]),
-    "timed-resend": (commands.stream_timed_resend, ["measurements", "requests", "threshold"]),
+    "commands": (commands.stream_commands, [*_LOG, "threshold"]),
+    "timed-resend": (commands.stream_timed_resend, [*_LOG, "requests", "threshold"]),
     "valve-changes": (commands.stream_valve_changes, ["measurements", "threshold"]),
     "request-feedback": (commands.stream_request_feedback, ["measurements", "requests"]),
-    "type-stats": (panels.stream_type_stats, ["measurements"]),
-    "window-stats": (panels.stream_window_stats, ["measurements"]),
-    "rolling-mean": (panels.stream_rolling_mean, ["measurements"]),
-    "activity-spells": (panels.stream_activity_spells, ["measurements", "period"]),
+    "type-stats": (panels.stream_type_stats, _LOG),
+    "window-stats": (panels.stream_window_stats, _LOG),
+    "rolling-mean": (panels.stream_rolling_mean, _LOG),
+    "activity-spells": (panels.stream_activity_spells, [*_LOG, "period"]),
 }
 
 
@@ -241,6 +272,12 @@ _ARGUMENTS: dict[str, dict[str, Any]] = {
     },
     "types": {"nargs": "*", "help": "sensor types to show; all if not given"},
     "sensor-ids": {"nargs": "*", "help": "sensors to chart; all if not given"},
+    "sensor-id": {"help": "the one sensor whose history to show"},
+    "from-log": {
+        "action": argparse.BooleanOptionalAction,
+        "default": True,
+        "help": "at a job's first start, count the measurements that the store holds",
+    },
     "threshold": {
         "type": percentage,
         "default": defaults.THRESHOLD,
@@ -269,7 +306,7 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
     "import-dumps": (_import_dumps, "store dumps"),
     "collect": (_collect, f"store messages {_FEED}"),
     "cleanup": (_cleanup, "store --as-of --period"),
-    "refresh": (_refresh, f"store {_VIEW} --pass-id"),
+    "refresh": (_refresh, f"store {_VIEW} --requests --pass-id"),
     "water": (_water, "store --requests --types --threshold --pass-id"),
     "cycle": (_cycle, f"store messages {_FEED} --period {_VIEW}"),
     "replay": (_replay, f"store messages cleanup_runs {_FEED} --period"),
@@ -279,10 +316,10 @@ _COMMANDS: dict[str, tuple[Callable[[Namespace], None], str]] = {
     "stream": (
         _stream,
         f"job store --messages --measurements --requests {_FEED} --threshold --period "
-        "--every --once",
+        "--from-log --every --once",
     ),
     "show": (_show, "store table --output"),
-    "query": (_query, "query tables --output"),
+    "query": (_query, f"query tables --as-of {_VIEW} --sensor-id --output"),
     "queries": (_queries, ""),
 }
 
@@ -299,4 +336,5 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         for argument in arguments.split():
             command.add_argument(argument, **_ARGUMENTS[argument.removeprefix("--")])
+    subcommands.choices["query"].set_defaults(threshold=None)
     return parser

@@ -56,8 +56,32 @@ def test_queries_are_listed_and_run(spark, sample_dir, capsys):
     assert "arrosage/commande/" in capsys.readouterr().out
 
 
+def test_queries_take_the_time_the_threshold_and_the_selection(spark, tmp_path):
+    sensors, log = garden.registry_and_log(spark)
+    sensors.write.partitionBy("type").parquet(SENSORS.path_in(tmp_path))
+    log.write.parquet(MEASUREMENTS.path_in(tmp_path))
+    outputs = (str(tmp_path / f"output-{number}") for number in range(9))
+
+    def result(query, *options):
+        dewline("query", query, tmp_path, "--output", output := next(outputs), *options)
+        return spark.read.parquet(output)
+
+    commands = result("auto_commands", "--threshold", 31).select("sensor_id", "command")
+    assert_rows(commands, [("h1", "ON"), ("h2", "ON")])
+    assert_rows(result("inactive_sensors", "--as-of", NOW.isoformat()).select("id"), [("t1",)])
+    assert result("inactive_sensors").count() == 3
+    series = result("sensor_series", "--types", "humidity", "--sensor-ids", "h2", "t1")
+    assert_rows(series.select("id"), [(7,)])
+
+
 @pytest.mark.parametrize(
-    "words", [("water", "--threshold", 101), ("stream", "collect"), ("query", "no_such_query")]
+    "words",
+    [
+        ("water", "--threshold", 101),
+        ("stream", "collect"),
+        ("query", "no_such_query"),
+        ("query", "--threshold", 20, "last_seen"),
+    ],
 )
 def test_bad_arguments_end_the_run_before_any_write(store, words):
     with pytest.raises(SystemExit) as ended:
