@@ -62,12 +62,13 @@ _FRAME_NAMES = frozenset(
 )
 # A class such as "has-sidebar" or "category-social" describes its element without naming it.
 _DESCRIBING = frozenset("category has is no tag with without".split())
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Words may end in a serial number. Digits within them mark a generated name, which stays whole.
+_NAME_WORD = re.compile(r"[A-Z]?[a-z\d]*[a-z]|[A-Z]+")
 _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 _PUNCTUATION = re.compile(r"[.,;:!?…、。！，？،।]")
 
 _CONTENT_WEIGHT = 4.0
-_FRAME_WEIGHT = 1e-4
+_FRAME_WEIGHT = 0.01
 _MIN_UNLINKED_SHARE = 0.02
 # A block with more than this share of its text in links counts as one link.
 _LINK_SHARE = 0.7
@@ -137,7 +138,11 @@ class _Path:
         """The share of a score that passes between this path and its parent."""
         if self.n_frames > self.parent.n_frames:
             return 0.0
-        return 1.0 if self.tag in _PROSE or self.tag in ("a", "header") else _WRAPPER_DECAY
+        is_part = self.tag == "section" and self.parent.tag in ("article", "section")
+        # Elements that each hold a block, several to a parent, are paragraphs by another name.
+        is_run = self.n_blocks >= self.n_elements >= 3 * self.parent.n_elements > 0
+        is_prose = self.tag in _PROSE or self.tag in ("a", "header")
+        return 1.0 if is_prose or is_part or is_run else _WRAPPER_DECAY
 
     def is_link_list(self) -> bool:
         """Whether its blocks are links, other than as a heading or a paragraph."""
@@ -260,7 +265,8 @@ def _smoothed(scores: dict[_Path, float]) -> dict[_Path, float]:
         reach[path.parent] = max(reach[path.parent], reach[path] * upward)
     best = max(scores.values())
     for path in children:
-        from_parent = reach[path.parent] * path.affinity()
+        # A headline often stands just outside the wrapper of its text.
+        from_parent = reach[path.parent] * path.affinity() / _WRAPPER_DECAY ** (path.tag == "h1")
         is_wrapper = path.affinity() < 1 and reach[path.parent] > reach[path]
         joined = reach[path] + from_parent if is_wrapper else max(reach[path], from_parent)
         reach[path] = min(joined, best)

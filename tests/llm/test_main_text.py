@@ -45,6 +45,15 @@ PAGES = {
         f'<div class="post has-sidebar">{BODY}<div class="shareBox">{NOTICE}</div>{MENU}'
         f'<div>{sentences(1)}</div><p hidden>{FIRST}</p><p style="display: none">{FIRST}</p></div>'
     ),
+    "headline apart, and generated names": (
+        f'<div class="c3ad7f">{BODY.replace("</h1>", "</h1><div id=e91ad>")}</div></div>'
+        f'<div class="b77e21">{NOTICE}</div>'
+    ),
+    "sections": "<article>" + BODY.replace("<ul>", "<section><ul>").replace("</ul>", "</section>"),
+    "divs as paragraphs": (
+        f"<div id=x><h1>{HEADLINE}</h1><div>{FIRST}</div><div>Short.</div><h2>Next</h2>"
+        f"<div>{SECOND} one two</div><div>So it is. {THIRD}</div></div><div id=y>{NOTICE}</div>"
+    ),
     "a form around everything": f"<form><nav>{MENU}</nav><div>{BODY}</div></form>",
     "straight in the body": f"<title>T</title><body>{MENU}{BODY}<div>{sentences(1)}</div>",
 }
