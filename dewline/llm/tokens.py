@@ -60,6 +60,7 @@ def cut_into_pieces(
                     "ids": cut_at(ids, edges * ids.itemsize).cast(pa.binary()),
                 }
             )
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, _PIECES)
@@ -87,7 +88,10 @@ class _Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core. Word caches are of no use here, and would outlive the tokenizer.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.model._resize_cache(0)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
