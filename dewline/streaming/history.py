@@ -55,7 +55,8 @@ def stored_around(
     """
     ts = F.col("ts")
     days = (time.cast("date").cast("string") for time in (ts - before, ts, ts + after))
-    touched = batch.dropna(subset="ts").select(period_number(ts, MINUTE), *days).distinct().collect()
+    timed = batch.dropna(subset="ts")
+    touched = timed.select(period_number(ts, MINUTE), *days).distinct().collect()
     if not touched:
         return snapshot.store.read_folders(table, [])
 

@@ -9,6 +9,7 @@ import pytest
 
 from dewline.jobs import collector
 from dewline.jobs.cleanup import cleanup_registry
+from dewline.jobs.upkeep import compact_table
 from dewline.jobs.watering import OUTBOX
 from dewline.operators.statistics import with_mean
 from dewline.sources.tables import MANUAL_REQUESTS, MEASUREMENTS, MESSAGES, SENSORS
@@ -160,6 +161,8 @@ def test_a_late_row_joins_two_spells_and_the_clock_alone_ends_one(store, log):
     log.deliver((4, None, at("12:00", day=9), 0.0))
     catch_up(panels.stream_activity_spells, store, log)
     assert_rows(store.read(panels.ACTIVITY_SPELLS), [(*spell, True)])
+    compact_table(store, panels.ACTIVITY_SPELLS)
+    assert_rows(store.read(panels.ACTIVITY_SPELLS), [(*spell, True)])
 
 
 def test_ingest_health_counts_every_message_once(store, messages):
@@ -193,6 +196,8 @@ def test_feedback_is_published_at_once_and_corrected_by_late_rows(store, log, re
     requests.deliver(press, (2, at("23:45"), None, "h1", "OFF"))
     catch_up(commands.stream_request_feedback, store, log, requests)
     assert_rows(replies(), [(1, 3.0), (2, 1.0)])
+    compact_table(store, commands.FEEDBACK)
+    assert_rows(replies(), [(1, 3.0), (2, 1.0)])
 
 
 def test_the_clock_resends_commands_and_a_request_holds_for_one_pass(store, log, requests):
