@@ -93,15 +93,11 @@ def judge_quality(
     points = distinct.select(F.explode(F.array(*scopes)).alias("group"), "point")
     fit = fit_robust_covariance(points, list(_COORDINATES.values()), min_points=min_group)
 
-    names = [f"distance{level}" for level in range(len(scopes))]
-    for name, scope in zip(names, scopes, strict=True):
-        rows = fit.with_distance(rows, scope, "point", name)
-    distance = F.coalesce(*names)
-    is_outlier = distance > chi_square_quantile(confidence, len(_COORDINATES))
+    groups = distinct.select(scopes[0].alias("group"), F.array(*scopes).alias("lenders"))
+    rows = fit.borrowed(groups.distinct()).with_distance(rows, scopes[0], "point", "distance")
+    is_outlier = F.col("distance") > chi_square_quantile(confidence, len(_COORDINATES))
     kept = ~F.col("base_failed") & ~F.coalesce(is_outlier, F.lit(False))
-    return rows.select(
-        *counted.columns, "base_failed", distance.alias("distance"), kept.alias("kept")
-    )
+    return rows.select(*counted.columns, "base_failed", "distance", kept.alias("kept"))
 
 
 def _repeated_words(words: Column) -> Column:

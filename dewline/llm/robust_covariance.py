@@ -7,7 +7,7 @@ again. Every step is two aggregations over all points; no group is ever gathered
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,23 +27,31 @@ _STEPS = 200
 
 @dataclass(frozen=True)
 class RobustFit:
-    """Per ``group``: its ``center``, the Cholesky ``factor`` of its covariance, and ``log_det``.
+    """Per ``group``, a struct ``estimate``.
 
-    The factor is the lower triangle, row by row.
+    Its fields ``m<i>`` are the mean. Its fields ``w<i>_<j>`` are the lower triangle of the matrix
+    that whitens the group: the inverse of the covariance's Cholesky factor.
     """
 
     estimates: DataFrame
     n_groups: int
     n_dimensions: int
 
+    def borrowed(self, groups: DataFrame) -> "RobustFit":
+        """A fit that gives each ``group`` the estimate of the first of its ``lenders`` with one."""
+        lender = F.posexplode("lenders").alias("turn", "group")
+        offers = groups.select(F.col("group").alias("borrower"), lender)
+        offers = _attach(offers, self.estimates, ["group"], self.n_groups, "borrower")
+        first = F.min_by("estimate", "turn").alias("estimate")
+        chosen = materialize(offers.groupBy(F.col("borrower").alias("group")).agg(first))
+        return RobustFit(chosen, chosen.count(), self.n_dimensions)
+
     def with_distance(self, rows: DataFrame, group: Column, point: str, name: str) -> DataFrame:
         """Add the squared Mahalanobis distance of the array ``point``; null without an estimate."""
         key, own = unused_name(rows, "group"), unused_name(rows, "estimate")
-        estimates = self.estimates.select(
-            F.col("group").alias(key), F.struct("center", "factor").alias(own)
-        )
-        joined = _attach(rows.withColumn(key, group), estimates, [key], self.n_groups, point)
-        distance = _distance(point, f"{own}.center", f"{own}.factor", self.n_dimensions)
+        keyed, estimates = rows.withColumn(key, group), self.estimates.toDF(key, own)
+        joined = _attach(keyed, estimates, [key], self.n_groups, point, "left")
+        distance = _distance(point, self.n_dimensions, f"{own}.")
         return joined.withColumn(name, distance).drop(key, own)
 
 
@@ -66,37 +74,38 @@ def fit_robust_covariance(
     most points agree in a coordinate, and say what difference is too small to matter.
     """
     n = len(floors)
-    medians = [f"median(round(point[{i}] * {_STEPS})) / {_STEPS}" for i in range(n)]
+    medians = [F.expr(f"median(rint(point[{i}] * {_STEPS})) / {_STEPS}") for i in range(n)]
     overall = materialize(
         points.groupBy("group")
-        .agg(F.count("*").alias("size"), _array(medians).alias("median"), *_moments(n))
+        .agg(F.count("*").alias("size"), F.array(*medians).alias("median"), *_moments(n))
         .where(F.col("size") >= min_points)
     )
     n_groups = overall.count()
-    diagonal = [f"{floors[i] if i == j else 0}D" for i, j in _triangle(n)]
-    plain = _estimates(overall, floors, 1.0, "group", "0 AS start")
-    central = overall.select("group", F.lit(1), "median", _array(diagonal), F.lit(0.0))
-    estimates = plain.union(central).withColumn("log_det", F.lit(math.inf))
+    fields = [*(f"m{i}" for i in range(n)), *(f"w{i}_{j}" for i, j in _triangle(n))]
+    plain = _estimates(overall, floors, 1.0).selectExpr("group", "0 AS start", *fields)
+    diagonal = (f"{(i == j) / floors[i]}D" for i, j in _triangle(n))
+    central = overall.selectExpr("group", "1", *(f"median[{i}]" for i in range(n)), *diagonal)
+    estimates = materialize(plain.union(central).withColumn("log_det", F.lit(math.inf)))
 
-    keys, distance = ["group", "start"], _distance("point", "center", "factor", n)
+    keys, distance = ["group", "start"], _distance("point", n)
     for _ in range(max_steps):
-        measured = _attach(points, estimates, ["group"], n_groups, how="inner")
-        measured = measured.withColumn("rank", F.round(F.log(distance + 1e-9) * _STEPS))
+        measured = _attach(points, estimates, ["group"], n_groups)
+        measured = measured.withColumn("rank", F.rint(F.log(distance + 1e-9) * _STEPS))
         cuts = measured.groupBy(*keys).agg(F.percentile("rank", support).alias("cut"))
-        nearest = _attach(measured, cuts, keys, n_groups, how="inner").where("rank <= cut")
+        nearest = _attach(measured, cuts, keys, n_groups).where("rank <= cut")
         moments = nearest.groupBy(*keys).agg(F.max("log_det").alias("before"), *_moments(n))
-        estimates = materialize(_estimates(moments, floors, support, *keys, "before"))
+        estimates = _estimates(moments, floors, support).select(*keys, "before", "log_det", *fields)
+        estimates = materialize(estimates)
         if (estimates.agg(F.max(F.expr("before - log_det"))).first()[0] or 0) <= tolerance:
             break
 
-    least = F.min(F.struct("log_det", "start", "center", "factor")).alias("least")
-    best = estimates.groupBy("group").agg(least).select("group", "least.center", "least.factor")
-    inliers = _attach(points, best, ["group"], n_groups, how="inner").where(
-        distance <= chi_square_quantile(_REWEIGHTED_SHARE, n)
-    )
-    moments = inliers.groupBy("group").agg(*_moments(n))
-    final = _estimates(moments, floors, _REWEIGHTED_SHARE, "group")
-    return RobustFit(materialize(final), n_groups, n)
+    least = F.min(F.struct("log_det", "start", *fields)).alias("least")
+    best = estimates.groupBy("group").agg(least).select("group", "least.*")
+    is_inlier = distance <= chi_square_quantile(_REWEIGHTED_SHARE, n)
+    inliers = _attach(points, best, ["group"], n_groups).where(is_inlier)
+    final = _estimates(inliers.groupBy("group").agg(*_moments(n)), floors, _REWEIGHTED_SHARE)
+    final = materialize(final.select("group", F.struct(*fields).alias("estimate")))
+    return RobustFit(final, n_groups, n)
 
 
 def chi_square_quantile(share: float, degrees: int) -> float:
@@ -120,14 +129,14 @@ def _attach(
     per_group: DataFrame,
     keys: list[str],
     n_groups: int,
-    point: str = "point",
-    how: str = "left",
+    spread_by: str = "point",
+    how: str = "inner",
 ) -> DataFrame:
     """Join rows with a few per group, so that no task gets all rows of a large group."""
     if n_groups <= MAX_BROADCAST_GROUPS:
         return rows.join(F.broadcast(per_group), keys, how)
     salt = unused_name(rows, "salt")
-    salted = rows.withColumn(salt, F.pmod(F.hash(point), F.lit(_N_SALTS)))
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), F.lit(_N_SALTS)))
     copies = per_group.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(_N_SALTS - 1))))
     return salted.join(copies, [*keys, salt], how).drop(salt)
 
@@ -136,10 +145,6 @@ def _triangle(n: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(n) for j in range(i + 1)]
 
 
-def _array(elements: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(elements)})")
-
-
 def _moments(n: int) -> list[Column]:
     """Aggregates: the means of the coordinates and of their products."""
     means = [f"avg(point[{i}]) AS m{i}" for i in range(n)]
@@ -147,29 +152,32 @@ def _moments(n: int) -> list[Column]:
     return [F.expr(moment) for moment in means + products]
 
 
-def _estimates(moments: DataFrame, floors: Sequence[float], share: float, *kept: str) -> DataFrame:
-    """Center, Cholesky factor and log determinant from the moments of the innermost ``share``."""
+def _estimates(moments: DataFrame, floors: Sequence[float], share: float) -> DataFrame:
+    """Add the whitening matrix and ``log_det`` to the moments of the innermost ``share``."""
     n = len(floors)
     # The innermost points of a normal distribution spread less than all of it, by this factor.
     scale = share / _chi_square_share(chi_square_quantile(share, n), n + 2) if share < 1 else 1.0
-    for i, j in _triangle(n):
-        covariance = f"{scale}D * (m{i}_{j} - m{i} * m{j})"
-        rest = covariance + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
-        on_diagonal = f"sqrt(greatest({rest}, 0) + {floors[i] ** 2}D)"
-        entry = on_diagonal if i == j else f"({rest}) / l{j}_{j}"
-        moments = moments.selectExpr("*", f"{entry} AS l{i}_{j}")
-    return moments.select(
-        *map(F.expr, kept),
-        _array([f"m{i}" for i in range(n)]).alias("center"),
-        _array([f"l{i}_{j}" for i, j in _triangle(n)]).alias("factor"),
-        F.expr(" + ".join(f"2 * ln(l{i}_{i})" for i in range(n))).alias("log_det"),
-    )
 
+    def covariance(i: int, j: int) -> str:
+        return f"{scale}D * (m{i}_{j} - m{i} * m{j})"
 
-def _distance(point: str, center: str, factor: str, n: int) -> Column:
-    """The squared length of the solution of ``factor * z = point - center``."""
-    place, solved = _triangle(n).index, []
+    # Row by row, the Cholesky factor ``l`` and its inverse ``w`` follow from the rows above.
     for i in range(n):
-        known = "".join(f" - {factor}[{place((i, j))}] * {solved[j]}" for j in range(i))
-        solved.append(f"(({point}[{i}] - {center}[{i}]{known}) / {factor}[{place((i, i))}])")
-    return F.expr(" + ".join(f"pow({z}, 2)" for z in solved))
+        left = (_sum(f"w{j}_{k} * {covariance(i, k)}" for k in range(j + 1)) for j in range(i))
+        moments = moments.selectExpr("*", *(f"{entry} l{i}_{j}" for j, entry in enumerate(left)))
+        rest = f"greatest({covariance(i, i)} - {_sum(f'pow(l{i}_{k}, 2)' for k in range(i))}, 0)"
+        moments = moments.selectExpr("*", f"pow({rest} + {floors[i] ** 2}D, -0.5) w{i}_{i}")
+        sums = [_sum(f"l{i}_{k} * w{k}_{j}" for k in range(j, i)) for j in range(i)]
+        moments = moments.selectExpr("*", *(f"-w{i}_{i} * {sums[j]} w{i}_{j}" for j in range(i)))
+    return moments.selectExpr("*", f"-2 * {_sum(f'ln(w{i}_{i})' for i in range(n))} log_det")
+
+
+def _distance(point: str, n: int, prefix: str = "") -> Column:
+    """The squared length of a point after centering and whitening it."""
+    centered = [f"(get({point}, {j}) - {prefix}m{j})" for j in range(n)]
+    rows = (_sum(f"{prefix}w{i}_{j} * {centered[j]}" for j in range(i + 1)) for i in range(n))
+    return F.expr(_sum(f"pow({row}, 2)" for row in rows))
+
+
+def _sum(terms: Iterable[str]) -> str:
+    return f"({' + '.join(terms) or 0})"

@@ -54,15 +54,26 @@ def test_estimate_ignores_a_cluster_of_outliers(cramped, monkeypatch, broadcast_
     points = corpus.frame(cramped, rows, "group long, point array<double>")
     fit = fit_robust_covariance(points, [0.01, 0.01])
 
-    (estimate,) = fit.estimates.collect()
-    factor = np.array([[estimate.factor[0], 0], estimate.factor[1:]])
-    assert estimate.center == pytest.approx([5, -5], abs=0.1)
-    assert factor @ factor.T == pytest.approx(covariance, abs=0.12)
+    ((_, estimate),) = fit.estimates.collect()
+    center = np.array([estimate.m0, estimate.m1])
+    whitening = np.array([[estimate.w0_0, 0], [estimate.w1_0, estimate.w1_1]])
+    assert center == pytest.approx([5, -5], abs=0.1)
+    assert np.linalg.inv(whitening.T @ whitening) == pytest.approx(covariance, abs=0.12)
     for row in fit.with_distance(points, F.col("group"), "point", "distance").collect():
-        plain = np.square(np.linalg.solve(factor, np.subtract(row.point, estimate.center))).sum()
+        plain = np.square(whitening @ (row.point - center)).sum()
         assert row.distance == (pytest.approx(plain) if row.group == 1 else None)
 
 
+def test_distances_of_correlated_normal_points_follow_the_chi_square_law(spark):
+    rng = np.random.default_rng(23)
+    rows = [(0, p.tolist()) for p in rng.normal(size=(4000, 5)) @ rng.normal(size=(5, 5)) + 7]
+    points = corpus.frame(spark, rows, "group long, point array<double>")
+    fit = fit_robust_covariance(points, [0.001] * 5)
+    distances = fit.with_distance(points, F.col("group"), "point", "distance").toArrow()["distance"]
+    wanted = [chi_square_quantile(share, 5) for share in (0.1, 0.5, 0.9)]
+    assert np.quantile(distances, [0.1, 0.5, 0.9]) == pytest.approx(wanted, rel=0.07)
+
+
 def test_junk_goes_and_each_group_has_its_own_norm(spark):
     rng = random.Random(12)
 

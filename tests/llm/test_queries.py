@@ -30,8 +30,9 @@ def fold_of(doc_id, n_folds):
     return zlib.crc32(str(doc_id).encode()) % n_folds
 
 
-def assert_runs_no_python(result):
-    assert not re.search("Python|Arrow|Pandas|RDD", result._jdf.queryExecution().toString())
+def assert_is_built_in(result):
+    plan = result._jdf.queryExecution().toString()
+    assert not re.search("Python|Arrow|Pandas|RDD|NestedLoop|Cartesian", plan)
 
 
 def test_the_tree_predicts_held_out_text_better_than_its_root(spark, data_dir):
@@ -75,7 +76,7 @@ def test_page_texts_are_their_articles(spark, data_dir):
 def test_shards_are_even_in_bytes(spark, data_dir):
     texts = column_by_id(data_dir, "documents", "text")
     shards, loads = queries.document_shards(spark, data_dir), Counter()
-    assert_runs_no_python(shards)
+    assert_is_built_in(shards)
     for row in shards.collect():
         data = texts.pop(row.doc_id).encode()
         assert (row.size, row.text_crc32) == (len(data) + 16, zlib.crc32(data))
@@ -87,7 +88,7 @@ def test_shards_are_even_in_bytes(spark, data_dir):
 def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
     labels = column_by_id(data_dir, "labels", "quality")
     verdicts = queries.quality_verdicts(spark, data_dir)
-    assert_runs_no_python(verdicts)
+    assert_is_built_in(verdicts)
     rows = [row for row in verdicts.collect() if row.doc_id in labels and row.n_words >= 20]
     assert sum(row.kept == labels[row.doc_id] for row in rows) >= 0.97 * len(rows)
 
