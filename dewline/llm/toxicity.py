@@ -18,12 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.llm.arrays import combine, index_in, lists_of, owners, run_sums, starts_run
+from dewline.llm.arrays import combine, index_in, lists_of, owners, starts_run
 from dewline.llm.text import NOT_ALPHANUMERIC, Words, text_function
 from dewline.runtime import materialize
 
+MAX_TOXIC = 10_000
+MAX_UNLABELLED = 30_000
+
 _STEM_BYTES = (4, 6)
 _SHINGLE_WORDS = 3
+_SHORT_TEXT_WORDS = 100
 _LEARNING_RATE = 0.2
 
 
@@ -49,8 +53,8 @@ def fit_toxicity(
     unlabelled: DataFrame,
     prior: float,
     *,
-    max_toxic: int = 10_000,
-    max_unlabelled: int = 30_000,
+    max_toxic: int = MAX_TOXIC,
+    max_unlabelled: int = MAX_UNLABELLED,
     max_terms: int = 2_000,
     min_evidence: float = 12.0,
     sparsity: float = 0.05,
@@ -64,7 +68,8 @@ def fit_toxicity(
     least ``min_evidence``. Only their presence in the sampled texts is collected. ``sparsity`` is
     the penalty per unit of weight, in units of one toxic example's loss.
 
-    Without any toxic or unlabelled example, every text gets the score ``prior``.
+    A null text is empty, and other columns are ignored. Without any toxic or any unlabelled
+    example, every text gets the score ``prior``.
     """
     if not 0 < prior < 1:
         raise ValueError("prior must lie strictly between 0 and 1")
@@ -95,22 +100,36 @@ def fit_toxicity(
     return ToxicityModel(terms, weights)
 
 
-def fit_from_labels(docs: DataFrame, labels: DataFrame, **options: float) -> ToxicityModel:
+def fit_from_labels(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_toxic: int = MAX_TOXIC,
+    max_unlabelled: int = MAX_UNLABELLED,
+) -> ToxicityModel:
     """`fit_toxicity` on the documents that ``labels`` marks with ``toxic`` 1, against all of them.
 
-    The other labels only tell the prior: the share of toxic ones among the labelled documents,
-    which is drawn towards a tenth where there are few. Null labels and ids count for nothing. A
-    document with several labels is toxic if any says so.
+    The other labels only tell the prior. It is the toxic share of up to ``max_unlabelled`` labelled
+    documents, in which copies count once as in the fit, drawn towards a tenth where they are few.
+    Null labels and ids count for nothing. A document with several labels is toxic if any says so.
     """
     verdicts = labels.dropna(subset="toxic").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     verdicts = materialize(verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
-    confirmed = verdicts.where(F.col("toxic") == 1).select("doc_id")
-    prior = (confirmed.count() + 0.1) / (verdicts.count() + 1)
-    # Drawing the ids first bounds the broadcast, and spares the corpus a shuffle.
-    limit = options.get("max_toxic", fit_toxicity.__kwdefaults__["max_toxic"])
-    drawn = confirmed.orderBy(F.xxhash64("doc_id")).limit(limit)
-    toxic = docs.join(F.broadcast(drawn), "doc_id", "left_semi")
-    return fit_toxicity(toxic, docs, prior, **options)
+
+    def texts_of(rows: DataFrame, limit: int) -> DataFrame:
+        # Drawing the ids first bounds the broadcast, and spares the corpus a shuffle.
+        drawn = rows.orderBy(F.xxhash64("doc_id")).limit(limit)
+        return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+    def family(texts: pa.Array) -> pa.Array:
+        words = Words.of(texts, NOT_ALPHANUMERIC)
+        return pa.array(_families(words.hashes(), words.bounds))
+
+    families = texts_of(verdicts, max_unlabelled).groupBy(text_function(family, "long")("text"))
+    shares = families.agg(F.avg((F.col("toxic") == 1).cast("int")).alias("share"))
+    n_toxic, n_families = shares.agg(F.round(F.sum("share"), 3), F.count("*")).first()
+    prior = ((n_toxic or 0) + 0.1) / (n_families + 1)
+    toxic = texts_of(verdicts.where(F.col("toxic") == 1), max_toxic)
+    return fit_toxicity(toxic, docs, prior, max_toxic=max_toxic, max_unlabelled=max_unlabelled)
 
 
 @dataclass(frozen=True)
@@ -123,10 +142,10 @@ class _Design:
     n_terms: int
 
     @staticmethod
-    def of(hashes: np.ndarray, rows: np.ndarray, n_words: np.ndarray, terms: np.ndarray):
+    def of(hashes: np.ndarray, rows: np.ndarray, sizes: np.ndarray, terms: np.ndarray) -> "_Design":
         columns, width = index_in(hashes, terms), len(terms) + 1
         cells = np.unique(rows[columns >= 0] * width + columns[columns >= 0])
-        return _Design(cells // width, cells % width, np.log1p(n_words / 100), len(terms))
+        return _Design(*np.divmod(cells, width), np.log1p(sizes / _SHORT_TEXT_WORDS), len(terms))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         by_terms = np.bincount(self.rows, weights[self.columns], len(self.lengths))
@@ -225,6 +244,7 @@ def _minimize_risk(
         if (as_clean * np.logaddexp(0, logits)).sum() >= 0:
             slope = design.transposed_times(as_clean * scores - as_toxic * (1 - scores))
         else:
+            # The estimated risk on clean texts has gone below zero, so this step raises it.
             slope = design.transposed_times(-as_clean * scores)
         slope += penalties
         speed += 0.1 * (slope - speed)

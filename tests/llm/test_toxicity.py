@@ -32,9 +32,9 @@ def training():
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    """Fitted with labels for a third of the texts, among them hundreds of copies of one."""
-    copies = [(2000 + i, f"{training[0][1]} innocent bystander {i % 2}") for i in range(300)]
-    labels = [(i, int(i % 5 == 0)) for i in range(500)] + [(2000 + i, 1) for i in range(20)]
+    """Fitted on partly labelled texts, of which a third are near copies of a toxic one."""
+    copies = [(2000 + i, f"{training[0][1]} innocent bystander {i % 2}") for i in range(750)]
+    labels = [(i, int(i % 5 == 0)) for i in range(500)] + [(i, 1) for i, _ in copies]
     labels += [(None, 1), (7, None), (5, 0), (5, 1), (9001, 1), (99_999, 1)]
     docs = documents(spark, training + copies + corpus.odd_documents())
     return fit_from_labels(docs, corpus.with_clashes(corpus.frame(spark, labels, LABELS)))
