@@ -35,12 +35,19 @@ def text_statistics(text: Column) -> Column:
     Words lie between ASCII white space. The columns are ``n_words``; ``word_chars``, their code
     points; ``n_symbols`` of ``#*$%&|<>``; ``n_capitals``; ``n_non_letters`` within words;
     ``n_lines`` with a word; ``n_dup_lines``, those equal to an earlier one; and
-    ``n_repeat_words``, the words within any window of eight that occurs more than once.
+    ``n_repeat_words``, the words within any window of eight that occurs more than once. Besides,
+    ``family`` is the least hash of those windows, which near copies most likely share.
     """
     text = F.coalesce(text, F.lit(""))
 
+    def with_windows(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(1)))
+        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER))
+        return F.struct(words.alias("words"), hashes.alias("windows"), lines.alias("lines"))
+
     def counts(split: Column) -> Column:
-        words, lines = split["words"], split["lines"]
+        words, windows, lines = split["words"], split["windows"], split["lines"]
         columns = {
             "n_words": F.size(words),
             "word_chars": F.length(F.concat_ws("", words)),
@@ -49,15 +56,14 @@ def text_statistics(text: Column) -> Column:
             "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\x20\x09-\x0D\p{M}]")),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeated_words(words),
+            "n_repeat_words": _repeated_words(windows),
+            "family": F.array_min(windows),
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in columns.items()))
 
-    split = F.struct(
-        F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+"), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER)).alias("lines"),
-    )
-    return F.inline(F.transform(F.array(split), counts))
+    # Passing an array of one through each step makes Spark compute it only once per text.
+    words = F.array(F.regexp_extract_all(text, F.lit(f"{_WORD_CHARACTER}+"), 0))
+    return F.inline(F.transform(F.transform(words, with_windows), counts))
 
 
 def judge_quality(
@@ -69,7 +75,7 @@ def judge_quality(
     """Per row: ``doc_id``, the columns ``by``, the `text_statistics` and a verdict.
 
     ``base_failed`` marks texts of under 20 words or with over 30% repeated words. The others give
-    a robust estimate of their group's typical ratios. Equal ratios, as of copies, count once.
+    a robust estimate of their group's typical ratios, in which a family of copies counts once.
     ``distance`` is the squared Mahalanobis distance from it, and ``kept`` is false if the base
     rules failed or a normal distribution would be nearer with probability ``confidence``.
 
@@ -89,7 +95,8 @@ def judge_quality(
         F.xxhash64(F.lit(n), *by[:n], *(F.isnull(column) for column in by[:n]))
         for n in reversed(range(len(by) + 1))
     ]
-    distinct = materialize(rows.where(~F.col("base_failed")).select(*by, "point").distinct())
+    families = rows.where(~F.col("base_failed")).groupBy(*by, "family")
+    distinct = materialize(families.agg(F.min("point").alias("point")))
     points = distinct.select(F.explode(F.array(*scopes)).alias("group"), "point")
     fit = fit_robust_covariance(points, list(_COORDINATES.values()), min_points=min_group)
 
@@ -100,8 +107,8 @@ def judge_quality(
     return rows.select(*counted.columns, "base_failed", "distance", kept.alias("kept"))
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Windows go by 64-bit hashes."""
+def _repeated_words(hashes: Column) -> Column:
+    """How many words lie in a window that occurs twice or more, given all windows' hashes."""
 
     def covered(starts: Column) -> Column:
         """Each window adds the words up to the start of the next, or all its own."""
@@ -115,11 +122,6 @@ def _repeated_words(words: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def count(hashes: Column) -> Column:
-        windows = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("start")))
-        repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
-        return F.when(repeats, let(let(F.sort_array(windows), repeated_starts), covered))
-
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, REPEAT_WINDOW)))
-    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, let(hashes, count)), F.lit(0))
+    windows = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("start")))
+    repeats = F.size(F.array_distinct(hashes)) < F.size(hashes)
+    return F.when(repeats, let(let(F.sort_array(windows), repeated_starts), covered)).otherwise(0)

@@ -87,11 +87,13 @@ def test_junk_goes_and_each_group_has_its_own_norm(spark):
     spoiled = [shouted(), prose(rng, 60).replace(" ", "### "), prose(rng, 60).replace(" ", "0123 ")]
     spoiled += [prose(rng, 19), prose(rng, 10) * 9, None, ""]
     junk = [(text, "xx", "calm") for text in spoiled] + [(spoiled[1], "yy", "tiny source")]
+    spam = prose(rng, 400).replace(" ", " | ")
+    junk += [(f"{spam} {'o' * n}", "xx", "calm") for n in range(1, 201)]
     rows = [(1, *row) for row in clean] + [(None, *row) for row in junk]
     verdicts = judge_quality(corpus.with_clashes(corpus.frame(spark, rows, DOCUMENTS))).collect()
     assert Counter((row.doc_id, row.base_failed, row.kept) for row in verdicts) == {
         (1, False, True): len(clean),
-        (None, False, False): 4,
+        (None, False, False): 204,
         (None, True, False): 4,
     }
 
