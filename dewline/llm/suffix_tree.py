@@ -58,7 +58,8 @@ class States:
 
     def walk(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """From the root down: the positions whose history ends in a state, and those states."""
-        at, states, depth = np.arange(len(tokens)), np.zeros(len(tokens), np.int32), 0
+        at, depth = np.arange(len(tokens), dtype=np.int32), 0
+        states = np.zeros_like(at)
         while len(at):
             yield at, states
             in_text = (tokens[at - depth] != _END) | (depth == 0)
@@ -189,22 +190,25 @@ class _Pairs:
     """The distinct pairs of a state and the next token in some texts, ordered by symbol."""
 
     def __init__(self, texts: pa.Array, tree: States) -> None:
-        self._tree = tree
-        self._tokens, self.bounds = _tokenize(texts)
-        alphabet, self._letters = _alphabet(tree.symbols(self._tokens))
-        codes = np.concatenate([codes for _, codes in self._coded()])
-        self._codes, self.counts = np.unique(codes, return_counts=True)
-        self.symbols = alphabet[self._codes // len(tree.keys)]
-        self.states = (self._codes % len(tree.keys)).view(np.uint64)
+        tokens, self.bounds = _tokenize(texts)
+        alphabet, letters = np.unique(tree.symbols(tokens), return_inverse=True)
+        self._positions, codes = [], []
+        for at, states in tree.walk(tokens):
+            self._positions.append(at)
+            codes.append(letters[at] * len(tree.keys) + states)
+        self._codes = codes = np.concatenate(codes)
+        distinct, self.counts = np.unique(codes, return_counts=True)
+        self.symbols = alphabet[distinct // len(tree.keys)]
+        self.states = (distinct % len(tree.keys)).view(np.uint64)
         self.buckets = tree.buckets(self.symbols, self.states)
 
-    def _coded(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for at, states in self._tree.walk(self._tokens):
-            yield at, self._letters[at] * len(self._tree.keys) + states
-
     def by_depth(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """From the root down: the positions that have a state, and the number of their pair."""
-        return ((at, index_in(codes, self._codes)) for at, codes in self._coded())
+        pairs = np.empty(len(self._codes), np.int32)
+        numbers = np.arange(len(self.counts), dtype=np.int32)
+        pairs[np.argsort(self._codes)] = np.repeat(numbers, self.counts)
+        ends = np.cumsum([len(at) for at in self._positions])
+        return zip(self._positions, np.split(pairs, ends[:-1]), strict=True)
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
