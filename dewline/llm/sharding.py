@@ -100,7 +100,7 @@ def assign_shards(
     size is 0. Rows that are equal in everything share a shard and get consecutive positions.
     Columns of the added names are replaced.
 
-    The records are read four times, so store them first if they are costly to compute.
+    The records are read several times, so store them first if they are costly to compute.
     """
     spark = records.sparkSession
     records = records.drop("virtual_slot", "shard", "position", "map_version")
