@@ -179,7 +179,8 @@ def _near_repeats(docs: DataFrame, key: str, suspects: DataFrame, edits: int) ->
 
     suspects = ranked(suspects.select("first.*", "n_words"), "rank", *_PLACE)
     n_variants = F.pow(2 * F.col("n_words") + 1, edits) / math.factorial(edits)
-    texts = _fetch_lines(docs, key, suspects).repartition("rank")
+    # All three uses share this shuffle. It isn't by the joins' key, so that Spark may split them.
+    texts = _fetch_lines(docs, key, suspects).repartition(F.xxhash64("rank"))
     n_keys = suspects.agg(F.sum(n_variants)).first()[0]
     # Sorted, so that a retried task forms the same blocks.
     links = _links_by_key(texts.sortWithinPartitions("rank"), variant_keys, n_keys)
