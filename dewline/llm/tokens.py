@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,8 +18,8 @@ from dewline.llm.text import bytes_of, cut_at, sliced
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-# The more text is encoded together, the more of its words are repeats.
 _SLICE_BYTES = 8 << 20
+_REMEMBERED_BYTES = 32 << 20
 _BYTES_PER_CALL = 64 << 10
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -80,7 +81,7 @@ def _check_byte_level(definition: dict) -> None:
 
 
 class _Encoder:
-    """Gives the tokenizer's own ids, but has it encode each distinct word of a batch only once.
+    """Gives the tokenizer's own ids, but remembers those of the words that it has seen.
 
     No token reaches across the start of a space or newline that is followed by neither white space
     nor a special token. So a text can be cut there into chunks, and chunks that start so can be
@@ -101,6 +102,8 @@ class _Encoder:
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(token.content.encode())
             self._is_plain[token.content.encode()[0]] = False
+        self._known = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and their bounds by text."""
@@ -109,12 +112,21 @@ class _Encoder:
         is_edge[offsets] = True
         edges = np.flatnonzero(is_edge)
         chunks = cut_at(data, edges).dictionary_encode()
-        ids, bounds = self._encode_chunks(chunks.dictionary)
-        by_chunk = pa.LargeListArray.from_arrays(bounds, ids).take(chunks.indices)
+        by_chunk = self._ids_of(chunks.dictionary).take(chunks.indices)
         by_text = by_chunk.offsets.to_numpy()[np.searchsorted(edges, offsets)]
         return by_chunk.values.to_numpy(), by_text
 
-    def _encode_chunks(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct chunks, of which only those that aren't remembered are encoded."""
+        places = pc.index_in(chunks, self._known).fill_null(-1).to_numpy().copy()
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_chunks(new)])
+        if ids.nbytes + self._known.nbytes <= _REMEMBERED_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, new]), ids
+        return ids.take(places)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         data, offsets = bytes_of(chunks)
         follows_safely, ids = self._can_cut(data, offsets)[offsets], []
         for part in portions(np.diff(offsets), _BYTES_PER_CALL):
@@ -124,7 +136,8 @@ class _Encoder:
             encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             ids += [np.array(encoding.ids, "<u4") for encoding in encoded]
         ids = np.concatenate(ids) if ids else np.zeros(0, "<u4")
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), offsets)
+        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), offsets)
+        return pa.LargeListArray.from_arrays(bounds, ids)
 
     def _can_cut(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Whether a chunk may start at each position, up to the end; never at a text's last."""

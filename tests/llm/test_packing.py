@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from dewline.llm import tokens
 from dewline.llm.packing import Evolution, assemble_sequences, pack_documents, place_pieces
 from dewline.llm.tokens import TOKENIZER_FILE, cut_into_pieces
 from dewline.runtime import materialize
@@ -47,7 +48,9 @@ def best_fit_decreasing(lengths, capacity):
     return len(rooms)
 
 
-def test_ids_equal_the_tokenizers_for_any_white_space(spark, ids_of):
+def test_ids_equal_the_tokenizers_for_any_white_space(spark, ids_of, monkeypatch):
+    monkeypatch.setattr(tokens, "_SLICE_BYTES", 2000)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 50_000)
     rng = random.Random(16)
     parts = [*" \n \n\t\r\xa0\u2003\u3000\x85\x1c", *"a7'sé.你😀—", "the", "'ll", "<|endoftext|>"]
     docs = [(i, "".join(rng.choices(parts, k=rng.randint(0, 40)))) for i in range(3000)]
