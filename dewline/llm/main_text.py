@@ -1,8 +1,8 @@
 """Extracting the main text of web pages by the ratios of their tag paths.
 
-A page is read as blocks of text, each under the path of elements from the root down to it. The
-paragraphs of an article share one path, which has much text and punctuation; menus, notices and
-comments have paths with little of either per block or per parent. So, page by page:
+Each block of text lies under a path of elements from the root down to it. The paragraphs of an
+article share one path, which has much text and punctuation; menus, notices and comments have paths
+with little of either per block or per parent. So, page by page:
 
 1. Text length and punctuation are summed per path, and taken per block and per parent.
 2. These ratios are fused into one score, discounted by the share of text in links, and weighted
@@ -10,46 +10,29 @@ comments have paths with little of either per block or per parent. So, page by p
 3. Scores are smoothed over the tree of paths, so that headings, lists and quotations share in the
    score of the paragraphs beside them.
 4. The blocks of all paths that reach a share of the best score are the content.
+
+A step of a path is a tag with its names. Wrappers without a name would all be one step, so they
+are told apart by the tags that they hold.
 """
 
-import math
 import re
-from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
-from typing import NamedTuple
+from statistics import geometric_mean
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from dewline.llm.html_blocks import Element, read_blocks
 from dewline.llm.text import strings_of, text_function
 
 THRESHOLD = 0.6
 
-# HTML elements by what they do to the text around or inside them.
-_INLINE = frozenset(
-    "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr picture q "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
-)
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas datalist iframe noscript object script select style svg template "
-    "textarea title video".split()
-)
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset(
-    "blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody td tfoot th "
-    "thead tr ul".split()
+# The elements of running text, as opposed to wrappers such as ``div``.
+_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+_PROSE = _PARAGRAPHS | frozenset(
+    "a blockquote caption dd dl dt figcaption figure header hgroup li ol pre table tbody td tfoot "
+    "th thead tr ul".split()
 )
-# The open elements that a start tag ends, besides a paragraph.
-_ENDS = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
 
 # Tags, roles and words of classes and ids that usually mark the article, or what surrounds it.
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
@@ -60,29 +43,26 @@ _FRAME_NAMES = frozenset(
     "notice pager pagination popup promo related replies reply share sharing side sidebar signup "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
-# A class such as "has-sidebar" or "category-social" describes its element without naming it.
-_DESCRIBING = frozenset("category has is no tag with without".split())
-# Words may end in a serial number. Digits within them mark a generated name, which stays whole.
-_NAME_WORD = re.compile(r"[A-Z]?[a-z\d]*[a-z]|[A-Z]+")
-_HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 _PUNCTUATION = re.compile(r"[.,;:!?…、。！，？،।]")
 
 _CONTENT_WEIGHT = 4.0
+_HEADLINE_WEIGHT = 6.0
 _FRAME_WEIGHT = 0.01
 _MIN_UNLINKED_SHARE = 0.02
 # A block with more than this share of its text in links counts as one link.
 _LINK_SHARE = 0.7
-# The share of a score that passes into or out of a wrapper, such as a ``div``.
+# The shares of a score, and of the nearness to a headline, that pass through a wrapper.
 _WRAPPER_DECAY = 0.35
+_HEADLINE_DECAY = 0.8
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add ``text``: the content blocks of the whole ``html``, in order, parted by one space.
 
-    Content is what scores at least ``threshold`` times the page's best path. Character references
-    are decoded, and white space within a block becomes one space. Broken markup is read as far as
-    it goes, and a page that is null or shows no text gives the empty string. Every row is treated
-    on its own, without a shuffle, and an existing ``text`` column is replaced.
+    Content is what scores at least ``threshold`` times the page's best path, ties included.
+    Character references are decoded, and white space within a block becomes one space. Broken
+    markup is read as far as it goes, and a page that is null or shows no text gives the empty
+    string. Every row is treated on its own, without a shuffle, and a ``text`` column is replaced.
     """
 
     def extract(sources: pa.Array) -> pa.Array:
@@ -93,177 +73,107 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def main_text_of(html: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
-    reader = _BlockReader()
-    reader.feed(_HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
-    reader.close()
-    scores = _smoothed({path: path.score() for path in reader.paths.values()})
-    # Frames hold the content only where all of it is wrapped in some, such as a form.
-    n_frames = min((path.n_frames for path in scores if path.in_content), default=math.inf)
+    paths, blocks = _sum_by_path(html)
+    # A frame may win where all is wrapped in it, as in a form, but not beside a marked article.
+    has_article = any(path.in_content and not path.n_frames for path in paths)
+    barred = {path for path in paths if has_article and path.n_frames and not path.in_content}
+    scores = _smoothed({path: 0.0 if path in barred else path.score() for path in paths})
     least = threshold * max(scores.values())
-    content = {
-        path
-        for path, score in scores.items()
-        if score >= least and path.n_frames <= n_frames and not path.is_link_list()
-    }
-    return " ".join(text for path, text in reader.blocks if path in content)
+    content = {path for path in paths if scores[path] >= least > 0 and not path.is_menu()}
+    return " ".join(text for path, text in blocks if path in content)
 
 
 @dataclass(eq=False, slots=True)
 class _Path:
-    """A tag path, and the sums over the blocks of text that end it."""
+    """A tag path, what lies along it, and the sums over the blocks of text that end it."""
 
     parent: "_Path | None" = None
     tag: str = ""
     in_content: bool = False
     n_frames: int = 0
+    near_headline: float = 0.0
     n_elements: int = 0
     n_blocks: int = 0
     n_chars: int = 0
     n_marks: int = 0
     n_linked: int = 0
 
+    def step(self, element: Element) -> "_Path":
+        """A new path that goes on from this one to ``element``."""
+        names = element.names | {element.tag}
+        # An article's own header holds its headline, and is no frame.
+        is_own_header = self.in_content and names & _FRAME_NAMES == {"header"}
+        nearness = self.near_headline * (1 if element.tag in _PROSE else _HEADLINE_DECAY)
+        return _Path(
+            self,
+            "header" if is_own_header else element.tag,
+            self.in_content or bool(names & _CONTENT_NAMES),
+            self.n_frames + (bool(names & _FRAME_NAMES) and not is_own_header),
+            1.0 if "h1" in element.child_tags else nearness,
+        )
+
     def score(self) -> float:
-        """The geometric mean of the text per block, in all and per parent, with its weights."""
+        """Geometric means of the ratios of text and of punctuation, times the path's weights."""
         if not self.n_blocks:
             return 0.0
         holder = self.parent if self.parent and self.parent.parent else self
-        per_parent = self.n_chars / max(holder.n_elements, 1)
-        length = (self.n_chars / self.n_blocks * self.n_chars * per_parent**2) ** 0.25
-        punctuation = ((1 + self.n_marks / self.n_blocks) * (1 + self.n_marks)) ** 0.125
+        # Comments are as long as paragraphs, but each has a parent of its own.
+        divisors = 1, self.n_blocks, *[max(holder.n_elements, 1)] * 4
+        length = geometric_mean(self.n_chars / divisor for divisor in divisors)
+        punctuation = geometric_mean(1 + self.n_marks / divisor for divisor in divisors) ** 0.25
         unlinked = max(1 - self.n_linked / self.n_chars, _MIN_UNLINKED_SHARE)
         names = _CONTENT_WEIGHT**self.in_content * _FRAME_WEIGHT**self.n_frames
-        return length * punctuation * unlinked * names
+        return length * punctuation * unlinked * names * _HEADLINE_WEIGHT**self.near_headline
 
     def affinity(self) -> float:
         """The share of a score that passes between this path and its parent."""
         if self.n_frames > self.parent.n_frames:
             return 0.0
         is_part = self.tag == "section" and self.parent.tag in ("article", "section")
-        # Elements that each hold a block, several to a parent, are paragraphs by another name.
+        # Elements that each hold a block, several to a wrapper, are paragraphs by another name.
         is_run = self.n_blocks >= self.n_elements >= 3 * self.parent.n_elements > 0
-        is_prose = self.tag in _PROSE or self.tag in ("a", "header")
-        return 1.0 if is_prose or is_part or is_run else _WRAPPER_DECAY
+        return 1.0 if self.tag in _PROSE or is_part or is_run else _WRAPPER_DECAY
 
-    def is_link_list(self) -> bool:
+    def is_menu(self) -> bool:
         """Whether its blocks are links, other than as a heading or a paragraph."""
-        return self.tag == "a" and self.parent.tag != "p" and self.parent.tag not in _HEADINGS
-
-
-class _Open(NamedTuple):
-    """An element that hasn't ended yet."""
-
-    tag: str
-    path: _Path
-    unseen: bool
-
-
-class _BlockReader(HTMLParser):
-    """Splits a page into ``blocks`` of text and sums them up in ``paths``, parents first."""
-
-    def __init__(self) -> None:
-        super().__init__()
-        self.paths = {None: _Path()}
-        self.blocks: list[tuple[_Path, str]] = []
-        self._open, self._n_open = [_Open("", self.paths[None], False)], Counter()
-        self._pieces, self._n_linked, self._in_link = [], 0, False
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = {name: value or "" for name, value in attrs}
-        unseen = tag in _UNSEEN or _is_hidden(attributes)
-        if tag == "a":
-            self._in_link = "href" in attributes
-        if tag in _INLINE or tag in _UNSEEN:
-            if tag not in _VOID and (unseen or self._n_open[tag]):
-                self._push(_Open(tag, self._open[-1].path, True))
-            return
-        self._end_block()
-        if tag in _VOID or tag in ("html", "head", "body"):
-            return
-        while self._open[-1].tag == "p" or self._open[-1].tag in _ENDS.get(tag, ()):
-            self._pop()
-        self._push(_Open(tag, self._path_to(tag, attributes), unseen or self._open[-1].unseen))
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag not in _INLINE and tag not in _UNSEEN:
-            self._end_block()
-        if tag in ("a", "li"):
-            self._in_link = False
-        while self._n_open[tag] and self._pop() != tag:
-            pass
-
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._pieces.append(data)
-            self._n_linked += len(data.strip()) if self._in_link else 0
-
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as browsers do; the base class raises on keywords it doesn't know."""
-        return self.parse_bogus_comment(start, report)
-
-    def close(self) -> None:
-        """Finish the page, without a tag or comment that is cut short at its end."""
-        if re.match(r"<[a-zA-Z/!?]", self.rawdata):
-            self.rawdata = ""
-        super().close()
-        self._end_block()
-
-    def _push(self, element: _Open) -> None:
-        self._open.append(element)
-        self._n_open[element.tag] += 1
-
-    def _pop(self) -> str:
-        tag = self._open.pop().tag
-        self._n_open[tag] -= 1
-        return tag
-
-    def _path_to(self, tag: str, attributes: dict[str, str]) -> _Path:
-        parent, names = self._open[-1].path, _names(attributes)
-        if (parent, tag, names) not in self.paths:
-            frames = (names | {tag}) & _FRAME_NAMES
-            # An article's own header holds its headline.
-            is_own_header = parent.in_content and frames == {"header"}
-            self.paths[parent, tag, names] = _Path(
-                parent,
-                "header" if is_own_header else tag,
-                parent.in_content or not _CONTENT_NAMES.isdisjoint(names | {tag}),
-                parent.n_frames + (bool(frames) and not is_own_header),
-            )
-        path = self.paths[parent, tag, names]
-        path.n_elements += 1
-        return path
-
-    def _end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            is_link = self._n_linked > _LINK_SHARE * len(text)
-            path = self._path_to("a", {}) if is_link else self._open[-1].path
-            path.n_blocks += 1
-            path.n_chars += len(text)
-            path.n_marks += len(_PUNCTUATION.findall(text))
-            path.n_linked += self._n_linked
-            self.blocks.append((path, text))
-        self._pieces, self._n_linked = [], 0
-
-
-def _is_hidden(attributes: dict[str, str]) -> bool:
-    style = attributes.get("style", "").replace(" ", "").lower()
-    return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style
-
-
-def _names(attributes: dict[str, str]) -> frozenset[str]:
-    """The words in an element's classes, id and role. Serial numbers are left out."""
-    labels = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    worded = ([word.lower() for word in _NAME_WORD.findall(label)] for label in labels)
-    return frozenset(w for words in worded if _DESCRIBING.isdisjoint(words) for w in words)
+        return self.tag == "a" and self.parent.tag not in _PARAGRAPHS
+
+
+def _sum_by_path(html: str) -> tuple[list[_Path], list[tuple[_Path, str]]]:
+    """A page's paths with their sums, parents first, and its blocks with their paths."""
+    (body, *elements), blocks = read_blocks(html)
+    root = _Path()
+    steps, path_of, placed = {}, {body: root}, []
+
+    def follow(element: Element) -> _Path:
+        parent = path_of[element.parent]
+        is_wrapper = element.tag not in _PROSE or element.tag == "td"
+        key = parent, element.tag, element.names or is_wrapper and frozenset(element.child_tags)
+        if key not in steps:
+            steps[key] = parent.step(element)
+        steps[key].n_elements += 1
+        return steps[key]
+
+    for element in elements:
+        path_of[element] = follow(element)
+    for element, text, n_linked in blocks:
+        is_link = n_linked > _LINK_SHARE * len(text)
+        path = follow(Element("a", parent=element)) if is_link else path_of[element]
+        path.n_blocks += 1
+        path.n_chars += len(text)
+        path.n_marks += len(_PUNCTUATION.findall(text))
+        path.n_linked += n_linked
+        placed.append((path, text))
+    return [root, *steps.values()], placed
 
 
 def _smoothed(scores: dict[_Path, float]) -> dict[_Path, float]:
     """Each path's own score plus the strongest that reaches it through the tree, up to the best."""
-    reach, children = dict(scores), list(scores)[1:]
+    reach, children, best = dict(scores), list(scores)[1:], max(scores.values())
     for path in reversed(children):
         # A cell that holds the best text belongs to a layout, whose other cells aren't content.
         upward = path.affinity() * (_WRAPPER_DECAY if path.tag == "td" else 1)
         reach[path.parent] = max(reach[path.parent], reach[path] * upward)
-    best = max(scores.values())
     for path in children:
         # A headline often stands just outside the wrapper of its text.
         from_parent = reach[path.parent] * path.affinity() / _WRAPPER_DECAY ** (path.tag == "h1")

@@ -100,3 +100,36 @@ def test_every_row_gets_its_text(spark):
     assert corpus.bag(row[:2] for row in rows) == corpus.bag(cases)
     corpus.assert_clashes_survive(rows)
     assert extract_main_text(pages.limit(0)).collect() == []
+
+
+def unnamed_layout(rng):
+    """A page of bare ``div`` elements, in a random arrangement, and its article's words."""
+
+    def text(mark, n_sentences):
+        clauses = (corpus.prose(rng, rng.randint(3, 14)) for _ in range(n_sentences))
+        return " ".join(f"{mark}{word}" for word in f"{'. '.join(clauses)}.".split())
+
+    def links(n):
+        return "".join(f"<li><a href=/>{text('-', 1)}</a></li>" for _ in range(n))
+
+    blocks = [text("+", 1), *(text("+", rng.randint(1, 8)) for _ in range(rng.randint(2, 9)))]
+    body = "".join(f"<p>{block}</p>" for block in blocks[1:])
+    article = f"<div><h1>{blocks[0]}</h1>{rng.choice([body, f'<div>{body}</div>'])}</div>"
+    remarks = (f"<div><b>-name</b><p>{text('-', rng.randint(1, 9))}</p></div>" for _ in range(12))
+    around = [
+        f"<div><ul>{links(8)}</ul></div>",
+        f"<div><p>{text('-', 3)}</p><button>-OK</button></div>",
+        f"<div><h3>-More</h3><p>{text('-', 3)}</p><p>{text('-', 2)}</p><ul>{links(4)}</ul></div>",
+        f"<div><h3>-Replies</h3>{''.join(rng.sample(list(remarks), rng.randint(1, 12)))}</div>",
+        f"<div>{text('-', 2)}</div>",
+    ]
+    parts = "".join(rng.sample([article, *around], 6))
+    return rng.choice([parts, f"<div>{parts}</div>"]), " ".join(blocks).split()
+
+
+def test_articles_are_found_without_any_telling_name():
+    rng, scores = random.Random(24), []
+    for html, wanted in (unnamed_layout(rng) for _ in range(300)):
+        found = main_text_of(html).split()
+        scores.append(2 * sum(word[0] == "+" for word in found) / (len(found) + len(wanted)))
+    assert sum(scores) / len(scores) >= 0.97
