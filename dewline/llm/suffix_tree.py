@@ -28,7 +28,8 @@ from dewline.llm.frames import shuffle_partitions, text_bytes
 from dewline.llm.text import Words, sliced, slices
 from dewline.runtime import materialize
 
-BLOCK_BYTES = 8 << 20
+# A task needs about 25 times a block's size in memory. Larger blocks send fewer repeated counts.
+BLOCK_BYTES = 5 << 20
 
 # What the root adds to the count of every token, and of one more that stands for all unknown ones.
 ROOT_SMOOTHING = 0.1
