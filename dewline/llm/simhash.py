@@ -85,9 +85,10 @@ def remove_near_duplicates(
     _, firsts = _group_firsts(docs, shingle_words, max_distance)
     key, copy = unused_name(docs, "document"), unused_name(docs, "copy")
     kept = firsts.select(F.col("first").alias(key)).distinct()
-    rows = docs.withColumn(key, _document()).join(kept, key, "left_semi")
+    # Spark drops most repeated rows before the shuffle, which the join then shares.
+    rows = docs.withColumn(key, _document())
     rows = rows.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return rows.where(F.col(copy) == 1).drop(key, copy)
+    return rows.where(F.col(copy) == 1).join(kept, key, "left_semi").drop(key, copy)
 
 
 def spanning_links(prints: DataFrame, max_distance: int, block_size: int = 1024) -> DataFrame:
