@@ -16,7 +16,7 @@ from functools import cached_property
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.llm.frames import ranked, with_row_ids
@@ -169,7 +169,7 @@ def format_conversations(
         repaired = ([_repair(rules, template, **row) for row in b.to_pylist()] for b in batches)
         return pa.concat_arrays([pa.array(some, _REPAIRED) for some in repaired])
 
-    def count(edit: str, name: str):
+    def count(edit: str, name: str) -> Column:
         edited = F.filter("repaired.turns", lambda turn: turn["edit"].contains(edit))
         return F.size(edited).cast("long").alias(name)
 

@@ -77,7 +77,9 @@ class _Lines:
         self._hashes, self._sums = hashes, {}
         self._positions = np.arange(len(hashes)) - np.repeat(self.starts, self.sizes)
 
-    def stretch(self, line: np.ndarray, start: np.ndarray, end: np.ndarray, shift: int):
+    def stretch(
+        self, line: np.ndarray, start: np.ndarray | int, end: np.ndarray, shift: int
+    ) -> np.ndarray:
         """The hash of the words ``start`` to ``end`` of each line, moved ``shift`` to the right."""
         if shift not in self._sums:
             terms = combine(self._hashes, self._positions + shift)
@@ -289,6 +291,6 @@ def _without_lines(docs: DataFrame, key: str, removed: DataFrame) -> DataFrame:
         "n_exact": n_exact,
         "n_near": F.array_size(gone) - n_exact,
     }
-    columns = {name: F.coalesce(count, F.lit(0)).cast("long") for name, count in counts.items()}
+    columns = {label: F.coalesce(count, F.lit(0)).cast("long") for label, count in counts.items()}
     columns["text"] = F.when(gone.isNull(), F.col("text")).otherwise(let(lines, remaining))
     return docs.join(per_document, key, "left").withColumns(columns).drop(key, name)

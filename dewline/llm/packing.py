@@ -12,6 +12,7 @@ displaced back by best fit. A packing is an array with the bin of each item, lon
 
 import math
 from bisect import bisect_left, insort
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,12 +100,13 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 def _evolve(shards: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     """The islands' populations after the last epoch."""
 
-    def epoch(number: int):
+    def epoch(number: int) -> Callable[[pa.Table], pa.Table]:
         def breed(rows: pa.Table) -> pa.Table:
             shard, island, lengths = (rows[c][0].as_py() for c in ("shard", "island", "lengths"))
             random = np.random.default_rng([evolution.seed, shard, island, number])
             breeder = _Breeder(np.array(lengths), capacity, random)
             packings = breeder.evolve(_packings_in(rows), evolution)
+            # The population stays, and a copy of its best packing migrates along the ring.
             columns = {
                 "shard": pa.array([shard] * 2, pa.int64()),
                 "island": pa.array([island, (island + 1) % evolution.islands], pa.int32()),

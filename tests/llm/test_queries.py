@@ -11,6 +11,7 @@ import pytest
 
 import corpus_pipeline
 from dewline.llm import queries, queries_sql
+from dewline.llm.__main__ import main
 from dewline.runtime import materialize
 from tests.compare import assert_rows, rows_of
 from tests.llm import corpus
@@ -85,6 +86,16 @@ def test_shards_are_even_in_bytes(spark, data_dir):
     assert max(loads.values()) < 1.02 * min(loads.values())
 
 
+def test_the_command_line_writes_groups_that_hold_all_exact_copies(spark, data_dir, tmp_path):
+    texts, firsts = column_by_id(data_dir, "documents", "text"), {}
+    main(["near-duplicates", data_dir, str(tmp_path / "groups")])
+    rows = spark.read.parquet(str(tmp_path / "groups")).collect()
+    for row in rows:
+        assert re.fullmatch("[0-9a-f]{16}", row.fingerprint) and row.component_id <= row.doc_id
+        assert firsts.setdefault(texts[row.doc_id], row.component_id) == row.component_id
+    assert len(set(firsts.values())) < len(firsts) < len(rows) == len(texts)
+
+
 def test_quality_verdicts_agree_with_the_labels(spark, data_dir):
     labels = column_by_id(data_dir, "labels", "quality")
     verdicts = queries.quality_verdicts(spark, data_dir)
