@@ -36,7 +36,7 @@ ROOT_SMOOTHING = 0.1
 
 _END = np.uint64(1)
 _WORD_BIT = np.uint64(1 << 63)
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, copies long"
 
 
 @dataclass(frozen=True)
@@ -112,9 +112,7 @@ class SuffixTree:
         alone. ``n_known`` counts the tokens seen in training. A null or empty text is just its end
         mark. Null and repeated ids are scored like any other, and other columns are ignored.
         """
-        states = self.states
-        n_blocks = max(1, math.ceil(text_bytes(docs) / block_bytes))
-        n_tasks = shuffle_partitions(docs.sparkSession)
+        states, (rows, n_blocks) = self.states, _in_blocks(docs, block_bytes)
         # Where far more text is scored than was learned from, several tasks answer for a bucket.
         n_desks = max(1, round(n_blocks / states.n_buckets))
 
@@ -130,11 +128,10 @@ class SuffixTree:
 
         def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
             scores = _scores(_Pairs(block["text"].combine_chunks(), states), answers, states)
-            return pa.table({"doc_id": block["doc_id"], **scores})
+            return pa.table({"doc_id": block["doc_id"], **scores, "copies": block["copies"]})
 
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block")
-        blocks = docs.select(F.col("doc_id").cast("long"), "text", block)
-        blocks = blocks.repartition(n_tasks, "block").groupBy("block")
+        # Asking and adding up both read this one shuffle of the texts.
+        blocks = rows.repartition(shuffle_partitions(docs.sparkSession), "block").groupBy("block")
         questions = blocks.applyInArrow(ask, f"{exchange.PARCELS}, block long")
         desks = self.counts.withColumn("desk", F.explode(F.sequence(F.lit(0), F.lit(n_desks - 1))))
         answers = (
@@ -143,7 +140,9 @@ class SuffixTree:
             .cogroup(desks.groupBy("bucket", "desk"))
             .applyInArrow(answer, f"block long, {exchange.PARCELS}")
         )
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(add_up, _SCORES)
+        scored = blocks.cogroup(answers.groupBy("block")).applyInArrow(add_up, _SCORES)
+        each = F.explode(F.sequence(F.lit(1), "copies"))
+        return scored.withColumn("copies", each).drop("copies")
 
 
 def fit_suffix_tree(
@@ -187,6 +186,24 @@ def fit_suffix_tree(
     return SuffixTree(replace(states, retained=retained), counts)
 
 
+def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each ``doc_id`` and ``text`` with its ``block`` and ``copies``, and the number of blocks.
+
+    A block is chosen by content, so that retries agree. Wholly equal rows thus share one, and if
+    they alone would overfill it, they are counted first.
+    """
+    rows, content = docs.select(F.col("doc_id").cast("long"), "text"), F.xxhash64("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    piles = rows.groupBy(content).agg(F.sum(size).alias("bytes"), F.max(size).alias("one"))
+    total, repeated = piles.agg(F.sum("bytes"), F.max(F.expr("bytes - one"))).first()
+    if (repeated or 0) > block_bytes:
+        rows = rows.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    else:
+        rows = rows.withColumn("copies", F.lit(1).cast("long"))
+    n_blocks = max(1, math.ceil((total or 0) / block_bytes))
+    return rows.withColumn("block", F.pmod(content, F.lit(n_blocks))), n_blocks
+
+
 class _Pairs:
     """The distinct pairs of a state and the next token in some texts, ordered by symbol."""
 

@@ -85,6 +85,7 @@ def tree(spark, training):
 def test_scores_equal_those_of_a_plain_tree(spark, training, tree, block_bytes):
     rng = random.Random(2)
     rows = training + [(1000 + i, patterned(rng) + " unheard") for i in range(20)]
+    rows += [(None, training[0][1])] * 200
     plain = PlainTree([text for _, text in training])
     assert tree.train_tokens == plain.totals[()]
     assert tree.states.retained.sum() == len(plain.states)
