@@ -65,9 +65,9 @@ def refresh_dashboard(
     Each sprinkler's latest button press in ``requests`` follows the rule's command. Given a
     ``pass_id``, a refresh that isn't newer than the last one does nothing.
 
-    A refresh reads only what the log has gained since the last, and extends the series by that. It
-    starts over after the log was compacted, and rewrites the series if older rows were imported or
-    sensors with a history have entered or left the selection.
+    A refresh adds to the series only what the log has gained since the last, and the history of any
+    sensor that has entered the selection. It starts over after the log was compacted, and rewrites
+    the series if older rows were imported or a charted sensor has left the selection.
     """
 
     def publish(txn: Transaction) -> None:
@@ -109,17 +109,16 @@ def refresh_dashboard(
 
 def _follow_log(txn: Transaction, snapshot: Snapshot, selected: DataFrame, view: View) -> None:
     """Bring the overview and the series up to the snapshot's log."""
-    version, folders = txn.mark(_LOG_VERSION) or 0, set(snapshot.folders(MEASUREMENTS))
-    covered = set(txn.store.snapshot(version).folders(MEASUREMENTS))
+    earlier = txn.store.snapshot(txn.mark(_LOG_VERSION) or 0)
+    covered, folders = (set(state.folders(MEASUREMENTS)) for state in (earlier, snapshot))
     txn.advance(_LOG_VERSION, snapshot.version)
     if covered and covered <= folders:
         overview = txn.read(SENSOR_OVERVIEW)
-        is_current = _same_histories(txn.read(COORDINATES), selected, overview)
+        gained = snapshot.read_since(MEASUREMENTS, earlier.version)
+        is_extended = _extend_series(txn, selected, earlier, gained)
         if covered < folders:
-            gained = snapshot.read_since(MEASUREMENTS, version)
-            is_current = is_current and _extend_series(txn, selected, gained)
             txn.replace(SENSOR_OVERVIEW, statistics.extended_overview(overview, gained))
-        if is_current:
+        if is_extended:
             return
     else:
         txn.replace(SENSOR_OVERVIEW, statistics.sensor_overview(snapshot.read(MEASUREMENTS)))
@@ -128,18 +127,27 @@ def _follow_log(txn: Transaction, snapshot: Snapshot, selected: DataFrame, view:
     txn.swap_folders(_SERIES_TAILS, txn.folders(_SERIES_TAILS), [])
 
 
-def _same_histories(charted: DataFrame, selected: DataFrame, overview: DataFrame) -> bool:
-    """Whether two selections differ only in sensors that the overview has no reading of."""
-    in_one = charted.select("id").union(selected.select("id")).groupBy("id").count()
-    return in_one.where("count = 1").join(overview.selectExpr("sensor_id id"), "id").isEmpty()
-
+def _extend_series(
+    txn: Transaction, selected: DataFrame, earlier: Snapshot, gained: DataFrame
+) -> bool:
+    """Append to the series of the ``earlier`` refresh; false if that can't make them right."""
+    now = selected.select("id", F.lit(1).alias("change"))
+    both = now.union(txn.read(COORDINATES).select("id", F.lit(-1)))
+    changes = both.groupBy("id").agg(F.sum("change").alias("change")).where("change != 0")
+    changes = materialize(changes.join(txn.read(SENSOR_OVERVIEW).selectExpr("sensor_id id"), "id"))
+    n_entered, n_left = changes.selectExpr("count_if(change > 0)", "count_if(change < 0)").first()
+    if n_left:
+        return False
 
-def _extend_series(txn: Transaction, selected: DataFrame, gained: DataFrame) -> bool:
-    """Append the gained readings to the series; false if some belong before its end."""
-    tails = materialize(series.rolling_tails(txn.read(_SERIES_TAILS)))
     new = materialize(selection.selected_measurements(gained, selected))
+    if not n_entered and new.isEmpty():
+        return True
+    tails = materialize(series.rolling_tails(txn.read(_SERIES_TAILS)))
     if not new.where(F.col("id") < tails.agg(F.max("id")).scalar()).isEmpty():
         return False
+    if n_entered:
+        histories = selection.selected_measurements(earlier.read(MEASUREMENTS), changes)
+        new = new.union(materialize(histories))
     txn.append(SERIES, series.continued_rolling_mean(tails, new))
     txn.replace(_SERIES_TAILS, series.rolling_tails(tails.unionByName(new)))
     return True

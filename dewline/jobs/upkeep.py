@@ -59,7 +59,9 @@ def retired_folders(store: Store, table: Table, keep: int, since_version: int =
     retired = set()
     for version in range(since_version, oldest_kept):
         retired.update(store.snapshot(version).folders(table))
-    retired.difference_update(store.snapshot(oldest_kept).folders(table))
+    # Tables may share folders, as the raw rows do with the series.
+    for entry in store.snapshot(oldest_kept).entries.values():
+        retired.difference_update(entry if isinstance(entry, list) else ())
     return [f"{store.root}/{f}" for f in sorted(retired) if f.startswith(f"{table.name}/")]
 
 

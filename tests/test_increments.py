@@ -139,6 +139,8 @@ def test_a_refresh_extends_the_series_and_equals_one_from_scratch(store):
     assert refresh() == 12
     cleanup.cleanup_registry(store, NOW)
     assert refresh() == 10
+    collect(store, [(40, *T1_RETURNS[1:])])
+    assert refresh() == 3
 
 
 def test_a_refresh_sends_button_presses_in_its_own_pass(store):
