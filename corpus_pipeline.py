@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, all documents that the stage before it kept, and the folder that
-holds the tables ``labels`` and ``benchmark``. All but the last return the columns that they were
-given. Null and empty texts, null and repeated ids and empty tables are treated as each operator
-describes.
+holds the tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns
+that they were given. Null and empty texts, null and repeated ids and empty tables are treated as
+each operator describes: of all wordless documents one stays, and is packed as a single end token.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,8 @@ from dewline.runtime import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, learned from them and the labels, finds toxic."""
-    model = toxicity_model(docs, read_table(spark, sf_dir, "labels"))
+    """Drop what a classifier finds toxic that is learned from the folder's labelled corpus."""
+    model = toxicity_model(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
     return docs.where(model.score("text") < TOXIC_FROM)
 
 
