@@ -37,6 +37,9 @@ def cleanup_registry(store: Store, as_of: datetime, period: timedelta = defaults
     txn = Transaction(store.snapshot())
     judged: Snapshot = txn
     while True:
+        # This also ends the announcement of a cleanup that died; one that still runs starts again.
+        if cleanup_is_under_way(judged):
+            txn.advance(_FINISHED, judged.mark(_ANNOUNCED))
         with scratch_scope():
             n_deleted = _delete_silent(txn, judged, as_of, period)
             if txn.commit():
@@ -44,7 +47,6 @@ def cleanup_registry(store: Store, as_of: datetime, period: timedelta = defaults
         judged = store.snapshot(store.transact(_announce).version)
         # This reads nothing that a collector writes, so only another cleanup can get in its way.
         txn = Transaction(judged)
-        txn.advance(_FINISHED, judged.mark(_ANNOUNCED))
 
 
 def cleanup_is_under_way(snapshot: Snapshot) -> bool:

@@ -74,6 +74,13 @@ def test_a_cleanup_finishes_although_the_collector_overtakes_every_attempt(store
     assert not cleanup.cleanup_is_under_way(store.snapshot())
 
 
+def test_a_cleanup_ends_the_announcement_of_one_that_died(store):
+    garden.plant(store).transact(cleanup._announce)
+    assert cleanup.cleanup_is_under_way(store.snapshot())
+    assert cleanup.cleanup_registry(store, NOW) == 3
+    assert not cleanup.cleanup_is_under_way(store.snapshot())
+
+
 def test_every_cleanup_commits_beside_a_live_collector(spark, sample_dir):
     store = started_store(spark, sample_dir)
     times = activity.cleanup_times(CLEANUP_RUNS.load(spark, sample_dir))
