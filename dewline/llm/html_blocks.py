@@ -26,6 +26,11 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
+# Words of classes and ids that mark a promotion, which may even stand within a line of the text.
+ADVERT_NAMES = frozenset(
+    "ad ads advert advertisement advertising newsletter promo sponsor sponsored subscribe".split()
+)
+
 # Words may end in a serial number. Digits within them mark a generated name, which stays whole.
 _NAME_WORD = re.compile(r"[A-Z]?[a-z](?:\d*[a-z])*|\d[a-z\d]*|[A-Z]+")
 # A class such as "has-sidebar" or "category-social" describes its element without naming it.
@@ -53,7 +58,7 @@ class Block(NamedTuple):
 
 
 def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """A page's elements, from the body down, and its blocks, both in order."""
+    """A page's elements, from the body down, and its blocks without inline adverts, in order."""
     reader = _Reader()
     reader.feed(_HUGE_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     reader.close()
@@ -81,6 +86,7 @@ class _Reader(HTMLParser):
         if tag == "a":
             self._in_link = "href" in attributes
         if tag in _INLINE or tag in _UNSEEN:
+            unseen = unseen or not ADVERT_NAMES.isdisjoint(_names(attributes))
             if tag not in _VOID and (unseen or self._n_open[tag]):
                 self._push(_Open(tag, self._open[-1].element, True))
             return

@@ -12,7 +12,8 @@ with little of either per block or per parent. So, page by page:
 4. The blocks of all paths that reach a share of the best score are the content.
 
 A step of a path is a tag with its names. Wrappers without a name would all be one step, so they
-are told apart by the tags that they hold.
+are told apart by the tags that they hold. Where the markup says which element is the article,
+paths that can't belong to it are left out, so that long comments can't outscore a short story.
 """
 
 import re
@@ -22,7 +23,7 @@ from statistics import geometric_mean
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from dewline.llm.html_blocks import Element, read_blocks
+from dewline.llm.html_blocks import ADVERT_NAMES, Element, read_blocks
 from dewline.llm.text import strings_of, text_function
 
 THRESHOLD = 0.6
@@ -34,14 +35,17 @@ _PROSE = _PARAGRAPHS | frozenset(
     "th thead tr ul".split()
 )
 
-# Tags, roles and words of classes and ids that usually mark the article, or what surrounds it.
+# Parts of running text that are often wrapped singly, for scrolling or colouring.
+_EXHIBITS = frozenset("blockquote figure pre table".split())
+
+# Tags, roles and words of classes and ids that usually mark the article, its parts, or its frame.
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
-_FRAME_NAMES = frozenset(
-    "ad ads advert advertisement advertising alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion foot footer form gdpr header masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies reply share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+_PART_NAMES = frozenset("abstract body content intro lead lede standfirst summary".split())
+_FRAME_NAMES = ADVERT_NAMES | frozenset(
+    "alert aside banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
+    "cookie cookies copyright dialog disclaimer discussion foot footer form gdpr header masthead "
+    "menu modal nav navbar navigation notice pager pagination popup related replies reply share "
+    "sharing side sidebar signup social toolbar widget".split()
 )
 _PUNCTUATION = re.compile(r"[.,;:!?…、。！，？،।]")
 
@@ -74,12 +78,10 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 def main_text_of(html: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
     paths, blocks = _sum_by_path(html)
-    # A frame may win where all is wrapped in it, as in a form, but not beside a marked article.
-    has_article = any(path.in_content and not path.n_frames for path in paths)
-    barred = {path for path in paths if has_article and path.n_frames and not path.in_content}
-    scores = _smoothed({path: 0.0 if path in barred else path.score() for path in paths})
+    eligible = _eligible(paths)
+    scores = _smoothed({path: path.score() if path in eligible else 0.0 for path in paths})
     least = threshold * max(scores.values())
-    content = {path for path in paths if scores[path] >= least > 0 and not path.is_menu()}
+    content = {path for path in eligible if scores[path] >= least > 0 and not path.is_menu()}
     return " ".join(text for path, text in blocks if path in content)
 
 
@@ -92,6 +94,8 @@ class _Path:
     in_content: bool = False
     n_frames: int = 0
     near_headline: float = 0.0
+    article: "_Path | None" = None
+    is_part: bool = False
     n_elements: int = 0
     n_blocks: int = 0
     n_chars: int = 0
@@ -104,13 +108,21 @@ class _Path:
         # An article's own header holds its headline, and is no frame.
         is_own_header = self.in_content and names & _FRAME_NAMES == {"header"}
         nearness = self.near_headline * (1 if element.tag in _PROSE else _HEADLINE_DECAY)
-        return _Path(
+        is_part = (
+            (element.tag == "section" and self.tag in ("article", "section"))
+            or (self.tag == "article" and bool(names & _PART_NAMES))
+            or (len(element.child_tags) == 1 and element.child_tags[0] in _EXHIBITS)
+        )
+        path = _Path(
             self,
             "header" if is_own_header else element.tag,
-            self.in_content or bool(names & _CONTENT_NAMES),
-            self.n_frames + (bool(names & _FRAME_NAMES) and not is_own_header),
-            1.0 if "h1" in element.child_tags else nearness,
+            in_content=self.in_content or bool(names & _CONTENT_NAMES),
+            n_frames=self.n_frames + (bool(names & _FRAME_NAMES) and not is_own_header),
+            near_headline=1.0 if "h1" in element.child_tags else nearness,
+            is_part=is_part,
         )
+        path.article = self.article or (path if element.tag == "article" else None)
+        return path
 
     def score(self) -> float:
         """Geometric means of the ratios of text and of punctuation, times the path's weights."""
@@ -129,10 +141,16 @@ class _Path:
         """The share of a score that passes between this path and its parent."""
         if self.n_frames > self.parent.n_frames:
             return 0.0
-        is_part = self.tag == "section" and self.parent.tag in ("article", "section")
         # Elements that each hold a block, several to a wrapper, are paragraphs by another name.
         is_run = self.n_blocks >= self.n_elements >= 3 * self.parent.n_elements > 0
-        return 1.0 if self.tag in _PROSE or is_part or is_run else _WRAPPER_DECAY
+        return 1.0 if self.tag in _PROSE or self.is_part or is_run else _WRAPPER_DECAY
+
+    def upward_affinity(self) -> float:
+        """The share of this path's score that reaches its parent. An article takes all of it."""
+        if self.parent.tag == "article" and self.affinity():
+            return 1.0
+        # A cell that holds the best text belongs to a layout, whose other cells aren't content.
+        return self.affinity() * (_WRAPPER_DECAY if self.tag == "td" else 1)
 
     def is_menu(self) -> bool:
         """Whether its blocks are links, other than as a heading or a paragraph."""
@@ -147,8 +165,7 @@ def _sum_by_path(html: str) -> tuple[list[_Path], list[tuple[_Path, str]]]:
 
     def follow(element: Element) -> _Path:
         parent = path_of[element.parent]
-        is_wrapper = element.tag not in _PROSE or element.tag == "td"
-        key = parent, element.tag, element.names or is_wrapper and frozenset(element.child_tags)
+        key = parent, element.tag, _kind(element)
         if key not in steps:
             steps[key] = parent.step(element)
         steps[key].n_elements += 1
@@ -167,16 +184,48 @@ def _sum_by_path(html: str) -> tuple[list[_Path], list[tuple[_Path, str]]]:
     return [root, *steps.values()], placed
 
 
+def _kind(element: Element) -> frozenset[str]:
+    """What an element must share with a sibling of its tag to be on the same path."""
+    held = frozenset(element.child_tags)
+    # The stretches of an article between its adverts are one text, whatever they are called.
+    is_stretch = element.parent.tag == "article" and "p" in held and held <= _PARAGRAPHS - {"h1"}
+    if is_stretch and _FRAME_NAMES.isdisjoint(element.names):
+        return _PARAGRAPHS
+    is_wrapper = element.tag not in _PROSE or element.tag == "td"
+    return element.names or (held if is_wrapper else frozenset())
+
+
+def _eligible(paths: list[_Path]) -> set[_Path]:
+    """The paths that may be content, as far as the markup tells."""
+    told = {
+        path.article
+        for path in paths
+        if path.article and path.n_frames == path.article.n_frames
+        if path.n_blocks and path.tag == "p"
+    }
+    headlines = [path for path in paths if path.tag == "h1"]
+    fewest = min((path.n_frames for path in [*headlines, *told]), default=0)
+    headed = told & {path.article for path in headlines if path.n_frames == fewest}
+    # Articles that repeat under one path are teasers or comments.
+    if own := {article for article in headed if article.n_elements == 1}:
+        return {path for path in paths if path.article in own and path.n_frames == fewest}
+    if any(not article.n_frames for article in told):
+        return {path for path in paths if not path.n_frames}
+    # A frame may win where all is wrapped in it, as in a form, but not beside marked content.
+    if any(path.in_content and not path.n_frames for path in paths):
+        return {path for path in paths if path.in_content or not path.n_frames}
+    return set(paths)
+
+
 def _smoothed(scores: dict[_Path, float]) -> dict[_Path, float]:
     """Each path's own score plus the strongest that reaches it through the tree, up to the best."""
     reach, children, best = dict(scores), list(scores)[1:], max(scores.values())
     for path in reversed(children):
-        # A cell that holds the best text belongs to a layout, whose other cells aren't content.
-        upward = path.affinity() * (_WRAPPER_DECAY if path.tag == "td" else 1)
-        reach[path.parent] = max(reach[path.parent], reach[path] * upward)
+        reach[path.parent] = max(reach[path.parent], reach[path] * path.upward_affinity())
     for path in children:
         # A headline often stands just outside the wrapper of its text.
-        from_parent = reach[path.parent] * path.affinity() / _WRAPPER_DECAY ** (path.tag == "h1")
+        is_headline = path.tag == "h1" and path.n_elements == 1
+        from_parent = reach[path.parent] * path.affinity() / _WRAPPER_DECAY**is_headline
         is_wrapper = path.affinity() < 1 and reach[path.parent] > reach[path]
         joined = reach[path] + from_parent if is_wrapper else max(reach[path], from_parent)
         reach[path] = min(joined, best)

@@ -64,6 +64,53 @@ def test_the_article_alone_is_extracted(layout):
     assert main_text_of(PAGES[layout]) == ARTICLE
 
 
+STORY, ESSAY = "<article><h1>Top</h1><p>In brief.</p></article>", f"<p>{sentences(30)}</p>"
+RIVALS = {
+    "comments as articles": f"{STORY}<div id=comments>{f'<article>{ESSAY}</article>' * 3}</div>",
+    "content of a sidebar": f"<aside><div class=content>{ESSAY}</div></aside>{STORY}",
+    "no headline": f"<aside><div class=content>{ESSAY}</div></aside>{STORY.replace('h1', 'h2')}",
+    "unnamed comments": f"<main>{STORY}<section><h2>Talk</h2><div>{ESSAY}</div></section></main>",
+    "a layout named like a frame": f'<div class="right-sidebar">{STORY}</div><div>{ESSAY}</div>',
+    "the site's name as a headline": f"<h1>Site</h1>{MENU}{STORY}",
+    "a headed teaser": f"<aside><article><h1>Also</h1>{ESSAY}</article></aside>{STORY}",
+}
+
+
+@pytest.mark.parametrize("layout", RIVALS)
+def test_longer_text_does_not_displace_a_marked_article(layout):
+    assert main_text_of(RIVALS[layout]) == "Top In brief."
+
+
+def test_teasers_do_not_displace_an_unmarked_article():
+    teaser = f"<article><h1>Also</h1>{NOTICE}</article>"
+    for teasers in (f"<aside>{teaser}</aside>", f"<div>{teaser * 3}</div>"):
+        assert main_text_of(f"<div class=post>{BODY}</div>{teasers}") == ARTICLE
+
+
+@pytest.mark.parametrize(
+    ("inset", "text"),
+    [
+        ("<div class=highlight><pre>x = 1</pre></div>", "x = 1 "),
+        ("<div class=scroll><table><tr><td>1<td>2</table></div>", "1 2 "),
+        (f"<ins class=ad-slot>{SECOND}</ins>", ""),
+        ("<p>Left <span class=advert>Buy <span>it</span> now</span> right.</p>", "Left right. "),
+        ("<pre>x <span class=comment># why</span></pre>", "x # why "),
+    ],
+    ids=range(5),
+)
+def test_exhibits_between_paragraphs_stay_and_adverts_go(inset, text):
+    html = f"<article><p>{FIRST}</p>{inset}<p>{THIRD}</p></article>"
+    assert main_text_of(html) == f"{FIRST} {text}{THIRD}"
+
+
+def test_an_article_in_several_wrappers_stays_whole():
+    html = (
+        f"<article><h1>Top</h1><div class=lead>Lead.</div><div class=one><p>{FIRST}<p>{THIRD}</div>"
+        f"<div class=ad>{NOTICE}</div><div class=two><p>The end.</div></article>"
+    )
+    assert main_text_of(html) == f"Top Lead. {FIRST} {THIRD} The end."
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
