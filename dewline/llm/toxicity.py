@@ -8,7 +8,8 @@ is a mix of both, so with the share ``prior`` of toxic texts, the risk on the cl
 A flexible model overfits by driving this estimate below zero. Training therefore holds it at zero:
 the non-negative estimator of Kiryo, Niu, du Plessis and Sugiyama (2017).
 
-The model is linear in the presence of words and word stems, and in the length of the text.
+The model is linear in the length of the text, and in whether it has a word or word stem at all and
+whether it has it twice. The latter tells a habit from a chance likeness of stems.
 """
 
 from dataclasses import dataclass
@@ -26,6 +27,8 @@ MAX_TOXIC = 10_000
 MAX_UNLABELLED = 30_000
 
 _STEM_BYTES = (4, 6)
+# The bit of a term's hash that stands for its second occurrence in a text.
+_REPEATED = np.uint64(1)
 _SHINGLE_WORDS = 3
 _SHORT_TEXT_WORDS = 100
 _LEARNING_RATE = 0.2
@@ -40,9 +43,12 @@ class ToxicityModel:
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. One without words gets the bias alone."""
+        weighted = np.unique(self.terms & ~_REPEATED)
 
         def probabilities(texts: pa.Array) -> pa.Array:
-            design = _Design.of(*_terms(Words.of(texts, NOT_ALPHANUMERIC)), self.terms)
+            hashes, rows, n_words = _occurrences(Words.of(texts, NOT_ALPHANUMERIC))
+            known = index_in(hashes & ~_REPEATED, weighted) >= 0
+            design = _Design.of(*_terms(hashes[known], rows[known]), n_words, self.terms)
             return pa.array(_sigmoid(design.times(self.weights)))
 
         return text_function(probabilities, "double")(text)
@@ -56,8 +62,8 @@ def fit_toxicity(
     max_toxic: int = MAX_TOXIC,
     max_unlabelled: int = MAX_UNLABELLED,
     max_terms: int = 2_000,
-    min_evidence: float = 12.0,
-    sparsity: float = 0.05,
+    min_evidence: float = 8.0,
+    sparsity: float = 0.15,
     steps: int = 600,
 ) -> ToxicityModel:
     """Learn from the ``text`` of confirmed ``toxic`` rows and of a corpus's ``unlabelled`` rows.
@@ -156,7 +162,7 @@ class _Design:
         return np.append(by_terms, [(values * self.lengths).sum(), values.sum()])
 
 
-def _terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _occurrences(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of all words and stems, the text of each, and each text's number of words."""
     rows = owners(words.bounds)
     hashes, texts = [words.hashes()], [rows]
@@ -169,18 +175,25 @@ def _terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(texts), np.diff(words.bounds)
 
 
+def _terms(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text by text, the first of some equal occurrences, and the second marked as `_REPEATED`."""
+    # A slice of texts has fewer than 2 ** 24 rows, which leaves 40 bits to tell their words apart.
+    keys = rows.astype(np.uint64) << 40 | hashes >> 24
+    order = np.argsort(keys)
+    again = ~starts_run(keys[order])
+    kept = ~(again & np.roll(again, 1))
+    return hashes[order[kept]] & ~_REPEATED | again[kept], rows[order[kept]]
+
+
 def _examples(docs: DataFrame, limit: int, toxic: bool) -> DataFrame:
     """At most ``limit`` texts as sets of terms, one for each ``family`` of near copies."""
 
     def describe(texts: pa.Array) -> pa.Array:
         words = Words.of(texts, NOT_ALPHANUMERIC)
-        hashes, rows, n_words = _terms(words)
-        by_text = np.split(
-            hashes[np.argsort(rows, kind="stable")].view(np.int64),
-            np.cumsum(np.bincount(rows, minlength=len(texts)))[:-1],
-        )
-        distinct = [(ordered := np.sort(own))[starts_run(ordered)] for own in by_text]
-        columns = _families(hashes[: len(words.starts)], words.bounds), n_words, pa.array(distinct)
+        hashes, rows, n_words = _occurrences(words)
+        terms, rows = _terms(hashes, rows)
+        by_text = lists_of(terms.view(np.int64), np.searchsorted(rows, np.arange(len(texts) + 1)))
+        columns = _families(hashes[: len(words.starts)], words.bounds), n_words, by_text
         return pa.StructArray.from_arrays(columns, ["family", "n_words", "terms"])
 
     described = text_function(describe, "family long, n_words long, terms array<long>")

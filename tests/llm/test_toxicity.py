@@ -62,6 +62,19 @@ def test_whole_texts_count_and_copies_teach_nothing(spark, model):
     assert {i for i, score in scores_of(spark, model, docs) if score >= 0.5} == {1}
 
 
+def test_a_stem_that_clean_texts_have_by_chance_counts_once_it_is_repeated(spark):
+    rng = random.Random(23)
+
+    def text(toxic):
+        n_stems = rng.randint(2, 4) if toxic else rng.random() < 0.3
+        stems = (f"grubni{corpus.prose(rng, 1)}" for _ in range(n_stems))
+        return " ".join([corpus.prose(rng, rng.randint(10, 150)), *stems])
+
+    seen, unseen = ([(i, text(i % 5 == 0)) for i in range(n)] for n in (1500, 400))
+    model = fit_toxicity(documents(spark, seen[::5]), documents(spark, seen), 0.2)
+    assert sum((s >= 0.5) == (i % 5 == 0) for i, s in scores_of(spark, model, unseen)) >= 392
+
+
 def test_odd_rows_are_scored_as_clean(spark, model):
     scores = scores_of(spark, model, corpus.odd_documents())
     assert len(scores) == len(corpus.odd_documents())
