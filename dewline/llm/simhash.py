@@ -8,6 +8,9 @@ Points within distance ``k`` differ along at most ``k`` axes. The axes are dealt
 ``k`` bundles, and each way to leave out ``k`` bundles gives a grid of unit cells over the other
 axes. Two such points share a cell in at least one grid. Within cells, the lower bound is checked
 first and the fingerprints after it. No link is missed, and none is false.
+
+A large family of near copies crowds a few cells. Comparing within small blocks of those cells
+already connects nearly all of it, and only what is left apart has to meet the other blocks.
 """
 
 import math
@@ -95,7 +98,8 @@ def spanning_links(prints: DataFrame, max_distance: int, block_size: int = 1024)
     """Links ``a``, ``b`` that connect the distinct values of ``fingerprint`` as all links would.
 
     Each task gives at most one link per fingerprint. A cell of more than two blocks of about
-    ``block_size`` points is tiled by pairs of blocks, so that no task gets a crowded cell whole.
+    ``block_size`` points is searched block by block, so that no task gets a crowded cell whole.
+    The points that are then still outside its largest group are compared with all its others.
     """
     if not 0 <= max_distance < _N_AXES:
         raise ValueError(f"max_distance must lie between 0 and {_N_AXES - 1}")
@@ -106,20 +110,19 @@ def spanning_links(prints: DataFrame, max_distance: int, block_size: int = 1024)
     placed = prints.select("fingerprint", point.alias("point"))
     placed = placed.withColumn("cell", F.explode(F.array(*cells)))
 
-    n_rows = n_points * len(grids)
-    n_buckets = max(shuffle_partitions(prints.sparkSession), math.ceil(n_rows / _ROWS_PER_BUCKET))
-    tiled = _tiled(placed, block_size).withColumn("bucket", F.pmod("tile", F.lit(n_buckets)))
-
-    def join(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("tile")
-        tiles, points, bits = (rows[c].to_numpy() for c in ("tile", "point", "fingerprint"))
-        nodes, node_of = np.unique(bits, return_inverse=True)
-        close = _close_pairs(tiles, points.view(np.uint64), bits.view(np.uint64), max_distance)
-        roots = _roots(len(nodes), (node_of[pairs] for pairs in close))
-        linked = roots != np.arange(len(nodes))
-        return pa.table({"a": nodes[linked], "b": nodes[roots[linked]]})
+    crowded = materialize(_crowded_cells(placed, block_size))
+    sized = lookup(placed, crowded, ["cell"], "fingerprint", "left")
+    block = F.pmod(F.xxhash64("cell", "fingerprint"), F.coalesce("n_blocks", F.lit(1)))
+    blocks = sized.withColumn("tile", F.xxhash64("cell", block))
+    links = _links_within_tiles(blocks, n_points * len(grids), max_distance)
+    if crowded.isEmpty():
+        return links
 
-    return tiled.groupBy("bucket").applyInArrow(join, "a long, b long")
+    groups = materialize(connected_components(links).toDF("fingerprint", "group"))
+    members = sized.dropna(subset="n_blocks").join(groups, "fingerprint", "left")
+    members = materialize(members.withColumn("group", F.coalesce("group", "fingerprint")))
+    further = _links_within_tiles(*_tiles_of_outsiders(members, block_size), max_distance)
+    return further.union(groups)
 
 
 def _shingle_hashes(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -182,24 +185,55 @@ def _grids(n_points: int, distance: int, block_size: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _tiled(placed: DataFrame, block_size: int) -> DataFrame:
-    """Each point in every ``tile`` of its cell that it belongs to.
-
-    A sample tells which cells to cut into how many blocks; any numbers give the same links. A tile
-    holds two blocks, and as every block is in some tile, so are the pairs within it.
-    """
+def _crowded_cells(placed: DataFrame, block_size: int) -> DataFrame:
+    """By a sample, which cells to cut into ``n_blocks``. Any numbers give the same groups."""
     stride = max(1, block_size // _SAMPLED_PER_BLOCK)
     sample = placed.where(F.pmod(F.hash("fingerprint"), F.lit(stride)) == 0)
     sizes = sample.groupBy("cell").agg(F.ceil(F.count("*") * stride / block_size).alias("n_blocks"))
-    crowded = materialize(sizes.where("n_blocks > 2"))
-    sized = lookup(placed, crowded, ["cell"], "fingerprint", "left")
+    return sizes.where("n_blocks > 2")
+
+
+def _tiles_of_outsiders(members: DataFrame, block_size: int) -> tuple[DataFrame, int]:
+    """Tiles in which the points outside a cell's largest ``group`` meet all others, and their rows.
+
+    The outsiders fill the first blocks of a cell, and that group the rest. A ``tile`` holds a block
+    of outsiders and any other block.
+    """
+    sizes = members.groupBy("cell", "group").count()
+    cells = sizes.groupBy("cell").agg(
+        F.max(F.struct("count", "group"))["group"].alias("largest"),
+        F.ceil(F.max("count") / block_size).alias("n_inside"),
+        F.ceil((F.sum("count") - F.max("count")) / block_size).alias("n_outside"),
+    )
+    n_inside, n_outside = F.col("n_inside"), F.col("n_outside")
+    cells = materialize(cells.where(n_outside > 0))
+    (n_blocks,) = cells.agg(F.sum(n_outside * (n_outside - 1 + 2 * n_inside))).first()
+
+    is_inside, draw = F.col("group") == F.col("largest"), F.xxhash64("fingerprint")
+    own = F.when(is_inside, n_outside + F.pmod(draw, n_inside)).otherwise(F.pmod(draw, n_outside))
+    n_partners = n_outside + F.when(is_inside, 0).otherwise(n_inside)
+    rows = lookup(members, cells, ["cell"], "fingerprint").withColumn("own", own)
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), n_partners - 1)))
+    tile = F.xxhash64("cell", F.least("own", "other"), F.greatest("own", "other"))
+    return rows.where("own != other").withColumn("tile", tile), (n_blocks or 0) * block_size
+
+
+def _links_within_tiles(tiled: DataFrame, n_rows: int, distance: int) -> DataFrame:
+    """Per task, a forest of links ``a``, ``b`` that spans those between points of one ``tile``."""
+
+    def join(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("tile")
+        tiles, points, bits = (rows[c].to_numpy() for c in ("tile", "point", "fingerprint"))
+        nodes, node_of = np.unique(bits, return_inverse=True)
+        close = _close_pairs(tiles, points.view(np.uint64), bits.view(np.uint64), distance)
+        roots = _roots(len(nodes), (node_of[pairs] for pairs in close))
+        linked = roots != np.arange(len(nodes))
+        return pa.table({"a": nodes[linked], "b": nodes[roots[linked]]})
 
-    n_blocks = F.coalesce("n_blocks", F.lit(2))
-    own = F.pmod(F.xxhash64("fingerprint"), n_blocks)
-    sized = sized.withColumn("step", F.explode(F.sequence(F.lit(1), n_blocks - 1)))
-    other = (own + F.col("step")) % n_blocks
-    tile = F.xxhash64("cell", F.least(own, other), F.greatest(own, other))
-    return sized.select(tile.alias("tile"), "point", "fingerprint")
+    n_buckets = max(shuffle_partitions(tiled.sparkSession), math.ceil(n_rows / _ROWS_PER_BUCKET))
+    bucket = F.pmod("tile", F.lit(n_buckets)).alias("bucket")
+    buckets = tiled.select("tile", "point", "fingerprint", bucket).groupBy("bucket")
+    return buckets.applyInArrow(join, "a long, b long")
 
 
 def _close_pairs(

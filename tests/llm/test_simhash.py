@@ -1,6 +1,7 @@
 """Fingerprints and their groups against plain Python over all pairs."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import xxhash
 
 from dewline.llm import simhash
 from dewline.llm.simhash import near_duplicate_groups, remove_near_duplicates, spanning_links
+from dewline.scaling.components import connected_components
 from tests.llm import corpus
 from tests.llm.corpus import documents, prose
 
@@ -82,6 +84,18 @@ def test_no_link_is_missed_in_crowded_cells_or_at_the_bound(spark, distance, blo
     assert groups_of(prints, links) == groups_of(prints, all_links(prints, distance))
 
 
+def test_a_large_family_is_not_compared_pair_by_pair(spark):
+    center = random.Random(16).getrandbits(63)
+    prints = [center ^ flips for flips in range(1 << 13)] + [center ^ 0b11111 << 40]
+    table = corpus.frame(spark, [(bits,) for bits in prints], "fingerprint long")
+    with patch.object(simhash, "_links_within_tiles", wraps=simhash._links_within_tiles) as search:
+        links = spanning_links(table, 4, block_size=8)
+    n_rows = sum(call.args[0].count() for call in search.call_args_list)
+    assert search.call_count == 2
+    assert n_rows <= 1.1 * len(prints) * len(simhash._grids(len(prints), 4, 8))
+    assert [row[1] for row in connected_components(links).groupBy(2).count().collect()] == [1 << 13]
+
+
 @pytest.mark.parametrize("n_points", [1, 10**8, 10**11])
 def test_any_four_flips_spare_a_grid_at_every_size(n_points):
     rng, grids = random.Random(15), simhash._grids(n_points, 4, 1024)
