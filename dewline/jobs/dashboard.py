@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dewline import defaults
 from dewline.functions.rule import check_threshold
+from dewline.jobs.upkeep import gained_log_folders
 from dewline.jobs.watering import last_pass, queue_commands
 from dewline.operators import irrigation, selection, series, statistics
 from dewline.operators.selection import Choice
@@ -15,7 +16,19 @@ from dewline.scaling.hot_keys import lookup
 from dewline.sources.store import Snapshot, Store, Transaction
 from dewline.sources.tables import MEASUREMENTS, SENSORS, Table
 
+
+def _without_withdrawn(rows: DataFrame) -> DataFrame:
+    """Drop each row that marks a series as ``withdrawn``, and that series' earlier revisions."""
+    marks = rows.where("withdrawn")
+    if marks.isEmpty():
+        return rows
+    starts = materialize(marks.groupBy("sensor_id").agg(F.max("revision").alias("valid_from")))
+    dated = lookup(rows.dropna(subset="id"), starts, ["sensor_id"], "id", "left")
+    return dated.where("coalesce(revision, 0) >= coalesce(valid_from, 0)")
+
+
 _POSITION = "latitude double, longitude double"
+_REVISED = {"merge": _without_withdrawn, "extra": "revision bigint, withdrawn boolean"}
 
 TYPE_CHOICES = Table("panel_type_choices", "type string, list_rank int, n_sensors bigint")
 MAP_POINTS = Table("panel_map_points", f"id string, type string, {_POSITION}")
@@ -30,9 +43,9 @@ TYPE_STATS = Table(
 )
 TYPES_WITHOUT_DATA = Table("panel_types_without_data", "type string, n_sensors bigint")
 # A chart's labels are in `COORDINATES`, so that a sensor can move without its series changing.
-SERIES = Table("panel_series", f"{MEASUREMENTS.schema}, rolling double")
+SERIES = Table("panel_series", f"{MEASUREMENTS.schema}, rolling double", **_REVISED)
 SENSORS_WITHOUT_DATA = Table("panel_sensors_without_data", "id string, type string")
-RAW_ROWS = Table("panel_raw_rows", MEASUREMENTS.schema)
+RAW_ROWS = Table("panel_raw_rows", MEASUREMENTS.schema, **_REVISED)
 RAW_COUNT = Table("panel_raw_count", "n bigint")
 
 # Each sensor's latest measurement and summary. It stands in for the log in all the small panels.
@@ -65,9 +78,9 @@ def refresh_dashboard(
     Each sprinkler's latest button press in ``requests`` follows the rule's command. Given a
     ``pass_id``, a refresh that isn't newer than the last one does nothing.
 
-    A refresh adds to the series only what the log has gained since the last, and the history of any
-    sensor that has entered the selection. It starts over after the log was compacted, and rewrites
-    the series if older rows were imported or a charted sensor has left the selection.
+    A refresh adds to the series only what the log has gained since the last. It writes a whole
+    series only for a sensor that has entered the selection or for which older rows were imported,
+    and withdraws that of a sensor that has left by a single row.
     """
 
     def publish(txn: Transaction) -> None:
@@ -110,47 +123,54 @@ def refresh_dashboard(
 def _follow_log(txn: Transaction, snapshot: Snapshot, selected: DataFrame, view: View) -> None:
     """Bring the overview and the series up to the snapshot's log."""
     earlier = txn.store.snapshot(txn.mark(_LOG_VERSION) or 0)
-    covered, folders = (set(state.folders(MEASUREMENTS)) for state in (earlier, snapshot))
     txn.advance(_LOG_VERSION, snapshot.version)
-    if covered and covered <= folders:
-        overview = txn.read(SENSOR_OVERVIEW)
-        gained = snapshot.read_since(MEASUREMENTS, earlier.version)
-        is_extended = _extend_series(txn, selected, earlier, gained)
-        if covered < folders:
-            txn.replace(SENSOR_OVERVIEW, statistics.extended_overview(overview, gained))
-        if is_extended:
-            return
-    else:
-        txn.replace(SENSOR_OVERVIEW, statistics.sensor_overview(snapshot.read(MEASUREMENTS)))
-    log = _narrowed(snapshot.read(MEASUREMENTS), view)
-    txn.replace(SERIES, series.sensor_series(selected, log))
-    txn.swap_folders(_SERIES_TAILS, txn.folders(_SERIES_TAILS), [])
+    folders = gained_log_folders(snapshot, earlier) if earlier.folders(MEASUREMENTS) else None
+    if folders is None:
+        log = snapshot.read(MEASUREMENTS)
+        txn.replace(SENSOR_OVERVIEW, statistics.sensor_overview(log))
+        txn.replace(SERIES, _revised(txn, series.sensor_series(selected, _narrowed(log, view))))
+        txn.swap_folders(_SERIES_TAILS, txn.folders(_SERIES_TAILS), [])
+        return
+    overview, gained = txn.read(SENSOR_OVERVIEW), txn.store.read_folders(MEASUREMENTS, folders)
+    _extend_series(txn, selected, snapshot, gained)
+    if folders:
+        txn.replace(SENSOR_OVERVIEW, statistics.extended_overview(overview, gained))
 
 
 def _extend_series(
-    txn: Transaction, selected: DataFrame, earlier: Snapshot, gained: DataFrame
-) -> bool:
-    """Append to the series of the ``earlier`` refresh; false if that can't make them right."""
+    txn: Transaction, selected: DataFrame, snapshot: Snapshot, gained: DataFrame
+) -> None:
+    """Continue the series of the last refresh, and end or begin those that can't be continued."""
+    # A sensor's ``change`` is 1 if its series begins, -1 if it ends, and 0 if it does both.
     now = selected.select("id", F.lit(1).alias("change"))
     both = now.union(txn.read(COORDINATES).select("id", F.lit(-1)))
     changes = both.groupBy("id").agg(F.sum("change").alias("change")).where("change != 0")
-    changes = materialize(changes.join(txn.read(SENSOR_OVERVIEW).selectExpr("sensor_id id"), "id"))
-    n_entered, n_left = changes.selectExpr("count_if(change > 0)", "count_if(change < 0)").first()
-    if n_left:
-        return False
-
+    changes = changes.join(txn.read(SENSOR_OVERVIEW).selectExpr("sensor_id id"), "id")
     new = materialize(selection.selected_measurements(gained, selected))
-    if not n_entered and new.isEmpty():
-        return True
+    if new.isEmpty() and changes.isEmpty():
+        return
+
     tails = materialize(series.rolling_tails(txn.read(_SERIES_TAILS)))
-    if not new.where(F.col("id") < tails.agg(F.max("id")).scalar()).isEmpty():
-        return False
-    if n_entered:
-        histories = selection.selected_measurements(earlier.read(MEASUREMENTS), changes)
-        new = new.union(materialize(histories))
-    txn.append(SERIES, series.continued_rolling_mean(tails, new))
+    firsts = new.groupBy("sensor_id").agg(F.min("id").alias("first_new"))
+    backfilled = tails.join(firsts, "sensor_id").where("first_new < id")
+    changes = materialize(changes.union(backfilled.selectExpr("sensor_id", "0").distinct()))
+    n_ended, n_begun = changes.selectExpr("count_if(change <= 0)", "count_if(change >= 0)").first()
+    if n_ended:
+        ended = selection.by_sensor_id(changes.where("change <= 0"))
+        marks = ended.unionByName(SERIES.read(txn.store.spark), allowMissingColumns=True)
+        txn.append(SERIES, _revised(txn, marks, withdrawn=True))
+        tails = tails.join(ended, "sensor_id", "left_anti")
+    if n_begun:
+        begun = changes.where("change >= 0")
+        continued = selection.selected_measurements(new, selected.join(begun, "id", "left_anti"))
+        whole = selection.selected_measurements(snapshot.read(MEASUREMENTS), begun)
+        new = materialize(continued.unionByName(whole))
+    txn.append(SERIES, _revised(txn, series.continued_rolling_mean(tails, new)))
     txn.replace(_SERIES_TAILS, series.rolling_tails(tails.unionByName(new)))
-    return True
+
+
+def _revised(txn: Transaction, rows: DataFrame, withdrawn: bool = False) -> DataFrame:
+    return rows.withColumns({"revision": F.lit(txn.version), "withdrawn": F.lit(withdrawn)})
 
 
 def _narrowed(measurements: DataFrame, view: View) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from datetime import date
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from dewline.jobs.loading import KeyRange, append_unseen
 from dewline.operators import statistics
 from dewline.runtime import in_parallel, materialize
-from dewline.sources.store import Store, Transaction
+from dewline.sources.files import Files
+from dewline.sources.store import Snapshot, Store, Transaction
 from dewline.sources.tables import MEASUREMENTS, Table
 
 HOURLY_ROLLUP = Table(
@@ -47,6 +49,28 @@ def compact_table(store: Store, table: Table) -> None:
         _rewrite(store, table, folders, lambda rows: rows.hint("rebalance"))
 
 
+def gained_log_folders(snapshot: Snapshot, earlier: Snapshot) -> list[str] | None:
+    """The folders in which measurements were appended since an ``earlier`` state of the store.
+
+    Compactions in between are seen through, so their copies don't count as new. The answer is None
+    if one of them has retired such a folder and the store's owner has already removed it.
+    """
+
+    def log(state: Snapshot) -> set[str]:
+        return set(state.folders(MEASUREMENTS))
+
+    store, mark = snapshot.store, _compaction_mark(MEASUREMENTS)
+    gained, state = set(), snapshot
+    while (replaced := state.mark(mark)) != earlier.mark(mark):
+        later = map(store.snapshot, count(replaced + 1))
+        gained |= log(state) - log(next(c for c in later if c.mark(mark) == replaced))
+        state = store.snapshot(replaced)
+    gained |= log(state) - log(earlier)
+    files = Files(store.spark, store.root)
+    is_readable = all(files.exists(f"{store.root}/{folder}") for folder in gained - log(snapshot))
+    return sorted(gained) if is_readable and log(earlier) <= log(state) else None
+
+
 def retired_folders(store: Store, table: Table, keep: int, since_version: int = 1) -> list[str]:
     """The folders that a table once had and that none of the newest ``keep`` commits lists.
 
@@ -77,7 +101,17 @@ def _rewrite(
     before, after = in_parallel(store.spark, checks)
     if before != after:
         raise RuntimeError(f"the copy of {table.name} differs: {after} instead of {before}")
-    store.transact(lambda txn: txn.swap_folders(table, old, new))
+
+    def switch(txn: Transaction) -> None:
+        txn.swap_folders(table, old, new)
+        txn.advance(_compaction_mark(table), txn.version)
+
+    store.transact(switch)
+
+
+def _compaction_mark(table: Table) -> str:
+    """The mark of the version whose folders the last compaction of a table has replaced."""
+    return f"{table.name}.compacted_version"
 
 
 def _checksum(rows: DataFrame) -> Row:
@@ -107,9 +141,12 @@ def merge_hourly_rollup(store: Store, increment: DataFrame) -> None:
 def roll_up_log(store: Store) -> None:
     """`merge_hourly_rollup` for whatever the store's own log has gained since the last time."""
     snapshot, mark = store.snapshot(), "hourly_rollup.log_version"
+    version = snapshot.mark(mark)
+    gained = gained_log_folders(snapshot, store.snapshot(version)) if version else None
+    folders = snapshot.folders(MEASUREMENTS) if gained is None else gained
 
     def merge(txn: Transaction) -> None:
-        _roll_up(txn, snapshot.read_since(MEASUREMENTS, snapshot.mark(mark) or 0))
+        _roll_up(txn, store.read_folders(MEASUREMENTS, folders))
         txn.advance(mark, snapshot.version)
 
     store.transact(merge)

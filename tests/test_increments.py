@@ -10,6 +10,7 @@ from dewline.operators import activity
 from dewline.operators.ingest import Intake
 from dewline.plans.inputs import INTAKE, started_store
 from dewline.plans.retirement_sql import SURVIVORS_OF_THE_LAST_CLEANUP
+from dewline.sources.files import Files
 from dewline.sources.store import Store
 from dewline.sources.tables import (
     CLEANUP_RUNS,
@@ -136,18 +137,35 @@ def test_a_refresh_extends_the_series_and_equals_one_from_scratch(store):
         dashboard.refresh_dashboard(anew)
         for table in (dashboard.SERIES, dashboard.RAW_ROWS, dashboard.SENSOR_OVERVIEW):
             assert_rows(store.read(table), rows_of(anew.read(table)))
-        return store.snapshot().read_since(dashboard.SERIES, version).count()
+        return store.snapshot().read_since(dashboard.SERIES, version).dropna(subset="id").count()
 
     dashboard.refresh_dashboard(garden.plant(store))
     assert refresh() == 0
     collect(store, [message(20 + n, NOW, i, "wind", n, 5, 5) for n, i in enumerate(["h1", "new"])])
     assert refresh() == 2
     append(store, [(15, "h1", at("09:00"), 99.0)])
-    assert refresh() == 12
+    assert refresh() == store.read(MEASUREMENTS).where("sensor_id = 'h1'").count() < 12
     cleanup.cleanup_registry(store, NOW)
-    assert refresh() == 10
+    assert refresh() == 0
     collect(store, [(40, *T1_RETURNS[1:])])
     assert refresh() == 3
+    append(store, [(50, "h1", NOW, 1.0)])
+    upkeep.compact_measurement_log(store)
+    upkeep.compact_table(store, dashboard.SERIES)
+    append(store, [(51, "t1", NOW, 2.0)])
+    assert refresh() == 2
+
+
+def test_appended_rows_are_told_from_the_copies_of_several_compactions(store):
+    earlier, rows = garden.plant(store).snapshot(), [(50 + n, "h1", NOW, 1.0) for n in range(2)]
+    for row in rows:
+        append(store, [row])
+        upkeep.compact_measurement_log(store)
+    gained = upkeep.gained_log_folders(store.snapshot(), earlier)
+    assert_rows(store.read_folders(MEASUREMENTS, gained), rows)
+    newest = store.snapshot()
+    with patch.object(Files, "exists", return_value=False):
+        assert upkeep.gained_log_folders(newest, earlier) is None
 
 
 def test_a_refresh_sends_button_presses_in_its_own_pass(store):
