@@ -1,386 +1,245 @@
 """A probabilistic suffix tree over words, for scoring texts by how predictable they are.
 
 A *state* is a context: the last few tokens, or none for the root. As in the tree of Ron, Singer
-and Tishby (1996), a context becomes a state if it is frequent enough and if what follows it
-diverges from what follows its parent, the context that is one token shorter. Each token is
-predicted by the longest state that its history ends in.
+and Tishby (1996), a context becomes a state if what follows it diverges from what follows its
+parent, the context that is one token shorter. Each token is predicted by the longest state that
+its history ends in. States and counts grow with the corpus, and stay in distributed tables.
 
-The list of states is bounded by the frequency threshold and travels with the tasks. Their
-next-token counts, the root's whole vocabulary included, are complete and grow with the corpus.
-They stay in a table of buckets, which blocks of documents query through a shuffle.
+A token's probability is that at the root, times a factor for each state down to the longest. The
+factor is the share that the state leaves to its parent, times a bonus if it has seen the token.
+Both belong to a *gram*, a run of tokens, so a log probability is the sum of its grams' weights.
 
 Tokens are the words between ASCII white space, with A-Z lowered, and then one end mark per text.
-Words and contexts are told apart by hashes of at least 63 bits.
+Words and grams are told apart by hashes of at least 63 bits.
 """
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.llm import exchange
-from dewline.llm.arrays import bounds_of, combine, index_in, run_sums
-from dewline.llm.frames import shuffle_partitions, text_bytes
-from dewline.llm.text import Words, sliced, slices
+from dewline.llm.arrays import lists_of
+from dewline.llm.frames import with_row_ids
+from dewline.llm.text import SLICE_BYTES, Words, text_function
 from dewline.runtime import materialize
 
-# A task needs about 25 times a block's size in memory. Larger blocks send fewer repeated counts.
-BLOCK_BYTES = 5 << 20
-
 # What the root adds to the count of every token, and of one more that stands for all unknown ones.
 ROOT_SMOOTHING = 0.1
 
 _END = np.uint64(1)
 _WORD_BIT = np.uint64(1 << 63)
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, copies long"
-
-
-@dataclass(frozen=True)
-class States:
-    """The nodes of a tree, by number; 0 is the root and parents come before their children.
-
-    A node's ``branch`` is its ancestor of depth 1. It was followed by ``totals`` tokens, of which
-    ``followers`` were distinct. Only ``retained`` nodes predict.
-    """
-
-    keys: np.ndarray
-    parents: np.ndarray
-    depths: np.ndarray
-    branches: np.ndarray
-    retained: np.ndarray
-    discount: float
-    n_buckets: int
-    totals: np.ndarray | None = None
-    followers: np.ndarray | None = None
-
-    def walk(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From the root down: the positions whose history ends in a state, and those states."""
-        at, depth = np.arange(len(tokens), dtype=np.int32), 0
-        states = np.zeros_like(at)
-        while len(at):
-            yield at, states
-            in_text = (tokens[at - depth] != _END) | (depth == 0)
-            at, states, depth = at[in_text], states[in_text], depth + 1
-            states = index_in(combine(self.keys[states], tokens[at - depth]), self.keys)
-            found = (states >= 0) & self.retained[states]
-            at, states = at[found], states[found]
-
-    def symbols(self, tokens: np.ndarray) -> np.ndarray:
-        """A token that is a node goes by the node's number, which is shorter than its hash."""
-        nodes = index_in(combine(self.keys[:1], tokens), self.keys)
-        return np.where(nodes >= 0, nodes.astype(np.uint64), tokens | _WORD_BIT)
-
-    def buckets(self, symbols: np.ndarray, states: np.ndarray) -> np.ndarray:
-        """Where counts are kept: a rare token's together, a frequent token's spread by branch."""
-        spread = np.where(symbols < _WORD_BIT, self.branches[states], 0)
-        return combine(symbols, spread) % np.uint64(self.n_buckets)
-
-    def at_root(self, counts: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """The probabilities of tokens with these counts, by additive smoothing."""
-        mass = self.totals[0] - left_out + ROOT_SMOOTHING * (self.followers[0] + 1)
-        return (counts - left_out + ROOT_SMOOTHING) / mass
-
-    def below_root(
-        self, states: np.ndarray, counts: np.ndarray, at_parent: np.ndarray, left_out: int = 0
-    ) -> np.ndarray:
-        """Probabilities by absolute discounting, which leaves the discounts to the parent."""
-        followers = self.followers[states] - left_out * (counts == 1)
-        own = np.maximum(counts - left_out - self.discount, 0)
-        return (own + self.discount * followers * at_parent) / (self.totals[states] - left_out)
+# Multiples of this add up exactly, in whatever order, to scores of up to half a million.
+_WEIGHT_STEP = 2.0**-34
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree: its states, and parcels of (symbol, state, count) by bucket."""
+    """A fitted tree, learned from ``train_tokens`` tokens.
 
-    states: States
-    counts: DataFrame
+    ``states`` has the ``context`` and ``depth`` of each state, the root included. A token starts
+    from the log10 probability ``unknown``. In ``weights``, a ``gram`` adds its ``weight`` to that,
+    either ``at_root`` or below.
+    """
 
-    @property
-    def train_tokens(self) -> int:
-        """How many tokens the tree has learned from."""
-        return int(self.states.totals[0])
+    states: DataFrame
+    weights: DataFrame
+    max_depth: int
+    train_tokens: int
+    unknown: float
 
-    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, block_bytes: int = SLICE_BYTES) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
 
         ``score`` is the log10 probability of the whole text, and ``base_score`` that by the root
         alone. ``n_known`` counts the tokens seen in training. A null or empty text is just its end
         mark. Null and repeated ids are scored like any other, and other columns are ignored.
         """
-        states, (rows, n_blocks) = self.states, _in_blocks(docs, block_bytes)
-        # Where far more text is scored than was learned from, several tasks answer for a bucket.
-        n_desks = max(1, round(n_blocks / states.n_buckets))
-
-        def ask(block: pa.Table) -> pa.Table:
-            pairs = _Pairs(block["text"].combine_chunks(), states)
-            parcels = exchange.scatter(np.stack([pairs.symbols, pairs.states]), pairs.buckets)
-            asker = pa.repeat(block["block"][0], len(parcels))
-            return pa.table(parcels.append_column("block", asker))
-
-        def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-            answers = pa.array(_look_up(questions, stored), pa.binary())
-            return questions.select(["block", "bucket"]).append_column("parcel", answers)
-
-        def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-            scores = _scores(_Pairs(block["text"].combine_chunks(), states), answers, states)
-            return pa.table({"doc_id": block["doc_id"], **scores, "copies": block["copies"]})
-
-        # Asking and adding up both read this one shuffle of the texts.
-        blocks = rows.repartition(shuffle_partitions(docs.sparkSession), "block").groupBy("block")
-        questions = blocks.applyInArrow(ask, f"{exchange.PARCELS}, block long")
-        desks = self.counts.withColumn("desk", F.explode(F.sequence(F.lit(0), F.lit(n_desks - 1))))
-        answers = (
-            questions.withColumn("desk", (F.col("block") % n_desks).cast("int"))
-            .groupBy("bucket", "desk")
-            .cogroup(desks.groupBy("bucket", "desk"))
-            .applyInArrow(answer, f"block long, {exchange.PARCELS}")
+        rows = with_row_ids(docs.select(F.col("doc_id").cast("long"), "text"), "row")
+        keys = [F.xxhash64(_context(depth), "token") for depth in range(self.max_depth + 1)]
+        in_text = F.slice(F.array(*keys), 1, F.col("at") + 1)
+        grams = _positions(rows, block_bytes).select("row", F.explode(in_text).alias("gram"))
+        sums = (
+            grams.join(self.weights, "gram")
+            .groupBy("row")
+            .agg(
+                F.count_if("at_root").alias("n_known"),
+                F.sum(F.when(F.col("at_root"), F.col("weight"))).alias("base_score"),
+                F.sum("weight").alias("score"),
+            )
+        )
+        n_tokens = text_function(_count_tokens, "long", block_bytes)("text").alias("n_tokens")
+        scored = rows.select("row", "doc_id", n_tokens).join(sums, "row", "left")
+        all_unknown = F.col("n_tokens") * self.unknown
+        return scored.select(
+            "doc_id",
+            "n_tokens",
+            F.zeroifnull("n_known").alias("n_known"),
+            *((all_unknown + F.zeroifnull(name)).alias(name) for name in ("base_score", "score")),
         )
-        scored = blocks.cogroup(answers.groupBy("block")).applyInArrow(add_up, _SCORES)
-        each = F.explode(F.sequence(F.lit(1), "copies"))
-        return scored.withColumn("copies", each).drop("copies")
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     *,
     max_depth: int = 3,
-    min_frequency: float = 1e-5,
     min_divergence: float = 5.0,
     discount: float = 0.9,
-    block_bytes: int = BLOCK_BYTES,
+    block_bytes: int = SLICE_BYTES,
 ) -> SuffixTree:
     """Learn a tree from the whole ``text`` of every row; repeated rows count each time.
 
-    A context of up to ``max_depth`` tokens is a candidate if it comes before at least the share
-    ``min_frequency`` of all tokens, and at least twice. So no more than
-    ``2 * max_depth / min_frequency`` nodes are ever collected, however large the corpus.
-
-    A candidate's divergence is its count times the Kullback-Leibler divergence, in nats, of its
+    A context's divergence is its count times the Kullback-Leibler divergence, in nats, of its
     smoothed distribution from its parent's. Each occurrence is left out of its own estimate, as
-    sparse counts would else always seem to diverge. A subtree is retained if its nodes reach
-    ``min_divergence`` on average. ``block_bytes`` sizes the tasks' work and changes no result.
+    sparse counts would else always seem to diverge. That takes two occurrences, and every context
+    of up to ``max_depth`` tokens that has two is tested, however large the corpus.
+
+    A subtree is retained if its nodes reach ``min_divergence`` on average. ``block_bytes`` is how
+    much text a task splits into words at once, and changes no result.
 
     Without any text, the tree is a root that gives every token the probability 1.
     """
-    if not 0 < discount < 1 or not 0 < min_frequency <= 1:
-        raise ValueError("discount and min_frequency must lie between 0 and 1")
-    texts = docs.select("text")
-    keys, parents, depths = _frequent_contexts(texts, max_depth, min_frequency, block_bytes)
-    branches = np.arange(len(keys))
-    for _ in range(max_depth):
-        branches = np.where(depths[branches] > 1, parents[branches], branches)
-    n_buckets = max(1, math.ceil(text_bytes(texts) / block_bytes))
-    states = States(keys, parents, depths, branches, depths >= 0, discount, n_buckets)
-
-    counts = materialize(_count_pairs(texts, states, block_bytes))
-    totals, followers = _sum_per_state(counts, len(keys), 2, lambda pairs: (pairs[2], None))
-    frequent = totals >= max(2, min_frequency * totals[0])
-    states = replace(states, totals=totals, followers=followers, retained=frequent)
-    (divergence,) = _sum_per_state(counts, len(keys), 1, lambda pairs: [_gains(pairs, states)])
-    retained = _prune(states, divergence - min_divergence)
-    return SuffixTree(replace(states, retained=retained), counts)
-
-
-def _in_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """Each ``doc_id`` and ``text`` with its ``block`` and ``copies``, and the number of blocks.
-
-    A block is chosen by content, so that retries agree. Wholly equal rows thus share one, and if
-    they alone would overfill it, they are counted first.
-    """
-    rows, content = docs.select(F.col("doc_id").cast("long"), "text"), F.xxhash64("doc_id", "text")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-    piles = rows.groupBy(content).agg(F.sum(size).alias("bytes"), F.max(size).alias("one"))
-    total, repeated = piles.agg(F.sum("bytes"), F.max(F.expr("bytes - one"))).first()
-    if (repeated or 0) > block_bytes:
-        rows = rows.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
-    else:
-        rows = rows.withColumn("copies", F.lit(1).cast("long"))
-    n_blocks = max(1, math.ceil((total or 0) / block_bytes))
-    return rows.withColumn("block", F.pmod(content, F.lit(n_blocks))), n_blocks
-
-
-class _Pairs:
-    """The distinct pairs of a state and the next token in some texts, ordered by symbol."""
-
-    def __init__(self, texts: pa.Array, tree: States) -> None:
-        tokens, self.bounds = _tokenize(texts)
-        alphabet, letters = np.unique(tree.symbols(tokens), return_inverse=True)
-        self._positions, codes = [], []
-        for at, states in tree.walk(tokens):
-            self._positions.append(at)
-            codes.append(letters[at] * len(tree.keys) + states)
-        self._codes = codes = np.concatenate(codes)
-        distinct, self.counts = np.unique(codes, return_counts=True)
-        self.symbols = alphabet[distinct // len(tree.keys)]
-        self.states = (distinct % len(tree.keys)).view(np.uint64)
-        self.buckets = tree.buckets(self.symbols, self.states)
-
-    def by_depth(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """From the root down: the positions that have a state, and the number of their pair."""
-        pairs = np.empty(len(self._codes), np.int32)
-        numbers = np.arange(len(self.counts), dtype=np.int32)
-        pairs[np.argsort(self._codes)] = np.repeat(numbers, self.counts)
-        ends = np.cumsum([len(at) for at in self._positions])
-        return zip(self._positions, np.split(pairs, ends[:-1]), strict=True)
-
-
-def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All tokens in a row, and their bounds by text. An end mark is the next text's history."""
-    tokens, sizes = [], []
-    for part in slices(texts):
-        words = Words.of(texts[part])
-        tokens.append(np.insert(words.hashes() | _WORD_BIT, words.bounds[1:], _END))
-        sizes.append(np.diff(words.bounds) + 1)
-    return np.concatenate(tokens), bounds_of(np.concatenate(sizes))
-
-
-def _alphabet(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct symbols in order, and the position of each symbol among them."""
-    distinct, _ = np.unique(symbols, return_counts=True)
-    return distinct, index_in(symbols, distinct).astype(np.int64)
-
-
-def _frequent_contexts(
-    texts: DataFrame, max_depth: int, min_frequency: float, block_bytes: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys, parents and depths of a set of contexts that includes all the frequent ones.
-
-    Each block reports those that have half the threshold there. What goes unreported of a context
-    is thus below half the threshold overall, so the reports on a frequent one reach the other half.
+    if not 0 < discount < 1:
+        raise ValueError("discount must lie between 0 and 1")
+    positions = _positions(docs.select("text"), block_bytes)
+    vocabulary, *counts = (_count_pairs(positions, depth) for depth in range(max_depth + 1))
+    n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
+    mass = n_tokens + ROOT_SMOOTHING * (n_distinct + 1)
+    levels = _prune(_divergences(vocabulary, counts, mass, discount), min_divergence)
+
+    states = docs.sparkSession.range(1).select(_context(0), F.lit(0)).toDF("context", "depth")
+    for depth, level in enumerate(levels, 1):
+        states = states.union(level.select("context", F.lit(depth)))
+    weights = _weights(vocabulary, counts, levels, mass, discount)
+    return SuffixTree(states, weights, max_depth, n_tokens, math.log10(ROOT_SMOOTHING / mass))
+
+
+def _tokenize(texts: pa.Array) -> pa.Array:
+    """The tokens of each text, after one more end mark as the history of the first."""
+    words = Words.of(texts)
+    tokens = np.insert(words.hashes() | _WORD_BIT, np.repeat(words.bounds, 2)[1:-1], _END)
+    return lists_of(tokens.view(np.int64), words.bounds + 2 * np.arange(len(words.bounds)))
+
+
+def _count_tokens(texts: pa.Array) -> pa.Array:
+    return pa.array(np.diff(Words.of(texts, lower=False).bounds) + 1)
+
+
+def _positions(rows: DataFrame, block_bytes: int) -> DataFrame:
+    """A row for each ``token`` to predict, which stands ``at`` a place in its text's ``tokens``."""
+    tokens = text_function(_tokenize, "array<long>", block_bytes)("text")
+    return (
+        rows.withColumn("tokens", tokens)
+        .withColumn("at", F.explode(F.sequence(F.lit(1), F.size("tokens") - 1)))
+        .withColumn("token", F.get("tokens", "at"))
+    )
+
+
+def _context(depth: int) -> Column:
+    """The key of the ``depth`` tokens before a position. A gram's key extends it by its token."""
+    history = (F.get("tokens", F.col("at") - back) for back in range(depth, 0, -1))
+    return reduce(F.xxhash64, history, F.lit(0).cast("long"))
+
+
+def _gram(context: str = "context") -> Column:
+    return F.xxhash64(context, "token").alias("gram")
+
+
+def _count_pairs(positions: DataFrame, depth: int) -> DataFrame:
+    """How often, ``n``, each ``token`` follows each ``context`` of this depth."""
+    pairs = positions.where(F.col("at") >= depth).select(_context(depth).alias("context"), "token")
+    return materialize(pairs.groupBy("context", "token").agg(F.count("*").alias("n")))
+
+
+def _with_parents(pairs: DataFrame, nodes: DataFrame, above: DataFrame) -> DataFrame:
+    """The pairs of these nodes, each with its ``shorter`` gram and its chance ``at_parent``."""
+    chances = above.select(F.col("gram").alias("shorter"), F.col("chance").alias("at_parent"))
+    own = pairs.join(nodes, "context").withColumn("shorter", _gram("parent"))
+    return own.join(chances, "shorter")
+
+
+def _divergences(
+    vocabulary: DataFrame, counts: list[DataFrame], mass: float, discount: float
+) -> list[DataFrame]:
+    """By depth from 1: each repeated ``context`` with its ``parent`` and ``divergence``.
+
+    It was followed by ``total`` tokens, of which ``followers`` were distinct. A pair that occurs
+    once has no count when it is left out, so its term is the same whatever the parent says. Only
+    repeated pairs need their parent's chance, and the next depth's contexts are among them.
     """
-    half = min_frequency / 2
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in sliced(batches, limit=block_bytes):
-            tokens, _ = _tokenize(block["text"])
-            yield pa.record_batch({"depth": [0], "key": [0], "parent": [0], "n": [len(tokens)]})
-            at, keys = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-            for depth in range(1, max_depth + 1):
-                shorter, keys = keys, combine(keys, tokens[at - depth])
-                distinct, counts = np.unique(keys, return_counts=True)
-                often = counts >= half * len(tokens)
-                found = index_in(keys, distinct[often])
-                parents = np.zeros(often.sum(), np.uint64)
-                parents[found[found >= 0]] = shorter[found >= 0]
-                columns = np.full(len(parents), depth), distinct[often], parents, counts[often]
-                columns = [column.view(np.int64) for column in columns]
-                yield pa.record_batch(columns, ["depth", "key", "parent", "n"])
-                longer = (found >= 0) & (tokens[at - depth] != _END)
-                at, keys = at[longer], keys[longer]
-
-    reports = texts.mapInArrow(report, "depth long, key long, parent long, n long")
-    sums = materialize(reports.groupBy("depth", "key", "parent").agg(F.sum("n").alias("n")))
-    n_tokens = sums.agg(F.max("n")).first()[0] or 0
-    nodes = sums.where((F.col("depth") > 0) & (F.col("n") >= half * n_tokens)).toArrow()
-    nodes = nodes.sort_by([("depth", "ascending"), ("n", "descending"), ("key", "ascending")])
-    keys, parents, depths = (np.append(0, nodes[c].to_numpy()) for c in ("key", "parent", "depth"))
-    return keys.view(np.uint64), index_in(parents, keys), depths
-
-
-def _count_pairs(texts: DataFrame, states: States, block_bytes: int) -> DataFrame:
-    """How often each token follows each state: counted per block, then summed per bucket."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in sliced(batches, limit=block_bytes):
-            pairs = _Pairs(block["text"], states)
-            records = np.stack([pairs.symbols, pairs.states, pairs.counts.view(np.uint64)])
-            yield exchange.scatter(records, pairs.buckets)
-
-    def merge(parcels: pa.Table) -> pa.Table:
-        symbols, nodes, counts = exchange.gather(parcels)
-        alphabet, letters = _alphabet(symbols)
-        codes, pair = _alphabet(letters * len(states.keys) + nodes.view(np.int64))
-        letters, nodes = np.divmod(codes, len(states.keys))
-        sums = np.bincount(pair, counts).astype(np.uint64)
-        records = np.stack([alphabet[letters], nodes.view(np.uint64), sums])
-        return pa.table(exchange.scatter(records, np.full(len(sums), parcels["bucket"][0].as_py())))
-
-    parcels = texts.mapInArrow(count, exchange.PARCELS)
-    return parcels.groupBy("bucket").applyInArrow(merge, exchange.PARCELS)
-
-
-def _sum_per_state(
-    counts: DataFrame, n_states: int, n_terms: int, terms: Callable[[np.ndarray], tuple]
-) -> np.ndarray:
-    """Sums by state of the ``terms`` of all counted pairs, in which None stands for ones."""
-    names = [f"term{number}" for number in range(n_terms)]
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((n_terms, n_states))
-        for batch in batches:
-            for pairs in exchange.opened(batch):
-                sums += [np.bincount(pairs[1].view(np.int64), t, n_states) for t in terms(pairs)]
-        seen = np.flatnonzero(sums.any(axis=0))
-        yield pa.record_batch([seen, *sums.take(seen, axis=1)], ["state", *names])
-
-    partial = counts.mapInArrow(add, ", ".join(["state long", *(f"{n} double" for n in names)]))
-    table = partial.groupBy("state").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-    sums = np.zeros((n_terms, n_states))
-    sums[:, table["state"].to_numpy()] = [table[name].to_numpy() for name in names]
-    return sums
-
-
-def _gains(pairs: np.ndarray, tree: States) -> np.ndarray:
-    """What each counted pair of one bucket adds to its state's divergence."""
-    symbols, states, counts = pairs[0], pairs[1].view(np.int64), pairs[2].astype(float)
-    above = index_in(combine(symbols, tree.parents[states]), combine(symbols, states))
-    # A token that is a node occurred as often as that node was followed by something.
-    is_node = symbols < _WORD_BIT
-    overall = np.where(is_node, tree.totals[np.where(is_node, symbols, 0)], counts[above])
-    chances, gains = np.ones(len(counts)), np.zeros(len(counts))
-    for depth in range(1, tree.depths.max() + 1):
-        at = np.flatnonzero((tree.depths[states] == depth) & tree.retained[states])
-        at_parent = tree.at_root(overall[at], left_out=1) if depth == 1 else chances[above[at]]
-        chances[at] = tree.below_root(states[at], counts[at], at_parent, left_out=1)
-        gains[at] = counts[at] * np.log(chances[at] / at_parent)
-    return gains
-
-
-def _prune(tree: States, surplus: np.ndarray) -> np.ndarray:
+    n, others, followers = F.col("n"), F.col("total") - 1, F.col("followers")
+    at_root = (n - 1 + ROOT_SMOOTHING) / (mass - 1)
+    chance = (n - 1 - discount + discount * followers * F.col("at_parent")) / others
+    gain = (n * F.log(chance / F.col("at_parent"))).alias("gain")
+    of_singles = F.col("singles") * F.log(discount * (followers - 1) / others)
+    divergence = F.zeroifnull("gain") + F.when(F.col("singles") > 0, of_singles).otherwise(0)
+    sums = (
+        F.sum("n").alias("total"),
+        F.count("*").alias("followers"),
+        F.count_if(n == 1).alias("singles"),
+    )
+
+    levels = []
+    repeated = vocabulary.where(n > 1).select(
+        _gram(), F.col("context").alias("shorter"), at_root.alias("chance")
+    )
+    for pairs in counts:
+        parents = repeated.select(F.col("gram").alias("context"), F.col("shorter").alias("parent"))
+        contexts = pairs.groupBy("context").agg(*sums).where(others > 0)
+        nodes = materialize(contexts.join(parents, "context"))
+        joined = _with_parents(pairs.where(n > 1), nodes, repeated).withColumn("chance", chance)
+        repeated = materialize(joined.select(_gram(), "shorter", "chance", "context", gain))
+        gains = repeated.groupBy("context").agg(F.sum("gain").alias("gain"))
+        tested = nodes.join(gains, "context", "left").withColumn("divergence", divergence)
+        levels.append(tested.drop("gain", "singles"))
+    return levels
+
+
+def _prune(levels: list[DataFrame], min_divergence: float) -> list[DataFrame]:
     """Which nodes to retain: the subtree around the root with the greatest total surplus."""
-    worth = np.where(tree.retained, surplus, -np.inf)
-    levels = [np.flatnonzero(tree.depths == depth) for depth in range(1, tree.depths.max() + 1)]
+    worthy = []
     for level in reversed(levels):
-        np.add.at(worth, tree.parents[level], np.maximum(worth[level], 0))
-    retained = tree.depths == 0
-    for level in levels:
-        retained[level] = (worth[level] >= 0) & retained[tree.parents[level]]
+        worth = F.col("divergence") - min_divergence
+        if worthy:
+            children = worthy[-1].groupBy(F.col("parent").alias("context"))
+            level = level.join(children.agg(F.sum("worth").alias("below")), "context", "left")
+            worth += F.zeroifnull("below")
+        nodes = level.select("context", "parent", "total", "followers", worth.alias("worth"))
+        worthy.append(materialize(nodes.where("worth >= 0")))
+    retained = worthy[-1:]
+    for level in reversed(worthy[:-1]):
+        parents = retained[-1].select(F.col("context").alias("parent"))
+        retained.append(materialize(level.join(parents, "parent", "left_semi")))
     return retained
 
 
-def _look_up(questions: pa.Table, stored: pa.Table) -> list[bytes]:
-    """For each parcel of pairs, their counts in the same order."""
-    asked = [combine(symbols, states) for symbols, states in exchange.opened(questions)]
-    if not asked:
-        return []
-    symbols, states, counts = next(exchange.opened(stored), np.zeros((3, 0), np.uint64))
-    found = index_in(np.concatenate(asked), combine(symbols, states))
-    answers = np.append(counts, np.uint64(0))[found]
-    ends = np.cumsum([len(pairs) for pairs in asked])
-    return [exchange.pack(part[None]) for part in np.split(answers, ends[:-1])]
-
-
-def _scores(pairs: _Pairs, answers: pa.Table, tree: States) -> dict[str, np.ndarray]:
-    """The result columns of a block, given the counts of its pairs from every bucket."""
-    parcels = dict(zip(answers["bucket"].to_pylist(), answers["parcel"].to_pylist(), strict=True))
-    counts = np.zeros(len(pairs.symbols))
-    for bucket, members in exchange.by_bucket(pairs.buckets):
-        counts[members] = exchange.unpack(parcels[bucket])[0]
-
-    levels = pairs.by_depth()
-    overall = counts[next(levels)[1]]
-    chances = tree.at_root(overall)
-    base_scores = run_sums(np.log10(chances), pairs.bounds)
-    for at, pair in levels:
-        chances[at] = tree.below_root(pairs.states[pair], counts[pair], chances[at])
-    return {
-        "n_tokens": np.diff(pairs.bounds),
-        "n_known": run_sums((overall > 0).astype(np.int64), pairs.bounds),
-        "base_score": base_scores,
-        "score": run_sums(np.log10(chances), pairs.bounds),
-    }
+def _weights(
+    vocabulary: DataFrame,
+    counts: list[DataFrame],
+    levels: list[DataFrame],
+    mass: float,
+    discount: float,
+) -> DataFrame:
+    """The weights of a tree, by additive smoothing at the root and absolute discounting below."""
+
+    def weight(factor: Column) -> Column:
+        return (F.rint(F.log10(factor) / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight")
+
+    smoothed = F.col("n") + ROOT_SMOOTHING
+    share = discount * F.col("followers") / F.col("total")
+    inherited = share * F.col("at_parent")
+    chance = (F.col("n") - discount) / F.col("total") + inherited
+
+    seen = vocabulary.select(
+        _gram(), (smoothed / mass).alias("chance"), weight(smoothed / ROOT_SMOOTHING)
+    )
+    weights = seen.select("gram", "weight", F.lit(True).alias("at_root"))
+    for pairs, states in zip(counts, levels, strict=True):
+        joined = _with_parents(pairs, states, seen).withColumn("chance", chance)
+        seen = materialize(joined.select(_gram(), "chance", weight(chance / inherited)))
+        below = seen.select("gram", "weight").union(states.select("context", weight(share)))
+        weights = weights.union(below.withColumn("at_root", F.lit(False)))
+    return weights

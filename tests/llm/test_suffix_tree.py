@@ -11,7 +11,7 @@ from tests.compare import assert_rows
 from tests.llm.corpus import documents, lowered, odd_documents, prose, words_of
 
 END = "<end of text>"
-DEPTH, FREQUENCY, DIVERGENCE, DISCOUNT = 3, 2e-4, 5.0, 0.9
+DEPTH, DIVERGENCE, DISCOUNT = 3, 5.0, 0.9
 
 
 def events(text):
@@ -28,8 +28,7 @@ class PlainTree:
                 for depth in range(len(history) + 1):
                     self.counts[history[:depth]][token] += 1
         self.totals = Counter({context: c.total() for context, c in self.counts.items()})
-        least = max(2, FREQUENCY * self.totals[()])
-        nodes = sorted((c for c in self.counts if c and self.totals[c] >= least), key=len)
+        nodes = sorted((c for c in self.counts if c and self.totals[c] >= 2), key=len)
         worth = {node: self.divergence(node) - DIVERGENCE for node in nodes} | {(): 0}
         for node in reversed(nodes):
             worth[node[:-1]] += max(worth[node], 0)
@@ -78,7 +77,7 @@ def training():
 
 @pytest.fixture(scope="module")
 def tree(spark, training):
-    return fit_suffix_tree(documents(spark, training), min_frequency=FREQUENCY, block_bytes=60_000)
+    return fit_suffix_tree(documents(spark, training), block_bytes=60_000)
 
 
 @pytest.mark.parametrize("block_bytes", [20_000, 10**7])
@@ -88,7 +87,7 @@ def test_scores_equal_those_of_a_plain_tree(spark, training, tree, block_bytes):
     rows += [(None, training[0][1])] * 200
     plain = PlainTree([text for _, text in training])
     assert tree.train_tokens == plain.totals[()]
-    assert tree.states.retained.sum() == len(plain.states)
+    assert tree.states.count() == len(plain.states)
     assert ("c", "b", "a") in plain.states and ("ka", "lo") not in plain.states
     scores = tree.score(documents(spark, rows), block_bytes)
     assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in rows])
@@ -110,6 +109,17 @@ def test_unseen_text_is_likelier_in_its_own_word_order(spark, tree):
     assert ordered.score > ordered.base_score > shuffled.score
 
 
+def test_a_rare_context_predicts_however_much_other_text_there_is(spark):
+    filler = [(i, "la " * 1000) for i in range(600)]
+    rare = [(1000 + i, "la quince jelly la") for i in range(3)]
+    tree = fit_suffix_tree(documents(spark, filler + rare))
+    rows = [(0, "quince jelly"), (1, "jelly quince")]
+    ordered, swapped = sorted(tree.score(documents(spark, rows)).collect())
+    assert ordered.score > swapped.score + 4
+    plain = PlainTree([text for _, text in filler + rare])
+    assert tuple(ordered)[1:] == pytest.approx(plain.score("quince jelly"))
+
+
 def test_empty_tables(spark, tree):
     assert tree.score(documents(spark, [])).collect() == []
     untrained = fit_suffix_tree(documents(spark, []))
