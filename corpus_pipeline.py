@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from dewline.llm.decontamination import remove_contaminated
 from dewline.llm.frames import quoted
 from dewline.llm.line_dedup import deduplicate_lines
-from dewline.llm.queries import TOXIC_FROM, packing_layout, read_table, toxicity_model
+from dewline.llm.packing import pack_documents
+from dewline.llm.queries import TOXIC_FROM, read_table, toxicity_model
 from dewline.llm.simhash import remove_near_duplicates
 from dewline.runtime import materialize
 
@@ -45,8 +46,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 1024 tokens."""
-    return packing_layout(docs)
+    """Every piece of every document: its token ids and their place in a sequence of 1024."""
+    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -12,6 +12,8 @@ import pytest
 import corpus_pipeline
 from dewline.llm import queries, queries_sql
 from dewline.llm.__main__ import main
+from dewline.llm.packing import assemble_sequences
+from dewline.llm.tokens import cut_into_pieces
 from dewline.runtime import materialize
 from tests.compare import assert_rows, rows_of
 from tests.llm import corpus
@@ -145,10 +147,21 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, data_dir):
     assert {row.doc_id for row in pieces} == survivors[-1].keys()
 
 
+def test_the_last_stage_keeps_every_token_for_its_sequence(spark, data_dir):
+    docs = corpus.documents(spark, [(1, "ka lo mi " * 900), (2, "ne su"), (3, None)])
+    wanted = {(row.doc_id, row.piece): row.ids for row in cut_into_pieces(docs).collect()}
+    pieces = materialize(corpus_pipeline.pack(spark, docs, data_dir))
+    sequences = {row.sequence_id: row.ids for row in assemble_sequences(pieces).collect()}
+    for row in pieces.collect():
+        ids = sequences[row.sequence_id][4 * row.offset :][: 4 * row.length]
+        assert ids == wanted.pop((row.doc_id, row.piece)) and row.ids_crc32 == zlib.crc32(ids)
+    assert not wanted
+
+
 def test_the_pipeline_runs_on_empty_tables(spark, sample_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         no_rows = pq.read_table(f"{sample_dir}/{name}.parquet")[:0]
         pq.write_table(no_rows, tmp_path / f"{name}.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path))
-    assert pieces.columns == "doc_id piece start length ids_crc32 sequence_id offset".split()
+    assert pieces.columns == "doc_id piece start length ids sequence_id offset ids_crc32".split()
     assert pieces.isEmpty()
