@@ -10,18 +10,16 @@ occurrence. And if a line is cut into ``k + 1`` segments, ``k`` edits leave one
 line that shares no segment with any other needn't emit its variants.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.llm import exchange
 from dewline.llm.arrays import bounds_of, combine, lists_of, owners, portions, ranges, starts_run
-from dewline.llm.frames import let, ranked, shuffle_partitions, unused_name
+from dewline.llm.frames import let, ranked, unused_name
 from dewline.llm.text import Words, sliced
 from dewline.runtime import materialize
 
@@ -154,8 +152,7 @@ def _first_occurrences(lines: DataFrame) -> DataFrame:
             digests = batch["digest"].take(pc.list_parent_indices(batch["segments"]))
             yield batch["segments"].flatten().to_numpy(), digests.to_numpy()
 
-    n_keys = lines.agg(F.sum(F.size("segments"))).first()[0]
-    links = _links_by_key(lines.select("digest", "segments"), segment_keys, n_keys)
+    links = _links_by_key(lines.select("digest", "segments"), segment_keys)
     suspects = links.select(F.explode(F.array("later", "earlier")).alias("digest")).distinct()
     firsts = lines.groupBy("digest").agg(
         F.min(F.struct(F.struct(*_PLACE).alias("first"), "check", "n_words")).alias("least"),
@@ -180,12 +177,10 @@ def _near_repeats(docs: DataFrame, key: str, suspects: DataFrame, edits: int) ->
         return pa.array(near, pa.bool_())
 
     suspects = ranked(suspects.select("first.*", "n_words"), "rank", *_PLACE)
-    n_variants = F.pow(2 * F.col("n_words") + 1, edits) / math.factorial(edits)
     # All three uses share this shuffle. It isn't by the joins' key, so that Spark may split them.
     texts = _fetch_lines(docs, key, suspects).repartition(F.xxhash64("rank"))
-    n_keys = suspects.agg(F.sum(n_variants)).first()[0]
     # Sorted, so that a retried task forms the same blocks.
-    links = _links_by_key(texts.sortWithinPartitions("rank"), variant_keys, n_keys)
+    links = _links_by_key(texts.sortWithinPartitions("rank"), variant_keys)
     pairs = links.join(texts.toDF("later", "this"), "later")
     pairs = pairs.join(texts.toDF("earlier", "that"), "earlier")
     confirmed = pairs.where(F.arrow_udf(verify, "boolean")("this", "that"))
@@ -214,29 +209,22 @@ def _fetch_lines(docs: DataFrame, key: str, places: DataFrame) -> DataFrame:
     return joined.toDF(*plain).mapInArrow(fetch, "rank long NOT NULL, text string")
 
 
-def _links_by_key(
-    rows: DataFrame, keyed: Callable[[Iterable[pa.RecordBatch]], Keyed], n_keys: float | None
-) -> DataFrame:
+def _links_by_key(rows: DataFrame, keyed: Callable[[Iterable[pa.RecordBatch]], Keyed]) -> DataFrame:
     """Link every id that shares a key with a smaller one, as ``later``, to such an ``earlier``.
 
     A block sends each key once, with its least id, however many have it. The links within the
-    block travel under keys of their own. So no bucket is crowded, and no pairs are multiplied.
+    block travel under keys of their own. So no key is crowded, and no pairs are multiplied.
     """
-    n_blocks = math.ceil((n_keys or 0) / _KEYS_PER_BLOCK)
-    n_buckets = max(shuffle_partitions(rows.sparkSession), n_blocks)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _in_blocks(keyed(batches)):
             heads, (own_keys, later, earlier) = _reduce_keys(block)
-            records = np.hstack([heads, [own_keys, later], [own_keys, earlier]])
-            yield exchange.scatter(records, records[0] % np.uint64(n_buckets))
+            keys, ids = np.hstack([heads, [own_keys, later], [own_keys, earlier]]).view(np.int64)
+            yield pa.record_batch({"key": keys, "later": ids})
 
-    def link(parcels: pa.Table) -> pa.Table:
-        _, (_, later, earlier) = _reduce_keys(exchange.gather(parcels))
-        return pa.table({"later": later.view(np.int64), "earlier": earlier.view(np.int64)})
-
-    buckets = rows.mapInArrow(send, exchange.PARCELS).groupBy("bucket")
-    return buckets.applyInArrow(link, "later long NOT NULL, earlier long NOT NULL")
+    records = rows.mapInArrow(send, "key long NOT NULL, later long NOT NULL")
+    earlier = F.min("later").over(Window.partitionBy("key")).alias("earlier")
+    return records.select("later", earlier).where("earlier < later")
 
 
 def _in_blocks(keyed: Keyed) -> Iterator[np.ndarray]:

@@ -75,6 +75,12 @@ def test_a_template_line_in_thousands_of_variants_stays_once(cramped):
     assert "hashpartitioning(cast(" not in final_plan
 
 
+def test_spark_itself_finds_the_earliest_line_of_a_variant(spark):
+    found = deduplicate_lines(documents(spark, [(2, "a b c d e f"), (1, "a b c d e")]))
+    assert sorted(results(found.collect())) == [(1, "a b c d e", 1, 0, 0), (2, "", 1, 0, 1)]
+    assert "FlatMapGroups" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_rows(spark):
     docs = corpus.odd_documents()
     rows = deduplicate_lines(documents(spark, docs)).collect()
