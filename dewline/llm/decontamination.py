@@ -9,23 +9,25 @@ Words are runs of ASCII letters, digits and anything beyond ASCII, with A-Z lowe
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dewline.llm.arrays import combine, lists_of, owners, ranges
 from dewline.llm.frames import text_bytes, unused_name
-from dewline.llm.text import NOT_ALPHANUMERIC, Words, text_function
+from dewline.llm.text import NOT_ALPHANUMERIC, Words, slices, text_function
 from dewline.runtime import materialize
 
 _MAX_BLOCK_WORDS = 3
 _SLOTS_PER_PATTERN = 16
 _LANE_WORDS = 128
+_BLOCK_BYTES = 32 << 20
+# Buckets are chosen by a hash, so they need some slack to fit one pass.
+_BUCKET_FILL = 0.9
 _HITS = "n_words long, hit_words array<int>, item_ids array<string>"
 
 
@@ -39,7 +41,8 @@ def find_contamination(
     0 of the words inside any occurrence; and ``item_ids``, the items that occur, as sorted strings.
 
     Without a shuffle, one pass over the documents searches for up to ``max_pass_bytes`` of items,
-    which bounds what a task holds. A larger benchmark takes more passes, with the same result.
+    which bounds a task's tables. A larger benchmark is never collected: the distinct texts are
+    shuffled to each bucket of so many items, with the same result.
 
     Null and wordless texts have no words: as items they match nothing, as documents they are
     clean. Items of one id count as one, and a null id is the empty string. Every document row gets
@@ -47,19 +50,19 @@ def find_contamination(
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    found, earlier = None, []
-    digest = F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-    for items in _passes(benchmark, max_pass_bytes):
-        if found is not None:
-            hits = docs.select(digest.alias("digest"), F.inline(F.array(found)))
-            earlier.append(materialize(hits.where(F.size("hit_words") > 0).distinct()))
-        found = text_function(_Patterns.of(items, window).search, _HITS)("text")
-
-    name = unused_name(docs, "found")
-    result = docs.withColumn(name, found)
+    items = benchmark.selectExpr("coalesce(string(item_id), '') AS item_id", "text").dropna()
+    item_bytes, name = text_bytes(items), unused_name(docs, "found")
+    if item_bytes <= max_pass_bytes:
+        search = text_function(_Patterns.of(items.toArrow(), window).search, _HITS)
+        result = docs.withColumn(name, search("text"))
+    else:
+        hits = _hits_by_bucket(docs, items, window, item_bytes, max_pass_bytes)
+        nothing = text_function(_Patterns.of(items.limit(0).toArrow(), window).search, _HITS)
+        per_text = hits.select(F.struct("*").alias(name))
+        joined = docs.join(per_text, _digest() == F.col(name)["digest"], "left")
+        result = joined.withColumn(name, F.coalesce(F.col(name)["hits"], nothing("text")))
     columns = {part: F.col(name)[part] for part in ("n_words", "hit_words", "item_ids")}
-    result = result.withColumns(columns).drop(name)
-    return _with_earlier_hits(result, earlier, digest) if earlier else result
+    return result.withColumns(columns).drop(name)
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -69,34 +72,45 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     return found.where(F.size("hit_words") == 0).select("row.*")
 
 
-def _passes(benchmark: DataFrame, max_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """All items, in at least one list of at most ``max_bytes`` or of a single item."""
-    items = benchmark.selectExpr("coalesce(string(item_id), '')", "text").dropna(subset="text")
-    pieces = items.repartition(max(1, math.ceil(text_bytes(items) / max_bytes)))
-    batch, size = [], 0
-    for item_id, text in pieces.toLocalIterator():
-        weight = len(text.encode()) + 1
-        if batch and size + weight > max_bytes:
-            yield batch
-            batch, size = [], 0
-        batch.append((item_id, text))
-        size += weight
-    yield batch
-
-
-def _with_earlier_hits(result: DataFrame, passes: list[DataFrame], digest: Column) -> DataFrame:
-    """Merge in what other passes found. They hold one row at most for all copies of a text."""
-    lists, name = ("hit_words", "item_ids"), unused_name(result, "earlier")
-    hits = passes[0]
-    for other in passes[1:]:
-        hits = hits.unionByName(other)
-    per_text = hits.groupBy("digest").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in lists))
-    earlier = per_text.select(F.struct("*").alias(name))
-    merged = {
-        c: F.coalesce(F.sort_array(F.array_union(c, F.col(name)[c])), F.col(c)) for c in lists
-    }
-    joined = result.join(earlier, digest == F.col(name)["digest"], "left")
-    return joined.withColumns(merged).drop(name)
+def _digest() -> Column:
+    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
+
+
+def _hits_by_bucket(
+    docs: DataFrame, items: DataFrame, window: int, item_bytes: int, max_bytes: int
+) -> DataFrame:
+    """The ``digest`` and ``hits`` of each distinct text that has any.
+
+    Every bucket of items meets every block of texts in a task, which builds the bucket's tables.
+    """
+
+    def search(block: pa.Table, bucket: pa.Table) -> pa.Table:
+        texts, found = block["text"].combine_chunks(), []
+        for some in slices(bucket["text"], max_bytes):
+            patterns = _Patterns.of(bucket[some], window)
+            for part in slices(texts):
+                hits = pa.Table.from_struct_array(patterns.search(texts[part]))
+                hits = hits.append_column("digest", block["digest"][part])
+                found.append(hits.filter(pc.greater(pc.list_value_length(hits["hit_words"]), 0)))
+        return pa.concat_tables(found) if found else pa.table({})
+
+    def dealt(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> GroupedData:
+        number = F.pmod(F.xxhash64(*rows.columns), F.lit(n_own)).cast("int")
+        every = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
+        return rows.withColumn(own, number).withColumn(other, every).groupBy("block", "bucket")
+
+    texts = docs.select("text").dropna().distinct().withColumn("digest", _digest())
+    n_blocks = max(1, math.ceil(text_bytes(docs) / _BLOCK_BYTES))
+    n_buckets = math.ceil(item_bytes / (_BUCKET_FILL * max_bytes))
+    blocks = dealt(texts, "block", n_blocks, "bucket", n_buckets)
+    buckets = dealt(items.distinct(), "bucket", n_buckets, "block", n_blocks)
+    found = blocks.cogroup(buckets).applyInArrow(search, f"{_HITS}, digest binary")
+    lists = (
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list(name)))).alias(name)
+        for name in ("hit_words", "item_ids")
+    )
+    hits = F.struct(F.max("n_words").alias("n_words"), *lists).alias("hits")
+    return materialize(found.groupBy("digest").agg(hits))
 
 
 @dataclass(frozen=True)
@@ -167,8 +181,8 @@ class _Patterns:
     tables: list[_Table]
 
     @staticmethod
-    def of(items: list[tuple[str, str]], window: int) -> "_Patterns":
-        ids, texts = (pa.array([item[i] for item in items], pa.string()) for i in (0, 1))
+    def of(items: pa.Table, window: int) -> "_Patterns":
+        ids, texts = (items[name].combine_chunks() for name in ("item_id", "text"))
         item_ids = ids.unique().sort()
         item_numbers = pc.index_in(ids, item_ids).to_numpy()
         words = Words.of(texts, NOT_ALPHANUMERIC)

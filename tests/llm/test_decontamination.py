@@ -59,6 +59,27 @@ def test_hits_equal_a_brute_force_search(spark, tables, max_pass_bytes):
     corpus.assert_clashes_survive(rows)
 
 
+def test_a_benchmark_beyond_one_pass_is_never_collected(cramped, monkeypatch):
+    items = [(i, f"question {i} of many") for i in range(50)]
+    docs = [(1, "Question 7 of many, question 42 of many"), (2, "no question"), (3, None)]
+    given, benchmark = documents(cramped, docs), frame(cramped, items, ITEMS)
+
+    def at_most_one_row(fetch):
+        def checked(rows):
+            assert rows.count() <= 1
+            return fetch(rows)
+
+        return checked
+
+    with monkeypatch.context() as patch:
+        for name in ("collect", "toArrow", "toLocalIterator"):
+            patch.setattr(type(given), name, at_most_one_row(getattr(type(given), name)))
+        found = find_contamination(given, benchmark, max_pass_bytes=200)
+    rows = found.select("doc_id", "n_words", "hit_words", "item_ids").collect()
+    assert bag(rows) == bag(brute_force(docs, items))
+    assert find_contamination(given.limit(0), benchmark, max_pass_bytes=200).collect() == []
+
+
 def test_a_passage_never_reaches_across_two_documents(spark):
     docs = documents(spark, [(1, "no id"), (2, "at all")]).orderBy("doc_id").coalesce(1)
     assert remove_contaminated(docs, frame(spark, [(1, "no id at all")], ITEMS)).count() == 2
