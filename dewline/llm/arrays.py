@@ -60,6 +60,12 @@ def index_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), value_set=pa.array(known)).fill_null(-1).to_numpy()
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, and the position of each value among them."""
+    encoded = pa.array(values).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+
+
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that weigh at most ``limit``, or else hold a single element."""
     bounds, start = bounds_of(weights), 0
@@ -72,3 +78,19 @@ def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:
 def lists_of(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The runs of ``values`` as an Arrow array of lists."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
+
+
+def lists_by(rows: pa.Table, key: str) -> pa.Table:
+    """A row per ``key``, a small number, with the list of its values in each other column."""
+    keys = rows[key].to_numpy()
+    sizes = np.bincount(keys)
+    order = np.argsort(keys.astype(np.min_scalar_type(len(sizes))), kind="stable")
+    bounds = bounds_of(sizes[sizes > 0])
+    others = (name for name in rows.column_names if name != key)
+    lists = {name: lists_of(rows[name].to_numpy()[order], bounds) for name in others}
+    return pa.table({key: np.flatnonzero(sizes)} | lists)
+
+
+def elements(lists: pa.ChunkedArray) -> np.ndarray:
+    """The elements of all the lists in a row; a null has none."""
+    return pc.list_flatten(lists).to_numpy()

@@ -7,49 +7,121 @@ its history ends in. States and counts grow with the corpus, and stay in distrib
 
 A token's probability is that at the root, times a factor for each state down to the longest. The
 factor is the share that the state leaves to its parent, times a bonus if it has seen the token.
-Both belong to a *gram*, a run of tokens, so a log probability is the sum of its grams' weights.
 
-Tokens are the words between ASCII white space, with A-Z lowered, and then one end mark per text.
-Words and grams are told apart by hashes of at least 63 bits.
+Spark counts the grams of the trunk, and groups positions by bucket (see `dewline.llm.contexts`),
+so that a position is shuffled once for all depths. Each bucket is joined to the counts that it
+needs from the trunk. Buckets take turns in a few passes, and only one pass's shuffle is on disk.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.llm.arrays import lists_of
-from dewline.llm.frames import with_row_ids
-from dewline.llm.text import SLICE_BYTES, Words, text_function
-from dewline.runtime import materialize
+from dewline.llm.arrays import combine, distinct, elements, index_in, lists_by, owners
+from dewline.llm.contexts import NOTHING, Corpus, Trunk
+from dewline.llm.text import SLICE_BYTES
+from dewline.runtime import materialize, materialize_and_release
 
 # What the root adds to the count of every token, and of one more that stands for all unknown ones.
 ROOT_SMOOTHING = 0.1
 
-_END = np.uint64(1)
-_WORD_BIT = np.uint64(1 << 63)
 # Multiples of this add up exactly, in whatever order, to scores of up to half a million.
 _WEIGHT_STEP = 2.0**-34
+# A scored position also carries its row there and its weights back, which doubles the shuffle.
+_FITTING_PASSES, _SCORING_PASSES = 3, 6
+_LEAST_GROUPS_PER_PASS = 8
+# Beyond this, few of a text's positions share a bucket and more counts need the join. Each position
+# then shuffles more, which a third more passes make up for.
+_MANY_GROUPS = 1000
+
+_GROUP = ("bucket", "part")
+_SUMS = ("n_tokens", "n_known", "base_score", "score")
+_STATE_LISTS = ("contexts", "depths", "totals", "followers")
+_GRAM_LISTS = ("grams", "counts")
+
+
+@dataclass(frozen=True)
+class _TrunkModel:
+    """What every task knows of the trunk.
+
+    Each context was followed by ``totals`` tokens, of which ``followers`` were distinct. ``common``
+    has its most frequent grams, in order, and their counts.
+    """
+
+    trunk: Trunk
+    totals: np.ndarray
+    followers: np.ndarray
+    common: Broadcast
+    discount: float
+
+    @property
+    def mass(self) -> float:
+        return self.totals[0] + ROOT_SMOOTHING * (self.followers[0] + 1)
+
+    def common_counts(self, path: list[int], tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gram of each context of the path with each token, and its count if common, else 0."""
+        grams = combine(self.trunk.contexts[path, None], tokens).ravel()
+        known, counts = self.common.value
+        n = np.zeros(len(grams), np.int64)
+        if len(known):
+            order = np.argsort(grams)
+            at = np.searchsorted(known[:-1], grams[order])
+            n[order] = np.where(known[at] == grams[order], counts[at], 0)
+        return grams, n
+
+    def counts(self, path: list[int], tokens: np.ndarray, joined: pa.Table) -> np.ndarray:
+        """How often each token followed each context of the path, given the ``joined`` counts."""
+        grams, n = self.common_counts(path, tokens)
+        rare = np.flatnonzero(n == 0)
+        found = index_in(grams[rare], _hashes(joined, "rare_grams"))
+        n[rare] = np.append(elements(joined["rare_counts"]), 0)[found]
+        return n.reshape(len(path), -1)
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted tree, learned from ``train_tokens`` tokens.
+    """A fitted tree.
 
-    ``states`` has the ``context`` and ``depth`` of each state, the root included. A token starts
-    from the log10 probability ``unknown``. In ``weights``, a ``gram`` adds its ``weight`` to that,
-    either ``at_root`` or below.
+    ``is_state`` tells which of the trunk's contexts are states, and ``rare_counts`` has those of
+    its grams that ``model`` lacks. ``branches`` lists each bucket's states and their grams.
     """
 
-    states: DataFrame
-    weights: DataFrame
-    max_depth: int
-    train_tokens: int
-    unknown: float
+    model: _TrunkModel
+    is_state: np.ndarray
+    rare_counts: DataFrame
+    branches: DataFrame
+    bucket_tokens: int
+
+    @property
+    def max_depth(self) -> int:
+        """The most tokens that a state can have."""
+        return self.model.trunk.max_depth
+
+    @property
+    def train_tokens(self) -> int:
+        """From how many tokens the tree was learned."""
+        return int(self.model.totals[0])
+
+    @property
+    def unknown(self) -> float:
+        """The log10 probability, at the root, of a token that was never seen."""
+        return math.log10(ROOT_SMOOTHING / self.model.mass)
+
+    @property
+    def states(self) -> DataFrame:
+        """The ``context`` and ``depth`` of each state, the root included."""
+        trunk = self.model.trunk
+        upper = pa.table({"context": trunk.contexts.view(np.int64), "depth": trunk.depths})
+        states = self.branches.sparkSession.createDataFrame(upper.filter(self.is_state))
+        states = states.union(self.branches.select(F.inline(F.arrays_zip("contexts", "depths"))))
+        return states.withColumn("depth", F.col("depth").cast("int"))
 
     def score(self, docs: DataFrame, block_bytes: int = SLICE_BYTES) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` and ``score``.
@@ -57,28 +129,56 @@ class SuffixTree:
         ``score`` is the log10 probability of the whole text, and ``base_score`` that by the root
         alone. ``n_known`` counts the tokens seen in training. A null or empty text is just its end
         mark. Null and repeated ids are scored like any other, and other columns are ignored.
+        ``docs`` is read several times, and must give the same rows each time.
         """
-        rows = with_row_ids(docs.select(F.col("doc_id").cast("long"), "text"), "row")
-        keys = [F.xxhash64(_context(depth), "token") for depth in range(self.max_depth + 1)]
-        in_text = F.slice(F.array(*keys), 1, F.col("at") + 1)
-        grams = _positions(rows, block_bytes).select("row", F.explode(in_text).alias("gram"))
+        rows = docs.select(F.col("doc_id").cast("long"), F.ifnull("text", F.lit("")).alias("text"))
+        rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
+        corpus, trunk = Corpus(rows.drop("doc_id"), self.max_depth, block_bytes), self.model.trunk
+        sizes = trunk.bucket_sizes(corpus)
+        # Each part of a bucket needs a copy of its states, so only the clearly too large are split.
+        parts = sizes // (2 * self.bucket_tokens) + 1
+        passes = []
+        for wanted in _passes(parts, _SCORING_PASSES):
+            plan = _plan(docs.sparkSession, parts, wanted)
+            positions = trunk.histories(corpus, parts, wanted)
+            n_shards = int(sizes[wanted].sum()) // self.bucket_tokens + 1
+            passes.append(materialize_and_release(self._sums(positions, plan, n_shards)))
+
+        # Rows that are equal in id and text were added up together.
+        counted = rows.select("row", F.lit(1).alias("copies"))
         sums = (
-            grams.join(self.weights, "gram")
+            reduce(DataFrame.union, passes)
+            .unionByName(counted, allowMissingColumns=True)
             .groupBy("row")
-            .agg(
-                F.count_if("at_root").alias("n_known"),
-                F.sum(F.when(F.col("at_root"), F.col("weight"))).alias("base_score"),
-                F.sum("weight").alias("score"),
-            )
+            .agg(*((F.sum(name) / F.sum("copies")).alias(name) for name in _SUMS))
         )
-        n_tokens = text_function(_count_tokens, "long", block_bytes)("text").alias("n_tokens")
-        scored = rows.select("row", "doc_id", n_tokens).join(sums, "row", "left")
         all_unknown = F.col("n_tokens") * self.unknown
-        return scored.select(
+        return rows.join(sums, "row").select(
             "doc_id",
-            "n_tokens",
-            F.zeroifnull("n_known").alias("n_known"),
-            *((all_unknown + F.zeroifnull(name)).alias(name) for name in ("base_score", "score")),
+            *(F.col(name).cast("long") for name in ("n_tokens", "n_known")),
+            *((all_unknown + F.col(name)).alias(name) for name in ("base_score", "score")),
+        )
+
+    def _sums(self, positions: DataFrame, plan: DataFrame, n_shards: int) -> DataFrame:
+        """What the positions of one pass add to the sums of each ``row``."""
+        model, is_state = self.model, self.is_state
+
+        def weigh(group: pa.Table, known: pa.Table) -> pa.Table:
+            sums = _weigh_bucket(model, is_state, group, known)
+            shard = pa.array(sums["row"].to_numpy() % n_shards)
+            return lists_by(sums.append_column("shard", shard), "shard")
+
+        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+        states = self.branches.join(F.broadcast(plan), "bucket").withColumn("part", every_part)
+        joined = _join_counts(positions, model, self.rare_counts)
+        known = states.drop("parts", "depths").unionByName(joined, allowMissingColumns=True)
+        lists = ", ".join(f"{name} array<double>" for name in _SUMS)
+        return (
+            positions.groupBy(*_GROUP)
+            .cogroup(known.groupBy(*_GROUP))
+            .applyInArrow(weigh, f"shard long, row array<long>, {lists}")
+            .groupBy("shard")
+            .applyInArrow(_add_up_shard, ", ".join(["row long", *(f"{s} double" for s in _SUMS)]))
         )
 
 
@@ -89,6 +189,8 @@ def fit_suffix_tree(
     min_divergence: float = 5.0,
     discount: float = 0.9,
     block_bytes: int = SLICE_BYTES,
+    bucket_tokens: int = 300_000,
+    broadcast_grams: int = 1_000_000,
 ) -> SuffixTree:
     """Learn a tree from the whole ``text`` of every row; repeated rows count each time.
 
@@ -97,149 +199,250 @@ def fit_suffix_tree(
     sparse counts would else always seem to diverge. That takes two occurrences, and every context
     of up to ``max_depth`` tokens that has two is tested, however large the corpus.
 
-    A subtree is retained if its nodes reach ``min_divergence`` on average. ``block_bytes`` is how
-    much text a task splits into words at once, and changes no result.
+    A subtree is retained if its nodes reach ``min_divergence`` on average.
+
+    The other settings change no result. A task splits ``block_bytes`` of text into words at once,
+    and works on about ``bucket_tokens`` positions at once. The counts of up to ``broadcast_grams``
+    frequent grams are broadcast, and all others are found by a join.
 
     Without any text, the tree is a root that gives every token the probability 1.
     """
     if not 0 < discount < 1:
         raise ValueError("discount must lie between 0 and 1")
-    positions = _positions(docs.select("text"), block_bytes)
-    vocabulary, *counts = (_count_pairs(positions, depth) for depth in range(max_depth + 1))
-    n_tokens, n_distinct = vocabulary.agg(F.zeroifnull(F.sum("n")), F.count("*")).first()
-    mass = n_tokens + ROOT_SMOOTHING * (n_distinct + 1)
-    levels = _prune(_divergences(vocabulary, counts, mass, discount), min_divergence)
-
-    states = docs.sparkSession.range(1).select(_context(0), F.lit(0)).toDF("context", "depth")
-    for depth, level in enumerate(levels, 1):
-        states = states.union(level.select("context", F.lit(depth)))
-    weights = _weights(vocabulary, counts, levels, mass, discount)
-    return SuffixTree(states, weights, max_depth, n_tokens, math.log10(ROOT_SMOOTHING / mass))
-
+    corpus = Corpus(docs.select("text"), max_depth, block_bytes)
+    trunk = Trunk.of(corpus, bucket_tokens)
+    counts = materialize_and_release(trunk.count_grams(corpus))
+    totals, followers = np.zeros((2, len(trunk.contexts)), np.int64)
+    for node, *sums in counts.groupBy("node").agg(F.sum("n"), F.count("*")).collect():
+        totals[node], followers[node] = sums
+    common, rare = _split_counts(counts.drop("node"), broadcast_grams)
+    model = _TrunkModel(trunk, totals, followers, common, discount)
+
+    def fit_bucket(positions: pa.Table, joined: pa.Table) -> pa.Table:
+        return _fit_bucket(model, min_divergence, positions, joined)
+
+    lists = ", ".join(f"{name} array<long>" for name in (*_STATE_LISTS, *_GRAM_LISTS))
+    schema = f"bucket long, path array<long>, gains array<double>, {lists}"
+    passes = []
+    for wanted in _passes(trunk.parts, _FITTING_PASSES):
+        positions = trunk.histories(corpus, trunk.parts, wanted)
+        joined = _join_counts(positions, model, rare)
+        groups = positions.groupBy(*_GROUP).cogroup(joined.groupBy(*_GROUP))
+        passes.append(materialize_and_release(groups.applyInArrow(fit_bucket, schema)))
+    fitted = reduce(DataFrame.union, passes)
+
+    is_state = _prune_trunk(trunk, fitted, min_divergence)
+    retained = _plan(docs.sparkSession, trunk.parts, is_state[owners(trunk.bounds)])
+    branches = fitted.drop("path", "gains").join(F.broadcast(retained), "bucket", "left_semi")
+    return SuffixTree(model, is_state, rare, branches, bucket_tokens)
+
+
+def _split_counts(counts: DataFrame, limit: int) -> tuple[Broadcast, DataFrame]:
+    """At most ``limit`` of the most frequent grams as a broadcast, and the others as a table."""
+    n, most_rare, room = F.col("n"), 0, limit
+    classes = counts.groupBy(F.floor(4 * F.log2(n))).agg(F.max(n), F.count("*"))
+    for _, greatest, size in sorted(classes.collect(), reverse=True):
+        room -= size
+        if room < 0:
+            most_rare = greatest
+            break
+    common = counts.where(n > most_rare).toArrow()
+    grams = common["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    value = grams[order], common["n"].to_numpy()[order]
+    return counts.sparkSession.sparkContext.broadcast(value), counts.where(n <= most_rare)
+
+
+def _passes(parts: np.ndarray, usual: int) -> Iterator[np.ndarray]:
+    """For each pass, whether it takes each bucket."""
+    most = usual * 4 // 3 if parts.sum() > _MANY_GROUPS else usual
+    n_passes = min(most, math.ceil(parts.sum() / _LEAST_GROUPS_PER_PASS), len(parts))
+    return (np.arange(len(parts)) % n_passes == turn for turn in range(n_passes))
+
+
+def _plan(spark: SparkSession, parts: np.ndarray, wanted: np.ndarray) -> DataFrame:
+    """Each wanted ``bucket`` with the number of its ``parts``."""
+    plan = pa.table({"bucket": np.flatnonzero(wanted), "parts": parts[wanted]})
+    return spark.createDataFrame(plan)
+
+
+def _join_counts(positions: DataFrame, model: _TrunkModel, rare: DataFrame) -> DataFrame:
+    """Per group of positions, the ``rare_grams`` of the trunk that it has, and ``rare_counts``."""
+
+    def wanted_grams(group: pa.Table) -> pa.Table:
+        key = {name: group[name][0].as_py() for name in _GROUP}
+        tokens, _ = distinct(_hashes(group, "back0"))
+        grams, n = model.common_counts(model.trunk.path(key["bucket"]), tokens)
+        grams = grams[n == 0].view(np.int64)
+        return pa.table({name: np.full(len(grams), key[name]) for name in key} | {"gram": grams})
 
-def _tokenize(texts: pa.Array) -> pa.Array:
-    """The tokens of each text, after one more end mark as the history of the first."""
-    words = Words.of(texts)
-    tokens = np.insert(words.hashes() | _WORD_BIT, np.repeat(words.bounds, 2)[1:-1], _END)
-    return lists_of(tokens.view(np.int64), words.bounds + 2 * np.arange(len(words.bounds)))
-
-
-def _count_tokens(texts: pa.Array) -> pa.Array:
-    return pa.array(np.diff(Words.of(texts, lower=False).bounds) + 1)
-
-
-def _positions(rows: DataFrame, block_bytes: int) -> DataFrame:
-    """A row for each ``token`` to predict, which stands ``at`` a place in its text's ``tokens``."""
-    tokens = text_function(_tokenize, "array<long>", block_bytes)("text")
     return (
-        rows.withColumn("tokens", tokens)
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.size("tokens") - 1)))
-        .withColumn("token", F.get("tokens", "at"))
+        positions.groupBy(*_GROUP)
+        .applyInArrow(wanted_grams, "bucket long, part long, gram long")
+        .join(rare, "gram")
+        .groupBy(*_GROUP)
+        .agg(F.collect_list(F.struct("gram", "n")).alias("found"))
+        .selectExpr(*_GROUP, "found.gram AS rare_grams", "found.n AS rare_counts")
     )
 
 
-def _context(depth: int) -> Column:
-    """The key of the ``depth`` tokens before a position. A gram's key extends it by its token."""
-    history = (F.get("tokens", F.col("at") - back) for back in range(depth, 0, -1))
-    return reduce(F.xxhash64, history, F.lit(0).cast("long"))
-
-
-def _gram(context: str = "context") -> Column:
-    return F.xxhash64(context, "token").alias("gram")
+def _hashes(rows: pa.Table, name: str) -> np.ndarray:
+    return elements(rows[name]).view(np.uint64)
 
 
-def _count_pairs(positions: DataFrame, depth: int) -> DataFrame:
-    """How often, ``n``, each ``token`` follows each ``context`` of this depth."""
-    pairs = positions.where(F.col("at") >= depth).select(_context(depth).alias("context"), "token")
-    return materialize(pairs.groupBy("context", "token").agg(F.count("*").alias("n")))
+def _left_out(
+    n: np.ndarray, total: np.ndarray, followers: np.ndarray, at_parent: np.ndarray, discount: float
+) -> np.ndarray:
+    """The chance of a token that followed a context ``n`` times, were it not for one of those."""
+    freed = discount * (followers - (n == 1))
+    return (np.maximum(n - 1 - discount, 0) + freed * at_parent) / (total - 1)
 
 
-def _with_parents(pairs: DataFrame, nodes: DataFrame, above: DataFrame) -> DataFrame:
-    """The pairs of these nodes, each with its ``shorter`` gram and its chance ``at_parent``."""
-    chances = above.select(F.col("gram").alias("shorter"), F.col("chance").alias("at_parent"))
-    own = pairs.join(nodes, "context").withColumn("shorter", _gram("parent"))
-    return own.join(chances, "shorter")
+@dataclass
+class _Level:
+    """A bucket's contexts of one depth, and their grams, each of which has its context's number."""
 
+    states: tuple[np.ndarray, ...]
+    parents: np.ndarray
+    worth: np.ndarray
+    grams: tuple[np.ndarray, ...]
+    owner: np.ndarray
 
-def _divergences(
-    vocabulary: DataFrame, counts: list[DataFrame], mass: float, discount: float
-) -> list[DataFrame]:
-    """By depth from 1: each repeated ``context`` with its ``parent`` and ``divergence``.
 
-    It was followed by ``total`` tokens, of which ``followers`` were distinct. A pair that occurs
-    once has no count when it is left out, so its term is the same whatever the parent says. Only
-    repeated pairs need their parent's chance, and the next depth's contexts are among them.
-    """
-    n, others, followers = F.col("n"), F.col("total") - 1, F.col("followers")
-    at_root = (n - 1 + ROOT_SMOOTHING) / (mass - 1)
-    chance = (n - 1 - discount + discount * followers * F.col("at_parent")) / others
-    gain = (n * F.log(chance / F.col("at_parent"))).alias("gain")
-    of_singles = F.col("singles") * F.log(discount * (followers - 1) / others)
-    divergence = F.zeroifnull("gain") + F.when(F.col("singles") > 0, of_singles).otherwise(0)
-    sums = (
-        F.sum("n").alias("total"),
-        F.count("*").alias("followers"),
-        F.count_if(n == 1).alias("singles"),
-    )
+def _fit_bucket(
+    model: _TrunkModel, min_divergence: float, positions: pa.Table, joined: pa.Table
+) -> pa.Table:
+    """A bucket's pruned branches, and what it ``gains`` for the worth of each node on its path."""
+    bucket = positions["bucket"][0].as_py()
+    path = model.trunk.path(bucket)
+    tokens, token = distinct(_hashes(positions, "back0"))
+    at_root, *counts = model.counts(path, tokens, joined)
+    chance, gains = (at_root - 1 + ROOT_SMOOTHING) / (model.mass - 1), [0.0]
+    for node, n in zip(path[1:], counts, strict=True):
+        own = _left_out(n, model.totals[node], model.followers[node], chance, model.discount)
+        gains.append(np.sum(np.bincount(token) * np.log(own / chance)))
+        chance = own
 
-    levels = []
-    repeated = vocabulary.where(n > 1).select(
-        _gram(), F.col("context").alias("shorter"), at_root.alias("chance")
-    )
-    for pairs in counts:
-        parents = repeated.select(F.col("gram").alias("context"), F.col("shorter").alias("parent"))
-        contexts = pairs.groupBy("context").agg(*sums).where(others > 0)
-        nodes = materialize(contexts.join(parents, "context"))
-        joined = _with_parents(pairs.where(n > 1), nodes, repeated).withColumn("chance", chance)
-        repeated = materialize(joined.select(_gram(), "shorter", "chance", "context", gain))
-        gains = repeated.groupBy("context").agg(F.sum("gain").alias("gain"))
-        tested = nodes.join(gains, "context", "left").withColumn("divergence", divergence)
-        levels.append(tested.drop("gain", "singles"))
-    return levels
-
-
-def _prune(levels: list[DataFrame], min_divergence: float) -> list[DataFrame]:
-    """Which nodes to retain: the subtree around the root with the greatest total surplus."""
-    worthy = []
+    levels = list(_test_contexts(model, path, positions, chance[token]))
+    below = np.zeros(0)
     for level in reversed(levels):
-        worth = F.col("divergence") - min_divergence
-        if worthy:
-            children = worthy[-1].groupBy(F.col("parent").alias("context"))
-            level = level.join(children.agg(F.sum("worth").alias("below")), "context", "left")
-            worth += F.zeroifnull("below")
-        nodes = level.select("context", "parent", "total", "followers", worth.alias("worth"))
-        worthy.append(materialize(nodes.where("worth >= 0")))
-    retained = worthy[-1:]
-    for level in reversed(worthy[:-1]):
-        parents = retained[-1].select(F.col("context").alias("parent"))
-        retained.append(materialize(level.join(parents, "parent", "left_semi")))
-    return retained
-
-
-def _weights(
-    vocabulary: DataFrame,
-    counts: list[DataFrame],
-    levels: list[DataFrame],
-    mass: float,
-    discount: float,
-) -> DataFrame:
-    """The weights of a tree, by additive smoothing at the root and absolute discounting below."""
-
-    def weight(factor: Column) -> Column:
-        return (F.rint(F.log10(factor) / _WEIGHT_STEP) * _WEIGHT_STEP).alias("weight")
-
-    smoothed = F.col("n") + ROOT_SMOOTHING
-    share = discount * F.col("followers") / F.col("total")
-    inherited = share * F.col("at_parent")
-    chance = (F.col("n") - discount) / F.col("total") + inherited
-
-    seen = vocabulary.select(
-        _gram(), (smoothed / mass).alias("chance"), weight(smoothed / ROOT_SMOOTHING)
-    )
-    weights = seen.select("gram", "weight", F.lit(True).alias("at_root"))
-    for pairs, states in zip(counts, levels, strict=True):
-        joined = _with_parents(pairs, states, seen).withColumn("chance", chance)
-        seen = materialize(joined.select(_gram(), "chance", weight(chance / inherited)))
-        below = seen.select("gram", "weight").union(states.select("context", weight(share)))
-        weights = weights.union(below.withColumn("at_root", F.lit(False)))
-    return weights
+        level.worth -= min_divergence
+        level.worth[: len(below)] += below
+        below = np.bincount(level.parents, np.maximum(level.worth, 0))
+    gains[-1] += below.sum()
+
+    lists = {name: [np.zeros(0, np.int64)] for name in (*_STATE_LISTS, *_GRAM_LISTS)}
+    kept = np.ones(1, bool)
+    for level in levels:
+        kept = kept[level.parents] & (level.worth >= 0)
+        for name, values in zip(_STATE_LISTS, level.states, strict=True):
+            lists[name].append(values[kept].view(np.int64))
+        for name, values in zip(_GRAM_LISTS, level.grams, strict=True):
+            lists[name].append(values[kept[level.owner]].view(np.int64))
+    row = {name: [np.concatenate(values)] for name, values in lists.items()}
+    return pa.table({"bucket": [bucket], "path": [path], "gains": [gains]} | row)
+
+
+def _test_contexts(
+    model: _TrunkModel, path: list[int], positions: pa.Table, chance: np.ndarray
+) -> Iterator[_Level]:
+    """The levels below a stem, with divergence as worth, from each position's ``chance`` there."""
+    tokens, at = _hashes(positions, "back0"), np.arange(len(chance))
+    contexts, parent = model.trunk.contexts[path[-1:]], np.zeros(len(at), np.int64)
+    for depth in range(len(path), model.trunk.max_depth + 1):
+        older = _hashes(positions, f"back{depth}")[at]
+        contexts, node = distinct(combine(contexts[parent], older))
+        totals, parents = np.bincount(node), np.zeros(len(contexts), np.int64)
+        parents[node] = parent
+        tested = np.flatnonzero((totals[node] > 1) & (older != NOTHING))
+        at, node, chance = at[tested], node[tested], chance[tested]
+
+        grams, gram = distinct(combine(contexts[node], tokens[at]))
+        n, example = np.bincount(gram), np.empty(len(grams), np.int64)
+        example[gram] = np.arange(len(gram))
+        owner, at_parent = node[example], chance[example]
+        followers = np.bincount(owner, minlength=len(contexts))
+        own = _left_out(n, totals[owner], followers[owner], at_parent, model.discount)
+        divergence = np.bincount(owner, n * np.log(own / at_parent), len(contexts))
+        worth = np.where(followers > 0, divergence, -np.inf)
+        states = contexts, np.full(len(contexts), depth), totals, followers
+        yield _Level(states, parents, worth, (grams, n), owner)
+        parent, chance = node, own[gram]
+
+
+def _prune_trunk(trunk: Trunk, fitted: DataFrame, min_divergence: float) -> np.ndarray:
+    """Which nodes to retain: the subtree around the root with the greatest total surplus."""
+    worth = np.full(len(trunk.contexts), -float(min_divergence))
+    gains = fitted.select(F.inline(F.arrays_zip("path", "gains"))).groupBy("path").sum("gains")
+    for node, gain in gains.collect():
+        worth[node] += gain
+    nodes = range(1, len(worth))
+    for node in reversed(nodes):
+        worth[trunk.parents[node]] += max(worth[node], 0)
+    is_state = np.ones(len(worth), bool)
+    for node in nodes:
+        is_state[node] = worth[node] >= 0 and is_state[trunk.parents[node]]
+    return is_state
+
+
+def _weight(factor: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(factor) / _WEIGHT_STEP) * _WEIGHT_STEP
+
+
+def _discounted(
+    n: np.ndarray, total: np.ndarray, followers: np.ndarray, at_parent: np.ndarray, discount: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """A token's chance at a state by absolute discounting, and the weight that the state adds."""
+    share = discount * followers / total
+    inherited = share * at_parent
+    chance = np.maximum(n - discount, 0) / total + inherited
+    return chance, _weight(share) + _weight(chance / inherited)
+
+
+def _weigh_bucket(
+    model: _TrunkModel, is_state: np.ndarray, positions: pa.Table, known: pa.Table
+) -> pa.Table:
+    """The sums of each ``row`` over its positions in a bucket; scores lack the ``unknown`` part."""
+    if not len(positions):
+        return _add_up(np.zeros(0, np.int64), *np.zeros((len(_SUMS), 0)))
+    path = model.trunk.path(positions["bucket"][0].as_py())
+    tokens, token = distinct(_hashes(positions, "back0"))
+    at_root, *counts = model.counts(path, tokens, known)
+    chance = (at_root + ROOT_SMOOTHING) / model.mass
+    score = base = _weight((at_root + ROOT_SMOOTHING) / ROOT_SMOOTHING)
+    for node, n in zip(path[1:], counts, strict=True):
+        if is_state[node]:
+            total, followers = model.totals[node], model.followers[node]
+            chance, weight = _discounted(n, total, followers, chance, model.discount)
+            score = score + weight
+
+    contexts, grams = _hashes(known, "contexts"), _hashes(known, "grams")
+    totals, followers = elements(known["totals"]), elements(known["followers"])
+    context, at, steps = model.trunk.contexts[path[-1:]], np.arange(len(token)), []
+    for depth in range(len(path), model.trunk.max_depth + 1):
+        state = index_in(combine(context, _hashes(positions, f"back{depth}")[at]), contexts)
+        at, state = at[state >= 0], state[state >= 0]
+        context = contexts[state]
+        steps.append((at, state, combine(context, tokens[token[at]])))
+
+    # One search for the grams of all depths, as most of its cost is in indexing the known ones.
+    found = index_in(np.concatenate([grams[:0], *(wanted for _, _, wanted in steps)]), grams)
+    counts = np.append(elements(known["counts"]), 0)[found]
+    chance, score = chance[token], score[token]
+    for at, state, _ in steps:
+        n, counts = np.split(counts, [len(at)])
+        own, weight = _discounted(n, totals[state], followers[state], chance[at], model.discount)
+        chance[at] = own
+        score[at] += weight
+    is_known = (at_root > 0)[token]
+    return _add_up(elements(positions["row"]), np.ones(len(token)), is_known, base[token], score)
+
+
+def _add_up(rows: np.ndarray, *terms: np.ndarray) -> pa.Table:
+    rows, row = distinct(rows)
+    sums = (np.bincount(row, values).astype(float, copy=False) for values in terms)
+    return pa.table([rows, *sums], ["row", *_SUMS])
+
+
+def _add_up_shard(shard: pa.Table) -> pa.Table:
+    return _add_up(*(elements(shard[name]) for name in ("row", *_SUMS)))

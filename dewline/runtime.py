@@ -20,6 +20,8 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.dewline.groupLimit"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -101,6 +103,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """`materialize`, and have Spark free the shuffles behind ``rows`` as soon as it is done.
+
+    Their files would else stay until the driver happens to collect its garbage. The session's
+    setting for this is on only meanwhile.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
+    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors within a block; lost partitions are recomputed."""

@@ -3,10 +3,15 @@
 import math
 import random
 from collections import Counter, defaultdict
+from contextlib import suppress
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from dewline.llm.contexts import Corpus, Trunk
 from dewline.llm.suffix_tree import fit_suffix_tree
+from dewline.runtime import shared_folder
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, lowered, odd_documents, prose, words_of
 
@@ -120,6 +125,47 @@ def test_a_rare_context_predicts_however_much_other_text_there_is(spark):
     assert tuple(ordered)[1:] == pytest.approx(plain.score("quince jelly"))
 
 
+@pytest.mark.parametrize(("bucket_tokens", "broadcast_grams"), [(25, 0), (500, 100)])
+def test_small_buckets_and_joined_counts_change_no_score(cramped, bucket_tokens, broadcast_grams):
+    rng = random.Random(4)
+    training = [(i, patterned(rng)) for i in range(60)] + [(60, "b c one")] * 600
+    rows = training + [(None, patterned(rng) + " unheard")] * 30 + [(61, None), (None, "")]
+    tree = fit_suffix_tree(
+        documents(cramped, training), bucket_tokens=bucket_tokens, broadcast_grams=broadcast_grams
+    )
+    plain = PlainTree([text for _, text in training])
+    assert Counter(row.depth for row in tree.states.collect()) == Counter(map(len, plain.states))
+    scores = tree.score(documents(cramped, rows))
+    assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in rows])
+
+
+def test_frequent_words_and_copies_are_spread_over_groups(spark):
+    text = F.when(F.col("id") % 2 == 0, "la la la la la").otherwise(F.concat(F.lit("the "), "id"))
+    corpus = Corpus(spark.range(0, 8000, 1, 16).select(text.alias("text")), DEPTH, 10**6)
+    trunk = Trunk.of(corpus, 500)
+    groups = trunk.histories(corpus, trunk.parts, trunk.parts > 0).groupBy("bucket", "part")
+    sizes = [row.n for row in groups.agg(F.sum(F.size("back0")).alias("n")).collect()]
+    assert sum(sizes) == 4000 * (6 + 3)
+    assert max(sizes) <= 1000
+
+
+def test_fitting_and_scoring_leave_few_bytes_per_token_on_disk(spark):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def files():
+        sizes = {}
+        for folder in (shared_folder(spark), *blocks.localDirsString()):
+            for path in Path(folder).rglob("*.*"):
+                with suppress(FileNotFoundError):
+                    sizes[path] = path.stat().st_size
+        return sizes
+
+    rng, before = random.Random(5), files()
+    docs = documents(spark, [(i, prose(rng, 500)) for i in range(400)])
+    n_tokens = sum(row.n_tokens for row in fit_suffix_tree(docs).score(docs).collect())
+    assert sum(size for path, size in files().items() if path not in before) < 10 * n_tokens
+
+
 def test_empty_tables(spark, tree):
     assert tree.score(documents(spark, [])).collect() == []
     untrained = fit_suffix_tree(documents(spark, []))
