@@ -126,21 +126,29 @@ def resample_series(
 ) -> DataFrame:
     """Each sensor's latest value at every ``step`` of the clock, if no older than ``valid_for``.
 
-    A reading offers itself to the few instants it could serve, so no grid has to be built.
+    A reading serves the instants until the next one, so no grid has to be built. Readings are
+    sorted only after the shuffle, so a task's memory doesn't follow the size of the input's splits.
     """
-    time, width = micros(F.col("ts")), step // MICROSECOND
-    first, last = -floor_div(-time, width), floor_div(time + valid_for // MICROSECOND, width)
+    time, width = -F.col("ts_back"), step // MICROSECOND
+    # Spans look back, so the order is reversed to make the next reading the preceding row.
+    reverse = {
+        "ts_back": -micros(F.col("ts")),
+        "id_back": F.ifnull(F.bitwise_not("id"), F.lit(2**63 - 1)),
+    }
+    timed = attributed(measurements).where(F.col("ts").isNotNull())
+    readings = timed.withColumns(reverse).select("sensor_id", *reverse, "value")
+    spans = Spans(readings, *reverse, lead_in=1)
+    following = -F.lag("ts_back").over(spans.window.orderBy(*reverse, F.desc("value")))
+    until = F.least(time + valid_for // MICROSECOND, following - 1)
     return (
-        attributed(measurements)
-        .withColumns({"first": first, "last": last})
+        spans.own_rows(spans.label(readings).withColumn("until", until))
+        .withColumns({"first": -floor_div(-time, width), "last": floor_div(F.col("until"), width)})
         .withColumn("tick", F.explode(F.expr("IF(first <= last, sequence(first, last), NULL)")))
-        .groupBy("sensor_id", "tick")
-        .agg(latest().alias("latest"))
         .select(
             "sensor_id",
             period_start(F.col("tick"), step).alias("grid_ts"),
-            "latest.value",
-            F.col("latest.ts").alias("reading_ts"),
+            "value",
+            period_start(time, MICROSECOND).alias("reading_ts"),
         )
     )
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from dewline.operators.activity import active_sensors
+from dewline.operators.series import resample_series
 from dewline.plans.catalog import QUERIES
 from dewline.plans.inputs import LOG_END, registry_and_log
 
@@ -67,3 +68,15 @@ def test_sensors_are_selected_before_their_window(request, session, sample_dir,
     series = QUERIES["sensor_series"](request.getfixturevalue(session), sample_dir, ["wind"])
     steps = operators(plan_of(series))
     assert max(i for i, step in enumerate(steps) if step.endswith("Join")) < steps.index("Window")
+
+
+def test_resampling_sorts_each_reading_once_after_the_shuffle(spark, plan_of):
+    log = spark.range(100).selectExpr(
+        "id",
+        "string(id % 7) AS sensor_id",
+        "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 MINUTE * id AS ts",
+        "double(id) AS value",
+    )
+    steps = operators(plan_of(resample_series(log)))
+    costly = ["Exchange", "Sort", "Generate"]
+    assert [step for step in steps if step in costly] == costly

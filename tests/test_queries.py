@@ -41,7 +41,7 @@ SPLITTING = """
     manual_override_effects cleanup_period_sweep sensor_outages stuck_sensors reading_spikes
     type_stats_by_period downsample_charts nearest_thermometer humidity_temperature_correlation
     estimate_silent_sprinklers irrigation_zones stream_repeated_messages stream_valve_changes
-    stream_request_feedback stream_rolling_mean deadband_sweep
+    stream_request_feedback stream_rolling_mean deadband_sweep resample_series
 """.split()
 
 # On the extreme tables these give years that Python can't hold, or numbers so large that DuckDB

@@ -4,6 +4,7 @@ import math
 import random
 import statistics
 from collections import defaultdict
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dewline.functions import geo
+from dewline.functions.times import EPOCH
+from dewline.operators.series import resample_series
 from dewline.operators.valves import humidity_steps
 from dewline.runtime import SHARED_FOLDER_SETTING, group_limit, materialize, shared_folder
 from dewline.scaling import neighbours
@@ -52,6 +55,16 @@ def busiest_share(rows):
     return sizes.agg(F.max("count") / F.sum("count")).first()[0]
 
 
+def test_a_flooding_sensor_with_ties_and_late_rows_is_resampled_exactly(flooded):
+    minute = "INTERVAL 1 MINUTE * (pmod(hash(id, 1), 3000) - 1500)"
+    log = flooded.withColumn("ts", F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {minute}"))
+    step, latest = timedelta(minutes=15), {}
+    for ts, _, sensor, value in sorted(rows_of(log.select("ts", "id", "sensor_id", "value"))):
+        instants = (ts + (EPOCH - ts) % step + later * step for later in range(3))
+        latest |= {(sensor, at): (value, ts) for at in instants if at - ts <= 2 * step}
+    assert_rows(resample_series(log), [(*key, *reading) for key, reading in latest.items()])
+
+
 def test_spans_look_back_exactly_with_no_task_taking_the_flood(flooded):
     spans = Spans(flooded, "id", lead_in=5)
     plain = Window.partitionBy("sensor_id").orderBy("id")
