@@ -60,10 +60,35 @@ def index_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), value_set=pa.array(known)).fill_null(-1).to_numpy()
 
 
-def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values, and the position of each value among them."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64)
+def find_hashes(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """`index_in` for unsigned 64-bit hashes, whose leading bits find most in far less memory."""
+    if not len(known):
+        return np.full(len(hashes), -1)
+    bits = max(len(known).bit_length() + 2, 15)
+    places, numbers = (known >> 64 - bits).view(np.int64), np.arange(len(known), dtype=np.int32)
+    first_guess = np.full(1 << bits, -1, np.int32)
+    first_guess[places] = numbers
+    found = first_guess[(hashes >> 64 - bits).view(np.int64)].astype(np.int64)
+    missed = np.flatnonzero((known[found] != hashes) & (found >= 0))
+    others = np.flatnonzero(first_guess[places] != numbers)
+    found[missed] = np.append(others, -1)[index_in(hashes[missed], known[others])]
+    return found
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes, in unsigned order, and the position of each hash among them."""
+    # Sorting the leading bits with the place behind them is much faster than an argsort.
+    unsigned, low = hashes.view(np.uint64), np.uint64((1 << len(hashes).bit_length()) - 1)
+    keys = unsigned & ~low | np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    order = (keys & low).view(np.int64)
+    ordered = unsigned[order]
+    if np.any(ordered[1:] < ordered[:-1]):
+        order = order[np.argsort(ordered, kind="stable")]
+        ordered = unsigned[order]
+    first, position = starts_run(ordered), np.empty(len(hashes), np.int64)
+    position[order] = np.cumsum(first) - 1
+    return ordered[np.flatnonzero(first)].view(hashes.dtype), position
 
 
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:

@@ -18,17 +18,26 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.llm.arrays import bounds_of, combine, distinct, index_in, lists_by, owners
+from dewline.llm.arrays import bounds_of, distinct, find_hashes, index_in, lists_by, mix, owners
 from dewline.llm.text import Words, sliced
 
 # A text's history is one end mark, and nothing before that.
 NOTHING = np.uint64(0)
+# About how much passes between an executor and Python at once.
+BATCH_BYTES = 2_000_000
 
 _END = np.uint64(1)
 _WORD_BIT = np.uint64(1 << 63)
 _SAMPLED_PER_BUCKET = 64
 _GATHERED_ROWS = 1 << 19
 
+_Which = np.ndarray | slice
+
+
+def extend(contexts: np.ndarray, which: _Which, tokens: np.ndarray) -> np.ndarray:
+    """The hashes of ``contexts[which]`` with one more token each; a context is scrambled once."""
+    return mix(contexts)[which] + tokens
+
 
 @dataclass(frozen=True)
 class Positions:
@@ -50,7 +59,7 @@ class Positions:
         tokens[at[bounds[:-1]] - 1] = _END
         return Positions(tokens, at, text)
 
-    def back(self, steps: int, which: np.ndarray) -> np.ndarray:
+    def back(self, steps: int, which: _Which) -> np.ndarray:
         """The token so many ``steps`` before each of these positions."""
         return self.tokens[self.at[which] - steps]
 
@@ -78,14 +87,19 @@ class Corpus:
                 positions = Positions.of(block["text"], max_depth)
                 gathered += map(pa.table, select(positions, block))
                 if sum(map(len, gathered)) >= _GATHERED_ROWS:
-                    yield from finish(pa.concat_tables(gathered)).to_batches()
+                    yield from _batches(finish(pa.concat_tables(gathered)))
                     gathered = []
             if gathered:
-                yield from finish(pa.concat_tables(gathered)).to_batches()
+                yield from _batches(finish(pa.concat_tables(gathered)))
 
         return self.rows.mapInArrow(read, schema)
 
 
+def _batches(rows: pa.Table) -> list[pa.RecordBatch]:
+    """The rows in batches of `BATCH_BYTES` on average, or one by one if they are larger."""
+    return rows.to_batches(len(rows) * BATCH_BYTES // max(rows.nbytes, 1) + 1)
+
+
 @dataclass(frozen=True)
 class Trunk:
     """The frequent ``contexts`` by depth, numbered from the root, 0, with their ``parents``.
@@ -120,7 +134,7 @@ class Trunk:
                     "grows": grows,
                 }
                 which, parent = which[grows], context[grows]
-                context = combine(parent, older[grows])
+                context = extend(context, grows, older[grows])
 
         sampled = corpus.scan(sample, "depth long, context long, parent long, grows boolean")
         frequent = (F.col("count") >= max(per_bucket, 2)) | (F.col("depth") == 0)
@@ -146,7 +160,8 @@ class Trunk:
 
         def select(positions: Positions, _: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
             for which, node, _ in self._descend(positions):
-                yield {"node": node, "gram": combine(self.contexts[node], positions.back(0, which))}
+                grams = extend(self.contexts, node, positions.back(0, which))
+                yield {"node": np.full(len(grams), node, np.int32), "gram": grams}
 
         def count(rows: pa.Table) -> pa.Table:
             grams, gram = distinct(rows["gram"].to_numpy())
@@ -198,20 +213,24 @@ class Trunk:
         schema = ", ".join(["bucket long, part long", *(f"{name} array<long>" for name in names)])
         return corpus.scan(select, schema, listed).repartition("bucket", "part")
 
-    def _descend(self, positions: Positions) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """By depth: the positions still in the trunk, their nodes and next longer contexts."""
-        which, node = np.arange(len(positions.at)), np.zeros(len(positions.at), np.int32)
-        context = self.contexts[:1]
+    def _descend(self, positions: Positions) -> Iterator[tuple[_Which, np.ndarray, np.ndarray]]:
+        """By depth: the positions still in the trunk, their nodes and next longer contexts.
+
+        All positions start at the root, which is given only once.
+        """
+        which, node, context = slice(None), np.zeros(1, np.int64), self.contexts[:1]
         for depth in range(1, self.max_depth + 1):
-            context = combine(context, positions.back(depth, which))
+            context = extend(self.contexts, node, positions.back(depth, which))
             yield which, node, context
-            child = index_in(context, self.contexts)
+            child = find_hashes(context, self.contexts)
             stays = np.flatnonzero(child >= 0)
-            which, node, context = which[stays], child[stays], context[stays]
+            which = stays if depth == 1 else which[stays]
+            node, context = child[stays], context[stays]
         yield which, node, context
 
     def _buckets(self, positions: Positions) -> np.ndarray:
-        stem, branch = np.empty_like(positions.at), np.empty_like(positions.at)
+        bucket, sizes = np.empty_like(positions.at), np.diff(self.bounds)
         for which, node, longer in self._descend(positions):
-            stem[which], branch[which] = node, (longer >> 32).view(np.int64)
-        return self.bounds[stem] + (branch * np.diff(self.bounds)[stem] >> 32)
+            branch = longer.view(np.int64) & 0xFFFFFFFF
+            bucket[which] = self.bounds[node] + (branch * sizes[node] >> 32)
+        return bucket

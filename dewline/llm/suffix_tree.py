@@ -24,10 +24,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.llm.arrays import combine, distinct, elements, index_in, lists_by, owners
-from dewline.llm.contexts import NOTHING, Corpus, Trunk
+from dewline.llm.arrays import distinct, elements, find_hashes, lists_by, owners
+from dewline.llm.contexts import BATCH_BYTES, NOTHING, Corpus, Trunk, extend
 from dewline.llm.text import SLICE_BYTES
-from dewline.runtime import materialize, materialize_and_release
+from dewline.runtime import materialize_and_release, small_batches
 
 # What the root adds to the count of every token, and of one more that stands for all unknown ones.
 ROOT_SMOOTHING = 0.1
@@ -67,20 +67,18 @@ class _TrunkModel:
 
     def common_counts(self, path: list[int], tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gram of each context of the path with each token, and its count if common, else 0."""
-        grams = combine(self.trunk.contexts[path, None], tokens).ravel()
+        grams = extend(self.trunk.contexts, np.array(path)[:, None], tokens).ravel()
         known, counts = self.common.value
-        n = np.zeros(len(grams), np.int64)
-        if len(known):
-            order = np.argsort(grams)
-            at = np.searchsorted(known[:-1], grams[order])
-            n[order] = np.where(known[at] == grams[order], counts[at], 0)
-        return grams, n
+        if not len(known):
+            return grams, np.zeros(len(grams), np.int64)
+        at = np.searchsorted(known[:-1], grams)
+        return grams, np.where(known[at] == grams, counts[at], 0)
 
     def counts(self, path: list[int], tokens: np.ndarray, joined: pa.Table) -> np.ndarray:
         """How often each token followed each context of the path, given the ``joined`` counts."""
         grams, n = self.common_counts(path, tokens)
         rare = np.flatnonzero(n == 0)
-        found = index_in(grams[rare], _hashes(joined, "rare_grams"))
+        found = find_hashes(grams[rare], _hashes(joined, "rare_grams"))
         n[rare] = np.append(elements(joined["rare_counts"]), 0)[found]
         return n.reshape(len(path), -1)
 
@@ -90,7 +88,8 @@ class SuffixTree:
     """A fitted tree.
 
     ``is_state`` tells which of the trunk's contexts are states, and ``rare_counts`` has those of
-    its grams that ``model`` lacks. ``branches`` lists each bucket's states and their grams.
+    its grams that ``model`` lacks. ``branches`` lists each bucket's states and their grams, and
+    the ``turn`` of the pass that stored them.
     """
 
     model: _TrunkModel
@@ -134,15 +133,17 @@ class SuffixTree:
         rows = docs.select(F.col("doc_id").cast("long"), F.ifnull("text", F.lit("")).alias("text"))
         rows = rows.withColumn("row", F.xxhash64("doc_id", "text"))
         corpus, trunk = Corpus(rows.drop("doc_id"), self.max_depth, block_bytes), self.model.trunk
-        sizes = trunk.bucket_sizes(corpus)
+        with small_batches(docs.sparkSession, BATCH_BYTES):
+            sizes = trunk.bucket_sizes(corpus)
         # Each part of a bucket needs a copy of its states, so only the clearly too large are split.
         parts = sizes // (2 * self.bucket_tokens) + 1
         passes = []
         for wanted in _passes(parts, _SCORING_PASSES):
-            plan = _plan(docs.sparkSession, parts, wanted)
+            states = self._states_per_part(parts, wanted)
             positions = trunk.histories(corpus, parts, wanted)
             n_shards = int(sizes[wanted].sum()) // self.bucket_tokens + 1
-            passes.append(materialize_and_release(self._sums(positions, plan, n_shards)))
+            with small_batches(docs.sparkSession, BATCH_BYTES):
+                passes.append(materialize_and_release(self._sums(positions, states, n_shards)))
 
         # Rows that are equal in id and text were added up together.
         counted = rows.select("row", F.lit(1).alias("copies"))
@@ -159,7 +160,19 @@ class SuffixTree:
             *((all_unknown + F.col(name)).alias(name) for name in ("base_score", "score")),
         )
 
-    def _sums(self, positions: DataFrame, plan: DataFrame, n_shards: int) -> DataFrame:
+    def _states_per_part(self, parts: np.ndarray, wanted: np.ndarray) -> DataFrame:
+        """Each wanted bucket's branches, once per part. Only tables that hold some are read."""
+        stored = enumerate(_passes(self.model.trunk.parts, _FITTING_PASSES))
+        turns = [turn for turn, taken in stored if np.any(taken & wanted)]
+        plan = _plan(self.branches.sparkSession, parts, wanted)
+        return (
+            self.branches.where(F.col("turn").isin(turns))
+            .join(F.broadcast(plan), "bucket")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .drop("turn", "parts", "depths")
+        )
+
+    def _sums(self, positions: DataFrame, states: DataFrame, n_shards: int) -> DataFrame:
         """What the positions of one pass add to the sums of each ``row``."""
         model, is_state = self.model, self.is_state
 
@@ -168,10 +181,8 @@ class SuffixTree:
             shard = pa.array(sums["row"].to_numpy() % n_shards)
             return lists_by(sums.append_column("shard", shard), "shard")
 
-        every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-        states = self.branches.join(F.broadcast(plan), "bucket").withColumn("part", every_part)
         joined = _join_counts(positions, model, self.rare_counts)
-        known = states.drop("parts", "depths").unionByName(joined, allowMissingColumns=True)
+        known = states.unionByName(joined, allowMissingColumns=True)
         lists = ", ".join(f"{name} array<double>" for name in _SUMS)
         return (
             positions.groupBy(*_GROUP)
@@ -210,8 +221,9 @@ def fit_suffix_tree(
     if not 0 < discount < 1:
         raise ValueError("discount must lie between 0 and 1")
     corpus = Corpus(docs.select("text"), max_depth, block_bytes)
-    trunk = Trunk.of(corpus, bucket_tokens)
-    counts = materialize_and_release(trunk.count_grams(corpus))
+    with small_batches(docs.sparkSession, BATCH_BYTES):
+        trunk = Trunk.of(corpus, bucket_tokens)
+        counts = materialize_and_release(trunk.count_grams(corpus))
     totals, followers = np.zeros((2, len(trunk.contexts)), np.int64)
     for node, *sums in counts.groupBy("node").agg(F.sum("n"), F.count("*")).collect():
         totals[node], followers[node] = sums
@@ -224,11 +236,13 @@ def fit_suffix_tree(
     lists = ", ".join(f"{name} array<long>" for name in (*_STATE_LISTS, *_GRAM_LISTS))
     schema = f"bucket long, path array<long>, gains array<double>, {lists}"
     passes = []
-    for wanted in _passes(trunk.parts, _FITTING_PASSES):
+    for turn, wanted in enumerate(_passes(trunk.parts, _FITTING_PASSES)):
         positions = trunk.histories(corpus, trunk.parts, wanted)
         joined = _join_counts(positions, model, rare)
         groups = positions.groupBy(*_GROUP).cogroup(joined.groupBy(*_GROUP))
-        passes.append(materialize_and_release(groups.applyInArrow(fit_bucket, schema)))
+        with small_batches(docs.sparkSession, BATCH_BYTES):
+            stored = materialize_and_release(groups.applyInArrow(fit_bucket, schema))
+        passes.append(stored.withColumn("turn", F.lit(turn)))
     fitted = reduce(DataFrame.union, passes)
 
     is_state = _prune_trunk(trunk, fitted, min_divergence)
@@ -276,8 +290,12 @@ def _join_counts(positions: DataFrame, model: _TrunkModel, rare: DataFrame) -> D
         grams = grams[n == 0].view(np.int64)
         return pa.table({name: np.full(len(grams), key[name]) for name in key} | {"gram": grams})
 
+    # This is always ``back0``. Spark would prune lists that go unnamed before the shuffle, and then
+    # split the texts once more, as it could not reuse the shuffle of the whole positions.
+    tokens = F.coalesce("back0", *positions.drop(*_GROUP, "back0").columns)
     return (
-        positions.groupBy(*_GROUP)
+        positions.select(*_GROUP, tokens.alias("back0"))
+        .groupBy(*_GROUP)
         .applyInArrow(wanted_grams, "bucket long, part long, gram long")
         .join(rare, "gram")
         .groupBy(*_GROUP)
@@ -351,13 +369,13 @@ def _test_contexts(
     contexts, parent = model.trunk.contexts[path[-1:]], np.zeros(len(at), np.int64)
     for depth in range(len(path), model.trunk.max_depth + 1):
         older = _hashes(positions, f"back{depth}")[at]
-        contexts, node = distinct(combine(contexts[parent], older))
+        contexts, node = distinct(extend(contexts, parent, older))
         totals, parents = np.bincount(node), np.zeros(len(contexts), np.int64)
         parents[node] = parent
         tested = np.flatnonzero((totals[node] > 1) & (older != NOTHING))
         at, node, chance = at[tested], node[tested], chance[tested]
 
-        grams, gram = distinct(combine(contexts[node], tokens[at]))
+        grams, gram = distinct(extend(contexts, node, tokens[at]))
         n, example = np.bincount(gram), np.empty(len(grams), np.int64)
         example[gram] = np.arange(len(gram))
         owner, at_parent = node[example], chance[example]
@@ -418,15 +436,17 @@ def _weigh_bucket(
 
     contexts, grams = _hashes(known, "contexts"), _hashes(known, "grams")
     totals, followers = elements(known["totals"]), elements(known["followers"])
-    context, at, steps = model.trunk.contexts[path[-1:]], np.arange(len(token)), []
+    parents, state = model.trunk.contexts, np.array(path[-1:])
+    at, steps = np.arange(len(token)), []
     for depth in range(len(path), model.trunk.max_depth + 1):
-        state = index_in(combine(context, _hashes(positions, f"back{depth}")[at]), contexts)
-        at, state = at[state >= 0], state[state >= 0]
-        context = contexts[state]
-        steps.append((at, state, combine(context, tokens[token[at]])))
+        longer = extend(parents, state, _hashes(positions, f"back{depth}")[at])
+        state = find_hashes(longer, contexts)
+        stays = np.flatnonzero(state >= 0)
+        parents, at, state = contexts, at[stays], state[stays]
+        steps.append((at, state, extend(contexts, state, tokens[token[at]])))
 
     # One search for the grams of all depths, as most of its cost is in indexing the known ones.
-    found = index_in(np.concatenate([grams[:0], *(wanted for _, _, wanted in steps)]), grams)
+    found = find_hashes(np.concatenate([grams[:0], *(wanted for _, _, wanted in steps)]), grams)
     counts = np.append(elements(known["counts"]), 0)[found]
     chance, score = chance[token], score[token]
     for at, state, _ in steps:

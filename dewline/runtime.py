@@ -21,6 +21,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 GROUP_LIMIT_SETTING = "spark.dewline.groupLimit"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -109,13 +110,29 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
     Their files would else stay until the driver happens to collect its garbage. The session's
     setting for this is on only meanwhile.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP_SETTING)
-    conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with _setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
         return materialize(rows)
+
+
+@contextmanager
+def small_batches(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Have the actions in a block end each Arrow batch for Python once it has ``limit`` bytes.
+
+    An executor holds several copies of a batch outside its heap, where Spark can't spill them.
+    """
+    limit = min(limit, spark._jconf.arrowMaxBytesPerBatch())
+    with _setting(spark, _BATCH_BYTES_SETTING, str(limit)):
+        yield
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        spark.conf.set(name, before)
 
 
 @contextmanager

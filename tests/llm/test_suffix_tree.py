@@ -6,11 +6,14 @@ from collections import Counter, defaultdict
 from contextlib import suppress
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dewline.llm.arrays import distinct, find_hashes, mix
 from dewline.llm.contexts import Corpus, Trunk
 from dewline.llm.suffix_tree import fit_suffix_tree
+from dewline.llm.text import sliced
 from dewline.runtime import shared_folder
 from tests.compare import assert_rows
 from tests.llm.corpus import documents, lowered, odd_documents, prose, words_of
@@ -166,6 +169,37 @@ def test_fitting_and_scoring_leave_few_bytes_per_token_on_disk(spark):
     assert sum(size for path, size in files().items() if path not in before) < 10 * n_tokens
 
 
+def test_a_task_holds_little_of_its_text_at_once(spark, monkeypatch):
+    small, large = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def watched(batches, limit):
+        for batch in batches:
+            (small if batch.nbytes < 3_000_000 else large).add(1)
+            yield from sliced([batch], limit=limit)
+
+    monkeypatch.setattr("dewline.llm.contexts.sliced", watched)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    text = F.repeat(F.concat(F.lpad(F.col("id") % 7, 99, "0"), F.lit(" ")), 100)
+    docs = spark.range(0, 1000, 1, 1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    scores = fit_suffix_tree(docs).score(docs).select("doc_id", "n_tokens", "n_known")
+    assert_rows(scores, [(i, 101, 101) for i in range(1000)])
+    assert large.value == 0 < small.value
+    assert spark.conf.get(setting) == before
+
+
+@pytest.mark.parametrize("size", [0, 1, 50_000])
+@pytest.mark.parametrize("scramble", [mix, np.asarray])
+def test_hashes_are_told_apart_even_if_their_leading_bits_agree(size, scramble):
+    hashes = scramble(np.random.default_rng(6).integers(0, 30_000, size, np.uint64))
+    values, position = distinct(hashes)
+    assert sorted(values.tolist()) == sorted(set(hashes.tolist()))
+    assert values[position].tolist() == hashes.tolist()
+    for known in (values[::-2], values[:0]):
+        places = {value: place for place, value in enumerate(known.tolist())}
+        assert find_hashes(hashes, known).tolist() == [places.get(h, -1) for h in hashes.tolist()]
+
+
 def test_empty_tables(spark, tree):
     assert tree.score(documents(spark, [])).collect() == []
     untrained = fit_suffix_tree(documents(spark, []))
