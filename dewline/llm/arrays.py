@@ -60,35 +60,80 @@ def index_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return pc.index_in(pa.array(values), value_set=pa.array(known)).fill_null(-1).to_numpy()
 
 
-def find_hashes(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """`index_in` for unsigned 64-bit hashes, whose leading bits find most in far less memory."""
+def matches(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of some unsigned 64-bit hashes are ``known``, and their positions there.
+
+    Their leading bits settle most, in far less memory than `index_in` takes.
+    """
     if not len(known):
-        return np.full(len(hashes), -1)
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     bits = max(len(known).bit_length() + 2, 15)
-    places, numbers = (known >> 64 - bits).view(np.int64), np.arange(len(known), dtype=np.int32)
-    first_guess = np.full(1 << bits, -1, np.int32)
+    places, asked = ((values >> 64 - bits).view(np.int64) for values in (known, hashes))
+    numbers, first_guess = np.arange(len(known)), np.zeros(1 << bits, np.int32)
     first_guess[places] = numbers
-    found = first_guess[(hashes >> 64 - bits).view(np.int64)].astype(np.int64)
-    missed = np.flatnonzero((known[found] != hashes) & (found >= 0))
+    found = first_guess.take(asked)
+    hit = known.take(found) == hashes
     others = np.flatnonzero(first_guess[places] != numbers)
-    found[missed] = np.append(others, -1)[index_in(hashes[missed], known[others])]
-    return found
+    if len(others):
+        shared = np.zeros(1 << bits, bool)
+        shared[places[others]] = True
+        missed = np.flatnonzero(shared.take(asked) & ~hit)
+        other = index_in(hashes[missed], known[others])
+        found[missed], hit[missed] = others[other], other >= 0
+    which = np.flatnonzero(hit)
+    return which, found.take(which).astype(np.int64)
 
 
-def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct 64-bit hashes, in unsigned order, and the position of each hash among them."""
+def find_hashes(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """`index_in` for unsigned 64-bit hashes."""
+    positions = np.full(len(hashes), -1)
+    which, found = matches(hashes, known)
+    positions[which] = found
+    return positions
+
+
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values starts, followed by where the last one ends."""
+    return np.flatnonzero(np.append(starts_run(values), True))
+
+
+def run_numbers(bounds: np.ndarray) -> np.ndarray:
+    """`owners` for runs of which none is empty, and faster where they are short."""
+    numbers = np.zeros(bounds[-1], np.int64)
+    numbers[bounds[1:-1]] = 1
+    return np.cumsum(numbers, out=numbers)
+
+
+def tally(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes, in order, and how often each occurs."""
+    ordered = np.sort(hashes)
+    bounds = run_bounds(ordered)
+    return ordered[bounds[:-1]], np.diff(bounds)
+
+
+def grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes, the unsigned order that sorts all, and each one's run in it."""
     # Sorting the leading bits with the place behind them is much faster than an argsort.
     unsigned, low = hashes.view(np.uint64), np.uint64((1 << len(hashes).bit_length()) - 1)
-    keys = unsigned & ~low | np.arange(len(hashes), dtype=np.uint64)
+    keys = unsigned & ~low
+    keys |= np.arange(len(hashes), dtype=np.uint64)
     keys.sort()
-    order = (keys & low).view(np.int64)
-    ordered = unsigned[order]
+    keys &= low
+    order = keys.view(np.int64)
+    ordered = unsigned.take(order)
     if np.any(ordered[1:] < ordered[:-1]):
         order = order[np.argsort(ordered, kind="stable")]
         ordered = unsigned[order]
-    first, position = starts_run(ordered), np.empty(len(hashes), np.int64)
-    position[order] = np.cumsum(first) - 1
-    return ordered[np.flatnonzero(first)].view(hashes.dtype), position
+    bounds = run_bounds(ordered)
+    return ordered[bounds[:-1]].view(hashes.dtype), order, bounds
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 64-bit hashes, in unsigned order, and the position of each hash among them."""
+    values, order, bounds = grouped(hashes)
+    position = np.empty(len(hashes), np.int64)
+    position[order] = run_numbers(bounds)
+    return values, position
 
 
 def portions(weights: np.ndarray, limit: int) -> Iterator[slice]:

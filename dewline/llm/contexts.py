@@ -9,8 +9,10 @@ Tokens are the words between ASCII white space, with A-Z lowered, and then one e
 Words, contexts and grams are told apart by hashes of at least 63 bits.
 """
 
-from collections.abc import Callable, Iterator
+import gc
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,18 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.llm.arrays import bounds_of, distinct, find_hashes, index_in, lists_by, mix, owners
+from dewline.llm.arrays import (
+    bounds_of,
+    elements,
+    grouped,
+    index_in,
+    lists_by,
+    lists_of,
+    matches,
+    mix,
+    owners,
+    tally,
+)
 from dewline.llm.text import Words, sliced
 
 # A text's history is one end mark, and nothing before that.
@@ -30,6 +43,7 @@ _END = np.uint64(1)
 _WORD_BIT = np.uint64(1 << 63)
 _SAMPLED_PER_BUCKET = 64
 _GATHERED_ROWS = 1 << 19
+_NO_ID = np.uint16(0xFFFF)
 
 _Which = np.ndarray | slice
 
@@ -41,27 +55,80 @@ def extend(contexts: np.ndarray, which: _Which, tokens: np.ndarray) -> np.ndarra
 
 @dataclass(frozen=True)
 class Positions:
-    """The tokens of some texts: they stand ``at`` places in ``tokens``, each in one ``text``."""
+    """The ``tokens`` of some texts, with ``room`` places for the history before each text.
+
+    Places are numbered from the first text's first token, and text ``i`` starts at ``firsts[i]``.
+    The places between two texts are no positions. They are numbered too, so that looking back from
+    all places copies nothing.
+    """
 
     tokens: np.ndarray
-    at: np.ndarray
-    text: np.ndarray
+    firsts: np.ndarray
+    room: int
 
     @staticmethod
     def of(texts: pa.Array, max_depth: int) -> "Positions":
         """Split texts into tokens, with room to look ``max_depth`` places back from each."""
         words, room = Words.of(texts), max(max_depth, 1)
-        bounds = words.bounds + np.arange(len(words.bounds))
-        text = owners(bounds)
-        at = np.arange(room, room + len(text)) + room * text
-        tokens = np.full(len(text) + room * len(texts), NOTHING)
-        tokens[at] = np.insert(words.hashes() | _WORD_BIT, words.bounds[1:], _END)
-        tokens[at[bounds[:-1]] - 1] = _END
-        return Positions(tokens, at, text)
+        between = np.tile([_END, *[NOTHING] * (room - 1), _END], len(words.bounds))
+        tokens = np.insert(words.hashes() | _WORD_BIT, np.repeat(words.bounds, room + 1), between)
+        firsts = words.bounds[:-1] + (room + 1) * np.arange(len(texts))
+        return Positions(tokens[1:-room], firsts, room)
+
+    @property
+    def gaps(self) -> np.ndarray:
+        """The places that are no positions."""
+        return (self.firsts[1:, None] - np.arange(1, self.room + 1)).ravel()
+
+    @property
+    def at(self) -> np.ndarray:
+        """The places that are positions."""
+        return np.delete(np.arange(len(self.tokens) - self.room), self.gaps)
 
     def back(self, steps: int, which: _Which) -> np.ndarray:
-        """The token so many ``steps`` before each of these positions."""
-        return self.tokens[self.at[which] - steps]
+        """The token so many ``steps`` before each of these places."""
+        return self.tokens[self.room - steps : len(self.tokens) - steps][which]
+
+    def of_text(self, values: np.ndarray, which: np.ndarray) -> np.ndarray:
+        """For each of these ascending places, the value of its text."""
+        return np.repeat(values, np.diff(np.searchsorted(which, self.firsts), append=len(which)))
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """Frequent ``tokens`` by their ids, which take a quarter of a hash's room in a shuffle.
+
+    An id is the last 16 bits of a hash, and belongs to the most frequent token that ends in them.
+    Every other token keeps its whole hash.
+    """
+
+    tokens: np.ndarray
+
+    @staticmethod
+    def of(by_frequency: np.ndarray | tuple = ()) -> "Vocabulary":
+        """Give ids to the marks, and to these tokens as far as they last, earliest first."""
+        wanting = np.append([NOTHING, _END], np.asarray(by_frequency, np.uint64))
+        ids, first = np.unique(wanting.astype(np.uint16), return_index=True)
+        tokens = np.full(1 << 16, NOTHING)
+        tokens[ids] = wanting[first]
+        tokens[_NO_ID] = NOTHING
+        return Vocabulary(tokens)
+
+    def ids(self, lists: pa.ListArray) -> tuple[pa.ListArray, pa.ListArray]:
+        """Lists of tokens as lists of their ids, and lists of the other tokens, which have none."""
+        tokens, bounds = lists.values.to_numpy(), lists.offsets.to_numpy()
+        others = np.flatnonzero(self.tokens.view(np.int64).take(tokens & 0xFFFF) != tokens)
+        ids = tokens.astype(np.uint16)
+        ids[others] = _NO_ID
+        spelled_out = lists_of(tokens[others], np.searchsorted(others, bounds))
+        return lists_of(ids.view(np.int16), bounds), spelled_out
+
+    def back(self, steps: int, histories: pa.Table) -> np.ndarray:
+        """The token so many ``steps`` before each position of some `Trunk.histories`."""
+        ids = elements(histories[f"back{steps}"]).view(np.uint16)
+        tokens = self.tokens.take(ids)
+        tokens[np.flatnonzero(ids == _NO_ID)] = elements(histories[f"other{steps}"]).view(np.uint64)
+        return tokens
 
 
 @dataclass(frozen=True)
@@ -81,18 +148,40 @@ class Corpus:
         """What ``select`` takes from each block; ``finish`` gets that of several at a time."""
         max_depth, block_bytes = self.max_depth, self.block_bytes
 
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            gathered = []
-            for block in sliced(batches, limit=block_bytes):
+        def selected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+            for number, block in enumerate(sliced(batches, limit=block_bytes)):
                 positions = Positions.of(block["text"], max_depth)
-                gathered += map(pa.table, select(positions, block))
-                if sum(map(len, gathered)) >= _GATHERED_ROWS:
-                    yield from _batches(finish(pa.concat_tables(gathered)))
-                    gathered = []
-            if gathered:
-                yield from _batches(finish(pa.concat_tables(gathered)))
+                if number == 0:
+                    _freeze_libraries()
+                yield from map(pa.table, select(positions, block))
+
+        return self.rows.mapInArrow(lambda batches: gather(selected(batches), finish), schema)
 
-        return self.rows.mapInArrow(read, schema)
+
+def _freeze_libraries() -> None:
+    """Once per Python worker, exempt the objects that it has so far from garbage collection.
+
+    A worker collects after every task, and walking the loaded libraries costs as much as a small
+    task does. Frozen objects are still freed when their last reference goes.
+    """
+    if any(found is np for found in gc.get_objects()):
+        gc.collect()
+        gc.freeze()
+
+
+def gather(
+    tables: Iterable[pa.Table], finish: Callable[[pa.Table], pa.Table]
+) -> Iterator[pa.RecordBatch]:
+    """What ``finish`` makes of the rows of ``tables``, a bounded number of them at a time."""
+    gathered, n_rows = [], 0
+    for table in tables:
+        gathered.append(table)
+        n_rows += len(table)
+        if n_rows >= _GATHERED_ROWS:
+            yield from _batches(finish(pa.concat_tables(gathered)))
+            gathered, n_rows = [], 0
+    if n_rows:
+        yield from _batches(finish(pa.concat_tables(gathered)))
 
 
 def _batches(rows: pa.Table) -> list[pa.RecordBatch]:
@@ -121,8 +210,9 @@ class Trunk:
         max_depth, per_bucket = corpus.max_depth, min(bucket_tokens, _SAMPLED_PER_BUCKET)
 
         def sample(positions: Positions, _: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
-            draws = np.random.default_rng(positions.tokens.sum()).random(len(positions.at))
-            which = np.flatnonzero(draws < per_bucket / bucket_tokens)
+            at = positions.at
+            draws = np.random.default_rng(positions.tokens.sum()).random(len(at))
+            which = at[draws < per_bucket / bucket_tokens]
             parent = context = np.zeros(len(which), np.uint64)
             for depth in range(max_depth + 1):
                 older = positions.back(min(depth + 1, max_depth), which)
@@ -159,24 +249,30 @@ class Trunk:
         """How often, ``n``, each ``gram`` of each ``node`` of the trunk occurs."""
 
         def select(positions: Positions, _: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
-            for which, node, _ in self._descend(positions):
+            for which, node, _ in self._descend(positions, positions.at):
                 grams = extend(self.contexts, node, positions.back(0, which))
-                yield {"node": np.full(len(grams), node, np.int32), "gram": grams}
-
-        def count(rows: pa.Table) -> pa.Table:
-            grams, gram = distinct(rows["gram"].to_numpy())
-            nodes = np.empty(len(grams), np.int32)
-            nodes[gram] = rows["node"].to_numpy()
-            return pa.table({"node": nodes, "gram": grams.view(np.int64), "n": np.bincount(gram)})
-
-        counted = corpus.scan(select, "node int, gram long, n long", count)
+                if len(node) == 1:
+                    grams, n = tally(grams)
+                else:
+                    grams, order, bounds = grouped(grams)
+                    node, n = node[order[bounds[:-1]]], np.diff(bounds)
+                yield {"node": np.full(len(n), node, np.int32), "gram": grams, "n": n}
+
+        def add_up(rows: pa.Table) -> pa.Table:
+            grams, order, bounds = grouped(rows["gram"].to_numpy())
+            nodes = rows["node"].to_numpy()[order[bounds[:-1]]]
+            n = np.diff(bounds_of(rows["n"].to_numpy()[order])[bounds])
+            return pa.table({"node": nodes, "gram": grams.view(np.int64), "n": n})
+
+        # Few grams repeat within a task any more, so summing before the shuffle would not pay.
+        counted = corpus.scan(select, "node int, gram long, n long", add_up).repartition("gram")
         return counted.groupBy("node", "gram").agg(F.sum("n").alias("n"))
 
     def bucket_sizes(self, corpus: Corpus) -> np.ndarray:
         """How many positions of a corpus fall into each bucket."""
 
         def count(positions: Positions, _: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
-            n = np.bincount(self._buckets(positions))
+            n = np.bincount(self._buckets(positions))[: len(self.parts)]
             yield {"bucket": np.flatnonzero(n), "n": n[n > 0]}
 
         sizes = np.zeros(self.bounds[-1], np.int64)
@@ -185,52 +281,76 @@ class Trunk:
             sizes[bucket] = n
         return sizes
 
-    def histories(self, corpus: Corpus, parts: np.ndarray, wanted: np.ndarray) -> DataFrame:
-        """The positions of each ``bucket`` that is ``wanted``, as rows of equally long lists.
+    def histories(
+        self,
+        corpus: Corpus,
+        parts: np.ndarray,
+        wanted: np.ndarray,
+        vocabulary: Vocabulary | None = None,
+    ) -> DataFrame:
+        """The positions of each ``bucket`` that is ``wanted``, as rows of lists.
 
-        ``back0`` has their tokens, ``back1`` the tokens before those, and so on. The corpus's other
+        ``back0`` has the ids of their tokens, ``back1`` those of the tokens before, and so on.
+        ``other0``, ``other1`` and so on have the tokens that lack an id. The corpus's other
         columns, which must be long, give each position the value of its text. A row's ``part``, of
         as many as ``parts`` gives its bucket, follows from the partition that its texts were in.
         """
+        vocabulary = vocabulary or Vocabulary.of()
         steps = range(self.max_depth + 1)
         others = [name for name in corpus.rows.columns if name != "text"]
+        taken = np.append(wanted, False)
 
         def select(positions: Positions, block: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
             bucket = self._buckets(positions)
-            which = np.flatnonzero(wanted[bucket])
+            which = np.flatnonzero(taken.take(bucket))
             yield (
                 {"bucket": bucket[which]}
                 | {f"back{step}": positions.back(step, which).view(np.int64) for step in steps}
-                | {name: block[name].to_numpy()[positions.text[which]] for name in others}
+                | {name: positions.of_text(block[name].to_numpy(), which) for name in others}
             )
 
         def listed(rows: pa.Table) -> pa.Table:
             lists = lists_by(rows, "bucket")
             part = TaskContext.get().partitionId() % parts[lists["bucket"].to_numpy()]
-            return lists.add_column(1, "part", pa.array(part))
-
-        names = [*(f"back{step}" for step in steps), *others]
-        schema = ", ".join(["bucket long, part long", *(f"{name} array<long>" for name in names)])
+            tokens = (vocabulary.ids(lists[f"back{step}"].chunk(0)) for step in steps)
+            columns = lists["bucket"], part, *chain(*tokens), *lists.select(others).columns
+            return pa.table(list(columns), list(types))
+
+        types = {"bucket": "long", "part": "long"}
+        for step in steps:
+            types |= {f"back{step}": "array<short>", f"other{step}": "array<long>"}
+        types |= dict.fromkeys(others, "array<long>")
+        schema = ", ".join(map(" ".join, types.items()))
         return corpus.scan(select, schema, listed).repartition("bucket", "part")
 
-    def _descend(self, positions: Positions) -> Iterator[tuple[_Which, np.ndarray, np.ndarray]]:
-        """By depth: the positions still in the trunk, their nodes and next longer contexts.
+    def _descend(
+        self, positions: Positions, which: _Which
+    ) -> Iterator[tuple[_Which, np.ndarray, np.ndarray]]:
+        """By depth: those of some places still in the trunk, their nodes and next longer contexts.
 
-        All positions start at the root, which is given only once.
+        All places start at the root, which is given only once.
         """
-        which, node, context = slice(None), np.zeros(1, np.int64), self.contexts[:1]
+        node = np.zeros(1, np.int64)
         for depth in range(1, self.max_depth + 1):
             context = extend(self.contexts, node, positions.back(depth, which))
             yield which, node, context
-            child = find_hashes(context, self.contexts)
-            stays = np.flatnonzero(child >= 0)
-            which = stays if depth == 1 else which[stays]
-            node, context = child[stays], context[stays]
-        yield which, node, context
+            candidates = np.flatnonzero(self.depths == depth)
+            stays, child = matches(context, self.contexts[candidates])
+            if not len(stays):
+                return
+            which = stays if isinstance(which, slice) else which[stays]
+            node = candidates[child]
+        yield which, node, self.contexts[node]
 
     def _buckets(self, positions: Positions) -> np.ndarray:
-        bucket, sizes = np.empty_like(positions.at), np.diff(self.bounds)
-        for which, node, longer in self._descend(positions):
+        """The bucket of each place; one that is no position has the number after the last."""
+        everywhere, sizes = slice(None), np.diff(self.bounds)
+        bucket = np.empty(len(positions.back(0, everywhere)), np.int64)
+        for which, node, longer in self._descend(positions, everywhere):
             branch = longer.view(np.int64) & 0xFFFFFFFF
-            bucket[which] = self.bounds[node] + (branch * sizes[node] >> 32)
+            branch *= sizes[node]
+            branch >>= 32
+            branch += self.bounds[node]
+            bucket[which] = branch
+        bucket[positions.gaps] = len(self.parts)
         return bucket

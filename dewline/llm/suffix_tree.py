@@ -14,6 +14,7 @@ needs from the trunk. Buckets take turns in a few passes, and only one pass's sh
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -24,8 +25,21 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dewline.llm.arrays import distinct, elements, find_hashes, lists_by, owners
-from dewline.llm.contexts import BATCH_BYTES, NOTHING, Corpus, Trunk, extend
+from dewline.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    distinct,
+    elements,
+    find_hashes,
+    grouped,
+    lists_by,
+    matches,
+    owners,
+    portions,
+    run_numbers,
+    tally,
+)
+from dewline.llm.contexts import BATCH_BYTES, NOTHING, Corpus, Trunk, Vocabulary, extend, gather
 from dewline.llm.text import SLICE_BYTES
 from dewline.runtime import materialize_and_release, small_batches
 
@@ -34,17 +48,18 @@ ROOT_SMOOTHING = 0.1
 
 # Multiples of this add up exactly, in whatever order, to scores of up to half a million.
 _WEIGHT_STEP = 2.0**-34
-# A scored position also carries its row there and its weights back, which doubles the shuffle.
-_FITTING_PASSES, _SCORING_PASSES = 3, 6
+# Scoring also moves states, rows and their weights, which more than doubles the shuffle.
+_FITTING_PASSES, _SCORING_PASSES = 2, 5
 _LEAST_GROUPS_PER_PASS = 8
 # Beyond this, few of a text's positions share a bucket and more counts need the join. Each position
 # then shuffles more, which a third more passes make up for.
 _MANY_GROUPS = 1000
+# Few enough for the arrays over some branches' positions to stay in the processor's cache.
+_TESTED_AT_ONCE = 1 << 15
 
 _GROUP = ("bucket", "part")
 _SUMS = ("n_tokens", "n_known", "base_score", "score")
-_STATE_LISTS = ("contexts", "depths", "totals", "followers")
-_GRAM_LISTS = ("grams", "counts")
+_LISTS = ("contexts", "totals", "followers", "grams", "counts")
 
 
 @dataclass(frozen=True)
@@ -52,13 +67,14 @@ class _TrunkModel:
     """What every task knows of the trunk.
 
     Each context was followed by ``totals`` tokens, of which ``followers`` were distinct. ``common``
-    has its most frequent grams, in order, and their counts.
+    has its most frequent grams, in order, and their counts. Positions travel by ``vocabulary``.
     """
 
     trunk: Trunk
     totals: np.ndarray
     followers: np.ndarray
     common: Broadcast
+    vocabulary: Vocabulary
     discount: float
 
     @property
@@ -88,8 +104,9 @@ class SuffixTree:
     """A fitted tree.
 
     ``is_state`` tells which of the trunk's contexts are states, and ``rare_counts`` has those of
-    its grams that ``model`` lacks. ``branches`` lists each bucket's states and their grams, and
-    the ``turn`` of the pass that stored them.
+    its grams that ``model`` lacks. ``branches`` lists each bucket's states and their grams by
+    ``depth``, and the ``turn`` of the pass that stored them. The grams that occurred only once, as
+    most did, come last and have no entry in ``counts``.
     """
 
     model: _TrunkModel
@@ -119,7 +136,7 @@ class SuffixTree:
         trunk = self.model.trunk
         upper = pa.table({"context": trunk.contexts.view(np.int64), "depth": trunk.depths})
         states = self.branches.sparkSession.createDataFrame(upper.filter(self.is_state))
-        states = states.union(self.branches.select(F.inline(F.arrays_zip("contexts", "depths"))))
+        states = states.union(self.branches.select(F.explode("contexts"), "depth"))
         return states.withColumn("depth", F.col("depth").cast("int"))
 
     def score(self, docs: DataFrame, block_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -140,13 +157,16 @@ class SuffixTree:
         passes = []
         for wanted in _passes(parts, _SCORING_PASSES):
             states = self._states_per_part(parts, wanted)
-            positions = trunk.histories(corpus, parts, wanted)
+            positions = trunk.histories(corpus, parts, wanted, self.model.vocabulary)
+            joined = _join_counts(positions, parts, self.model, self.rare_counts)
+            known = states.unionByName(joined, allowMissingColumns=True)
             n_shards = int(sizes[wanted].sum()) // self.bucket_tokens + 1
             with small_batches(docs.sparkSession, BATCH_BYTES):
-                passes.append(materialize_and_release(self._sums(positions, states, n_shards)))
+                passes.append(materialize_and_release(self._sums(positions, known, n_shards)))
 
         # Rows that are equal in id and text were added up together.
-        counted = rows.select("row", F.lit(1).alias("copies"))
+        ids = materialize_and_release(rows.drop("text"))
+        counted = ids.select("row", F.lit(1).alias("copies"))
         sums = (
             reduce(DataFrame.union, passes)
             .unionByName(counted, allowMissingColumns=True)
@@ -154,7 +174,7 @@ class SuffixTree:
             .agg(*((F.sum(name) / F.sum("copies")).alias(name) for name in _SUMS))
         )
         all_unknown = F.col("n_tokens") * self.unknown
-        return rows.join(sums, "row").select(
+        return ids.join(sums, "row").select(
             "doc_id",
             *(F.col(name).cast("long") for name in ("n_tokens", "n_known")),
             *((all_unknown + F.col(name)).alias(name) for name in ("base_score", "score")),
@@ -169,10 +189,10 @@ class SuffixTree:
             self.branches.where(F.col("turn").isin(turns))
             .join(F.broadcast(plan), "bucket")
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .drop("turn", "parts", "depths")
+            .drop("turn", "parts")
         )
 
-    def _sums(self, positions: DataFrame, states: DataFrame, n_shards: int) -> DataFrame:
+    def _sums(self, positions: DataFrame, known: DataFrame, n_shards: int) -> DataFrame:
         """What the positions of one pass add to the sums of each ``row``."""
         model, is_state = self.model, self.is_state
 
@@ -181,8 +201,6 @@ class SuffixTree:
             shard = pa.array(sums["row"].to_numpy() % n_shards)
             return lists_by(sums.append_column("shard", shard), "shard")
 
-        joined = _join_counts(positions, model, self.rare_counts)
-        known = states.unionByName(joined, allowMissingColumns=True)
         lists = ", ".join(f"{name} array<double>" for name in _SUMS)
         return (
             positions.groupBy(*_GROUP)
@@ -227,18 +245,18 @@ def fit_suffix_tree(
     totals, followers = np.zeros((2, len(trunk.contexts)), np.int64)
     for node, *sums in counts.groupBy("node").agg(F.sum("n"), F.count("*")).collect():
         totals[node], followers[node] = sums
-    common, rare = _split_counts(counts.drop("node"), broadcast_grams)
-    model = _TrunkModel(trunk, totals, followers, common, discount)
+    common, vocabulary, rare = _split_counts(counts, broadcast_grams)
+    model = _TrunkModel(trunk, totals, followers, common, vocabulary, discount)
 
     def fit_bucket(positions: pa.Table, joined: pa.Table) -> pa.Table:
         return _fit_bucket(model, min_divergence, positions, joined)
 
-    lists = ", ".join(f"{name} array<long>" for name in (*_STATE_LISTS, *_GRAM_LISTS))
-    schema = f"bucket long, path array<long>, gains array<double>, {lists}"
+    lists = ", ".join(f"{name} array<long>" for name in _LISTS)
+    schema = f"bucket long, path array<long>, gains array<double>, depth long, {lists}"
     passes = []
     for turn, wanted in enumerate(_passes(trunk.parts, _FITTING_PASSES)):
-        positions = trunk.histories(corpus, trunk.parts, wanted)
-        joined = _join_counts(positions, model, rare)
+        positions = trunk.histories(corpus, trunk.parts, wanted, vocabulary)
+        joined = _join_counts(positions, trunk.parts, model, rare)
         groups = positions.groupBy(*_GROUP).cogroup(joined.groupBy(*_GROUP))
         with small_batches(docs.sparkSession, BATCH_BYTES):
             stored = materialize_and_release(groups.applyInArrow(fit_bucket, schema))
@@ -251,8 +269,8 @@ def fit_suffix_tree(
     return SuffixTree(model, is_state, rare, branches, bucket_tokens)
 
 
-def _split_counts(counts: DataFrame, limit: int) -> tuple[Broadcast, DataFrame]:
-    """At most ``limit`` of the most frequent grams as a broadcast, and the others as a table."""
+def _split_counts(counts: DataFrame, limit: int) -> tuple[Broadcast, Vocabulary, DataFrame]:
+    """A broadcast of up to ``limit`` frequent grams, the tokens among those, and all the others."""
     n, most_rare, room = F.col("n"), 0, limit
     classes = counts.groupBy(F.floor(4 * F.log2(n))).agg(F.max(n), F.count("*"))
     for _, greatest, size in sorted(classes.collect(), reverse=True):
@@ -264,14 +282,24 @@ def _split_counts(counts: DataFrame, limit: int) -> tuple[Broadcast, DataFrame]:
     grams = common["gram"].to_numpy().view(np.uint64)
     order = np.argsort(grams)
     value = grams[order], common["n"].to_numpy()[order]
-    return counts.sparkSession.sparkContext.broadcast(value), counts.where(n <= most_rare)
+    # A gram of the root has the hash of its token.
+    at_root = np.flatnonzero(common["node"].to_numpy() == 0)
+    vocabulary = Vocabulary.of(grams[at_root[np.argsort(-common["n"].to_numpy()[at_root])]])
+    rare = counts.where(n <= most_rare).drop("node")
+    return counts.sparkSession.sparkContext.broadcast(value), vocabulary, rare
 
 
 def _passes(parts: np.ndarray, usual: int) -> Iterator[np.ndarray]:
-    """For each pass, whether it takes each bucket."""
-    most = usual * 4 // 3 if parts.sum() > _MANY_GROUPS else usual
+    """For each pass, whether it takes each bucket.
+
+    Passes take stretches of one order, which spreads each stem's buckets evenly. A scoring pass so
+    mostly needs the states of only one fitting pass.
+    """
+    most = math.ceil(usual * 4 / 3) if parts.sum() > _MANY_GROUPS else usual
     n_passes = min(most, math.ceil(parts.sum() / _LEAST_GROUPS_PER_PASS), len(parts))
-    return (np.arange(len(parts)) % n_passes == turn for turn in range(n_passes))
+    buckets = np.arange(len(parts))
+    order = np.argsort(buckets.astype(np.uint64) * GOLDEN)
+    return (np.isin(buckets, taken) for taken in np.array_split(order, n_passes))
 
 
 def _plan(spark: SparkSession, parts: np.ndarray, wanted: np.ndarray) -> DataFrame:
@@ -280,27 +308,42 @@ def _plan(spark: SparkSession, parts: np.ndarray, wanted: np.ndarray) -> DataFra
     return spark.createDataFrame(plan)
 
 
-def _join_counts(positions: DataFrame, model: _TrunkModel, rare: DataFrame) -> DataFrame:
-    """Per group of positions, the ``rare_grams`` of the trunk that it has, and ``rare_counts``."""
+def _join_counts(
+    positions: DataFrame, parts: np.ndarray, model: _TrunkModel, rare: DataFrame
+) -> DataFrame:
+    """In a few rows per group of positions, its ``rare_grams`` of the trunk and ``rare_counts``."""
+    firsts = bounds_of(parts)
 
     def wanted_grams(group: pa.Table) -> pa.Table:
-        key = {name: group[name][0].as_py() for name in _GROUP}
-        tokens, _ = distinct(_hashes(group, "back0"))
-        grams, n = model.common_counts(model.trunk.path(key["bucket"]), tokens)
+        bucket, part = (group[name][0].as_py() for name in _GROUP)
+        tokens, _ = tally(model.vocabulary.back(0, group))
+        grams, n = model.common_counts(model.trunk.path(bucket), tokens)
         grams = grams[n == 0].view(np.int64)
-        return pa.table({name: np.full(len(grams), key[name]) for name in key} | {"gram": grams})
-
-    # This is always ``back0``. Spark would prune lists that go unnamed before the shuffle, and then
-    # split the texts once more, as it could not reuse the shuffle of the whole positions.
-    tokens = F.coalesce("back0", *positions.drop(*_GROUP, "back0").columns)
+        return pa.table({"group": np.full(len(grams), firsts[bucket] + part), "gram": grams})
+
+    def listed(rows: pa.Table) -> pa.Table:
+        groups, grams, counts = lists_by(rows, "group").columns
+        bucket = owners(firsts)[groups.to_numpy()]
+        key = {"bucket": bucket, "part": groups.to_numpy() - firsts[bucket]}
+        return pa.table(key | {"rare_grams": grams, "rare_counts": counts})
+
+    # ``collect_list`` would make an object of every count, at several times the cost of the join.
+    def in_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return gather((pa.Table.from_batches([batch]) for batch in batches), listed)
+
+    # These are always ``back0`` and ``other0``. Spark would prune lists that go unnamed before the
+    # shuffle, and then split the texts once more, as it could not reuse that of whole positions.
+    ids, others = (
+        F.coalesce(*(name for name, kind in positions.dtypes if kind == wanted))
+        for wanted in ("array<smallint>", "array<bigint>")
+    )
+    lists = "rare_grams array<long>, rare_counts array<long>"
     return (
-        positions.select(*_GROUP, tokens.alias("back0"))
+        positions.select(*_GROUP, ids.alias("back0"), others.alias("other0"))
         .groupBy(*_GROUP)
-        .applyInArrow(wanted_grams, "bucket long, part long, gram long")
+        .applyInArrow(wanted_grams, "group long, gram long")
         .join(rare, "gram")
-        .groupBy(*_GROUP)
-        .agg(F.collect_list(F.struct("gram", "n")).alias("found"))
-        .selectExpr(*_GROUP, "found.gram AS rare_grams", "found.n AS rare_counts")
+        .mapInArrow(in_lists, f"bucket long, part long, {lists}")
     )
 
 
@@ -320,6 +363,7 @@ def _left_out(
 class _Level:
     """A bucket's contexts of one depth, and their grams, each of which has its context's number."""
 
+    depth: int
     states: tuple[np.ndarray, ...]
     parents: np.ndarray
     worth: np.ndarray
@@ -330,10 +374,15 @@ class _Level:
 def _fit_bucket(
     model: _TrunkModel, min_divergence: float, positions: pa.Table, joined: pa.Table
 ) -> pa.Table:
-    """A bucket's pruned branches, and what it ``gains`` for the worth of each node on its path."""
+    """A bucket's pruned branches, in a row per ``depth``.
+
+    The stem's row has no states, but what the bucket ``gains`` for each node on its ``path``.
+    """
     bucket = positions["bucket"][0].as_py()
     path = model.trunk.path(bucket)
-    tokens, token = distinct(_hashes(positions, "back0"))
+    depths = range(len(path), model.trunk.max_depth + 1)
+    histories = {steps: model.vocabulary.back(steps, positions) for steps in (0, *depths)}
+    tokens, token = distinct(histories[0])
     at_root, *counts = model.counts(path, tokens, joined)
     chance, gains = (at_root - 1 + ROOT_SMOOTHING) / (model.mass - 1), [0.0]
     for node, n in zip(path[1:], counts, strict=True):
@@ -341,51 +390,87 @@ def _fit_bucket(
         gains.append(np.sum(np.bincount(token) * np.log(own / chance)))
         chance = own
 
-    levels = list(_test_contexts(model, path, positions, chance[token]))
-    below = np.zeros(0)
-    for level in reversed(levels):
-        level.worth -= min_divergence
-        level.worth[: len(below)] += below
-        below = np.bincount(level.parents, np.maximum(level.worth, 0))
-    gains[-1] += below.sum()
-
-    lists = {name: [np.zeros(0, np.int64)] for name in (*_STATE_LISTS, *_GRAM_LISTS)}
-    kept = np.ones(1, bool)
-    for level in levels:
-        kept = kept[level.parents] & (level.worth >= 0)
-        for name, values in zip(_STATE_LISTS, level.states, strict=True):
-            lists[name].append(values[kept].view(np.int64))
-        for name, values in zip(_GRAM_LISTS, level.grams, strict=True):
-            lists[name].append(values[kept[level.owner]].view(np.int64))
-    row = {name: [np.concatenate(values)] for name, values in lists.items()}
-    return pa.table({"bucket": [bucket], "path": [path], "gains": [gains]} | row)
+    found = defaultdict(list)
+    for back, at_stem in _branches(histories, depths, chance[token]):
+        levels = list(_test_contexts(model, path, back, at_stem))
+        gains[-1] += _add_surplus(levels, min_divergence)
+        for depth, lists in _retained(levels):
+            found[depth].append(lists)
+    rows = [(bucket, path, gains, len(path) - 1, *np.zeros((len(_LISTS), 0), np.int64))]
+    rows += [(bucket, None, None, depth, *_merged(lists)) for depth, lists in found.items()]
+    columns = [pa.array(values) for values in zip(*rows, strict=True)]
+    return pa.table(columns, ["bucket", "path", "gains", "depth", *_LISTS])
+
+
+def _merged(lists: list[list[np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """The lists of several branches in a row, with the grams that need no count last."""
+    *states, grams, n = (np.concatenate(runs).view(np.int64) for runs in zip(*lists, strict=True))
+    repeated = np.flatnonzero(n > 1)
+    return *states, grams[np.append(repeated, np.flatnonzero(n == 1))], n[repeated]
+
+
+def _branches(
+    back: dict[int, np.ndarray], depths: range, chance: np.ndarray
+) -> Iterator[tuple[dict[int, np.ndarray], np.ndarray]]:
+    """A few whole branches at a time: their positions' tokens by steps back, and ``chance``."""
+    if not depths:
+        return
+    _, order, bounds = grouped(back[depths[0]])
+    back = {steps: tokens.take(order) for steps, tokens in back.items()}
+    chance = chance.take(order)
+    for some in portions(np.diff(bounds), _TESTED_AT_ONCE):
+        own = slice(bounds[some.start], bounds[some.stop])
+        yield {steps: tokens[own] for steps, tokens in back.items()}, chance[own]
 
 
 def _test_contexts(
-    model: _TrunkModel, path: list[int], positions: pa.Table, chance: np.ndarray
+    model: _TrunkModel, path: list[int], back: dict[int, np.ndarray], chance: np.ndarray
 ) -> Iterator[_Level]:
     """The levels below a stem, with divergence as worth, from each position's ``chance`` there."""
-    tokens, at = _hashes(positions, "back0"), np.arange(len(chance))
+    at = np.arange(len(chance))
     contexts, parent = model.trunk.contexts[path[-1:]], np.zeros(len(at), np.int64)
     for depth in range(len(path), model.trunk.max_depth + 1):
-        older = _hashes(positions, f"back{depth}")[at]
-        contexts, node = distinct(extend(contexts, parent, older))
-        totals, parents = np.bincount(node), np.zeros(len(contexts), np.int64)
-        parents[node] = parent
-        tested = np.flatnonzero((totals[node] > 1) & (older != NOTHING))
-        at, node, chance = at[tested], node[tested], chance[tested]
-
-        grams, gram = distinct(extend(contexts, node, tokens[at]))
-        n, example = np.bincount(gram), np.empty(len(grams), np.int64)
-        example[gram] = np.arange(len(gram))
+        older = back[depth][at]
+        contexts, order, bounds = grouped(extend(contexts, parent, older))
+        totals, example = np.diff(bounds), order[bounds[:-1]]
+        tested = np.flatnonzero((totals > 1) & (older[example] != NOTHING))
+        if not len(tested):
+            return
+        contexts, totals, parents = contexts[tested], totals[tested], parent[example[tested]]
+        left = bounds_of(totals)
+        node = run_numbers(left)
+        order = order[np.arange(len(node)) + (bounds[tested] - left[:-1])[node]]
+        at, chance = at[order], chance[order]
+
+        grams, order, bounds = grouped(extend(contexts, node, back[0][at]))
+        n, example = np.diff(bounds), order[bounds[:-1]]
         owner, at_parent = node[example], chance[example]
-        followers = np.bincount(owner, minlength=len(contexts))
+        followers = np.bincount(owner)
         own = _left_out(n, totals[owner], followers[owner], at_parent, model.discount)
-        divergence = np.bincount(owner, n * np.log(own / at_parent), len(contexts))
-        worth = np.where(followers > 0, divergence, -np.inf)
-        states = contexts, np.full(len(contexts), depth), totals, followers
-        yield _Level(states, parents, worth, (grams, n), owner)
-        parent, chance = node, own[gram]
+        divergence = np.bincount(owner, n * np.log(own / at_parent))
+        yield _Level(depth, (contexts, totals, followers), parents, divergence, (grams, n), owner)
+        if depth < model.trunk.max_depth:
+            gram = run_numbers(bounds)
+            at, parent, chance = at[order], owner[gram], own[gram]
+
+
+def _add_surplus(levels: list[_Level], min_divergence: float) -> float:
+    """Turn each context's worth into its best subtree's surplus, and return what the stem gains."""
+    below = np.zeros(0)
+    for level in reversed(levels):
+        level.worth -= min_divergence
+        level.worth[: len(below)] += below
+        below = np.bincount(level.parents, np.maximum(level.worth, 0))
+    return below.sum()
+
+
+def _retained(levels: list[_Level]) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each depth, with the lists of the states that are worth retaining and of their grams."""
+    kept = np.ones(1, bool)
+    for level in levels:
+        kept = kept[level.parents] & (level.worth >= 0)
+        states, grams = np.flatnonzero(kept), np.flatnonzero(kept[level.owner])
+        yield level.depth, [*(v[states] for v in level.states), *(v[grams] for v in level.grams)]
 
 
 def _prune_trunk(trunk: Trunk, fitted: DataFrame, min_divergence: float) -> np.ndarray:
@@ -408,13 +493,12 @@ def _weight(factor: np.ndarray) -> np.ndarray:
 
 
 def _discounted(
-    n: np.ndarray, total: np.ndarray, followers: np.ndarray, at_parent: np.ndarray, discount: float
+    n: np.ndarray, total: np.ndarray, share: np.ndarray, at_parent: np.ndarray, discount: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """A token's chance at a state by absolute discounting, and the weight that the state adds."""
-    share = discount * followers / total
+    """A token's chance at a state by absolute discounting, and the weight of its bonus there."""
     inherited = share * at_parent
     chance = np.maximum(n - discount, 0) / total + inherited
-    return chance, _weight(share) + _weight(chance / inherited)
+    return chance, _weight(chance / inherited)
 
 
 def _weigh_bucket(
@@ -423,36 +507,37 @@ def _weigh_bucket(
     """The sums of each ``row`` over its positions in a bucket; scores lack the ``unknown`` part."""
     if not len(positions):
         return _add_up(np.zeros(0, np.int64), *np.zeros((len(_SUMS), 0)))
-    path = model.trunk.path(positions["bucket"][0].as_py())
-    tokens, token = distinct(_hashes(positions, "back0"))
+    path, discount = model.trunk.path(positions["bucket"][0].as_py()), model.discount
+    following = model.vocabulary.back(0, positions)
+    tokens, token = distinct(following)
     at_root, *counts = model.counts(path, tokens, known)
     chance = (at_root + ROOT_SMOOTHING) / model.mass
     score = base = _weight((at_root + ROOT_SMOOTHING) / ROOT_SMOOTHING)
     for node, n in zip(path[1:], counts, strict=True):
         if is_state[node]:
-            total, followers = model.totals[node], model.followers[node]
-            chance, weight = _discounted(n, total, followers, chance, model.discount)
-            score = score + weight
+            share = discount * model.followers[node] / model.totals[node]
+            chance, bonus = _discounted(n, model.totals[node], share, chance, discount)
+            score = score + _weight(share) + bonus
 
-    contexts, grams = _hashes(known, "contexts"), _hashes(known, "grams")
-    totals, followers = elements(known["totals"]), elements(known["followers"])
     parents, state = model.trunk.contexts, np.array(path[-1:])
-    at, steps = np.arange(len(token)), []
-    for depth in range(len(path), model.trunk.max_depth + 1):
-        longer = extend(parents, state, _hashes(positions, f"back{depth}")[at])
-        state = find_hashes(longer, contexts)
-        stays = np.flatnonzero(state >= 0)
-        parents, at, state = contexts, at[stays], state[stays]
-        steps.append((at, state, extend(contexts, state, tokens[token[at]])))
-
-    # One search for the grams of all depths, as most of its cost is in indexing the known ones.
-    found = find_hashes(np.concatenate([grams[:0], *(wanted for _, _, wanted in steps)]), grams)
-    counts = np.append(elements(known["counts"]), 0)[found]
-    chance, score = chance[token], score[token]
-    for at, state, _ in steps:
-        n, counts = np.split(counts, [len(at)])
-        own, weight = _discounted(n, totals[state], followers[state], chance[at], model.discount)
-        chance[at] = own
+    at, chance, score = np.arange(len(token)), chance[token], score[token]
+    rows = {depth: row for row, depth in enumerate(known["depth"].to_pylist())}
+    for depth in sorted(rows.keys() & range(len(path), model.trunk.max_depth + 1)):
+        level = known.slice(rows[depth], 1)
+        contexts, grams = _hashes(level, "contexts"), _hashes(level, "grams")
+        totals, counts = elements(level["totals"]), np.append(elements(level["counts"]), 1)
+        shares = discount * elements(level["followers"]) / totals
+        longer = extend(parents, state, model.vocabulary.back(depth, positions)[at])
+        stays, state = matches(longer, contexts)
+        parents, at = contexts, at[stays]
+        weight = _weight(shares)[state]
+
+        # A token that a state has not seen gets no bonus, there or below, and so needs no chance.
+        seen, gram = matches(extend(contexts, state, following[at]), grams)
+        where, by, n = at[seen], state[seen], counts.take(gram, mode="clip")
+        own, bonus = _discounted(n, totals[by], shares[by], chance[where], discount)
+        chance[where] = own
+        weight[seen] += bonus
         score[at] += weight
     is_known = (at_root > 0)[token]
     return _add_up(elements(positions["row"]), np.ones(len(token)), is_known, base[token], score)

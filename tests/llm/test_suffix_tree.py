@@ -1,5 +1,6 @@
 """The distributed suffix tree against one that is built from plain dictionaries."""
 
+import gc
 import math
 import random
 from collections import Counter, defaultdict
@@ -7,11 +8,12 @@ from contextlib import suppress
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dewline.llm.arrays import distinct, find_hashes, mix
-from dewline.llm.contexts import Corpus, Trunk
+from dewline.llm.arrays import distinct, find_hashes, lists_of, mix
+from dewline.llm.contexts import Corpus, Trunk, Vocabulary
 from dewline.llm.suffix_tree import fit_suffix_tree
 from dewline.llm.text import sliced
 from dewline.runtime import shared_folder
@@ -142,6 +144,60 @@ def test_small_buckets_and_joined_counts_change_no_score(cramped, bucket_tokens,
     assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in rows])
 
 
+@pytest.mark.parametrize(("depth", "bucket_tokens"), [(0, 20_000), (1, 20_000), (4, 10**6)])
+def test_large_buckets_and_other_depths_score_like_a_plain_tree(
+    spark, monkeypatch, depth, bucket_tokens
+):
+    monkeypatch.setitem(globals(), "DEPTH", depth)
+    rng = random.Random(7)
+    training = [(i, patterned(rng) if i % 10 else "") for i in range(1300)]
+    rows = training[:30] + [(None, patterned(rng) + " unheard b c one"), (None, None)]
+    tree = fit_suffix_tree(documents(spark, training), max_depth=depth, bucket_tokens=bucket_tokens)
+    plain = PlainTree([text for _, text in training])
+    assert Counter(row.depth for row in tree.states.collect()) == Counter(map(len, plain.states))
+    scores = tree.score(documents(spark, rows))
+    assert_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in rows])
+
+
+def test_a_position_is_shuffled_in_few_bytes(spark, monkeypatch):
+    rng = random.Random(8)
+    docs = documents(spark, [(i, prose(rng, 500)) for i in range(40)])
+    shuffled, repartition = [], type(docs).repartition
+
+    def watched(rows, *keys):
+        if "back0" in rows.columns:
+            shuffled.append(rows)
+        return repartition(rows, *keys)
+
+    monkeypatch.setattr(type(docs), "repartition", watched)
+    tree = fit_suffix_tree(docs)
+    assert 0 < sum(rows.toArrow().nbytes for rows in shuffled) < 12 * tree.train_tokens
+
+
+@pytest.mark.parametrize("n_frequent", [0, 1000, 200_000])
+def test_tokens_that_compete_for_an_id_are_told_apart(n_frequent):
+    tokens = np.random.default_rng(9).permutation(np.arange(-100_000, 100_000))
+    vocabulary = Vocabulary.of(tokens[:n_frequent].view(np.uint64))
+    rows = pa.table([*vocabulary.ids(lists_of(tokens, [0, 7, 7, 200_000]))], ["back0", "other0"])
+    assert vocabulary.back(0, rows).view(np.int64).tolist() == tokens.tolist()
+    assert vocabulary.back(0, rows.slice(1)).view(np.int64).tolist() == tokens[7:].tolist()
+
+
+def test_a_gram_that_occurred_once_needs_no_stored_count(tree):
+    rows = tree.branches.collect()
+    counts = [n for row in rows for n in row.counts]
+    assert min(counts) == 2
+    assert len(counts) < sum(len(row.grams) for row in rows)
+
+
+def test_a_worker_does_not_search_its_libraries_for_garbage(spark):
+    def searched(*_):
+        yield {"searched": np.array([any(found is np for found in gc.get_objects())])}
+
+    corpus = Corpus(spark.range(0, 4, 1, 4).select(F.lit("a b").alias("text")), DEPTH, 10**6)
+    assert_rows(corpus.scan(searched, "searched boolean"), [(False,)] * 4)
+
+
 def test_frequent_words_and_copies_are_spread_over_groups(spark):
     text = F.when(F.col("id") % 2 == 0, "la la la la la").otherwise(F.concat(F.lit("the "), "id"))
     corpus = Corpus(spark.range(0, 8000, 1, 16).select(text.alias("text")), DEPTH, 10**6)
